@@ -23,11 +23,6 @@ def added(values: Iterable[Column]) -> Column:
     return reduce(operator.add, values)
 
 
-def array_total(values: Column) -> Column:
-    """The sum of an array of doubles, from left to right."""
-    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
-
-
 def units_for(monthly_rate: Column, months: int | Column) -> Column:
     """The whole units that cover ``months`` of sales at a monthly rate.
 

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.dates import timestamp
-from restock.functions.numbers import added, or_zero, units_for
-from restock.operators.sales import demand_lines, item_lines, known_at, posted_since
+from restock.functions.numbers import or_zero, units_for
+from restock.operators.sales import SERIES, demand_lines, item_lines, known_at, posted_since
 from restock.settings import Settings
 
 
@@ -35,8 +35,8 @@ def item_forecasts(sales: DataFrame, settings: Settings) -> DataFrame:
         counted = {f"{market}_units_sold": f"in_{market}"}
         counted |= {f"{market}_{channel}_sales": f"in_{market} AND via_{channel}" for channel in settings.channels}
         for name, condition in counted.items():
-            units = f"if({condition}, stock_qty, 0)"
-            figures += [f"sum({units}) FILTER (WHERE recent) AS {name}", f"sum({units}) AS {name}{settings.long_suffix}"]
+            units = f"sum(if({condition}, stock_qty, 0))"
+            figures += [f"{units} FILTER (WHERE recent) AS {name}", f"{units} AS {name}{settings.long_suffix}"]
         figures.append(f"count_if(in_{market} AND stock_qty > 0) > 0 AS {market}_selling")
         for suffix, months in [("", settings.recent_months), (settings.long_suffix, settings.long_months)]:
             run_rates[f"{market}_monthly_forecast{suffix}"] = channel_units(market, settings, suffix) / months
@@ -45,7 +45,7 @@ def item_forecasts(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def channel_units(market: str, settings: Settings, suffix: str = "") -> Column:
     """A market's units over all channels in ``item_forecasts``, in the window that ``suffix`` names."""
-    return added(or_zero(f"{market}_{channel}_sales{suffix}") for channel in settings.channels)
+    return F.expr(" + ".join(f"coalesce({market}_{channel}_sales{suffix}, 0)" for channel in settings.channels))
 
 
 def unit_columns(market: str, settings: Settings) -> list[Column | str]:
@@ -102,7 +102,7 @@ def reorder_points(units: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def units_per_run(lines: DataFrame, keys: Sequence[str], run_times: Sequence[datetime], settings: Settings) -> DataFrame:
+def units_per_run(lines: DataFrame, keys: list[str], run_times: Sequence[datetime], settings: Settings) -> DataFrame:
     """The recent ``units`` per key that a run at each ``run_at`` would have seen, from a single scan.
 
     A run sees only the lines booked by then, so a late line never changes an earlier run.
@@ -126,5 +126,5 @@ def with_run_rate(units: DataFrame, settings: Settings) -> DataFrame:
 
 def past_forecasts(sales: DataFrame, run_times: Sequence[datetime], settings: Settings) -> DataFrame:
     """The forecast per market and item as it would have come out at each of ``run_times``."""
-    units = units_per_run(demand_lines(sales, settings), ["market", "item_code"], run_times, settings)
+    units = units_per_run(demand_lines(sales, settings), SERIES, run_times, settings)
     return with_run_rate(units, settings)

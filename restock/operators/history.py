@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from restock.functions.dates import month_start, months_before, posting_month, timestamp
 from restock.functions.numbers import added, or_zero, total
 from restock.functions.text import brand_code
-from restock.operators.sales import demand_lines, market_lines
+from restock.operators.sales import SERIES, demand_lines, market_lines
+from restock.session import with_computed
 from restock.settings import Settings
 
-MONTHLY_KEYS = ["market", "item_code", "posting_month"]
+MONTHLY_KEYS = [*SERIES, "posting_month"]
+
+_BLOCK_MONTHS = 48
 
 
 def last_full_month(settings: Settings) -> datetime:
@@ -24,26 +27,42 @@ def month_from_last(months: Column, settings: Settings) -> Column:
     return F.add_months(timestamp(last_full_month(settings)).cast("date"), months)
 
 
-def demand_series(sales: DataFrame, settings: Settings) -> DataFrame:
-    """One row per market and item, with its net ``units`` per month as an array without gaps.
+def demand_months(sales: DataFrame, settings: Settings) -> DataFrame:
+    """Net ``units`` per market, item and full month with sales. The last full month has ``age`` 0.
 
-    The array runs from the month of the first sale to the last full month. Lines are summed per
-    month before they are gathered, so the calendar bounds a row, however much the item sells.
+    Lines are summed per month first. Only then is a series brought into one partition, where the
+    calendar bounds its size however much the item sells, and where aggregating it needs no shuffle.
     """
     last = last_full_month(settings)
-    age = (last.year - F.year("posting_date")) * 12 + last.month - F.month("posting_date")
-    months = (
+    age = F.expr(f"({last.year} - year(posting_date)) * 12 + {last.month} - month(posting_date)")
+    return (
         demand_lines(sales, settings)
         .where(F.col("posting_date") < timestamp(month_start(settings.as_of)))
-        .groupBy("market", "item_code", age.alias("age"))
+        .groupBy(*SERIES, age.alias("age"))
         .agg(total("stock_qty").alias("units"))
+        .repartition(*SERIES)
+    )
+
+
+def demand_series(months: DataFrame) -> DataFrame:
+    """One row per series of ``demand_months``, with its ``units`` as an array without gaps.
+
+    The array runs from the month of the first sale to the last full month. Months are pivoted in
+    fixed blocks, which compiles to a hash aggregate and is several times faster than collecting them.
+    """
+    places = ", ".join(f"coalesce(sum(units) FILTER (WHERE place = {n}), 0)" for n in reversed(range(_BLOCK_MONTHS)))
+    blocks = (
+        months.selectExpr("*", f"age div {_BLOCK_MONTHS} AS block", f"age % {_BLOCK_MONTHS} AS place")
+        .groupBy(*SERIES, "block")
+        .agg(F.max("age").alias("age"), F.expr(f"array({places}) AS units"))
     )
-    sparse = months.groupBy("market", "item_code").agg(
-        F.max("age").alias("oldest"), F.map_from_entries(F.collect_list(F.struct("age", "units"))).alias("by_age")
+    series = blocks.groupBy(*SERIES).agg(
+        F.max("age").alias("oldest"), F.expr("map_from_entries(collect_list(struct(block, units))) AS blocks")
     )
-    dense = F.transform(F.sequence("oldest", F.lit(0)), lambda age: or_zero(F.try_element_at("by_age", age)))
-    # As the output of a generator the array is built once, not again by each later filter on it.
-    return sparse.select("market", "item_code", F.explode(F.array(dense)).alias("units"))
+    block_or_zeros = f"coalesce(try_element_at(blocks, block), array_repeat(0D, {_BLOCK_MONTHS}))"
+    all_months = f"flatten(transform(sequence(oldest div {_BLOCK_MONTHS}, 0), block -> {block_or_zeros}))"
+    units = F.expr(f"slice({all_months}, -oldest - 1, oldest + 1)")
+    return with_computed(series, "units", units).select(*SERIES, "units")
 
 
 def monthly_demand(series: DataFrame, settings: Settings) -> DataFrame:
@@ -73,7 +92,7 @@ def backtest(series: DataFrame, settings: Settings) -> DataFrame:
 def monthly_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     """Lines, net units and the latest booking per market, item and month, in every customer group."""
     lines = market_lines(sales, settings).where(F.col("posting_date").isNotNull())
-    return lines.groupBy("market", "item_code", posting_month().alias("posting_month")).agg(
+    return lines.groupBy(*SERIES, posting_month().alias("posting_month")).agg(
         F.count("*").alias("line_count"),
         total("stock_qty").alias("units"),
         F.max("entered_at").alias("last_entered_at"),

@@ -19,19 +19,18 @@ def stock_positions(stock: DataFrame, settings: Settings) -> DataFrame:
         The plain and the quantity-weighted mean of the positive rates in any warehouse.
     """
     flags = {f"for_{market.code}": supplies(market) for market in settings.markets}
-    quantity, rate = F.col("actual_qty"), F.col("valuation_rate")
-    usable = any_of(F.col(flag) for flag in flags)
-    weight = F.when((quantity > 0) & (rate > 0), quantity)
+    usable, weighable = " OR ".join(flags), "actual_qty > 0 AND valuation_rate > 0"
     figures = [
-        F.sum(F.when(usable, quantity)).alias("on_hand"),
-        F.sum(F.when(usable, F.col("reserved_qty"))).alias("reserved"),
-        F.avg(F.when(rate > 0, rate)).alias("average_cost"),
-        (F.sum(weight * rate) / F.sum(weight)).alias("weighted_cost"),
+        f"sum(actual_qty) FILTER (WHERE {usable}) AS on_hand",
+        f"sum(reserved_qty) FILTER (WHERE {usable}) AS reserved",
+        "avg(valuation_rate) FILTER (WHERE valuation_rate > 0) AS average_cost",
+        f"""sum(actual_qty * valuation_rate) FILTER (WHERE {weighable})
+            / sum(actual_qty) FILTER (WHERE {weighable}) AS weighted_cost""",
     ]
     for market in settings.market_codes:
-        figures.append(F.sum(F.when(F.col(f"for_{market}"), quantity)).alias(f"{market}_total_qty"))
-        figures.append(F.bool_or(f"for_{market}").alias(f"{market}_stocked"))
-    return stock.withColumns(flags).groupBy("item_code").agg(*figures)
+        figures.append(f"sum(actual_qty) FILTER (WHERE for_{market}) AS {market}_total_qty")
+        figures.append(f"bool_or(for_{market}) AS {market}_stocked")
+    return stock.withColumns(flags).groupBy("item_code").agg(*map(F.expr, figures))
 
 
 def is_reported(settings: Settings) -> Column:

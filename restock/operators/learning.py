@@ -1,6 +1,6 @@
 """Models that MLlib learns across all items, where one item's history is too thin to learn from.
 
-The demand models hold out the last quarter of every ``demand_series``. They learn from the four
+The demand models hold out the last quarter of every series. They learn from the four
 quarters before it, each predicted from its own past, so no held-out sale can reach a prediction.
 """
 
@@ -13,14 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.dates import month_start, timestamp
-from restock.functions.numbers import added, array_total
-from restock.operators.sales import item_lines
+from restock.functions.numbers import added
+from restock.operators.sales import SERIES, item_lines
 from restock.session import cached, checkpointed
 from restock.settings import Settings
 
-QUARTER = 3
 TRAINING_QUARTERS = 4
 
+# The stretches of the past that features describe, as months before the quarter to predict.
+_SPANS = {"quarter": (1, 3), "year": (1, 12), "two_years": (1, 24), "a_year_ago": (10, 12)}
+
 # With fewer examples than this a fitted model is noise, and a plain estimate is used instead.
 MIN_EXAMPLES = 100
 
@@ -28,43 +30,45 @@ SEASON_CLUSTERS = 4
 MIN_LINES_FOR_SEASON = 24
 
 
-def quarter_examples(series: DataFrame) -> DataFrame:
-    """One row per series and quarter that it had begun before, with what was known at its start.
+def quarter_examples(months: DataFrame) -> DataFrame:
+    """One row per series of ``demand_months`` and quarter that it had begun before.
 
     ``quarters_back`` is 0 for the held-out quarter. ``actual_units`` is what the quarter sold,
-    ``run_rate_units`` what the one before did, and ``features`` describe the past only.
+    ``run_rate_units`` what the one before did, and ``features`` say how much and how often the series
+    had sold until then.
     """
-    known = F.array_size("units") - QUARTER * (F.col("quarters_back") + 1)
+    past = [
+        f"coalesce({figure} FILTER (WHERE units > 0 AND before BETWEEN {first} AND {last}), 0) AS {name}_{span}"
+        for span, (first, last) in _SPANS.items()
+        for name, figure in [("sold", "sum(units)"), ("best", "max(units)"), ("selling", "count(*)")]
+    ]
     quarters = (
-        series.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), F.lit(TRAINING_QUARTERS))))
-        .withColumn("known", known)
-        .where(F.col("known") > 0)
-        .withColumn("past", F.reverse(F.slice("units", 1, F.col("known"))))
-        .withColumn("sold", F.transform(F.slice("past", 1, 24), lambda units: F.greatest(units, F.lit(0.0))))
+        months.selectExpr("*", f"explode(sequence(0, {TRAINING_QUARTERS})) AS quarters_back")
+        .selectExpr("*", "age - 3 * quarters_back - 2 AS before")
+        .groupBy(*SERIES, "quarters_back")
+        .agg(
+            F.expr("max(before) AS known_months"),
+            F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN -2 AND 0), 0) AS actual_units"),
+            F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN 1 AND 3), 0) AS run_rate_units"),
+            *map(F.expr, past),
+        )
     )
-    return quarters.select(
-        "market",
-        "item_code",
-        "quarters_back",
-        array_total(F.slice("units", F.col("known") + 1, QUARTER)).alias("actual_units"),
-        array_total(F.slice("past", 1, QUARTER)).alias("run_rate_units"),
-        F.array(*_features()).alias("features"),
+    return quarters.where("known_months > 0").selectExpr(
+        *SERIES, "quarters_back", "actual_units", "run_rate_units", f"array({', '.join(_features())}) AS features"
     )
 
 
-def demand_forecast(series: DataFrame) -> DataFrame:
+def demand_forecast(months: DataFrame) -> DataFrame:
     """The held-out quarter's units as a Poisson regression predicts them, beside the run rate and the truth."""
-    examples = checkpointed(quarter_examples(series).withColumn("label", F.greatest("actual_units", F.lit(0.0))))
+    examples = checkpointed(quarter_examples(months).withColumn("label", F.greatest("actual_units", F.lit(0.0))))
     score = _fitted_score(examples, "poisson")
     predicted = F.greatest("run_rate_units", F.lit(0.0)) if score is None else F.exp(score)
-    return _held_out(examples).select(
-        "market", "item_code", "actual_units", "run_rate_units", predicted.alias("predicted_units")
-    )
+    return _held_out(examples).select(*SERIES, "actual_units", "run_rate_units", predicted.alias("predicted_units"))
 
 
-def sale_chance(series: DataFrame) -> DataFrame:
+def sale_chance(months: DataFrame) -> DataFrame:
     """For series that were idle for a quarter, the chance by logistic regression that the next one sells."""
-    idle = quarter_examples(series).where(F.col("run_rate_units") <= 0)
+    idle = quarter_examples(months).where(F.col("run_rate_units") <= 0)
     sold_again = F.col("actual_units") > 0
     examples = checkpointed(idle.withColumn("label", sold_again.cast("double")))
     score = _fitted_score(examples, "binomial")
@@ -72,7 +76,7 @@ def sale_chance(series: DataFrame) -> DataFrame:
         count, sold = _training(examples).agg(F.count("*"), F.count_if(sold_again)).first()
         score = F.lit(math.log((sold + 1) / (count - sold + 1)))
     chance = (1 / (1 + F.exp(-score))).alias("sale_chance")
-    return _held_out(examples).select("market", "item_code", sold_again.alias("sold_again"), chance)
+    return _held_out(examples).select(*SERIES, sold_again.alias("sold_again"), chance)
 
 
 def season_profiles(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -103,26 +107,16 @@ def season_clusters(profiles: DataFrame, clusters: int = SEASON_CLUSTERS) -> Dat
     return assigned.select("item_code", "line_count", "peak_month", "cluster_id")
 
 
-def _features() -> list[Column]:
-    """How much and how often a series sold, from ``sold``: its last months, newest first."""
-
-    def last(span: int) -> Column:
-        return F.slice("sold", 1, span)
-
-    def per_month(amount: Column, span: int) -> Column:
-        return amount / F.least(F.greatest("known", F.lit(QUARTER)), F.lit(span))
-
-    def selling_months(months: Column) -> Column:
-        return F.array_size(F.array_remove(months, 0.0))
-
-    a_year_before = F.slice("sold", 12 - QUARTER + 1, QUARTER)
-    levels = [per_month(array_total(last(span)), span) for span in (QUARTER, 12, 24)]
-    # Leaving out the best month shows the level without a one-off bulk sale.
-    levels += [per_month(array_total(last(span)) - F.array_max(last(span)), span) for span in (12, 24)]
-    levels.append(array_total(a_year_before) / QUARTER)
-    frequencies = [per_month(selling_months(last(span)), span) for span in (QUARTER, 12, 24)]
-    frequencies.append(selling_months(a_year_before) / QUARTER)
-    return [*(F.log1p(QUARTER * level) for level in levels), *frequencies, F.log("known")]
+def _features() -> list[str]:
+    """Quarterly levels on a log scale and shares of selling months, over the months that a series has had."""
+    features = ["ln(known_months)"]
+    for span, (first, last) in _SPANS.items():
+        months = f"least(greatest(known_months, 3), {last - first + 1})"
+        features += [f"log1p(3 * sold_{span} / {months})", f"selling_{span} / {months}"]
+        if last - first >= 3:
+            # Leaving out the best month shows the level without a one-off bulk sale.
+            features.append(f"log1p(3 * (sold_{span} - best_{span}) / {months})")
+    return features
 
 
 def _training(examples: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from restock.functions.dates import timestamp
 from restock.functions.numbers import total, units_for
 from restock.functions.rules import has_channel
 from restock.operators.sales import item_lines, posted_since
+from restock.session import staged
 from restock.settings import Settings
 
 # Every item gets a row in every market, so a table with more markets than this is a mistake.
@@ -40,7 +41,8 @@ def demand_by_rules(sales: DataFrame, stock: DataFrame, rules: DataFrame, settin
         .withColumn("market", F.explode(F.lit(list(markets)).cast("array<string>")))
         .select("market", "item_code", F.try_element_at("units", "market").alias("units"))
     )
-    bins = stock.join(market_warehouses(stock, rules, markets), "warehouse")
+    # Once stored, the pairs have a known size, and Spark broadcasts them if it is small enough.
+    bins = stock.join(staged(market_warehouses(stock, rules, markets)), "warehouse")
     on_hand = bins.groupBy("market", "item_code").agg(total("actual_qty").alias("stock"))
     run_rate = F.col("units") / settings.recent_months
     return (

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.dates import timestamp
-from restock.functions.numbers import array_total, or_zero, total
+from restock.functions.numbers import or_zero, total
 from restock.functions.text import brand_code
 from restock.operators.orders import order_units
-from restock.operators.sales import market_lines
+from restock.operators.sales import SERIES, market_lines
 from restock.settings import Settings
 
 # Standard deviations of demand to hold, which meets demand in about 95% of lead times.
 SERVICE_FACTOR = 1.65
 DEFAULT_LEAD_DAYS = 60.0
 DAYS_PER_MONTH = 30
-SAFETY_HISTORY_MONTHS = 12
 
 
 def open_orders(purchases: DataFrame, settings: Settings) -> DataFrame:
@@ -22,7 +21,7 @@ def open_orders(purchases: DataFrame, settings: Settings) -> DataFrame:
     today = timestamp(settings.as_of).cast("date")
     open_qty = F.col("qty") - or_zero("received_qty")
     outstanding = market_lines(purchases, settings).where((F.col("status") == "Open") & (open_qty > 0))
-    return outstanding.groupBy("market", "item_code").agg(
+    return outstanding.groupBy(*SERIES).agg(
         F.count_distinct("purchase_order").alias("open_orders"),
         F.sum(open_qty).alias("on_order_qty"),
         total(open_qty * F.col("rate")).alias("on_order_value"),
@@ -53,28 +52,29 @@ def brand_lead_times(purchases: DataFrame) -> DataFrame:
     return purchases.where(days >= 0).groupBy(brand_code().alias("brand_code")).agg(F.avg(days).alias("lead_days"))
 
 
-def safety_stock(series: DataFrame, lead_times: DataFrame) -> DataFrame:
-    """A reorder level for each ``demand_series`` that sold over a full last year.
+def safety_stock(months: DataFrame, lead_times: DataFrame) -> DataFrame:
+    """A reorder level for each series of ``demand_months`` that is a year old and sold in the last one.
 
     It is the demand expected during the brand's lead time, plus a buffer for the series' swings.
     """
-    months = SAFETY_HISTORY_MONTHS
-    squared_errors = F.transform("last_year", lambda units: F.pow(units - F.col("mean_units"), 2))
-    swings = (
-        series.where(F.array_size("units") >= months)
-        .withColumn("last_year", F.slice("units", -months, months))
-        .withColumn("mean_units", array_total(F.col("last_year")) / months)
-        .where(F.col("mean_units") > 0)
-        .select("market", "item_code", "mean_units", F.sqrt(array_total(squared_errors) / (months - 1)).alias("swing"))
+    years = (
+        months.withColumn("units", F.when(F.col("age") < 12, F.col("units")))
+        .groupBy(*SERIES)
+        .agg(
+            F.max("age").alias("oldest"),
+            F.expr("sum(units) / 12 AS mean_units"),
+            # Months without a row sold 0: to the spread among the others, add their distance from those.
+            F.expr("count(units) * (var_pop(units) + (12 - count(units)) / 12 * pow(avg(units), 2)) AS squares"),
+        )
+        .where("oldest >= 11 AND mean_units > 0")
+        .withColumns({"stddev_units": F.sqrt(F.col("squares") / 11), "brand_code": brand_code()})
     )
     lead_days = F.coalesce("lead_days", F.lit(DEFAULT_LEAD_DAYS))
-    buffer = SERVICE_FACTOR * F.col("swing") * F.sqrt(lead_days / DAYS_PER_MONTH)
-    timed = swings.withColumn("brand_code", brand_code()).join(lead_times, "brand_code", "left")
-    return timed.select(
-        "market",
-        "item_code",
+    buffer = SERVICE_FACTOR * F.col("stddev_units") * F.sqrt(lead_days / DAYS_PER_MONTH)
+    return years.join(lead_times, "brand_code", "left").select(
+        *SERIES,
         "mean_units",
-        F.col("swing").alias("stddev_units"),
+        "stddev_units",
         lead_days.alias("lead_days"),
         buffer.alias("safety_stock"),
         (F.col("mean_units") * lead_days / DAYS_PER_MONTH + buffer).alias("reorder_level"),

@@ -10,6 +10,9 @@ from restock.functions.dates import month_start, timestamp
 from restock.functions.rules import has_channel, has_market, market_of
 from restock.settings import Settings
 
+# What identifies one demand history and one forecast.
+SERIES = ["market", "item_code"]
+
 
 def posted_since(sales: DataFrame, start: datetime) -> DataFrame:
     """The lines posted at or after ``start``. There is no upper end, so future-dated lines count.

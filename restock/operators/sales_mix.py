@@ -8,7 +8,7 @@ from restock.functions.numbers import nearest_whole, total
 from restock.functions.rules import channel_of, has_channel, has_market, market_of
 from restock.functions.text import brand_code
 from restock.operators.ranking import running_sums
-from restock.operators.sales import demand_lines, item_lines, market_lines, posted_since
+from restock.operators.sales import SERIES, demand_lines, item_lines, market_lines, posted_since
 from restock.session import checkpointed
 from restock.settings import Settings
 
@@ -18,8 +18,6 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 # A line is a spike if it is more than this many times the item's median line.
 SPIKE_FACTOR = 10
 
-_SERIES = ["market", "item_code"]
-
 
 def abc_classes(sales: DataFrame, settings: Settings) -> DataFrame:
     """Each market's items ranked by revenue in the long window, and classed by cumulative share.
@@ -28,7 +26,7 @@ def abc_classes(sales: DataFrame, settings: Settings) -> DataFrame:
     """
     revenue = (
         posted_since(market_lines(sales, settings), settings.long_start)
-        .groupBy(*_SERIES)
+        .groupBy(*SERIES)
         .agg(F.sum(nearest_whole(F.col("amount") * 100).cast("long")).alias("revenue_cents"))
         .where(F.col("revenue_cents") > 0)
     )
@@ -40,8 +38,8 @@ def abc_classes(sales: DataFrame, settings: Settings) -> DataFrame:
         return before * 100 < F.col("cents_total").cast("decimal(20)") * percent
 
     abc_class = F.when(starts_below(CLASS_A_PERCENT), "A").when(starts_below(CLASS_B_PERCENT), "B").otherwise("C")
-    share = F.col("cents") / F.col("cents_total")
-    return ranked.select(*revenue.columns, "revenue_rank", share.alias("cumulative_share"), abc_class.alias("abc_class"))
+    share = (F.col("cents") / F.col("cents_total")).alias("cumulative_share")
+    return ranked.select(*revenue.columns, "revenue_rank", share, abc_class.alias("abc_class"))
 
 
 def channel_rollup(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -99,26 +97,26 @@ def demand_spikes(sales: DataFrame, settings: Settings) -> DataFrame:
     counts = checkpointed(
         demand_lines(sales, settings)
         .where(F.col("posting_date").isNotNull() & quantity.isNotNull())
-        .groupBy(*_SERIES, "stock_qty")
+        .groupBy(*SERIES, "stock_qty")
         .agg(F.count("*").alias("lines"), F.count_if(recent).alias("recent_lines"))
     )
     # A median is at least the smallest sale, which rules out most series before any sorting.
     could_spike = F.max(F.when(recent_lines > 0, quantity)) > SPIKE_FACTOR * F.min(F.when(quantity > 0, quantity))
     suspects = (
-        counts.groupBy(*_SERIES)
+        counts.groupBy(*SERIES)
         .agg(F.sum(quantity * recent_lines).alias("recent_units"), could_spike.alias("could_spike"))
         .where(F.col("could_spike"))
     )
-    sizes = running_sums(counts.where(quantity > 0).join(suspects, _SERIES), ["stock_qty"], _SERIES, rank=F.col("lines"))
+    sizes = running_sums(counts.where(quantity > 0).join(suspects, SERIES), ["stock_qty"], SERIES, rank=F.col("lines"))
     spikes = (
-        sizes.join(_medians(sizes), _SERIES)
+        sizes.join(_medians(sizes), SERIES)
         .where((recent_lines > 0) & (quantity > SPIKE_FACTOR * F.col("median_qty")))
-        .groupBy(*_SERIES, "median_qty", "recent_units")
+        .groupBy(*SERIES, "median_qty", "recent_units")
         .agg(F.sum(recent_lines).alias("spike_lines"), F.sum(quantity * recent_lines).alias("spike_units"))
     )
     calm_units = F.col("recent_units") - F.col("spike_units") + F.col("spike_lines") * F.col("median_qty")
     return spikes.select(
-        *_SERIES,
+        *SERIES,
         "median_qty",
         "spike_lines",
         "spike_units",
@@ -130,4 +128,4 @@ def demand_spikes(sales: DataFrame, settings: Settings) -> DataFrame:
 def _medians(sizes: DataFrame) -> DataFrame:
     """The mean of the one or two quantities whose lines touch the middle of their series."""
     middle = (F.col("rank_total") / 2).between(F.col("rank") - F.col("lines"), F.col("rank"))
-    return sizes.where(middle).groupBy(*_SERIES).agg(F.avg("stock_qty").alias("median_qty"))
+    return sizes.where(middle).groupBy(*SERIES).agg(F.avg("stock_qty").alias("median_qty"))

@@ -36,10 +36,11 @@ def brand_reach(sales: DataFrame, settings: Settings) -> DataFrame:
     months = lines.groupBy(brand_code().alias("brand_code"), posting_month().alias("month")).agg(
         *(F.hll_sketch_agg(value, HLL_BUCKET_BITS).alias(name) for name, value in counted.items())
     )
+    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
     windows = (
         months.withColumn("later", F.explode(F.sequence(F.lit(0), F.lit(settings.recent_months - 1))))
         .groupBy("brand_code", F.add_months("month", "later").alias("posting_month"))
-        .agg(F.min("later").alias("idle"), *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
+        .agg(F.min("later").alias("idle"), *estimates)
     )
     return windows.where(F.col("idle") == 0).drop("idle")
 
@@ -49,8 +50,8 @@ def line_size_quantiles(sales: DataFrame, settings: Settings) -> DataFrame:
     lines = _sold(item_lines(sales)).where(has_channel(settings))
     quantiles = F.percentile_approx("stock_qty", [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
     groups = lines.groupBy(brand_code().alias("brand_code"), channel_of(settings).alias("channel"))
-    sizes = {f"qty_p{percent}": F.get("quantiles", index) for index, percent in enumerate(PERCENTILES)}
-    return groups.agg(F.count("*").alias("line_count"), quantiles.alias("quantiles")).withColumns(sizes).drop("quantiles")
+    sizes = [quantiles[index].alias(f"qty_p{percent}") for index, percent in enumerate(PERCENTILES)]
+    return groups.agg(F.count("*").alias("line_count"), *sizes)
 
 
 def best_sellers(sales: DataFrame, settings: Settings, share: float = BEST_SELLER_SHARE) -> DataFrame:

@@ -23,7 +23,8 @@ ERP_PULL_AUDIT = f"""
         FROM pulls LEFT JOIN {_COUNTED_PAGES} USING (resource, pull_id) GROUP BY ALL
     )
     SELECT w.*, p.size IS NOT NULL AS complete
-    FROM walks w LEFT JOIN {_PAGES} p ON (p.resource, p.pull_id, p.limit_start) = (w.resource, w.pull_id, w.stop_offset)"""
+    FROM walks w LEFT JOIN {_PAGES} p
+        ON (p.resource, p.pull_id, p.limit_start) = (w.resource, w.pull_id, w.stop_offset)"""
 
 GOOD_RESPONSES = f"(SELECT * FROM {_RESPONSES} WHERE size IS NOT NULL)"
 

@@ -34,12 +34,12 @@ def intermittent_forecast(spark: SparkSession, data_dir: str, settings: Settings
 
 def learned_demand_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Learn one demand model across all items, and set it against the run rate on the last quarter."""
-    return learning.demand_forecast(Workspace(spark, data_dir, settings).demand_series())
+    return learning.demand_forecast(Workspace(spark, data_dir, settings).demand_months())
 
 
 def learned_sale_chance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Estimate the chance that an idle item sells again, beside what happened in the last quarter."""
-    return learning.sale_chance(Workspace(spark, data_dir, settings).demand_series())
+    return learning.sale_chance(Workspace(spark, data_dir, settings).demand_months())
 
 
 def season_clusters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

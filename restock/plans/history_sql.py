@@ -14,7 +14,8 @@ DATED_REPORT_HISTORY = " UNION ALL ".join(
 )
 
 FORECAST_BACKFILL = f"""
-    WITH runs AS (SELECT last_day(DATE '2025-06-01' + to_months(n::INT)) + TIME '08:30:00' AS run_at FROM range(12) t(n))
+    WITH runs AS (
+        SELECT last_day(DATE '2025-06-01' + to_months(n::INT)) + TIME '08:30:00' AS run_at FROM range(12) t(n))
     SELECT run_at, {MARKET} AS market, item_code, coalesce(sum(stock_qty), 0) AS units,
         units / 3 AS monthly_forecast, ceil(monthly_forecast * 4)::BIGINT AS forecast_4_month
     FROM runs JOIN {SALES} ON entered_at <= run_at AND posting_date >= run_at - to_months(3)

@@ -11,7 +11,7 @@ from restock.functions.dates import months_before
 from restock.operators import dashboard, demand, forecast, orders, snapshot
 from restock.operators.changes import REMOVED
 from restock.operators.sales import known_at
-from restock.session import checkpointed
+from restock.session import checkpointed, run_together
 from restock.settings import DEFAULTS, Settings
 from restock.storage.documents import apply_operations, as_documents, document_fields, set_document, sync_collection
 from restock.storage.tables import StoredTable
@@ -22,13 +22,16 @@ COLLECTIONS = (LINES, BRANDS)
 REFRESH_MARKER = "last_updated"
 
 
-def publish_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Make the order lines the content of their collection, and return the copy that is kept of them."""
+def publish_lines(workspace: Workspace, lines: DataFrame, with_brands: bool = False) -> None:
+    """Make the order lines the content of their collection, and keep a copy to compare later runs with."""
     kept = _published_lines(workspace, lines)
     kept.replace(lines, published=False)
-    sync_collection(workspace.documents, LINES, _line_documents(snapshot.keyed(kept.read(), "item_code")))
+    lines = kept.read()
+    syncs = [lambda: sync_collection(workspace.documents, LINES, _line_documents(snapshot.keyed(lines, "item_code")))]
+    if with_brands:
+        syncs.append(lambda: publish_brands(workspace, lines))
+    run_together(workspace.spark, syncs)
     kept.note(published=True)
-    return kept.read()
 
 
 def publish_brands(workspace: Workspace, lines: DataFrame) -> None:
@@ -47,8 +50,8 @@ def publish(workspace: Workspace, lines: DataFrame, collections: Sequence[str] =
     """Publish the order lines, their brand totals or both, and then the refresh marker."""
     require_collections(collections)
     if LINES in collections:
-        lines = publish_lines(workspace, lines)
-    if BRANDS in collections:
+        publish_lines(workspace, lines, with_brands=BRANDS in collections)
+    elif BRANDS in collections:
         publish_brands(workspace, lines)
     if collections:
         stamp_refresh(workspace)

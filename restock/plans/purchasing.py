@@ -63,7 +63,7 @@ def safety_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Set reorder levels from each item's demand swings and its brand's delivery times."""
     workspace = Workspace(spark, data_dir, settings)
     lead_times = purchasing.brand_lead_times(workspace.input("purchase_lines"))
-    return purchasing.safety_stock(workspace.demand_series(), lead_times)
+    return purchasing.safety_stock(workspace.demand_months(), lead_times)
 
 
 def monthly_purchase_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

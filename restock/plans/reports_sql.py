@@ -21,11 +21,13 @@ CHANNEL = "CASE " + " ".join(f"WHEN customer_group IN ({names}) THEN '{c}'" for
 
 
 def _without_nan(table: str, columns: str) -> str:
-    replaced = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in columns.split())
+    replaced = ", ".join(f"if(isnan({name}), NULL, {name}) AS {name}" for name in columns.split())
     return f"(SELECT * REPLACE ({replaced}) FROM {table})"
 
 
-SALES = _without_nan("invoice_lines", "stock_qty rate amount vat_5_rate vat_5_amount total_tax total_other_charges total")
+SALES = _without_nan(
+    "invoice_lines", "stock_qty rate amount vat_5_rate vat_5_amount total_tax total_other_charges total"
+)
 STOCK = _without_nan("stock_bins", "actual_qty reserved_qty valuation_rate stock_value")
 PURCHASES = _without_nan("purchase_lines", "qty received_qty rate")
 ITEMS = "item_master"
@@ -39,7 +41,8 @@ def for_each_market(template: str) -> str:
 def item_details_sql(items: str = ITEMS, stock: str = STOCK) -> str:
     return f"""
         SELECT item.*, coalesce((
-            SELECT avg(bin.valuation_rate) FROM {stock} bin WHERE bin.item_code = item.item_code AND bin.valuation_rate > 0
+            SELECT avg(bin.valuation_rate) FROM {stock} bin
+            WHERE bin.item_code = item.item_code AND bin.valuation_rate > 0
         ), 0) AS valuation_rate
         FROM {items} item"""
 

@@ -16,12 +16,12 @@ def reload_sales(workspace: Workspace) -> LoadReport:
     """Replace the stored sales by the good records of the distinct exports, unless there are none."""
     exports = workspace.exports()
     files = checkpointed(sales_exports.first_copies(exports))
-    judged = staged(sales_exports.judge_records(exports.join(files, "export_id", "left_semi")))
+    checked = staged(sales_exports.check_records(exports.join(files, "export_id", "left_semi")))
     report, _ = run_together(
         workspace.spark,
         [
-            lambda: workspace.sales.load(sales_exports.accepted(judged), refuse_empty=True),
-            lambda: _quarantine(workspace, judged),
+            lambda: workspace.sales.load(sales_exports.accepted(checked), refuse_empty=True),
+            lambda: _quarantine(workspace, checked),
         ],
     )
     if not report.refused:
@@ -42,15 +42,16 @@ def sales_export_records(spark: SparkSession, data_dir: str, settings: Settings
 def sales_export_rejects(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Quarantine and list every file and record that an import would refuse, with the reason."""
     workspace = Workspace(spark, data_dir, settings)
-    return _quarantine(workspace, sales_exports.judge_records(workspace.exports()))
+    return _quarantine(workspace, sales_exports.check_records(workspace.exports()))
 
 
 def clean_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the exports into typed sales rows, overwrite their CSV, and quarantine the rest."""
     workspace = Workspace(spark, data_dir, settings)
-    judged = staged(sales_exports.judge_records(workspace.exports()))
-    clean = sales_exports.accepted(judged).drop("entered_at")
-    run_together(spark, [lambda: workspace.reports.write("clean_sales", clean), lambda: _quarantine(workspace, judged)])
+    checked = staged(sales_exports.check_records(workspace.exports()))
+    clean = sales_exports.accepted(checked).drop("entered_at")
+    writes = [lambda: workspace.reports.write("clean_sales", clean), lambda: _quarantine(workspace, checked)]
+    run_together(spark, writes)
     return clean
 
 
@@ -67,8 +68,8 @@ def import_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     )
 
 
-def _quarantine(workspace: Workspace, judged: DataFrame) -> DataFrame:
-    rejects = sales_exports.rejected(judged)
+def _quarantine(workspace: Workspace, checked: DataFrame) -> DataFrame:
+    rejects = sales_exports.rejected(checked)
     table = workspace.quarantine("sales_rejects", rejects.schema)
     table.replace(rejects)
     return table.read()

@@ -57,4 +57,4 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
         raise RuntimeError("executors cannot reach an embedded database: set Settings.database")
     path = urlparse(folder).path
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:{path};create=true", connections=2)
+    return Database(f"jdbc:derby:{path};create=true", connections=4)

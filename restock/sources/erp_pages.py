@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 from restock import schemas
 from restock.session import checkpointed
@@ -37,8 +37,7 @@ BINS = Resource("Bin", schemas.BIN, ("item_code", "warehouse"))
 
 def with_record_count(responses: DataFrame) -> DataFrame:
     """Add ``record_count``, which is null unless the body is a JSON object with a ``data`` array."""
-    pages = _with_data(responses, _parse_body("string"))
-    return pages.withColumn("record_count", F.array_size("data")).drop("data")
+    return responses.withColumn("record_count", F.array_size(_data_array("string")))
 
 
 def walk_pulls(responses: DataFrame) -> DataFrame:
@@ -48,27 +47,27 @@ def walk_pulls(responses: DataFrame) -> DataFrame:
     response, so each response also opens a slot at those two. Finding the stop then takes only
     aggregates, and a long pull is never gathered in one task.
     """
-    sizes = checkpointed(with_record_count(responses).select(*_PULL, "limit_start", "response_id", "record_count"))
-    offset, records = F.col("limit_start"), F.col("record_count")
-    own = F.col("slot") == offset
-    good_id = F.when(own & records.isNotNull(), F.col("response_id"))
-    slots = (
-        sizes.withColumn("slot", F.explode(F.array_distinct(F.array(F.lit(0), offset, offset + PAGE_SIZE))))
+    own = "slot = limit_start"
+    good = f"{own} AND record_count IS NOT NULL"
+    opened = F.expr(f"array_distinct(array(0, limit_start, try_add(limit_start, {PAGE_SIZE})))")
+    slots = checkpointed(
+        with_record_count(responses)
+        .withColumn("slot", F.explode(opened))
         .groupBy(*_PULL, "slot")
         .agg(
-            F.count_if(own).alias("responses"),
-            F.count_if(own & records.isNull()).alias("bad_responses"),
-            F.max(good_id).alias("response_id"),
-            F.max_by(records, good_id).alias("record_count"),
+            F.expr(f"count_if({own}) AS responses"),
+            F.expr(f"count_if({own}) - count_if({good}) AS bad_responses"),
+            F.expr(f"max(response_id) FILTER (WHERE {good}) AS response_id"),
+            F.expr(f"max_by(record_count, response_id) FILTER (WHERE {good}) AS record_count"),
         )
     )
-    on_the_walk = (F.col("slot") >= 0) & (F.col("slot") % PAGE_SIZE == 0)
+    on_the_walk = f"slot >= 0 AND slot % {PAGE_SIZE} = 0"
     stops = (
-        slots.where(on_the_walk & (records.isNull() | (records == 0)))
+        slots.where(f"{on_the_walk} AND coalesce(record_count, 0) = 0")
         .groupBy(*_PULL)
-        .agg(F.min("slot").alias("stop_offset"), F.min_by(records.isNotNull(), "slot").alias("complete"))
+        .agg(F.expr("min(slot) AS stop_offset"), F.expr("min_by(record_count IS NOT NULL, slot) AS complete"))
     )
-    return slots.join(stops, _PULL).withColumn("counted", on_the_walk & (F.col("slot") < F.col("stop_offset")))
+    return slots.join(stops, _PULL).withColumn("counted", F.expr(f"{on_the_walk} AND slot < stop_offset"))
 
 
 def audit_pulls(walked: DataFrame) -> DataFrame:
@@ -78,7 +77,7 @@ def audit_pulls(walked: DataFrame) -> DataFrame:
         .agg(
             F.sum("responses").alias("responses"),
             F.sum("bad_responses").alias("bad_responses"),
-            F.sum(F.when(F.col("counted"), F.col("record_count")).otherwise(0)).alias("record_count"),
+            F.expr("sum(if(counted, record_count, 0)) AS record_count"),
         )
         .select(*_PULL, "responses", "bad_responses", "stop_offset", "record_count", "complete")
     )
@@ -86,8 +85,7 @@ def audit_pulls(walked: DataFrame) -> DataFrame:
 
 def trusted_responses(responses: DataFrame, walked: DataFrame) -> DataFrame:
     """The responses that make up the complete pulls of ``walk_pulls``."""
-    trusted = walked.where(F.col("counted") & F.col("complete")).select("response_id")
-    return responses.join(trusted, "response_id", "left_semi")
+    return responses.join(walked.where("counted AND complete").select("response_id"), "response_id", "left_semi")
 
 
 def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
@@ -95,18 +93,21 @@ def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
 
     A field that is missing or has another JSON type than ``schema`` declares is null.
     """
-    # Fields are read as variants first, because the JSON reader would turn the number 7 into text.
-    record = "struct<" + ", ".join(f"`{name}`: variant" for name in schema.names) + ">"
-    # One element that is not an object fails the direct parse of its page; the other records still count.
-    parsed = F.coalesce(_parse_body(record), _parse_body("variant").try_cast(_body_type(record)))
-    records = _with_data(responses, parsed).select(
-        "response_id", "limit_start", F.posexplode_outer("data").alias("position", "record")
-    )
-    return records.where(F.col("position").isNotNull()).select(
-        "response_id",
-        "limit_start",
-        (F.col("position") + 1).cast("long").alias("record_no"),
-        *(_typed(F.col("record")[field.name], field) for field in schema),
+    texts = {field.name for field in schema if field.dataType == StringType()}
+
+    def read_alone(element: Column) -> Column:
+        fields = {name: F.try_variant_get(element, f"$.{name}", "variant") for name in schema.names}
+        return F.struct(*((value if name in texts else _number(value)).alias(name) for name, value in fields.items()))
+
+    # Text is read as a variant first, because the JSON reader would turn the number 7 into text.
+    record_type = ", ".join(f"{name}: {'variant' if name in texts else 'double'}" for name in schema.names)
+    # An element that is not an object fails its whole page, which is then read element by element.
+    data = F.coalesce(_data_array(f"struct<{record_type}>"), F.transform(_data_array("variant"), read_alone))
+    records = responses.select("response_id", "limit_start", F.posexplode_outer(data).alias("position", "record"))
+    return (
+        records.where("position IS NOT NULL")
+        .selectExpr("response_id", "limit_start", "position + 1L AS record_no", "record.*")
+        .withColumns({name: _text(F.col(name)) for name in texts})
     )
 
 
@@ -122,21 +123,22 @@ def latest_records(responses: DataFrame, resource: Resource) -> DataFrame:
     )
 
 
-def _body_type(element: str) -> str:
-    return f"array<struct<data: array<{element}>>>"
-
+def _data_array(element_type: str) -> Column:
+    """The ``data`` array of a well-formed body, or null.
 
-def _parse_body(element: str) -> Column:
-    """The body parsed as the first of two array elements, so that text after its end is an error."""
-    return F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), _body_type(element), _STRICT_JSON)
+    The JSON reader ignores whatever follows the first value. The body is therefore parsed as the
+    first of two array elements, and counts only if the second is reached.
+    """
+    pair = F.concat(F.lit("["), "body", F.lit(",null]"))
+    parsed = F.from_json(pair, f"array<struct<data: array<{element_type}>>>", _STRICT_JSON)
+    # Passing the result through a lambda gives it a name, so that it is not parsed a second time.
+    return F.transform(F.array(parsed), lambda both: F.when(F.array_size(both) == 2, both[0]["data"]))[0]
 
 
-def _with_data(responses: DataFrame, parsed: Column) -> DataFrame:
-    data = F.when(F.array_size("parsed") == 2, F.get("parsed", 0)["data"])
-    return responses.withColumn("parsed", parsed).withColumn("data", data).drop("parsed")
+def _text(variant: Column) -> Column:
+    """Only a JSON string can be cast to binary, which makes this the cheapest test for one."""
+    return variant.try_cast("binary").cast("string")
 
 
-def _typed(value: Column, field: StructField) -> Column:
-    json_type = F.schema_of_variant(value)
-    fits = json_type == "STRING" if field.dataType == StringType() else ~json_type.isin("STRING", "BOOLEAN")
-    return F.when(fits, value.try_cast(field.dataType)).alias(field.name)
+def _number(variant: Column) -> Column:
+    return F.when(~F.schema_of_variant(variant).isin("STRING", "BOOLEAN"), variant.try_cast("double"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import DoubleType, TimestampNTZType
 
 from restock.functions.text import normalized_header, parse_day_first, parse_number
 from restock.schemas import SALE
+from restock.session import with_computed
 
 # The header that an export must have for each sales column, spelt exactly like this.
 REQUIRED_HEADERS = {
@@ -31,8 +32,8 @@ REQUIRED_HEADERS = {
     "total": "Total",
 }
 
-# The parser of each column type that is not text, and the reason given when it fails.
-_PARSERS = {TimestampNTZType(): (parse_day_first, "bad_date"), DoubleType(): (parse_number, "bad_number")}
+_PARSERS = {TimestampNTZType(): parse_day_first, DoubleType(): parse_number}
+_FAULT = ["reason", "column_name", "raw_value"]
 
 # Every quantifier is possessive, so matching needs no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -80,73 +81,72 @@ def export_headers(exports: DataFrame) -> DataFrame:
 
 def export_records(exports: DataFrame) -> DataFrame:
     """The required fields, as text, of every record that has as many fields as its header."""
-    return _text_records(exports).where(F.col("aligned")).select("export_id", "record_no", *SALE.names)
+    return _text_records(exports).where("aligned").select("export_id", "record_no", *SALE.names)
 
 
-def judge_records(exports: DataFrame) -> DataFrame:
-    """Every record with typed fields and, if the import must refuse it, its first ``fault``.
+def check_records(exports: DataFrame) -> DataFrame:
+    """Every record with typed fields and, if the import must refuse it, the first ``reason`` why.
 
-    A file that lacks a required header gives one faulty row, with ``record_no`` 0.
+    A file that lacks a required header gives one refused row, with ``record_no`` 0.
     """
-    parsers = {field.name: _PARSERS[field.dataType] for field in SALE if field.dataType in _PARSERS}
-    typed = _text_records(exports).withColumns({f"typed_{name}": parse(name) for name, (parse, _) in parsers.items()})
-    faults = [
-        _fault(F.col("record_no") == 0, "missing_header", F.col("missing_column"), F.lit(None)),
-        _fault(~F.col("aligned"), "field_count", F.lit(None), F.lit(None)),
-        *(
-            _fault(F.col(f"typed_{name}").isNull() & (F.trim(name) != ""), reason, F.lit(name), F.col(name))
-            for name, (_, reason) in parsers.items()
-        ),
-    ]
-    return typed.select(
+    typed = {field.name: _PARSERS[field.dataType](field.name) for field in SALE if field.dataType in _PARSERS}
+    unreadable = " ".join(f"WHEN typed_{name} IS NULL AND trim({name}) != '' THEN '{name}'" for name in typed)
+    raw_values = " ".join(f"WHEN '{name}' THEN {name}" for name in typed)
+    records = (
+        _text_records(exports)
+        .withColumns({f"typed_{name}": value for name, value in typed.items()})
+        .transform(with_computed, "bad_column", F.expr(f"CASE WHEN NOT aligned THEN NULL {unreadable} END"))
+    )
+    return records.selectExpr(
         "export_id",
         "record_no",
-        *(F.col(f"typed_{name}").alias(name) if name in parsers else name for name in SALE.names),
-        F.col("exported_at").alias("entered_at"),
-        F.coalesce(*faults).alias("fault"),
+        *(f"typed_{name} AS {name}" if name in typed else name for name in SALE.names),
+        "exported_at AS entered_at",
+        """CASE
+            WHEN record_no = 0 THEN 'missing_header'
+            WHEN NOT aligned THEN 'field_count'
+            WHEN bad_column = 'posting_date' THEN 'bad_date'
+            WHEN bad_column IS NOT NULL THEN 'bad_number'
+        END AS reason""",
+        "coalesce(missing_column, bad_column) AS column_name",
+        f"CASE bad_column {raw_values} END AS raw_value",
     )
 
 
-def accepted(judged: DataFrame) -> DataFrame:
-    """The sales rows among ``judge_records``. A row counts as booked when its file was exported."""
-    return judged.where(F.col("fault").isNull()).drop("fault")
+def accepted(checked: DataFrame) -> DataFrame:
+    """The sales rows among ``check_records``. A row counts as booked when its file was exported."""
+    return checked.where("reason IS NULL").drop(*_FAULT)
 
 
-def rejected(judged: DataFrame) -> DataFrame:
-    """The refused files and records among ``judge_records``, each with its reason."""
-    return judged.where(F.col("fault").isNotNull()).select("export_id", "record_no", "fault.*")
+def rejected(checked: DataFrame) -> DataFrame:
+    """The refused files and records among ``check_records``, each with its reason."""
+    return checked.where("reason IS NOT NULL").select("export_id", "record_no", *_FAULT)
 
 
 def _text_records(exports: DataFrame) -> DataFrame:
     """One row per record with its required fields as text, and whether it is ``aligned`` with its header."""
-    places = F.array(*(F.array_position("header", header).cast("int") - 1 for header in REQUIRED_HEADERS.values()))
-    first_missing = F.get(F.lit(list(REQUIRED_HEADERS)), F.array_position("places", -1).cast("int") - 1)
+    places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header in REQUIRED_HEADERS.values())
+    missing = " ".join(f"WHEN places[{index}] < 0 THEN '{name}'" for index, name in enumerate(REQUIRED_HEADERS))
     files = (
         exports.withColumn("records", F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0))
-        .withColumn("header", _split_fields(F.coalesce(F.get("records", 0), F.lit(""))))
-        .withColumns({"places": places, "width": F.array_size("header")})
-        .withColumn("missing_column", first_missing)
+        .withColumn("header", _split_fields(F.expr("coalesce(get(records, 0), '')")))
+        .selectExpr("*", f"array({places}) AS places", "array_size(header) AS width")
+        .selectExpr("*", f"CASE {missing} END AS missing_column")
     )
-    readable = F.when(F.col("missing_column").isNull(), F.col("records"))
-    per_file = ["export_id", "exported_at", "places", "width", "missing_column"]
+    per_file = ["export_id", "exported_at", "missing_column"]
+    each_record = "posexplode_outer(if(missing_column IS NULL, records, NULL)) AS (position, record)"
     records = (
-        files.select(*per_file, F.posexplode_outer(readable).alias("position", "record"))
-        .where(~F.col("position").eqNullSafe(0))
+        files.selectExpr(*per_file, "places", "width", each_record)
+        .where("position IS DISTINCT FROM 0")
         # Splitting and typing fields is most of the work, so the records of a large file are shared out.
-        .hint("rebalance")
-        # Filters stay above a generator. Pushed through a projection, they would split once per field used.
-        .withColumn("fields", F.explode(F.array(_split_fields(F.col("record")))))
+        .hint("rebalance", "export_id", "position")
+        .transform(with_computed, "fields", _split_fields(F.col("record")))
     )
-    return records.select(
-        "export_id",
-        "exported_at",
-        "missing_column",
-        F.coalesce("position", F.lit(0)).cast("long").alias("record_no"),
-        (F.array_size("fields") == F.col("width")).alias("aligned"),
-        *(
-            F.nullif(F.get("fields", F.get("places", index)), F.lit("")).alias(name)
-            for index, name in enumerate(REQUIRED_HEADERS)
-        ),
+    return records.selectExpr(
+        *per_file,
+        "coalesce(position, 0L) AS record_no",
+        "array_size(fields) = width AS aligned",
+        *(f"nullif(get(fields, get(places, {index})), '') AS {name}" for index, name in enumerate(REQUIRED_HEADERS)),
     )
 
 
@@ -162,8 +162,3 @@ def _split_fields(record: Column) -> Column:
 def _unquoted(field: Column) -> Column:
     inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inside).otherwise(field)
-
-
-def _fault(applies: Column, reason: str, column_name: Column, raw_value: Column) -> Column:
-    details = [column_name.cast("string").alias("column_name"), raw_value.cast("string").alias("raw_value")]
-    return F.when(applies, F.struct(F.lit(reason).alias("reason"), *details))

@@ -7,7 +7,6 @@ is what makes a retried task safe.
 
 import json
 import logging
-import os
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -16,13 +15,13 @@ from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
-import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restock.operators.changes import differences
+from restock.storage.files import arrow_location
 from restock.storage.tables import DELETED, KeyedTable
 
 log = logging.getLogger(__name__)
@@ -113,8 +112,7 @@ def _commit_to_folder(folder: str, operations: Sequence[Operation]) -> None:
     ids, documents = zip(*operations)
     bodies = pa.array(documents, pa.string())
     changes = pa.table({"doc_id": pa.array(ids, pa.string()), "document": bodies, DELETED: bodies.is_null()})
-    uri = folder.replace("s3a://", "s3://", 1) if ":/" in folder else os.path.abspath(folder)
-    files, path = pyarrow.fs.FileSystem.from_uri(uri)
+    files, path = arrow_location(folder)
     name = f"{uuid.uuid4().hex}.parquet"
     # Spark skips names that start with a dot, so a commit shows only once it is whole.
     pyarrow.parquet.write_table(changes, f"{path}/.{name}", filesystem=files)

@@ -8,15 +8,17 @@ table. A job that fails half-way therefore leaves the old table readable. Nothin
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from restock.operators.changes import without_keys
-from restock.storage.journal import Folder, Journal
+from restock.session import run_together
+from restock.storage.files import Folder
+from restock.storage.journal import Journal
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +41,16 @@ class LoadReport:
     refused: bool
 
 
+@dataclass(frozen=True)
+class _Version:
+    """What one journal entry says that the table consists of."""
+
+    holds_seed: bool = True
+    parts: Sequence[str] = ()
+    changes: Sequence[str] = ()
+    notes: Mapping[str, Any] = field(default_factory=dict)
+
+
 class StoredTable:
     """A table that is replaced whole or appended to.
 
@@ -63,19 +75,16 @@ class StoredTable:
         self._journal = Journal(spark, f"{path}/_journal")
 
     @property
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Mapping[str, Any]:
         """Small facts that were committed together with the rows, such as the batches applied."""
-        return self._journal.latest().get("notes", {})
+        return self._version().notes
 
     def exists(self) -> bool:
         return self._seed is not None or bool(self._journal.latest())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned DataFrame holds."""
-        if not self._parts():
-            return self._seed if self._holds_seed() else self._no_rows()
-        rows = self._scan(self._parts()).drop("part")
-        return self._seed.withColumns(self._partition_by).unionByName(rows) if self._holds_seed() else rows
+        return self._rows(self._version())
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._commit_replace(self._write(rows), notes)
@@ -87,6 +96,11 @@ class StoredTable:
         """Commit notes without changing the rows."""
         self._commit(notes)
 
+    def compact(self) -> None:
+        """Rewrite the table as one part with well-sized files, as after many small writes."""
+        rows = self.read()
+        self.replace(rows if self._partition_by else rows.hint("rebalance"))
+
     def load(self, rows: DataFrame, mode: str = "replace", refuse_empty: bool = False) -> LoadReport:
         """Replace or append, and report the row counts. Mode ``fail`` only creates a missing table.
 
@@ -94,51 +108,58 @@ class StoredTable:
         """
         if mode not in LOAD_MODES:
             raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
-        before = self.read().count() if self.exists() else 0
         if mode == "fail" and self.exists():
-            return self._logged(mode, LoadReport(before, rows.count(), before, refused=True))
-        part = self._write(rows)
+            before, offered = run_together(self.spark, [self._count, rows.count])
+            return self._logged(mode, LoadReport(before, offered, before, refused=True))
+        before, part = run_together(self.spark, [self._count, lambda: self._write(rows)])
         written = self._scan([part]).count()
         if refuse_empty and not written:
             return self._logged(mode, LoadReport(before, 0, before, refused=True))
         if mode == "append":
             self._commit_append(part, {})
-            return self._logged(mode, LoadReport(before, written, self.read().count(), refused=False))
+            return self._logged(mode, LoadReport(before, written, self._count(), refused=False))
         self._commit_replace(part, {})
         return self._logged(mode, LoadReport(before, written, written, refused=False))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed writes, which can go once no job is using the table."""
-        state = self._journal.latest()
-        used = {self._folder(part) for part in [*state.get("parts", []), *state.get("changes", [])]}
-        folders = (f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name.startswith("part="))
-        return [folder for folder in folders if folder not in used]
+        version = self._version()
+        names = Folder(self.spark, self.path).names()
+        parts = {name.removeprefix("part=") for name in names if name.startswith("part=")}
+        return [self._folder(part) for part in sorted(parts - {*version.parts, *version.changes})]
 
-    def _parts(self) -> list[str]:
-        return self._journal.latest().get("parts", [])
+    def _version(self) -> _Version:
+        return _Version(**self._journal.latest())
 
-    def _holds_seed(self) -> bool:
-        return self._seed is not None and self._journal.latest().get("holds_seed", True)
+    def _count(self) -> int:
+        return self.read().count() if self.exists() else 0
 
     def _folder(self, part: str) -> str:
         return f"{self.path}/part={part}"
 
+    def _rows(self, version: _Version) -> DataFrame:
+        seed = self._seed if version.holds_seed else None
+        if not version.parts:
+            return self._no_rows() if seed is None else seed
+        rows = self._scan(version.parts).drop("part")
+        return rows if seed is None else seed.withColumns(self._partition_by).unionByName(rows)
+
     def _no_rows(self) -> DataFrame:
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        return self.spark.range(0).select(*nulls).limit(0)
+        nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
+        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
-    def _conformed(self) -> list[Column]:
-        return [F.col(field.name).cast(field.dataType.simpleString()) for field in self.schema]
+    def _typed_columns(self) -> list[str]:
+        return [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
 
-    def _scan(self, parts: Sequence[str], *more_fields: StructField) -> DataFrame:
-        schema = StructType([*self.schema, *more_fields, StructField("part", StringType())])
-        for name in self._partition_by:
-            schema.add(name, "date")
+    def _scan(self, parts: Sequence[str], **more_columns: str) -> DataFrame:
+        schema = StructType(list(self.schema))
+        for name, kind in (more_columns | {"part": "string"} | dict.fromkeys(self._partition_by, "date")).items():
+            schema.add(name, kind)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, parts))
 
     def _write(self, rows: DataFrame) -> str:
         part = f"rows-{uuid.uuid4().hex}"
-        rows = rows.select(*self._conformed())
+        rows = rows.selectExpr(*self._typed_columns())
         if self._partition_by:
             rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
         rows.write.parquet(self._folder(part), partitionBy=list(self._partition_by) or None)
@@ -148,13 +169,14 @@ class StoredTable:
         self._commit(notes, parts=[part], changes=[], holds_seed=False)
 
     def _commit_append(self, part: str, notes: Mapping[str, Any]) -> None:
-        self._commit(notes, parts=[*self._parts(), part], holds_seed=self._holds_seed())
+        version = self._version()
+        self._commit(notes, parts=[*version.parts, part], holds_seed=version.holds_seed and self._seed is not None)
 
-    def _commit(self, notes: Mapping[str, Any], **state: Any) -> None:
-        self._journal.commit(notes={**self.notes, **notes}, **state)
+    def _commit(self, notes: Mapping[str, Any], **layout: Any) -> None:
+        self._journal.commit(notes={**self.notes, **notes}, **layout)
 
     def _logged(self, mode: str, report: LoadReport) -> LoadReport:
-        log.log(logging.WARNING if report.refused else logging.INFO, "%s load of %s: %s", mode, self.path, report)
+        log.log(logging.WARNING if report.refused else logging.INFO, "%s, mode %s: %s", self.path, mode, report)
         return report
 
 
@@ -171,45 +193,44 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema, seed)
         self.keys = list(keys)
 
-    def read(self) -> DataFrame:
-        rows = super().read()
-        if not self._change_sets():
-            return rows
-        changes = self._scan(self._change_sets(), StructField(DELETED, BooleanType()))
-        values = [name for name in self.schema.names if name not in self.keys]
-        newest = changes.groupBy(*self.keys).agg(F.max_by(F.struct(*values, DELETED), "part").alias("newest"))
-        changed_rows = newest.select(*self.keys, "newest.*").where(~F.col(DELETED)).drop(DELETED)
-        return without_keys(rows, changes, self.keys).unionByName(changed_rows)
-
     def merge(self, changes: DataFrame, deleted: Column | None = None, **notes: Any) -> None:
         """Insert or update one row per key, and remove the keys of rows where ``deleted`` is true.
 
         The rows carry final values, so merging them again changes nothing.
         """
-        flag = F.lit(False) if deleted is None else deleted.eqNullSafe(True)
-        changes = changes.select(*self._conformed(), flag.alias(DELETED))
+        changes = changes.withColumn(DELETED, F.lit(False) if deleted is None else deleted.eqNullSafe(True))
         if not self.exists():
             self.replace(changes.where(~F.col(DELETED)), **notes)
             return
-        part = self._next_change_set()
-        changes.write.parquet(self._folder(part))
-        self._commit(notes, changes=[*self._change_sets(), part])
+        change_sets = self._with_new_change_set()
+        changes.selectExpr(*self._typed_columns(), DELETED).write.parquet(self._folder(change_sets[-1]))
+        self._commit(notes, changes=change_sets)
 
     def open_changes(self) -> str:
-        """An empty folder whose files count as the newest changes from the moment each one appears."""
-        part = self._next_change_set()
-        Folder(self.spark, self._folder(part)).create()
-        self._commit({}, changes=[*self._change_sets(), part])
-        return self._folder(part)
-
-    def _change_sets(self) -> list[str]:
-        return self._journal.latest().get("changes", [])
-
-    def _next_change_set(self) -> str:
-        """A name that sorts after the change sets in use, which are folded in first if there are many."""
-        if len(self._change_sets()) >= MAX_CHANGE_SETS:
-            self.replace(self.read().hint("rebalance"))
-        return f"changes-{len(self._change_sets()):04d}-{uuid.uuid4().hex}"
+        """The URI of an empty folder whose files count as the newest changes as soon as each appears."""
+        change_sets = self._with_new_change_set()
+        folder = Folder(self.spark, self._folder(change_sets[-1]))
+        folder.create()
+        self._commit({}, changes=change_sets)
+        return folder.uri
+
+    def _rows(self, version: _Version) -> DataFrame:
+        rows = super()._rows(version)
+        if not version.changes:
+            return rows
+        changes = self._scan(version.changes, **{DELETED: "boolean"})
+        values = ", ".join(f"`{name}`" for name in [*self.schema.names, DELETED] if name not in self.keys)
+        newest = changes.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), part) AS newest"))
+        changed_rows = newest.select(*self.keys, "newest.*").where(f"NOT {DELETED}").drop(DELETED)
+        return without_keys(rows, changes, self.keys).unionByName(changed_rows)
+
+    def _with_new_change_set(self) -> list[str]:
+        """The change sets in use, folded in first if they are many, and a new name that sorts after them."""
+        in_use = self._version().changes
+        if len(in_use) >= MAX_CHANGE_SETS:
+            self.compact()
+            in_use = []
+        return [*in_use, f"changes-{len(in_use):04d}-{uuid.uuid4().hex}"]
 
     def _commit_append(self, part: str, notes: Mapping[str, Any]) -> None:
         raise TypeError("appending could repeat a key: merge into a keyed table instead")

@@ -24,9 +24,9 @@ def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings =
 
     def take(exports: DataFrame, batch_id: int) -> None:
         unseen = sales_exports.first_copies(exports).join(taken.read(), "digest", "left_anti")
-        with cached(unseen), cached(sales_exports.judge_records(exports.join(unseen, "export_id", "semi"))) as judged:
-            rejects = sales_exports.rejected(judged)
-            append_once(sales, sales_exports.accepted(judged), batch_id)
+        with cached(unseen), cached(sales_exports.check_records(exports.join(unseen, "export_id", "semi"))) as checked:
+            rejects = sales_exports.rejected(checked)
+            append_once(sales, sales_exports.accepted(checked), batch_id)
             append_once(workspace.quarantine("sales_rejects", rejects.schema), rejects, batch_id)
             # The files are noted last, so that a replay still finds the same ones unseen.
             append_once(taken, unseen, batch_id)

@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 from restock.functions.dates import day_start, timestamp
 from restock.functions.numbers import total
 from restock.operators.forecast import with_run_rate
-from restock.operators.sales import demand_lines, posted_since
+from restock.operators.sales import SERIES, demand_lines, posted_since
 from restock.settings import DEFAULTS, Settings
 from restock.storage.tables import StoredTable
 from restock.streaming.batches import has_batch, run_stream
 from restock.workspace import Workspace
 
-_SERIES = ["market", "item_code"]
-
 
 class MovingForecast:
     """The stored sales of the window and the stored forecast, each noted with the clock it is current for."""
@@ -30,7 +28,7 @@ class MovingForecast:
         self._settings = workspace.settings
         postings = _per_posting_time(demand_lines(workspace.input("invoice_lines"), self._settings))
         self._window = workspace.table("moving_window", postings.schema)
-        self._forecast = workspace.keyed_table("moving_forecast", self._forecast_of(postings).schema, *_SERIES)
+        self._forecast = workspace.keyed_table("moving_forecast", self._forecast_of(postings).schema, *SERIES)
 
     def take(self, lines: DataFrame, batch_id: int) -> None:
         """Move the clock on to the latest of ``lines``, and bring both tables up to it."""
@@ -46,7 +44,7 @@ class MovingForecast:
     def read(self) -> DataFrame:
         as_of = timestamp(_clock(self._forecast) or self._settings.as_of).alias("as_of")
         rows = self._forecast.read()
-        return rows.select(*_SERIES, as_of, *rows.drop(*_SERIES).columns)
+        return rows.select(*SERIES, as_of, *rows.drop(*SERIES).columns)
 
     def _extend_window(self, postings: DataFrame, clock: datetime, batch_id: int) -> None:
         notes = {"clock": clock.isoformat(), "last_batch": batch_id}
@@ -65,12 +63,12 @@ class MovingForecast:
             return
         earlier, later = sorted([start, self._start(_clock(self._forecast))])
         crossed = window.where(F.col("posting_date").between(timestamp(earlier), timestamp(later)))
-        affected = crossed.unionByName(postings).select(*_SERIES).distinct()
-        changes = affected.join(self._forecast_of(in_window.join(affected, _SERIES, "left_semi")), _SERIES, "left")
+        affected = crossed.unionByName(postings).select(*SERIES).distinct()
+        changes = affected.join(self._forecast_of(in_window.join(affected, SERIES, "left_semi")), SERIES, "left")
         self._forecast.merge(changes, deleted=F.col("units").isNull(), clock=clock.isoformat())
 
     def _forecast_of(self, postings: DataFrame) -> DataFrame:
-        return with_run_rate(postings.groupBy(*_SERIES).agg(F.sum("stock_qty").alias("units")), self._settings)
+        return with_run_rate(postings.groupBy(*SERIES).agg(F.sum("stock_qty").alias("units")), self._settings)
 
     def _start(self, clock: datetime) -> datetime:
         return self._settings.at(clock).recent_start
@@ -88,12 +86,14 @@ def stream_market_forecast(spark: SparkSession, data_dir: str, settings: Setting
     """Keep and return each item's forecast per market as sales arrive and older ones leave the window."""
     workspace = Workspace(spark, data_dir, settings)
     forecast = MovingForecast(workspace)
-    run_stream(workspace, "market_forecast", workspace.arrivals("invoice_lines"), forecast.take)
+    # Spark cannot prune columns through a batch function, so the scan is narrowed here.
+    used = ["item_code", "posting_date", "customer_group", "company", "stock_qty", "entered_at"]
+    run_stream(workspace, "market_forecast", workspace.arrivals("invoice_lines").select(*used), forecast.take)
     return forecast.read()
 
 
 def _per_posting_time(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*_SERIES, "posting_date").agg(total("stock_qty").alias("stock_qty"))
+    return lines.groupBy(*SERIES, "posting_date").agg(total("stock_qty").alias("stock_qty"))
 
 
 def _clock(table: StoredTable) -> datetime | None:

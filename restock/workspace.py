@@ -103,5 +103,8 @@ class Workspace:
     def reorder_points(self) -> DataFrame:
         return forecast.reorder_points(forecast.recent_units(self.sales.read(), self.settings), self.settings)
 
+    def demand_months(self) -> DataFrame:
+        return history.demand_months(self.sales.read(), self.settings)
+
     def demand_series(self) -> DataFrame:
-        return history.demand_series(self.sales.read(), self.settings)
+        return history.demand_series(self.demand_months())
