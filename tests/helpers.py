@@ -1,5 +1,7 @@
 """Building small input tables, and comparing results."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
@@ -50,12 +52,20 @@ def read_input(data_dir: str, table: str) -> pa.Table:
     return pq.read_table(f"{data_dir}/{table}.parquet")
 
 
+def csv_rows(folder: str) -> list[dict[str, str]]:
+    """The rows of a CSV report as another program reads them, file after file."""
+    files = sorted(Path(folder).glob("*.csv"))
+    assert files, f"no report in {folder}"
+    return [row for path in files for row in csv.DictReader(io.StringIO(path.read_bytes().decode(), newline=""))]
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the input tables."""
     with duckdb.connect() as connection:
         for name in INPUT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}', can_have_nan = true)")
         result = connection.sql(sql)
         return list(result.columns), result.fetchall()
 
