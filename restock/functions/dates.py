@@ -40,6 +40,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def day(moment: datetime) -> Column:
+    """The date of a moment as a literal."""
+    return F.lit(moment.date().isoformat()).cast("date")
+
+
 def posting_month() -> Column:
     """The first day of the month in which a sales line was posted."""
     return F.trunc(F.col("posting_date").cast("date"), "month")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions.dates import month_start, months_before, posting_month, timestamp
+from restock.functions.dates import day, month_start, months_before, posting_month, timestamp
 from restock.functions.numbers import added, or_zero, total
 from restock.functions.text import brand_code
 from restock.operators.sales import SERIES, demand_lines, market_lines
@@ -24,7 +24,7 @@ def last_full_month(settings: Settings) -> datetime:
 
 def month_from_last(months: Column, settings: Settings) -> Column:
     """The first day of the month that lies ``months`` after the last full one."""
-    return F.add_months(timestamp(last_full_month(settings)).cast("date"), months)
+    return F.add_months(day(last_full_month(settings)), months)
 
 
 def demand_months(sales: DataFrame, settings: Settings) -> DataFrame:

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions.dates import timestamp
+from restock.functions.dates import day
 from restock.functions.numbers import or_zero, total
 from restock.functions.text import brand_code
 from restock.operators.orders import order_units
 from restock.operators.sales import SERIES, market_lines
+from restock.session import staged
 from restock.settings import Settings
 
 # Standard deviations of demand to hold, which meets demand in about 95% of lead times.
@@ -18,7 +19,7 @@ DAYS_PER_MONTH = 30
 
 def open_orders(purchases: DataFrame, settings: Settings) -> DataFrame:
     """Per market and item, what open purchase orders have yet to deliver, and how much of it is late."""
-    today = timestamp(settings.as_of).cast("date")
+    today = day(settings.as_of)
     open_qty = F.col("qty") - or_zero("received_qty")
     outstanding = market_lines(purchases, settings).where((F.col("status") == "Open") & (open_qty > 0))
     return outstanding.groupBy(*SERIES).agg(
@@ -71,7 +72,8 @@ def safety_stock(months: DataFrame, lead_times: DataFrame) -> DataFrame:
     )
     lead_days = F.coalesce("lead_days", F.lit(DEFAULT_LEAD_DAYS))
     buffer = SERVICE_FACTOR * F.col("stddev_units") * F.sqrt(lead_days / DAYS_PER_MONTH)
-    return years.join(lead_times, "brand_code", "left").select(
+    # Once stored, the brands have a known size: Spark broadcasts them, or else splits the large ones.
+    return years.join(staged(lead_times), "brand_code", "left").select(
         *SERIES,
         "mean_units",
         "stddev_units",

@@ -71,4 +71,4 @@ def _overall_start(slices: DataFrame) -> Column:
     starts = [0] * (found[-1][_SLICE] + 1 if found else 1)
     for one, earlier_rows in zip(found, accumulate((one["size"] for one in found), initial=0)):
         starts[one[_SLICE]] = earlier_rows - one["first"]
-    return F.get(F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>"), _SLICE)
+    return F.expr(f"array({', '.join(f'{start}L' for start in starts)})[{_SLICE}]")

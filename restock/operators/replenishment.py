@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions.numbers import added, or_zero, units_for
+from restock.functions.numbers import added, or_zero, total, units_for
+from restock.functions.text import brand_code
 from restock.operators.demand import shortage
 from restock.operators.forecast import channel_units, slow_forecast
 from restock.operators.inventory import with_item_details
@@ -103,6 +104,26 @@ def excess_stock(stocked: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def stock_turnover(stocked: DataFrame, settings: Settings) -> DataFrame:
+    """Per market and brand in ``stock_base``: the money tied up in stock, and how often a year it turns over.
+
+    Stock and sales are both valued at average cost, the sales at the run rate of the long window.
+    """
+
+    def figures(market: str) -> dict[str, Column]:
+        run_rate = F.col(f"{market}_monthly_forecast{settings.long_suffix}")
+        return {"held": F.greatest(f"{market}_total_qty", F.lit(0.0)), "sold_per_year": run_rate * 12}
+
+    costed = stocked.where(F.col("average_cost").isNotNull())
+    rows = row_per_market(costed, settings, ["item_code", "average_cost"], figures)
+    brands = rows.groupBy("market", brand_code().alias("brand_code")).agg(
+        total(F.col("held") * F.col("average_cost")).alias("stock_value"),
+        total(F.col("sold_per_year") * F.col("average_cost")).alias("yearly_cost_of_sales"),
+    )
+    turns = F.col("yearly_cost_of_sales") / F.col("stock_value")
+    return brands.where(F.col("stock_value") > 0).withColumn("turns_per_year", turns)
+
+
 def overlooked_stock(stocked: DataFrame, market: str, settings: Settings) -> DataFrame:
     """How much is over-ordered for the items in ``stock_base`` with bins in ``market`` but none at home.
 

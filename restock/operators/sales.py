@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from restock.functions.dates import month_start, timestamp
+from restock.functions.dates import day, month_start, timestamp
 from restock.functions.rules import has_channel, has_market, market_of
 from restock.settings import Settings
 
@@ -21,7 +21,7 @@ def posted_since(sales: DataFrame, start: datetime) -> DataFrame:
     folders; Spark does not derive it from the timestamp.
     """
     if "posting_month" in sales.columns:
-        sales = sales.where(F.col("posting_month") >= timestamp(month_start(start)).cast("date"))
+        sales = sales.where(F.col("posting_month") >= day(month_start(start)))
     return sales.where(F.col("posting_date") >= timestamp(start))
 
 

@@ -102,14 +102,14 @@ def demand_spikes(sales: DataFrame, settings: Settings) -> DataFrame:
     )
     # A median is at least the smallest sale, which rules out most series before any sorting.
     could_spike = F.max(F.when(recent_lines > 0, quantity)) > SPIKE_FACTOR * F.min(F.when(quantity > 0, quantity))
-    suspects = (
+    suspects = checkpointed(
         counts.groupBy(*SERIES)
         .agg(F.sum(quantity * recent_lines).alias("recent_units"), could_spike.alias("could_spike"))
         .where(F.col("could_spike"))
     )
     sizes = running_sums(counts.where(quantity > 0).join(suspects, SERIES), ["stock_qty"], SERIES, rank=F.col("lines"))
     spikes = (
-        sizes.join(_medians(sizes), SERIES)
+        counts.join(checkpointed(_medians(sizes)), SERIES)
         .where((recent_lines > 0) & (quantity > SPIKE_FACTOR * F.col("median_qty")))
         .groupBy(*SERIES, "median_qty", "recent_units")
         .agg(F.sum(recent_lines).alias("spike_lines"), F.sum(quantity * recent_lines).alias("spike_units"))
@@ -128,4 +128,4 @@ def demand_spikes(sales: DataFrame, settings: Settings) -> DataFrame:
 def _medians(sizes: DataFrame) -> DataFrame:
     """The mean of the one or two quantities whose lines touch the middle of their series."""
     middle = (F.col("rank_total") / 2).between(F.col("rank") - F.col("lines"), F.col("rank"))
-    return sizes.where(middle).groupBy(*SERIES).agg(F.avg("stock_qty").alias("median_qty"))
+    return sizes.where(middle).groupBy(*SERIES, "recent_units").agg(F.avg("stock_qty").alias("median_qty"))

@@ -12,7 +12,7 @@ from restock.operators import forecast, history
 from restock.operators.sales import item_lines
 from restock.session import cached, checkpointed
 from restock.settings import DEFAULTS, Settings
-from restock.storage.tables import StoredTable
+from restock.storage.tables import KeyedTable
 from restock.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -20,6 +20,8 @@ log = logging.getLogger(__name__)
 # When the shops close, and the day's reports are run again to take in its sales.
 CLOSING_TIME = timedelta(hours=18)
 
+_BOOKED_BY = "booked by "
+
 
 def merge_monthly_sales(workspace: Workspace, batch_name: str, lines: DataFrame) -> DataFrame:
     """Add a batch of newly booked lines to the stored monthly totals, and return the totals.
@@ -28,7 +30,7 @@ def merge_monthly_sales(workspace: Workspace, batch_name: str, lines: DataFrame)
     they are, so a batch that is delivered again is recognized and changes nothing.
     """
     more = history.monthly_sales(lines, workspace.settings)
-    table = workspace.keyed_table("monthly_sales", more.schema, *history.MONTHLY_KEYS)
+    table = _monthly_table(workspace, more)
     applied = table.notes.get("batches", [])
     if batch_name in applied:
         log.info("batch %s was merged earlier", batch_name)
@@ -40,13 +42,24 @@ def merge_monthly_sales(workspace: Workspace, batch_name: str, lines: DataFrame)
     return table.read()
 
 
+def update_monthly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Merge the lines booked since the last update, up to the planning time, into the stored monthly totals."""
+    workspace = Workspace(spark, data_dir, settings)
+    lines = known_at(workspace.sales.read(), settings.as_of)
+    applied = _monthly_table(workspace, history.monthly_sales(lines, settings)).notes.get("batches", [])
+    ends = [datetime.fromisoformat(name.removeprefix(_BOOKED_BY)) for name in applied if name.startswith(_BOOKED_BY)]
+    if ends:
+        lines = lines.where(F.col("entered_at") > timestamp(max(ends)))
+    return merge_monthly_sales(workspace, _BOOKED_BY + settings.as_of.isoformat(), lines)
+
+
 def forecast_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, months: int = 12) -> DataFrame:
     """Make up the month-end forecasts that are not stored yet from what was known then, and return all."""
     workspace = Workspace(spark, data_dir, settings)
     sales, due = workspace.sales.read(), month_end_runs(settings.as_of, months)
     schema = forecast.past_forecasts(sales, [settings.as_of], settings).schema
     by_date = {"run_date": F.col("run_at").cast("date")}
-    table = StoredTable(spark, workspace.table_path("forecast_runs"), schema, partition_by=by_date)
+    table = workspace.table("forecast_runs", schema, partition_by=by_date)
     stored = table.notes.get("runs", [])
     missing = [run_at for run_at in due if run_at.date().isoformat() not in stored]
     if missing:
@@ -72,3 +85,7 @@ def dated_report_history(
         workspace.reports.write("reorder_point", points, ["item_code"], run_at.date())
     snapshots = workspace.reports.history("reorder_point", points.schema)
     return snapshots.select("snapshot_date", "item_code", "units_sold", "reorder_point")
+
+
+def _monthly_table(workspace: Workspace, totals: DataFrame) -> KeyedTable:
+    return workspace.keyed_table("monthly_sales", totals.schema, *history.MONTHLY_KEYS)

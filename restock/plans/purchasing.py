@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import demand, market_rules, orders, purchasing, replenishment
+from restock.operators import demand, market_rules, orders, purchasing, replenishment, suppliers
 from restock.settings import DEFAULTS, Settings
 from restock.workspace import Workspace
 
@@ -18,6 +18,23 @@ def orders_net_of_purchases(spark: SparkSession, data_dir: str, settings: Settin
     return purchasing.net_of_purchases(lines, open_purchase_orders(spark, data_dir, settings), settings)
 
 
+def supplier_orders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Give every line that is still to be ordered a supplier and a price, ready for a purchase order."""
+    purchases = Workspace(spark, data_dir, settings).input("purchase_lines")
+    return suppliers.sourced_orders(orders_net_of_purchases(spark, data_dir, settings), purchases)
+
+
+def supplier_performance(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show how punctually and how fully each supplier delivers."""
+    return suppliers.delivery_performance(Workspace(spark, data_dir, settings).input("purchase_lines"), settings)
+
+
+def deliveries_to_expedite(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the items that will run out before their next delivery, with the sales that this would lose."""
+    cover = _market_cover(Workspace(spark, data_dir, settings))
+    return suppliers.deliveries_to_expedite(cover, open_purchase_orders(spark, data_dir, settings), settings)
+
+
 def order_value_by_horizon(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Compare what each brand's order would cost when buying for longer."""
     return orders.value_by_horizon(Workspace(spark, data_dir, settings).planning_base(), settings)
@@ -54,6 +71,11 @@ def excess_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return replenishment.excess_stock(_stock_base(Workspace(spark, data_dir, settings)), settings)
 
 
+def stock_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Show per market and brand how much money sits in stock, and how fast it turns over."""
+    return replenishment.stock_turnover(_stock_base(Workspace(spark, data_dir, settings)), settings)
+
+
 def qat_only_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, market: str = "qat") -> DataFrame:
     """Correct the orders of items stocked in ``qat`` but not at home, whose stock the reports leave out."""
     return replenishment.overlooked_stock(_stock_base(Workspace(spark, data_dir, settings)), market, settings)
@@ -68,9 +90,12 @@ def safety_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def monthly_purchase_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn forecasts and stock into a month-by-month purchase schedule per market and item."""
-    workspace = Workspace(spark, data_dir, settings)
-    stocked = demand.with_stock(workspace.forecasts(), workspace.positions(), settings)
-    return replenishment.purchase_plan(demand.market_cover(stocked, settings), settings)
+    return replenishment.purchase_plan(_market_cover(Workspace(spark, data_dir, settings)), settings)
+
+
+def _market_cover(workspace: Workspace) -> DataFrame:
+    settings = workspace.settings
+    return demand.market_cover(demand.with_stock(workspace.forecasts(), workspace.positions(), settings), settings)
 
 
 def _stock_base(workspace: Workspace) -> DataFrame:

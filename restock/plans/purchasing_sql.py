@@ -146,6 +146,48 @@ _SELLING = for_each_market("""
     SELECT '<m>' AS market, item_code, <m>_monthly_forecast AS f, coalesce(<m>_stock, 0) AS stock
     FROM combined_forecast WHERE f > 0""")
 
+_PLACED = f"(FROM {PURCHASES} WHERE status NOT IN ('Draft', 'Cancelled'))"
+
+SUPPLIER_PERFORMANCE = f"""
+    SELECT supplier_name, count(*) AS line_count, sum(qty * coalesce(rate, 0)) AS spend,
+        count(*) FILTER (due) AS due_lines,
+        avg(if(received_on BETWEEN ordered_on AND due_on, 1, 0)) FILTER (due) AS on_time_share,
+        sum(least(coalesce(received_qty, 0), qty)) FILTER (due) / nullif(sum(qty) FILTER (due), 0) AS fill_rate,
+        avg(received_on - ordered_on) FILTER (received_on >= ordered_on) AS lead_days
+    FROM (SELECT *, due_on < '2026-05-31' AS due FROM {_PLACED}) GROUP BY supplier_name"""
+
+SUPPLIER_ORDERS = f"""
+    WITH of_item AS (
+        SELECT DISTINCT ON (item_code) * FROM {_PLACED} ORDER BY ordered_on DESC, po_line_id DESC
+    ), of_brand AS (
+        SELECT DISTINCT ON (brand_code) left(item_code, 4) AS brand_code, supplier_name
+        FROM {_PLACED} ORDER BY ordered_on DESC, po_line_id DESC
+    )
+    SELECT item_code, coalesce(of_item.supplier_name, of_brand.supplier_name) AS supplier_name,
+        po_line_id IS NOT NULL AS bought_before, ceil(net_demand)::BIGINT AS order_qty,
+        if(rate > 0, rate, valuation_rate) AS unit_price, order_qty * unit_price AS order_value
+    FROM ({ORDERS_NET_OF_PURCHASES})
+    LEFT JOIN ({ITEM_DETAILS}) USING (item_code)
+    LEFT JOIN of_item USING (item_code)
+    LEFT JOIN of_brand USING (brand_code)
+    WHERE still_to_order"""
+
+DELIVERIES_TO_EXPEDITE = f"""
+    WITH combined_forecast AS ({COMBINED_FORECAST})
+    SELECT market, item_code, stock, DATE '2026-05-31' + floor(greatest(stock, 0) * 30 / f)::INT AS runs_out_on,
+        next_due_on, next_due_on - runs_out_on AS days_without_stock, days_without_stock * f / 30 AS lost_units
+    FROM ({_SELLING}) JOIN ({OPEN_PURCHASE_ORDERS}) USING (market, item_code)
+    WHERE runs_out_on < next_due_on"""
+
+STOCK_TURNOVER = f"WITH {_REPORTS} " + for_each_market(f"""
+    SELECT '<m>' AS market, left(item_code, 4) AS brand_code, sum(if(held > 0, held, 0) * cost) AS stock_value,
+        sum(coalesce(<m>_monthly_forecast_6m, 0) * 12 * cost) AS yearly_cost_of_sales,
+        yearly_cost_of_sales / stock_value AS turns_per_year
+    FROM (SELECT item_code, avg(valuation_rate) AS cost FROM {STOCK} WHERE valuation_rate > 0 GROUP BY ALL)
+    LEFT JOIN (SELECT item_code, sum(actual_qty) AS held FROM <m>_bins GROUP BY ALL) USING (item_code)
+    LEFT JOIN forecast_<m> USING (item_code)
+    GROUP BY brand_code HAVING stock_value > 0""")
+
 MONTHLY_PURCHASE_PLAN = f"""
     WITH RECURSIVE combined_forecast AS ({COMBINED_FORECAST}),
     months(market, item_code, f, month_no, opening_stock, order_qty, expected_sales, closing_stock) AS (

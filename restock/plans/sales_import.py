@@ -59,7 +59,26 @@ def import_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     """Replace the sales table by the exports, and return its control totals per month and company."""
     workspace = Workspace(spark, data_dir, settings)
     reload_sales(workspace)
-    groups = workspace.sales.read().groupBy(posting_month().alias("posting_month"), "company")
+    return _control_totals(workspace.sales.read())
+
+
+def import_sales_register(
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    file_name: str = "sales_register.csv",
+    quoted_line_breaks: bool = False,
+) -> DataFrame:
+    """Replace the sales table by one CSV dump of any size in ``data_dir``, and return its control totals."""
+    workspace = Workspace(spark, data_dir, settings)
+    register = sales_exports.read_register(spark, f"{data_dir}/{file_name}", quoted_line_breaks)
+    if not workspace.sales.load(register, refuse_empty=True).refused:
+        workspace.imported_files.replace(workspace.imported_files.read().where("false"))
+    return _control_totals(workspace.sales.read())
+
+
+def _control_totals(sales: DataFrame) -> DataFrame:
+    groups = sales.groupBy(posting_month().alias("posting_month"), "company")
     return groups.agg(
         F.count("*").alias("line_count"),
         total("stock_qty").alias("units"),

@@ -1,5 +1,6 @@
 """Loading and querying a relational database over JDBC, on several connections at once."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
@@ -7,13 +8,27 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# A column that loads add to every table: a hash of the key, by which reads are split into ranges.
-BUCKET = "key_bucket"
-_BUCKETS = 4096
+log = logging.getLogger(__name__)
 
 _SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
 
 
+@dataclass(frozen=True)
+class Split:
+    """A number, date or timestamp column and its rough range, by which a read is shared between connections.
+
+    Rows outside the range are read too.
+    """
+
+    column: str
+    lower: int | str
+    upper: int | str
+
+
+# Every load adds this column, a hash of the key, so that its table can be read in even ranges.
+BUCKETS = Split("key_bucket", 0, 4096)
+
+
 @dataclass(frozen=True)
 class Database:
     """A JDBC URL, Spark's JDBC options for it (user, password, ...) and how many connections it bears."""
@@ -22,26 +37,40 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
-    def load(self, rows: DataFrame, table: str, key: str, mode: str = "replace") -> None:
-        """Write a table in ``replace``, ``append`` or ``fail`` mode.
+    def load(self, rows: DataFrame, table: str, key: str, mode: str = "replace") -> int:
+        """Write a table in ``replace``, ``append`` or ``fail`` mode, and return its new row count.
 
         ``key`` names a text column without nulls. It is created as VARCHAR so that the database can
         group and join by it, and rows with the same key share a bucket.
+
+        Each task commits on its own, so one that is lost just after its commit is inserted twice.
+        The counts reveal that, and the load then fails instead of leaving doubled rows unnoticed.
         """
-        bucketed = rows.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(_BUCKETS)))
-        writer = bucketed.repartition(self.connections).write.format("jdbc").options(**self._options(table))
-        writer.option("createTableColumnTypes", f"{key} VARCHAR(4000)").mode(_SAVE_MODES[mode]).save()
+        spark = rows.sparkSession
+        bucketed = rows.withColumn(BUCKETS.column, F.pmod(F.hash(key), F.lit(BUCKETS.upper)))
+        options = {**self._options(table), "createTableColumnTypes": f"{key} VARCHAR(4000)"}
+        bucketed.where("false").write.save(format="jdbc", mode=_SAVE_MODES[mode], **options)
+        expected = self._count(spark, table) + rows.count()
+        bucketed.repartition(self.connections).write.save(format="jdbc", mode="append", **options)
+        stored = self._count(spark, table)
+        if stored != expected:
+            raise RuntimeError(f"{table} has {stored} rows instead of {expected}: load it again")
+        log.info("database table %s, mode %s: now %d rows", table, mode, stored)
+        return stored
 
-    def read_table(self, spark: SparkSession, table: str, bucketed: bool = True) -> DataFrame:
-        """A whole table. One that ``load`` did not write has no buckets and takes one connection."""
+    def read_table(self, spark: SparkSession, table: str, split: Split | None = BUCKETS) -> DataFrame:
+        """A whole table. For one that ``load`` did not write, give its own ``split``, or None if it is small."""
         reader = spark.read.format("jdbc").options(**self._options(table))
-        if bucketed:
-            reader = reader.options(partitionColumn=BUCKET, lowerBound=0, upperBound=_BUCKETS)
-        return reader.load().drop(BUCKET)
+        if split:
+            reader = reader.options(partitionColumn=split.column, lowerBound=split.lower, upperBound=split.upper)
+        return reader.load().drop(BUCKETS.column)
+
+    def read_query(self, spark: SparkSession, sql: str, split: Split | None = BUCKETS) -> DataFrame:
+        """The result of a query that the database answers. It must select the column of ``split``."""
+        return self.read_table(spark, f"({sql}) answer", split)
 
-    def read_query(self, spark: SparkSession, sql: str, bucketed: bool = True) -> DataFrame:
-        """The result of a query that the database answers. If ``bucketed``, it must select the bucket."""
-        return self.read_table(spark, f"({sql}) answer", bucketed)
+    def _count(self, spark: SparkSession, table: str) -> int:
+        return self.read_query(spark, f"SELECT COUNT(*) AS row_count FROM {table}", split=None).first()[0]
 
     def _options(self, table: str) -> dict[str, str | int]:
         tuning = {"numPartitions": self.connections, "batchsize": 10_000, "fetchsize": 10_000}
@@ -55,6 +84,6 @@ def embedded_database(spark: SparkSession, folder: str) -> Database:
     """
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("executors cannot reach an embedded database: set Settings.database")
-    path = urlparse(folder).path
+    # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return Database(f"jdbc:derby:{path};create=true", connections=4)
+    return Database(f"jdbc:derby:{urlparse(folder).path};create=true", connections=4)

@@ -15,6 +15,9 @@ from restock.session import checkpointed
 
 PAGE_SIZE = 500
 
+# Pages meet their pull in stretches of this many records, so that a long pull is no hot join key.
+_STRETCH = 10_000 * PAGE_SIZE
+
 _PULL = ["resource", "pull_id"]
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -40,52 +43,42 @@ def with_record_count(responses: DataFrame) -> DataFrame:
     return responses.withColumn("record_count", F.array_size(_data_array("string")))
 
 
-def walk_pulls(responses: DataFrame) -> DataFrame:
-    """One row per pull and offset: the page that stands there, and where and how the pull stops.
+class Pulls:
+    """The pulls among some responses, each walked from offset 0 to the first offset without records.
 
-    The walk stops at the lowest offset without records. That is offset 0, or the one after some
-    response, so each response also opens a slot at those two. Finding the stop then takes only
-    aggregates, and a long pull is never gathered in one task.
-    """
-    own = "slot = limit_start"
-    good = f"{own} AND record_count IS NOT NULL"
-    opened = F.expr(f"array_distinct(array(0, limit_start, try_add(limit_start, {PAGE_SIZE})))")
-    slots = checkpointed(
-        with_record_count(responses)
-        .withColumn("slot", F.explode(opened))
-        .groupBy(*_PULL, "slot")
-        .agg(
-            F.expr(f"count_if({own}) AS responses"),
-            F.expr(f"count_if({own}) - count_if({good}) AS bad_responses"),
-            F.expr(f"max(response_id) FILTER (WHERE {good}) AS response_id"),
-            F.expr(f"max_by(record_count, response_id) FILTER (WHERE {good}) AS record_count"),
-        )
-    )
-    on_the_walk = f"slot >= 0 AND slot % {PAGE_SIZE} = 0"
-    stops = (
-        slots.where(f"{on_the_walk} AND coalesce(record_count, 0) = 0")
-        .groupBy(*_PULL)
-        .agg(F.expr("min(slot) AS stop_offset"), F.expr("min_by(record_count IS NOT NULL, slot) AS complete"))
-    )
-    return slots.join(stops, _PULL).withColumn("counted", F.expr(f"{on_the_walk} AND slot < stop_offset"))
+    That stop is offset 0 or the one after some response, so each response also opens a slot at those
+    two, and the stop is the lowest slot left unfilled. Finding it takes only aggregates.
 
+    Attributes:
+        stops: Per pull, its responses, where it stops, and whether that is at an empty page.
+        counted: The good response with the highest id at each offset before the stop.
+    """
 
-def audit_pulls(walked: DataFrame) -> DataFrame:
-    """One row per pull of ``walk_pulls``: its responses, where it stopped, and whether it is whole."""
-    return (
-        walked.groupBy(*_PULL, "stop_offset", "complete")
-        .agg(
-            F.sum("responses").alias("responses"),
-            F.sum("bad_responses").alias("bad_responses"),
-            F.expr("sum(if(counted, record_count, 0)) AS record_count"),
+    def __init__(self, responses: DataFrame) -> None:
+        self._responses = responses
+        slots = checkpointed(_slots(responses))
+        on_the_walk = f"slot >= 0 AND slot % {PAGE_SIZE} = 0"
+        unfilled = f"FILTER (WHERE {on_the_walk} AND coalesce(record_count, 0) = 0)"
+        self.stops = slots.groupBy(*_PULL).agg(
+            F.expr("sum(responses) AS responses"),
+            F.expr("sum(bad_responses) AS bad_responses"),
+            F.expr(f"min(slot) {unfilled} AS stop_offset"),
+            F.expr(f"min_by(record_count IS NOT NULL, slot) {unfilled} AS complete"),
         )
-        .select(*_PULL, "responses", "bad_responses", "stop_offset", "record_count", "complete")
-    )
+        each_stretch = f"explode(sequence(0, stop_offset div {_STRETCH})) AS stretch"
+        stretches = self.stops.selectExpr(*_PULL, "stop_offset", "complete", each_stretch)
+        pages = slots.where(on_the_walk).selectExpr("*", f"slot div {_STRETCH} AS stretch")
+        self.counted = pages.join(stretches, [*_PULL, "stretch"]).where("slot < stop_offset")
 
+    def audit(self) -> DataFrame:
+        """The ``stops``, with the number of records in each pull's counted pages."""
+        sizes = self.counted.groupBy(*_PULL).agg(F.sum("record_count").alias("record_count"))
+        audited = self.stops.join(sizes, _PULL, "left").fillna({"record_count": 0})
+        return audited.select(*_PULL, "responses", "bad_responses", "stop_offset", "record_count", "complete")
 
-def trusted_responses(responses: DataFrame, walked: DataFrame) -> DataFrame:
-    """The responses that make up the complete pulls of ``walk_pulls``."""
-    return responses.join(walked.where("counted AND complete").select("response_id"), "response_id", "left_semi")
+    def trusted_responses(self) -> DataFrame:
+        """The responses that make up the complete pulls."""
+        return self._responses.join(self.counted.where("complete").select("response_id"), "response_id", "left_semi")
 
 
 def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
@@ -123,6 +116,24 @@ def latest_records(responses: DataFrame, resource: Resource) -> DataFrame:
     )
 
 
+def _slots(responses: DataFrame) -> DataFrame:
+    """One row per pull and offset that has a response or ought to, with the page that stands there."""
+    opened = f"explode(array_distinct(array(0, limit_start, try_add(limit_start, {PAGE_SIZE})))) AS slot"
+    own = "slot = limit_start"
+    good = f"{own} AND record_count IS NOT NULL"
+    return (
+        with_record_count(responses)
+        .selectExpr("*", opened)
+        .groupBy(*_PULL, "slot")
+        .agg(
+            F.expr(f"count_if({own}) AS responses"),
+            F.expr(f"count_if({own}) - count_if({good}) AS bad_responses"),
+            F.expr(f"max(response_id) FILTER (WHERE {good}) AS response_id"),
+            F.expr(f"max_by(record_count, response_id) FILTER (WHERE {good}) AS record_count"),
+        )
+    )
+
+
 def _data_array(element_type: str) -> Column:
     """The ``data`` array of a well-formed body, or null.
 

@@ -5,9 +5,9 @@ refused record must be named by its number. Spark's CSV reader offers neither, s
 split with regular expressions, which keeps the work in the JVM.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, TimestampNTZType
+from pyspark.sql.types import DoubleType, StructField, TimestampNTZType
 
 from restock.functions.text import normalized_header, parse_day_first, parse_number
 from restock.schemas import SALE
@@ -32,6 +32,7 @@ REQUIRED_HEADERS = {
     "total": "Total",
 }
 
+_ENCODING = "ISO-8859-1"
 _PARSERS = {TimestampNTZType(): parse_day_first, DoubleType(): parse_number}
 _FAULT = ["reason", "column_name", "raw_value"]
 
@@ -50,6 +51,29 @@ def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_register(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
+    """Typed sales rows from CSV files of any size that share one header, such as a dump of the whole register.
+
+    Spark's CSV reader cuts a large file into many tasks, unless it has ``quoted_line_breaks``.
+    Records then have no number to be quarantined under, so a bad one fails the read.
+    """
+    dialect = {"encoding": _ENCODING, "escape": '"', "multiLine": quoted_line_breaks}
+    texts = spark.read.csv(path, header=True, enforceSchema=False, mode="FAILFAST", **dialect)
+    missing = [header for header in REQUIRED_HEADERS.values() if header not in texts.columns]
+    if missing:
+        raise ValueError(f"{path} lacks the headers {missing}")
+
+    def typed(field: StructField) -> Column:
+        text = F.col(REQUIRED_HEADERS[field.name])
+        if field.dataType not in _PARSERS:
+            return text.alias(field.name)
+        refusal = F.when(F.trim(text) != "", F.raise_error(F.concat(F.lit(f"unreadable {field.name}: "), text)))
+        return F.coalesce(_PARSERS[field.dataType](text), refusal).alias(field.name)
+
+    written_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return texts.select(*map(typed, SALE), written_at.alias("entered_at"))
+
+
 def first_copies(exports: DataFrame) -> DataFrame:
     """The SHA-256 ``digest`` of each distinct file content and the lowest ``export_id`` that has it.
 
@@ -60,23 +84,17 @@ def first_copies(exports: DataFrame) -> DataFrame:
 
 def export_headers(exports: DataFrame) -> DataFrame:
     """One row per header field of each file, with its column name and whether another shares it."""
-    first_record = F.regexp_extract(_file_text(), _RECORD, 0)
-    header = F.when(F.col("first_record") != "", _split_fields(F.col("first_record")))
-    files = (
-        exports.select("export_id", first_record.alias("first_record"))
-        .select("export_id", header.alias("header"))
-        .withColumn("names", F.transform("header", lambda name: normalized_header(name)))
-    )
-    fields = files.select("export_id", "names", F.posexplode_outer("header").alias("position", "raw_name"))
-    name = F.get("names", "position")
-    return fields.where(F.col("position").isNotNull()).select(
+    first_records = exports.select("export_id", F.regexp_extract(_file_text(), _RECORD, 0).alias("record"))
+    header = F.when(F.col("record") != "", _split_fields(F.col("record")))
+    fields = first_records.select("export_id", F.posexplode_outer(header).alias("position", "raw_name"))
+    named = fields.where("position IS NOT NULL").select(
         "export_id",
         (F.col("position") + 1).alias("column_no"),
         "raw_name",
-        name.alias("normalized_name"),
+        normalized_header("raw_name").alias("normalized_name"),
         F.col("raw_name").isin(*REQUIRED_HEADERS.values()).alias("required"),
-        (F.array_size("names") - F.array_size(F.array_remove("names", name)) > 1).alias("collides"),
     )
+    return named.withColumn("collides", F.count("*").over(Window.partitionBy("export_id", "normalized_name")) > 1)
 
 
 def export_records(exports: DataFrame) -> DataFrame:
@@ -151,7 +169,7 @@ def _text_records(exports: DataFrame) -> DataFrame:
 
 
 def _file_text() -> Column:
-    return F.decode("csv_bytes", "ISO-8859-1")
+    return F.decode("csv_bytes", _ENCODING)
 
 
 def _split_fields(record: Column) -> Column:

@@ -4,6 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
 from restock.schemas import INPUT_TABLES
+from restock.storage.files import Folder
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return Folder(spark, data_dir).has(f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

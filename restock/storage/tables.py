@@ -57,6 +57,7 @@ class StoredTable:
     Args:
         seed: What the table holds until it is first replaced. It is read in place, never copied.
         partition_by: Date columns to derive from each row and to lay the files out by.
+        required: Whether reading the table before it exists is an error rather than empty.
     """
 
     def __init__(
@@ -66,11 +67,13 @@ class StoredTable:
         schema: StructType,
         seed: DataFrame | None = None,
         partition_by: Mapping[str, Column] | None = None,
+        required: bool = False,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._seed = seed
+        self._required = required
         self._partition_by = dict(partition_by or {})
         self._journal = Journal(spark, f"{path}/_journal")
 
@@ -84,6 +87,8 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not change what the returned DataFrame holds."""
+        if self._required and not self.exists():
+            raise FileNotFoundError(f"{self.path} has no input table and has not been loaded yet")
         return self._rows(self._version())
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
@@ -115,10 +120,11 @@ class StoredTable:
         written = self._scan([part]).count()
         if refuse_empty and not written:
             return self._logged(mode, LoadReport(before, 0, before, refused=True))
+        notes = {"last_load": {"mode": mode, "rows_before": before, "rows_loaded": written}}
         if mode == "append":
-            self._commit_append(part, {})
+            self._commit_append(part, notes)
             return self._logged(mode, LoadReport(before, written, self._count(), refused=False))
-        self._commit_replace(part, {})
+        self._commit_replace(part, notes)
         return self._logged(mode, LoadReport(before, written, written, refused=False))
 
     def unused_folders(self) -> list[str]:
@@ -146,7 +152,7 @@ class StoredTable:
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
-        return self.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+        return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
 
     def _typed_columns(self) -> list[str]:
         return [f"CAST(`{column.name}` AS {column.dataType.simpleString()})" for column in self.schema]
@@ -188,9 +194,15 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], seed: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        seed: DataFrame | None = None,
+        required: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema, seed)
+        super().__init__(spark, path, schema, seed, required=required)
         self.keys = list(keys)
 
     def merge(self, changes: DataFrame, deleted: Column | None = None, **notes: Any) -> None:

@@ -13,6 +13,9 @@ from restock.sources.erp_pages import BINS
 from restock.streaming.batches import append_once, run_stream
 from restock.workspace import Workspace
 
+# Every batch reads the list of files taken so far, so its many small parts are merged now and then.
+_BATCHES_PER_COMPACTION = 30
+
 
 def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Append each distinct export to the sales table as it arrives, and return the table's totals per item.
@@ -30,6 +33,8 @@ def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings =
             append_once(workspace.quarantine("sales_rejects", rejects.schema), rejects, batch_id)
             # The files are noted last, so that a replay still finds the same ones unseen.
             append_once(taken, unseen, batch_id)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            taken.compact()
 
     run_stream(workspace, "sales_import", workspace.arrivals("sales_exports"), take)
     return sales.read().groupBy("item_code").agg(

@@ -3,9 +3,9 @@
 from dataclasses import replace
 from datetime import datetime
 from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restock import schemas
@@ -15,7 +15,7 @@ from restock.session import new_folder
 from restock.settings import DEFAULTS, Settings
 from restock.sources.erp_pages import BINS, ITEMS
 from restock.sources.sales_exports import read_export_files
-from restock.sources.tables import read_table, stream_table
+from restock.sources.tables import has_table, read_table, stream_table
 from restock.storage.csv_reports import CsvReports
 from restock.storage.documents import DocumentStore, FolderStore
 from restock.storage.tables import KeyedTable, StoredTable
@@ -24,8 +24,8 @@ from restock.storage.tables import KeyedTable, StoredTable
 class Workspace:
     """The input tables in ``data_dir``, which are only read, and the outputs in ``settings.output_dir``.
 
-    Reports use the stored ``items``, ``stock`` and ``sales``. Each holds its input table until a
-    job reloads it.
+    Reports use the stored ``items``, ``stock`` and ``sales``. Each holds its input table, if there
+    is one, until a job reloads it.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -55,24 +55,23 @@ class Workspace:
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 
-    def table(self, name: str, schema: StructType) -> StoredTable:
-        return StoredTable(self.spark, self.table_path(name), schema)
+    def table(self, name: str, schema: StructType, **options: Any) -> StoredTable:
+        return StoredTable(self.spark, self.table_path(name), schema, **options)
 
-    def keyed_table(self, name: str, schema: StructType, *keys: str, seed: DataFrame | None = None) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path(name), schema, keys, seed)
+    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_path(name), schema, keys)
 
     def quarantine(self, name: str, schema: StructType) -> StoredTable:
         """A table of input that was refused, for someone to look into."""
         return StoredTable(self.spark, f"{self.root}/quarantine/{name}", schema)
 
-    def sales_table(self, seed: DataFrame | None) -> StoredTable:
+    def sales_table(self, **options: Any) -> StoredTable:
         """The sales, laid out by month so that a report reads only the months of its window."""
-        by_month = {"posting_month": posting_month()}
-        return StoredTable(self.spark, self.table_path("sales"), schemas.INVOICE_LINE, seed, by_month)
+        return self.table("sales", schemas.INVOICE_LINE, partition_by={"posting_month": posting_month()}, **options)
 
     @cached_property
     def sales(self) -> StoredTable:
-        return self.sales_table(self.input("invoice_lines"))
+        return self.sales_table(seed=self._seed("invoice_lines"), required=True)
 
     @cached_property
     def imported_files(self) -> StoredTable:
@@ -81,12 +80,13 @@ class Workspace:
 
     @cached_property
     def items(self) -> KeyedTable:
-        return self.keyed_table("items", schemas.ITEM, *ITEMS.keys, seed=self.input("item_master"))
+        seed = self._seed("item_master")
+        return KeyedTable(self.spark, self.table_path("items"), schemas.ITEM, ITEMS.keys, seed, required=True)
 
     @cached_property
     def stock(self) -> KeyedTable:
-        seed = self.input("stock_bins").withColumn("response_id", F.lit(None).cast("long"))
-        return self.keyed_table("stock", schemas.STORED_BIN, *BINS.keys, seed=seed)
+        seed = self._seed("stock_bins", "CAST(NULL AS bigint) AS response_id")
+        return KeyedTable(self.spark, self.table_path("stock"), schemas.STORED_BIN, BINS.keys, seed, required=True)
 
     def forecasts(self) -> DataFrame:
         return forecast.item_forecasts(self.sales.read(), self.settings)
@@ -108,3 +108,8 @@ class Workspace:
 
     def demand_series(self) -> DataFrame:
         return history.demand_series(self.demand_months())
+
+    def _seed(self, name: str, *more_columns: str) -> DataFrame | None:
+        if not has_table(self.spark, self.data_dir, name):
+            return None
+        return self.input(name).selectExpr("*", *more_columns)

@@ -21,7 +21,8 @@ def sale(item_code: str | None, posted: str | None, stock_qty: float | None, **o
     """A showroom sale in the home market, booked when it was posted, unless ``others`` say otherwise."""
     posting_date = datetime.fromisoformat(posted) if posted else None
     usual = {"company": "UAE Co", "customer_group": "Individual", "entered_at": posting_date or datetime(2026, 1, 1)}
-    return {**usual, "item_code": item_code, "posting_date": posting_date, "stock_qty": stock_qty, **others}
+    quantity = None if stock_qty is None else float(stock_qty)
+    return {**usual, "item_code": item_code, "posting_date": posting_date, "stock_qty": quantity, **others}
 
 
 def stock_bin(item_code: str, warehouse: str | None, actual_qty: float | None, rate: float | None = None) -> dict:

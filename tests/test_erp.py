@@ -52,6 +52,13 @@ def test_audit_walks_to_the_first_missing_or_empty_page(spark, tmp_path):
     )
 
 
+def test_a_very_long_pull_is_counted_whole(spark, tmp_path):
+    pull = [(number * 500, page({})) for number in range(25_000)]
+    pages = responses("Bin", [*pull, (12_500_000, page())], pull[:20_000] + pull[20_001:])
+    audit = erp.erp_pull_audit(spark, write_tables(tmp_path, erp_pages=pages))
+    assert_same_rows(audit.select("record_count", "complete"), [(25_000, True), (20_000, False)])
+
+
 def test_the_newest_whole_record_wins_and_wrong_types_are_null(spark, tmp_path):
     first = page(stock_bin("A", None, 1, 5), stock_bin("B", "W", 1, 5), stock_bin("B", "W", -2), stock_bin(7, "W", 1))
     second = page({"item_code": "A", "warehouse": 3, "actual_qty": "4", "reserved_qty": True, "stock_value": 1e3}, 9)

@@ -25,8 +25,8 @@ def test_late_lines_correct_their_month_and_a_batch_counts_once(spark, odd_dir,
         "may": [sale("A", "2026-03-31 23:59", -1, entered_at=late, customer_group=None), sale("A", "2026-05-02", 5)],
     }
     for name in ("march", "empty", "may", "march", "may"):
-        lines = spark.createDataFrame(batches[name], INVOICE_LINE.simpleString().replace("double", "int"))
-        totals = history.merge_monthly_sales(Workspace(spark, odd_dir, settings), name, lines.to(INVOICE_LINE))
+        lines = spark.createDataFrame(batches[name], INVOICE_LINE)
+        totals = history.merge_monthly_sales(Workspace(spark, odd_dir, settings), name, lines)
     assert_same_rows(
         totals,
         [
@@ -35,3 +35,10 @@ def test_late_lines_correct_their_month_and_a_batch_counts_once(spark, odd_dir,
             ("uae", "B", date(2026, 3, 1), 1, 0.0, datetime(2026, 3, 9)),
         ],
     )
+
+
+def test_updates_in_steps_equal_one_update(spark, odd_dir, settings):
+    for as_of in (datetime(2026, 1, 15), datetime(2026, 5, 1), datetime(2026, 3, 1)):
+        history.update_monthly_sales(spark, odd_dir, settings.at(as_of))
+    in_steps = history.update_monthly_sales(spark, odd_dir, settings)
+    assert_same_rows(in_steps, history.update_monthly_sales(spark, odd_dir))

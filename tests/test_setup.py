@@ -64,6 +64,11 @@ def test_outputs_default_to_the_shared_folder(spark, odd_dir):
     assert Workspace(spark, odd_dir).root.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_wrong_data_folder_is_an_error_and_not_an_empty_plan(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no input table"):
+        Workspace(spark, str(tmp_path)).order_lines()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

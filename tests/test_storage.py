@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from restock.sources.database import embedded_database
+from restock.sources.database import Split, embedded_database
 from restock.storage import tables
 from restock.storage.csv_reports import CsvReports
 from restock.storage.journal import Folder, Journal
@@ -102,9 +102,10 @@ def test_database_load_modes_and_reads(spark, tmp_path):
     database.load(rows(spark, 5), "numbers", key="code", mode="fail")
     with pytest.raises(AnalysisException, match="already exists"):
         database.load(rows(spark, 5), "numbers", key="code", mode="fail")
-    database.load(rows(spark, 40), "numbers", key="code")
-    database.load(rows(spark, 2), "numbers", key="code", mode="append")
+    assert database.load(rows(spark, 40), "numbers", key="code") == 40
+    assert database.load(rows(spark, 2), "numbers", key="code", mode="append") == 42
     whole = database.read_table(spark, "numbers")
     assert_same_rows(whole, rows(spark, 40).union(rows(spark, 2)))
     assert whole.select(F.spark_partition_id()).distinct().count() == database.connections
-    assert_same_rows(database.read_query(spark, 'SELECT MAX("units") AS most FROM numbers', bucketed=False), [(39,)])
+    assert_same_rows(database.read_query(spark, 'SELECT MAX("units") AS most FROM numbers', split=None), [(39,)])
+    assert_same_rows(database.read_table(spark, "numbers", Split("units", 10, 30)), whole)
