@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from restock.functions.dates import day_start, month_end_runs, timestamp
 from restock.operators import forecast, history
-from restock.operators.sales import item_lines
+from restock.operators.sales import item_lines, known_at
 from restock.session import cached, checkpointed
 from restock.settings import DEFAULTS, Settings
 from restock.storage.tables import KeyedTable
