@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from restock.session import checkpointed
+from restock.session import checkpointed, staged
 
 _SLICE, _PLACE, _START = "_slice", "_place", "_start"
 
@@ -26,7 +26,8 @@ def row_numbers(rows: DataFrame, name: str, order: Sequence[Column | str], withi
     if within:
         earlier_rows = F.sum("size").over(Window.partitionBy(*within).orderBy(_SLICE)) - F.col("size")
         starts = slices.select(_SLICE, *within, (earlier_rows - F.col("first")).alias(_START))
-        started = sliced.join(starts, [_SLICE, *within])
+        # Once stored, the starts have a known size; if they are few, the rows need no second shuffle.
+        started = sliced.join(staged(starts), [_SLICE, *within])
     else:
         started = sliced.withColumn(_START, _overall_start(slices))
     return started.select(*rows.columns, (F.col(_START) + F.col(_PLACE) + 1).alias(name))

@@ -1,7 +1,8 @@
 """The Parquet input tables of a data folder, read whole or as a stream of files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DoubleType, StructType
 
 from restock.schemas import INPUT_TABLES
 from restock.storage.files import Folder
@@ -12,9 +13,15 @@ def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
+    """The table ``<data_dir>/<name>.parquet``, which may be one file or a folder of files.
+
+    Sales that lie in ``posting_month=<first day>`` folders keep that column, so that reports skip old
+    months. Spark cannot skip them by Parquet statistics, which it ignores for zoneless timestamps.
+    """
     schema = INPUT_TABLES[name]
-    return nan_to_null(spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet"), schema)
+    rows = spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")
+    layout = ["posting_month"] if ("posting_month", "date") in rows.dtypes else []
+    return nan_to_null(rows, [*schema.names, *layout])
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int) -> DataFrame:
@@ -22,18 +29,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
     schema = INPUT_TABLES[name]
     # A file stream refuses the plain path of a single file, but takes it as a one-choice pattern.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
-    return nan_to_null(files, schema)
+    files = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    return nan_to_null(files.parquet(pattern, recursiveFileLookup=True))
 
 
-def nan_to_null(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema`` with NaN as null, which is how the operators expect their input.
+def nan_to_null(rows: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """These columns, by default all, with NaN as null, which is how the operators expect their input.
 
     One NaN would spoil a whole sum, and Spark rounds it up to 0 without complaint.
     """
+    kinds = dict(rows.dtypes)
     return rows.selectExpr(
-        *(
-            f"nanvl(`{field.name}`, NULL) AS `{field.name}`" if field.dataType == DoubleType() else f"`{field.name}`"
-            for field in schema
-        )
+        *(f"nanvl(`{name}`, NULL) AS `{name}`" if kinds[name] == "double" else f"`{name}`" for name in columns or kinds)
     )

@@ -4,8 +4,13 @@ import re
 
 import pytest
 
-from restock.plans import audits, forecasting, purchasing, sales_analysis, sales_import
+from restock.functions.dates import posting_month
+from restock.plans import audits, forecasting, purchasing, reports, sales_analysis, sales_import
+from restock.streaming import live_reports
 from restock.workspace import Workspace
+from tests.helpers import assert_same_rows
+
+SKIPS_OLD_MONTHS = r"PartitionFilters: \[[^\]]*posting_month#\d+ >= 2025-11-01"
 
 
 @pytest.fixture
@@ -36,7 +41,15 @@ def test_order_lines_scan_and_shuffle_each_table_once(spark, sample_dir, plan_of
 def test_reports_skip_the_old_months_of_imported_sales(spark, odd_dir, plan_of):
     workspace = Workspace(spark, odd_dir)
     sales_import.reload_sales(workspace)
-    assert re.search(r"PartitionFilters: \[[^\]]*posting_month#\d+ >= 2025-11-01", plan_of(workspace.forecasts()))
+    assert re.search(SKIPS_OLD_MONTHS, plan_of(workspace.forecasts()))
+
+
+def test_input_in_month_folders_is_pruned_and_gives_the_same_results(spark, odd_dir, tmp_path, plan_of):
+    sales = Workspace(spark, odd_dir).input("invoice_lines").withColumn("posting_month", posting_month())
+    sales.write.parquet(f"{tmp_path}/invoice_lines.parquet", partitionBy="posting_month")
+    assert re.search(SKIPS_OLD_MONTHS, plan_of(Workspace(spark, str(tmp_path)).forecasts()))
+    for job in (reports.forecast_uae, live_reports.stream_daily_channel_sales):
+        assert_same_rows(job(spark, str(tmp_path)), job(spark, odd_dir))
 
 
 @pytest.mark.parametrize(

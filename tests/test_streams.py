@@ -1,10 +1,12 @@
 """Streams end in the same state whatever the order, the batching and the failures on the way."""
 
 import random
+import time
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -127,6 +129,22 @@ def test_a_return_clears_the_alert_and_removes_the_brand(spark, tmp_path, settin
     assert published(Workspace(spark, data_dir, settings), META).count() == 1
 
 
+def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, settings):
+    data_dir = write_tables(tmp_path / "data", invoice_lines=[sale("A", "2026-05-01", 2)])
+    add_file(tmp_path, "invoice_lines", [sale("B", "2026-05-01", 3, entered_at=datetime(2026, 5, 9))])
+    polling = replace(settings, poll_interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live_reports.stream_daily_channel_sales, spark, data_dir, polling)
+        while not (running.done() or spark.streams.active):
+            time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            (tmp_path / "invoice_lines.parquet/0000.parquet").rename(f"{data_dir}/invoice_lines.parquet/late.parquet")
+            query.processAllAvailable()
+            query.stop()
+    assert_same_rows(running.result(), [(date(2026, 5, 1), "uae", "showroom", 2, 5.0, 1, 3.0)])
+
+
 def test_the_window_moves_on_and_can_step_back(spark, tmp_path, settings):
     data_dir = write_tables(tmp_path, invoice_lines=[sale("A", "2026-02-28 12:00", 3), sale("B", "2026-03-01", 6)])
 
