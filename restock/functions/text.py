@@ -10,7 +10,7 @@ _DAY_FIRST = r"\d\d?([-/.])\d\d?\1(?!0000)(?:\d{4}|\d\d)"
 _ISO_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIME_OF_DAY = r"(?:[01]?\d|2[0-3]):[0-5]\d(?::[0-5]\d)?"
 _DATE = rf"\A(?:{_DAY_FIRST}|{_ISO_DAY})(?: {_TIME_OF_DAY})?\z"
-_NUMBER = r"\A[+-]?\d+(?:\.\d+)?\z"
+_NUMBER = r"\A *[+-]?\d+(?:\.\d+)? *\z"
 
 
 def brand_code() -> Column:
@@ -29,7 +29,7 @@ def normalized_header(name: Column | str) -> Column:
     return F.regexp_replace(F.translate(F.lower(trimmed), " ", "_"), "[^a-z0-9_]", "")
 
 
-def parse_day_first(text: Column | str) -> Column:
+def parse_day_first(text: Column) -> Column:
     """A day-first or ISO date, with an optional time, as ``timestamp_ntz``; null if it is not one.
 
     Two-digit years lie in the 2000s.
@@ -40,7 +40,6 @@ def parse_day_first(text: Column | str) -> Column:
     return F.when(text.rlike(_DATE), year_first.try_cast("timestamp_ntz"))
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: Column) -> Column:
     """A plain decimal number as a double; null for anything else, such as ``NaN`` or ``1,200``."""
-    text = F.trim(text)
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))

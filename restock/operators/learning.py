@@ -1,7 +1,7 @@
 """Models that MLlib learns across all items, where one item's history is too thin to learn from.
 
-The demand models hold out the last quarter of every series. They learn from the four
-quarters before it, each predicted from its own past, so no held-out sale can reach a prediction.
+The demand models hold out the last quarter of every series. They learn from the four quarters
+before it, each predicted from its own past, so no held-out sale can reach a prediction.
 """
 
 import math
@@ -44,6 +44,7 @@ def quarter_examples(months: DataFrame) -> DataFrame:
     ]
     quarters = (
         months.selectExpr("*", f"explode(sequence(0, {TRAINING_QUARTERS})) AS quarters_back")
+        # Months before the quarter begins: its own three are 0, -1 and -2.
         .selectExpr("*", "age - 3 * quarters_back - 2 AS before")
         .groupBy(*SERIES, "quarters_back")
         .agg(

@@ -19,7 +19,7 @@ PAGE_SIZE = 500
 _STRETCH = 10_000 * PAGE_SIZE
 
 _PULL = ["resource", "pull_id"]
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damaged"}
 
 
 @dataclass(frozen=True)
@@ -89,13 +89,13 @@ def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
     texts = {field.name for field in schema if field.dataType == StringType()}
 
     def read_alone(element: Column) -> Column:
-        fields = {name: F.try_variant_get(element, f"$.{name}", "variant") for name in schema.names}
-        return F.struct(*((value if name in texts else _number(value)).alias(name) for name, value in fields.items()))
+        raw = F.from_json(element, ", ".join(f"{name} variant" for name in schema.names))
+        return F.struct(*((raw[name] if name in texts else _number(raw[name])).alias(name) for name in schema.names))
 
     # Text is read as a variant first, because the JSON reader would turn the number 7 into text.
     record_type = ", ".join(f"{name}: {'variant' if name in texts else 'double'}" for name in schema.names)
-    # An element that is not an object fails its whole page, which is then read element by element.
-    data = F.coalesce(_data_array(f"struct<{record_type}>"), F.transform(_data_array("variant"), read_alone))
+    # One element that does not fit this type fails its whole page, which is then read element by element.
+    data = F.coalesce(_data_array(f"struct<{record_type}>"), F.transform(_data_array("string"), read_alone))
     records = responses.select("response_id", "limit_start", F.posexplode_outer(data).alias("position", "record"))
     return (
         records.where("position IS NOT NULL")
@@ -135,15 +135,20 @@ def _slots(responses: DataFrame) -> DataFrame:
 
 
 def _data_array(element_type: str) -> Column:
-    """The ``data`` array of a well-formed body, or null.
+    """The ``data`` array of a well-formed body whose elements all fit the type, or null.
 
-    The JSON reader ignores whatever follows the first value. The body is therefore parsed as the
-    first of two array elements, and counts only if the second is reached.
+    The JSON reader ignores whatever follows the first value. The body is therefore parsed inside an
+    envelope, and counts only if the envelope's end mark comes right after it.
     """
-    pair = F.concat(F.lit("["), "body", F.lit(",null]"))
-    parsed = F.from_json(pair, f"array<struct<data: array<{element_type}>>>", _STRICT_JSON)
+    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_mark":true}]}'))
+    schema = f"parts array<struct<data: array<{element_type}>, end_mark: boolean>>, damaged string"
+
+    def data_of(parsed: Column) -> Column:
+        whole = parsed["damaged"].isNull() & F.get(parsed["parts"], 1)["end_mark"]
+        return F.when(whole, parsed["parts"][0]["data"])
+
     # Passing the result through a lambda gives it a name, so that it is not parsed a second time.
-    return F.transform(F.array(parsed), lambda both: F.when(F.array_size(both) == 2, both[0]["data"]))[0]
+    return F.transform(F.array(F.from_json(envelope, schema, _STRICT_JSON)), data_of)[0]
 
 
 def _text(variant: Column) -> Column:

@@ -36,9 +36,13 @@ _ENCODING = "ISO-8859-1"
 _PARSERS = {TimestampNTZType(): parse_day_first, DoubleType(): parse_number}
 _FAULT = ["reason", "column_name", "raw_value"]
 
-# Every quantifier is possessive, so matching needs no stack however long a field is.
+# Every repetition is possessive, so matching needs no stack however long a field is.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_LINE_END = r"\r?\n|\z"
+_LINE_WITHOUT_QUOTES = rf'[^"\r\n]++(?={_LINE_END})'
+_RECORD = rf"{_LINE_WITHOUT_QUOTES}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+_CHUNK_RECORDS = 256
+_CHUNK = rf"(?:(?:{_RECORD})(?:\r?\n)*+){{1,{_CHUNK_RECORDS}}}+"
 
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
@@ -84,9 +88,7 @@ def first_copies(exports: DataFrame) -> DataFrame:
 
 def export_headers(exports: DataFrame) -> DataFrame:
     """One row per header field of each file, with its column name and whether another shares it."""
-    first_records = exports.select("export_id", F.regexp_extract(_file_text(), _RECORD, 0).alias("record"))
-    header = F.when(F.col("record") != "", _split_fields(F.col("record")))
-    fields = first_records.select("export_id", F.posexplode_outer(header).alias("position", "raw_name"))
+    fields = _with_header(exports).select("export_id", F.posexplode_outer("header").alias("position", "raw_name"))
     named = fields.where("position IS NOT NULL").select(
         "export_id",
         (F.col("position") + 1).alias("column_no"),
@@ -107,7 +109,7 @@ def check_records(exports: DataFrame) -> DataFrame:
 
     A file that lacks a required header gives one refused row, with ``record_no`` 0.
     """
-    typed = {field.name: _PARSERS[field.dataType](field.name) for field in SALE if field.dataType in _PARSERS}
+    typed = {field.name: _PARSERS[field.dataType](F.col(field.name)) for field in SALE if field.dataType in _PARSERS}
     unreadable = " ".join(f"WHEN typed_{name} IS NULL AND trim({name}) != '' THEN '{name}'" for name in typed)
     raw_values = " ".join(f"WHEN '{name}' THEN {name}" for name in typed)
     records = (
@@ -145,31 +147,36 @@ def _text_records(exports: DataFrame) -> DataFrame:
     """One row per record with its required fields as text, and whether it is ``aligned`` with its header."""
     places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header in REQUIRED_HEADERS.values())
     missing = " ".join(f"WHEN places[{index}] < 0 THEN '{name}'" for index, name in enumerate(REQUIRED_HEADERS))
-    files = (
-        exports.withColumn("records", F.regexp_extract_all(_file_text(), F.lit(_RECORD), 0))
-        .withColumn("header", _split_fields(F.expr("coalesce(get(records, 0), '')")))
-        .selectExpr("*", f"array({places}) AS places", "array_size(header) AS width")
-        .selectExpr("*", f"CASE {missing} END AS missing_column")
-    )
     per_file = ["export_id", "exported_at", "missing_column"]
-    each_record = "posexplode_outer(if(missing_column IS NULL, records, NULL)) AS (position, record)"
+    chunks = F.when(F.col("missing_column").isNull(), F.regexp_extract_all("text", F.lit(_CHUNK), 0))
     records = (
-        files.selectExpr(*per_file, "places", "width", each_record)
-        .where("position IS DISTINCT FROM 0")
-        # Splitting and typing fields is most of the work, so the records of a large file are shared out.
-        .hint("rebalance", "export_id", "position")
+        _with_header(exports)
+        .selectExpr("*", f"array({places}) AS places", "array_size(header) AS width")
+        .selectExpr("*", f"CASE {missing} END AS missing_column")
+        .select(*per_file, "places", "width", F.posexplode_outer(chunks).alias("chunk_no", "chunk"))
+        # The task that reads a file only cuts it up. Its chunks are shared out for the real work.
+        .hint("rebalance", "export_id", "chunk_no")
+        .select("*", F.posexplode_outer(F.regexp_extract_all("chunk", F.lit(_RECORD), 0)).alias("position", "record"))
+        .selectExpr("*", f"chunk_no * {_CHUNK_RECORDS}L + position AS record_no")
+        .where("record_no IS DISTINCT FROM 0")
         .transform(with_computed, "fields", _split_fields(F.col("record")))
     )
     return records.selectExpr(
         *per_file,
-        "coalesce(position, 0L) AS record_no",
+        "coalesce(record_no, 0) AS record_no",
         "array_size(fields) = width AS aligned",
         *(f"nullif(get(fields, get(places, {index})), '') AS {name}" for index, name in enumerate(REQUIRED_HEADERS)),
     )
 
 
-def _file_text() -> Column:
-    return F.decode("csv_bytes", _ENCODING)
+def _with_header(exports: DataFrame) -> DataFrame:
+    """Add each file's decoded ``text`` and its ``header`` fields, of which an empty file has none."""
+    first = F.col("first_record")
+    return (
+        exports.withColumn("text", F.decode("csv_bytes", _ENCODING))
+        .withColumn("first_record", F.regexp_extract("text", _RECORD, 0))
+        .withColumn("header", F.when(first != "", _split_fields(first)).otherwise(F.array()))
+    )
 
 
 def _split_fields(record: Column) -> Column:

@@ -140,7 +140,7 @@ def _sales_exports(chance: random.Random) -> list[dict[str, Any]]:
         text, line_end = io.StringIO(), chance.choice(["\n", "\r\n"])
         writer = csv.writer(text, lineterminator=line_end, quoting=chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
         writer.writerows([[]] * (number % 2) + [header])
-        for _ in range(40):
+        for _ in range(600 if number == 7 else 40):
             row = [field(name) for name in header]
             writer.writerow(chance.choice([*[row] * 20, [], [""], row[1:], [*row, ""]]))
         files.append(text.getvalue().removesuffix(line_end if number % 3 else "").encode("latin-1"))

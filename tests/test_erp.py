@@ -5,11 +5,13 @@ The responses, broken ones included, are made up for these tests.
 
 import json
 import logging
+import random
 
 import pytest
 
 from restock.plans import erp, erp_sql, reports
 from restock.schemas import BIN
+from restock.sources.erp_pages import BINS, page_records, with_record_count
 from restock.workspace import Workspace
 from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, item, stock_bin, write_tables
 from tests.odd_data import BAD_BODIES
@@ -74,6 +76,39 @@ def test_the_newest_whole_record_wins_and_wrong_types_are_null(spark, tmp_path):
     )
 
 
+def plain_records(body):
+    """The records of a body by Python's own JSON parser, or None if it is not a page."""
+    try:
+        data = json.loads(body)["data"]
+    except (ValueError, KeyError, TypeError):
+        return None
+
+    def field(record, name):
+        value = record.get(name) if isinstance(record, dict) else None
+        if name in BINS.keys:
+            return value if isinstance(value, str) else None
+        return float(value) if type(value) in (int, float) else None
+
+    return [[field(record, name) for name in BIN.names] for record in data] if isinstance(data, list) else None
+
+
+def test_damaged_bodies_are_read_as_a_strict_parser_reads_them(spark):
+    chance, bodies = random.Random(8), []
+    whole = page(stock_bin("A", "W", 1.5, 20), {"item_code": "B", "actual_qty": [1, {}], "stock_value": "7"}, {})
+    for _ in range(6000):
+        letters = list(whole)
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(letters) + 1)
+            letters[at : at + chance.randrange(3)] = chance.choices('{}[]",:\\ 0-.e\t', k=chance.randrange(3))
+        bodies.append("".join(letters))
+    rows = spark.createDataFrame(enumerate(bodies), ["response_id", "body"]).selectExpr("*", "0 AS limit_start")
+    expected = list(enumerate(map(plain_records, bodies)))
+    counts = with_record_count(rows).select("response_id", "record_count")
+    assert_same_rows(counts, [(n, None if records is None else len(records)) for n, records in expected])
+    flat = [(n, 0, place, *record) for n, records in expected for place, record in enumerate(records or [], 1)]
+    assert_same_rows(page_records(rows, BIN), flat)
+
+
 def test_a_reload_replaces_the_table_and_reports_what_it_did(spark, tmp_path, settings, caplog):
     pages = responses("Item", [(0, page(item("NEW", "Lamp"))), (500, page())], [(0, page(item("CUT")))])
     data_dir = write_tables(tmp_path, erp_pages=pages, item_master=[item("OLD-1"), item("OLD-2")])
