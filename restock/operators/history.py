@@ -101,7 +101,8 @@ def monthly_sales(sales: DataFrame, settings: Settings) -> DataFrame:
 
 def add_monthly_sales(stored: DataFrame, more: DataFrame) -> DataFrame:
     """The new totals of just those rows of the stored ``monthly_sales`` that ``more`` of them add to."""
-    touched = stored.join(more, MONTHLY_KEYS, "left_semi")
+    earliest = more.agg(F.min("posting_month")).scalar()
+    touched = stored.where(F.col("posting_month") >= earliest).join(more, MONTHLY_KEYS, "left_semi")
     return touched.unionByName(more).groupBy(*MONTHLY_KEYS).agg(
         F.sum("line_count").alias("line_count"),
         F.sum("units").alias("units"),

@@ -30,15 +30,16 @@ class Cycle:
     """One purchasing cycle: reload items and stock, write every report, publish.
 
     Each stage is journalled when it ends, and repeating one that was cut short is harmless. If the
-    workspace holds an unfinished cycle, this is that cycle, with its original planning time.
+    workspace holds an unfinished cycle, this is that cycle, with its original planning time, unless
+    ``resume`` is false.
     """
 
-    def __init__(self, workspace: Workspace, collections: Sequence[str] = COLLECTIONS) -> None:
+    def __init__(self, workspace: Workspace, collections: Sequence[str] = COLLECTIONS, resume: bool = True) -> None:
         publishing.require_collections(collections)
         self._collections = [*collections, META] if collections else []
         self._journal = Journal(workspace.spark, f"{workspace.root}/progress/cycle")
         self._journal_lock = threading.Lock()
-        if self._journal.latest().get("complete", True):
+        if not resume or self._journal.latest().get("complete", True):
             self._journal.commit(as_of=workspace.settings.as_of.isoformat(), finished=[], complete=False)
         self.workspace = workspace.at(datetime.fromisoformat(self._journal.latest()["as_of"]))
         self._reports = ReportSet(self.workspace)
@@ -108,10 +109,14 @@ class Cycle:
 
 
 def full_cycle(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, collections: Sequence[str] = COLLECTIONS
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = DEFAULTS,
+    collections: Sequence[str] = COLLECTIONS,
+    resume: bool = True,
 ) -> DataFrame:
     """Run the purchasing cycle, or finish one that had stopped, and return a manifest of its outputs."""
-    cycle = Cycle(Workspace(spark, data_dir, settings), collections)
+    cycle = Cycle(Workspace(spark, data_dir, settings), collections, resume)
     cycle.run()
     return cycle.manifest()
 

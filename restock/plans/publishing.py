@@ -87,7 +87,10 @@ def publish_orders(
 def publish_snapshot(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, previous: datetime | None = None
 ) -> DataFrame:
-    """Publish the orders of a ``previous`` run, by default a month ago, and replace them by the current ones."""
+    """Publish the orders of a ``previous`` run, by default a month ago, and replace them by the current ones.
+
+    It shows that a document store keeps nothing of an old snapshot. Routine runs use ``publish_orders``.
+    """
     workspace = Workspace(spark, data_dir, settings)
     earlier = workspace.at(previous or months_before(settings.as_of, 1))
     publish(earlier, earlier.order_lines())

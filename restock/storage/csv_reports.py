@@ -6,6 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructField, StructType
 
+from restock.session import checkpointed
+
 # Quotes are doubled, as spreadsheets expect, and values keep their white space.
 _DIALECT = {
     "header": True,
@@ -40,7 +42,8 @@ class CsvReports:
         A snapshot is written straight to its own folder. Dynamic partition overwrite would keep the
         old rows when the new report is empty.
         """
-        ordered = rows.orderBy(*order_by) if order_by else rows
+        # A sort reads its input twice, and a recomputed floating-point key could change partitions.
+        ordered = checkpointed(rows).orderBy(*order_by) if order_by else rows
         writer = ordered.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         writer.csv(self._folder(name, day), mode="overwrite")
         return self.read(name, rows.schema, day)

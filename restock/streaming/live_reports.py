@@ -2,6 +2,7 @@
 
 Each is a stateful aggregate without a watermark, since a line counts however late it is booked.
 The state holds one row per item or per day, and a batch hands on only the rows that it changed.
+Stock, items and the planning time must stay the same for as long as a stream's progress is kept.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +45,7 @@ def stream_danger_zone(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_brand_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Keep the dashboard's brand documents current as sales arrive, and return them as read back."""
     workspace = Workspace(spark, data_dir, settings)
-    # Both are partitioned like the stream's state, so no batch has to shuffle them again.
+    # Both stay partitioned by item, so after the first batch only the changed items are shuffled.
     with cached(workspace.positions()) as positions, cached(workspace.items.read().repartition("item_code")) as items:
 
         def update(changed: DataFrame, _: int) -> None:

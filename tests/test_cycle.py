@@ -46,3 +46,10 @@ def test_a_finished_cycle_is_followed_by_a_new_one(spark, odd_dir, settings):
     dated = ["actual_stock", "demand_uae", "demand_qat", "combined_forecast", "danger_zone"]
     snapshots = {(path.parent.name, path.name) for path in Path(settings.output_dir).glob("reports/*/snapshot_date=*")}
     assert snapshots == {(name, f"snapshot_date={day}") for name in dated for day in ("2026-04-30", "2026-05-31")}
+
+
+def test_an_unfinished_cycle_can_be_abandoned(spark, odd_dir, settings):
+    cycle.Cycle(Workspace(spark, odd_dir, settings))
+    later = Workspace(spark, odd_dir, settings.at(datetime(2026, 7, 1)))
+    assert cycle.Cycle(later).workspace.settings.as_of == settings.as_of
+    assert cycle.Cycle(later, resume=False).workspace.settings.as_of == datetime(2026, 7, 1)
