@@ -9,12 +9,14 @@ from restock.functions.rules import channel_of, has_channel, has_market, market_
 from restock.functions.text import brand_code
 from restock.operators.ranking import running_sums
 from restock.operators.sales import SERIES, demand_lines, item_lines, market_lines, posted_since
-from restock.session import checkpointed
+from restock.session import checkpointed, staged
 from restock.settings import Settings
 
 # An item is in class A, or else B, while the items before it hold less than this percentage of revenue.
 CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
+LINE_SIZE_PERCENTILES = (50, 90, 99)
+
 # A line is a spike if it is more than this many times the item's median line.
 SPIKE_FACTOR = 10
 
@@ -86,6 +88,26 @@ def daily_channel_sales(sales: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def line_size_quantiles(sales: DataFrame, settings: Settings) -> DataFrame:
+    """Per brand and channel, how many units a typical, a large and a very large line has.
+
+    Quantities repeat so much that counting each is cheaper than a quantile sketch, and exact too.
+    """
+    groups = ["brand_code", "channel"]
+    counts = (
+        item_lines(sales)
+        .where((F.col("stock_qty") > 0) & has_channel(settings))
+        .groupBy(brand_code().alias("brand_code"), channel_of(settings).alias("channel"), "stock_qty")
+        .agg(F.count("*").alias("lines"))
+    )
+    quantiles = [
+        F.expr(f"min(stock_qty) FILTER (WHERE rank * 100 >= rank_total * {percent}) AS qty_p{percent}")
+        for percent in LINE_SIZE_PERCENTILES
+    ]
+    sizes = running_sums(counts, ["stock_qty"], groups, rank=F.col("lines"))
+    return sizes.groupBy(*groups).agg(F.sum("lines").alias("line_count"), *quantiles)
+
+
 def demand_spikes(sales: DataFrame, settings: Settings) -> DataFrame:
     """The series with recent bulk sales, and their forecast with and without the excess of those lines.
 
@@ -102,14 +124,14 @@ def demand_spikes(sales: DataFrame, settings: Settings) -> DataFrame:
     )
     # A median is at least the smallest sale, which rules out most series before any sorting.
     could_spike = F.max(F.when(recent_lines > 0, quantity)) > SPIKE_FACTOR * F.min(F.when(quantity > 0, quantity))
-    suspects = checkpointed(
+    suspects = staged(
         counts.groupBy(*SERIES)
         .agg(F.sum(quantity * recent_lines).alias("recent_units"), could_spike.alias("could_spike"))
         .where(F.col("could_spike"))
     )
     sizes = running_sums(counts.where(quantity > 0).join(suspects, SERIES), ["stock_qty"], SERIES, rank=F.col("lines"))
     spikes = (
-        counts.join(checkpointed(_medians(sizes)), SERIES)
+        counts.join(staged(_medians(sizes)), SERIES)
         .where((recent_lines > 0) & (quantity > SPIKE_FACTOR * F.col("median_qty")))
         .groupBy(*SERIES, "median_qty", "recent_units")
         .agg(F.sum(recent_lines).alias("spike_lines"), F.sum(quantity * recent_lines).alias("spike_units"))

@@ -1,10 +1,9 @@
 """Estimates over the whole sales history from mergeable sketches, which shuffle summaries, not rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.dates import posting_month
-from restock.functions.rules import channel_of, has_channel
 from restock.functions.text import brand_code
 from restock.operators.sales import item_lines, market_lines
 from restock.settings import Settings
@@ -12,13 +11,10 @@ from restock.settings import Settings
 # 2^13 HyperLogLog buckets give a standard error of about 1.2%.
 HLL_BUCKET_BITS = 13
 
-# A quantile's rank is off by at most 1 / QUANTILE_ACCURACY of the group's size.
-QUANTILE_ACCURACY = 1000
-PERCENTILES = (50, 90, 99)
-
 BEST_SELLER_SHARE = 0.0005
 
-# Each market's sketches are first merged in this many groups, so that no task has to take them all.
+# Every task of the scan makes a sketch for a hot key. They are first merged in this many groups, so
+# that no task has to take them all.
 _MERGE_GROUPS = 256
 
 
@@ -33,7 +29,7 @@ def brand_reach(sales: DataFrame, settings: Settings) -> DataFrame:
         name: F.when(F.col(column).isNotNull(), F.xxhash64(column))
         for name, column in [("customer_count", "customer"), ("item_count", "item_code")]
     }
-    months = lines.groupBy(brand_code().alias("brand_code"), posting_month().alias("month")).agg(
+    months = lines.groupBy(brand_code().alias("brand_code"), posting_month().alias("month"), _merge_group()).agg(
         *(F.hll_sketch_agg(value, HLL_BUCKET_BITS).alias(name) for name, value in counted.items())
     )
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted]
@@ -45,15 +41,6 @@ def brand_reach(sales: DataFrame, settings: Settings) -> DataFrame:
     return windows.where(F.col("idle") == 0).drop("idle")
 
 
-def line_size_quantiles(sales: DataFrame, settings: Settings) -> DataFrame:
-    """Per brand and channel, about how many units a typical, a large and a very large line has."""
-    lines = _sold(item_lines(sales)).where(has_channel(settings))
-    quantiles = F.percentile_approx("stock_qty", [percent / 100 for percent in PERCENTILES], QUANTILE_ACCURACY)
-    groups = lines.groupBy(brand_code().alias("brand_code"), channel_of(settings).alias("channel"))
-    sizes = [quantiles[index].alias(f"qty_p{percent}") for index, percent in enumerate(PERCENTILES)]
-    return groups.agg(F.count("*").alias("line_count"), *sizes)
-
-
 def best_sellers(sales: DataFrame, settings: Settings, share: float = BEST_SELLER_SHARE) -> DataFrame:
     """Every item on at least ``share`` of its market's lines, and none on less than half of that.
 
@@ -63,7 +50,7 @@ def best_sellers(sales: DataFrame, settings: Settings, share: float = BEST_SELLE
     tracked, reportable = round(8 / share), round(2 / share)
     parts = (
         _sold(market_lines(sales, settings))
-        .groupBy("market", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .groupBy("market", _merge_group())
         .agg(F.count("*").alias("lines"), F.expr(f"approx_top_k_accumulate(item_code, {tracked})").alias("sketch"))
     )
     markets = parts.groupBy("market").agg(
@@ -75,5 +62,9 @@ def best_sellers(sales: DataFrame, settings: Settings, share: float = BEST_SELLE
     )
 
 
+def _merge_group() -> Column:
+    return (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group")
+
+
 def _sold(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("stock_qty") > 0)

@@ -43,7 +43,10 @@ def merge_monthly_sales(workspace: Workspace, batch_name: str, lines: DataFrame)
 
 
 def update_monthly_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Merge the lines booked since the last update, up to the planning time, into the stored monthly totals."""
+    """Merge the lines booked since the last update, up to the planning time, into the stored monthly totals.
+
+    It expects the sales table to grow in booking order, and not to be replaced in between.
+    """
     workspace = Workspace(spark, data_dir, settings)
     lines = known_at(workspace.sales.read(), settings.as_of)
     applied = _monthly_table(workspace, history.monthly_sales(lines, settings)).notes.get("batches", [])

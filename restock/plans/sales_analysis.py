@@ -28,8 +28,8 @@ def approx_brand_reach(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def approx_line_size_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Estimate typical and large line quantities per brand and channel, to choose pack sizes."""
-    return sketches.line_size_quantiles(Workspace(spark, data_dir, settings).sales.read(), settings)
+    """Find typical and large line quantities per brand and channel, to choose pack sizes."""
+    return sales_mix.line_size_quantiles(Workspace(spark, data_dir, settings).sales.read(), settings)
 
 
 def approx_best_sellers(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
