@@ -37,3 +37,11 @@ DEMAND_SPIKES = f"""
         sum(if(spike, median_qty, stock_qty)) / 3 AS calm_forecast
     FROM (SELECT *, stock_qty > 10 * median_qty AS spike FROM lines WHERE posting_date >= {NOW} - to_months(3))
     GROUP BY market, item_code, median_qty HAVING spike_lines > 0"""
+
+LINE_SIZE_QUANTILES = f"""
+    SELECT brand_code, channel, n AS line_count, sizes[(50 * n + 99) // 100] AS qty_p50,
+        sizes[(90 * n + 99) // 100] AS qty_p90, sizes[(99 * n + 99) // 100] AS qty_p99
+    FROM (
+        SELECT left(item_code, 4) AS brand_code, {CHANNEL} AS channel, count(*) AS n,
+            list(stock_qty ORDER BY stock_qty) AS sizes
+        FROM {SALES} WHERE item_code IS NOT NULL AND stock_qty > 0 AND channel IS NOT NULL GROUP BY ALL)"""

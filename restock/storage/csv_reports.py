@@ -42,8 +42,7 @@ class CsvReports:
         A snapshot is written straight to its own folder. Dynamic partition overwrite would keep the
         old rows when the new report is empty.
         """
-        # A sort reads its input twice, and a recomputed floating-point key could change partitions.
-        ordered = checkpointed(rows).orderBy(*order_by) if order_by else rows
+        ordered = _sorted(rows, order_by) if order_by else rows
         writer = ordered.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         writer.csv(self._folder(name, day), mode="overwrite")
         return self.read(name, rows.schema, day)
@@ -59,3 +58,13 @@ class CsvReports:
 
     def _folder(self, name: str, day: date | None) -> str:
         return f"{self.path}/{name}" + (f"/snapshot_date={day.isoformat()}" if day else "")
+
+
+def _sorted(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
+    """The rows in order, without a shuffle if they are few enough to have ended up in one partition.
+
+    They are pinned first: a sort reads its input twice, and a floating-point key that is computed
+    again could land in another partition.
+    """
+    pinned = checkpointed(rows)
+    return pinned.orderBy(*order_by) if pinned.rdd.getNumPartitions() > 1 else pinned.sortWithinPartitions(*order_by)
