@@ -47,12 +47,13 @@ _CHUNK = rf"(?:(?:{_RECORD})(?:\r?\n)*+){{1,{_CHUNK_RECORDS}}}+"
 
 def read_export_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files from a folder or pattern, in the shape of the ``sales_exports`` table."""
-    return spark.read.load(path, format="binaryFile").select(
-        F.xxhash64("path").alias("export_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
-        F.col("content").alias("csv_bytes"),
-    )
+    return _as_exports(spark.read.load(path, format="binaryFile"))
+
+
+def stream_export_files(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
+    """The same files as a stream, in which each arrives once."""
+    reader = spark.readStream.schema("path string, modificationTime timestamp, length long, content binary")
+    return _as_exports(reader.load(path, format="binaryFile", maxFilesPerTrigger=files_per_batch))
 
 
 def read_register(spark: SparkSession, path: str, quoted_line_breaks: bool = False) -> DataFrame:
@@ -143,6 +144,15 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where("reason IS NOT NULL").select("export_id", "record_no", *_FAULT)
 
 
+def _as_exports(files: DataFrame) -> DataFrame:
+    return files.select(
+        F.xxhash64("path").alias("export_id"),
+        F.col("path").alias("file_name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
+        F.col("content").alias("csv_bytes"),
+    )
+
+
 def _text_records(exports: DataFrame) -> DataFrame:
     """One row per record with its required fields as text, and whether it is ``aligned`` with its header."""
     places = ", ".join(f"int(array_position(header, '{header}')) - 1" for header in REQUIRED_HEADERS.values())

@@ -36,7 +36,7 @@ def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings =
         if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
             taken.compact()
 
-    run_stream(workspace, "sales_import", workspace.arrivals("sales_exports"), take)
+    run_stream(workspace, "sales_import", workspace.arriving_exports(), take)
     return sales.read().groupBy("item_code").agg(
         F.count("*").alias("line_count"),
         total("stock_qty").alias("units"),

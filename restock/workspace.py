@@ -14,7 +14,7 @@ from restock.operators import demand, forecast, history, inventory, orders
 from restock.session import new_folder
 from restock.settings import DEFAULTS, Settings
 from restock.sources.erp_pages import BINS, ITEMS
-from restock.sources.sales_exports import read_export_files
+from restock.sources.sales_exports import read_export_files, stream_export_files
 from restock.sources.tables import has_table, read_table, stream_table
 from restock.storage.csv_reports import CsvReports
 from restock.storage.documents import DocumentStore, FolderStore
@@ -52,6 +52,11 @@ class Workspace:
         """An input table as a stream."""
         return stream_table(self.spark, self.data_dir, name, self.settings.files_per_batch)
 
+    def arriving_exports(self) -> DataFrame:
+        """The ``exports`` as a stream."""
+        files, per_batch = self.settings.export_files, self.settings.files_per_batch
+        return stream_export_files(self.spark, files, per_batch) if files else self.arrivals("sales_exports")
+
     def table_path(self, name: str) -> str:
         return f"{self.root}/tables/{name}"
 

@@ -110,6 +110,14 @@ def test_the_stream_skips_what_a_batch_import_has_loaded(spark, odd_dir, setting
     assert_same_rows(ingest.stream_sales_import(spark, odd_dir, settings), totals_per_item(odd_dir))
 
 
+def test_plain_files_can_be_streamed_across_a_compaction(spark, odd_dir, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(ingest, "_BATCHES_PER_COMPACTION", 2)
+    for export in plain_exports.exports_in(odd_dir):
+        (tmp_path / export["file_name"]).write_bytes(export["csv_bytes"])
+    from_files = replace(settings, export_files=f"{tmp_path}/*.csv", files_per_batch=7)
+    assert_same_rows(ingest.stream_sales_import(spark, str(tmp_path), from_files), totals_per_item(odd_dir))
+
+
 def test_a_return_clears_the_alert_and_removes_the_brand(spark, tmp_path, settings):
     data_dir = write_tables(
         tmp_path,
