@@ -20,6 +20,8 @@ SESSION_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of compressed CSV or JSON is a second of parsing, too much to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The reports share most of their generated code, and one cycle has more classes than the default keeps.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression doubles the time to build a plan.
