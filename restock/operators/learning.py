@@ -104,7 +104,8 @@ def season_clusters(profiles: DataFrame, clusters: int = SEASON_CLUSTERS) -> Dat
     if points.isEmpty():
         assigned = points.withColumn("cluster_id", F.lit(0))
     else:
-        assigned = KMeans(k=clusters, seed=1, predictionCol="cluster_id").fit(points).transform(points)
+        # The block solver, which MLlib may pick by itself, fails on fewer distinct profiles than clusters.
+        assigned = KMeans(k=clusters, seed=1, solver="row", predictionCol="cluster_id").fit(points).transform(points)
     return assigned.select("item_code", "line_count", "peak_month", "cluster_id")
 
 
