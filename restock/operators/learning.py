@@ -1,83 +1,81 @@
 """Models that MLlib learns across all items, where one item's history is too thin to learn from.
 
-The demand models hold out the last quarter of every series. They learn from the four quarters
-before it, each predicted from its own past, so no held-out sale can reach a prediction.
+The demand models hold out the last quarter of every series. They learn from every earlier month, each
+predicted from its own past, so no held-out sale can reach a prediction.
 """
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.dates import month_start, timestamp
 from restock.functions.numbers import added
 from restock.operators.sales import SERIES, item_lines
-from restock.session import cached, checkpointed
+from restock.session import checkpointed, staged
 from restock.settings import Settings
 
-TRAINING_QUARTERS = 4
-
 # The stretches of the past that features describe, as months before the quarter to predict.
 _SPANS = {"quarter": (1, 3), "year": (1, 12), "two_years": (1, 24), "a_year_ago": (10, 12)}
 
-# With fewer examples than this a fitted model is noise, and a plain estimate is used instead.
-MIN_EXAMPLES = 100
+# The ridge penalty. In a short history the spans coincide, and only this tells their weights apart.
+PENALTY = 0.03
 
 SEASON_CLUSTERS = 4
 MIN_LINES_FOR_SEASON = 24
 
 
-def quarter_examples(months: DataFrame) -> DataFrame:
-    """One row per series of ``demand_months`` and quarter that it had begun before.
+def monthly_examples(months: DataFrame) -> DataFrame:
+    """One row per series of ``demand_months`` and month that it had begun before, up to the held-out quarter.
 
-    ``quarters_back`` is 0 for the held-out quarter. ``actual_units`` is what the quarter sold,
-    ``run_rate_units`` what the one before did, and ``features`` say how much and how often the series
-    had sold until then.
+    ``origin`` counts the months until that quarter, so 0 is the row to predict. ``actual_units`` is what
+    the next ``horizon`` months sold: three, or fewer where the held-out ones would begin. ``run_rate_units``
+    is what the quarter before sold, and ``features`` say how much and how often the series had sold.
     """
     past = [
         f"coalesce({figure} FILTER (WHERE units > 0 AND before BETWEEN {first} AND {last}), 0) AS {name}_{span}"
         for span, (first, last) in _SPANS.items()
         for name, figure in [("sold", "sum(units)"), ("best", "max(units)"), ("selling", "count(*)")]
     ]
-    quarters = (
-        months.selectExpr("*", f"explode(sequence(0, {TRAINING_QUARTERS})) AS quarters_back")
-        # Months before the quarter begins: its own three are 0, -1 and -2.
-        .selectExpr("*", "age - 3 * quarters_back - 2 AS before")
-        .groupBy(*SERIES, "quarters_back")
+    months = checkpointed(months)
+    # The sales records begin with the oldest month of any series.
+    recorded_months = months.agg(F.max("age")).scalar() - 2 - F.col("origin")
+    return (
+        months.withColumn("oldest", F.max("age").over(Window.partitionBy(*SERIES)))
+        .where("oldest >= 3")
+        .selectExpr("*", "explode(sequence(0, oldest - 3)) AS origin")
+        # Months before the origin: the three that follow it are 0, -1 and -2.
+        .selectExpr("*", "age - origin - 2 AS before", "if(origin IN (1, 2), origin, 3) AS horizon")
+        .groupBy(*SERIES, "origin", "horizon")
         .agg(
             F.expr("max(before) AS known_months"),
-            F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN -2 AND 0), 0) AS actual_units"),
+            F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN 1 - horizon AND 0), 0) AS actual_units"),
             F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN 1 AND 3), 0) AS run_rate_units"),
             *map(F.expr, past),
         )
-    )
-    return quarters.where("known_months > 0").selectExpr(
-        *SERIES, "quarters_back", "actual_units", "run_rate_units", f"array({', '.join(_features())}) AS features"
+        .withColumn("recorded_months", recorded_months)
+        .withColumn("features", F.array(*map(F.expr, _features())))
+        .select(*SERIES, "origin", "horizon", "actual_units", "run_rate_units", "features")
     )
 
 
 def demand_forecast(months: DataFrame) -> DataFrame:
     """The held-out quarter's units as a Poisson regression predicts them, beside the run rate and the truth."""
-    examples = checkpointed(quarter_examples(months).withColumn("label", F.greatest("actual_units", F.lit(0.0))))
-    score = _fitted_score(examples, "poisson")
-    predicted = F.greatest("run_rate_units", F.lit(0.0)) if score is None else F.exp(score)
-    return _held_out(examples).select(*SERIES, "actual_units", "run_rate_units", predicted.alias("predicted_units"))
+    examples = staged(monthly_examples(months))
+    score = _fitted_score(examples, F.greatest("actual_units", F.lit(0.0)), "poisson", "log")
+    return _held_out(examples).select(*SERIES, "actual_units", "run_rate_units", F.exp(score).alias("predicted_units"))
 
 
 def sale_chance(months: DataFrame) -> DataFrame:
-    """For series that were idle for a quarter, the chance by logistic regression that the next one sells."""
-    idle = quarter_examples(months).where(F.col("run_rate_units") <= 0)
-    sold_again = F.col("actual_units") > 0
-    examples = checkpointed(idle.withColumn("label", sold_again.cast("double")))
-    score = _fitted_score(examples, "binomial")
-    if score is None:
-        count, sold = _training(examples).agg(F.count("*"), F.count_if(sold_again)).first()
-        score = F.lit(math.log((sold + 1) / (count - sold + 1)))
-    chance = (1 / (1 + F.exp(-score))).alias("sale_chance")
-    return _held_out(examples).select(*SERIES, sold_again.alias("sold_again"), chance)
+    """For series that were idle for a quarter, the chance that the next one sells.
+
+    The model is of the rate at which sales occur, so it can also learn from busy series and short horizons.
+    """
+    examples, sold_again = staged(monthly_examples(months)), F.col("actual_units") > 0
+    score = _fitted_score(examples, sold_again.cast("double"), "binomial", "cloglog")
+    idle = _held_out(examples).where(F.col("run_rate_units") <= 0)
+    return idle.select(*SERIES, sold_again.alias("sold_again"), (1 - F.exp(-F.exp(score))).alias("sale_chance"))
 
 
 def season_profiles(sales: DataFrame, settings: Settings) -> DataFrame:
@@ -111,31 +109,34 @@ def season_clusters(profiles: DataFrame, clusters: int = SEASON_CLUSTERS) -> Dat
 
 def _features() -> list[str]:
     """Quarterly levels on a log scale and shares of selling months, over the months that a series has had."""
-    features = ["ln(known_months)"]
+    features = ["ln(known_months / recorded_months)"]
     for span, (first, last) in _SPANS.items():
-        months = f"least(greatest(known_months, 3), {last - first + 1})"
+        months = f"least(greatest(known_months, least(recorded_months, 3)), {last - first + 1})"
         features += [f"log1p(3 * sold_{span} / {months})", f"selling_{span} / {months}"]
         if last - first >= 3:
-            # Leaving out the best month shows the level without a one-off bulk sale.
-            features.append(f"log1p(3 * (sold_{span} - best_{span}) / {months})")
+            # Leaving out the best month, unless it is the only one, shows the level without a one-off bulk sale.
+            features.append(f"log1p(3 * coalesce(try_divide(sold_{span} - best_{span}, {months} - 1), sold_{span}))")
     return features
 
 
-def _training(examples: DataFrame) -> DataFrame:
-    return examples.where(F.col("quarters_back") > 0)
-
-
 def _held_out(examples: DataFrame) -> DataFrame:
-    return examples.where(F.col("quarters_back") == 0)
+    return examples.where(F.col("origin") == 0)
 
 
-def _fitted_score(examples: DataFrame, family: str) -> Column | None:
-    """The linear predictor of a generalized linear model, or None if there is too little to learn from."""
-    with cached(_training(examples).select("label", array_to_vector(F.col("features")).alias("features"))) as training:
-        count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
-        if count < MIN_EXAMPLES or lowest == highest:
-            return None
-        model = GeneralizedLinearRegression(family=family, regParam=1e-4, tol=1e-4).fit(training)
+def _fitted_score(examples: DataFrame, label: Column, family: str, link: str) -> Column:
+    """The linear predictor for a whole quarter, from a generalized linear model of all earlier examples."""
+    count = len(_features())
+    seen = examples.where(F.col("origin") > 0).select(
+        label.alias("label"), "features", F.log(F.col("horizon") / 3).alias("offset"), F.lit(1.0).alias("weight")
+    )
+    # A prior that weighs as much as one example and varies every feature, so that any history has a finite fit.
+    prior = examples.sparkSession.range(count + 1, numPartitions=1).selectExpr(
+        "0.5D", f"transform(sequence(1, {count}), place -> double(place = id))", "0D", f"1D / {count + 1}"
+    )
+    regression = GeneralizedLinearRegression(
+        family=family, link=link, regParam=PENALTY, tol=1e-4, offsetCol="offset", weightCol="weight"
+    )
+    model = regression.fit(seen.union(prior).withColumn("features", array_to_vector(F.col("features"))))
     # The last digits of a weight depend on the order in which partitions were summed, so they are cut.
     weights = [round(float(weight), 6) for weight in model.coefficients]
     return round(model.intercept, 6) + added(F.get("features", index) * weight for index, weight in enumerate(weights))
