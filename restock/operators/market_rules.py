@@ -14,13 +14,11 @@ from restock.operators.sales import item_lines, posted_since
 from restock.session import staged
 from restock.settings import Settings
 
-# Every item gets a row in every market, so a table with more markets than this is a mistake.
-MAX_MARKETS = 10_000
-
 
 def demand_by_rules(sales: DataFrame, stock: DataFrame, rules: DataFrame, settings: Settings) -> DataFrame:
     """Run rate, stock and demand in every market of ``rules``, for each item sold in the long window."""
-    markets = _markets(rules)
+    has_allow_rule = F.bool_or(F.col("rule_kind").isin("allow_name", "allow_prefix"))
+    markets = rules.groupBy("market").agg(has_allow_rule.alias("has_allow_rule"))
     counted = (F.col("posting_date") >= timestamp(settings.recent_start)) & has_channel(settings)
     company_units = (
         posted_since(item_lines(sales), settings.long_start)
@@ -35,12 +33,8 @@ def demand_by_rules(sales: DataFrame, stock: DataFrame, rules: DataFrame, settin
         .agg(F.sum("units").alias("units"))
     )
     sold_in = F.when(F.col("market").isNotNull(), F.struct("market", "units"))
-    run_rates = (
-        market_units.groupBy("item_code")
-        .agg(F.map_from_entries(F.collect_list(sold_in)).alias("units"))
-        .withColumn("market", F.explode(F.lit(list(markets)).cast("array<string>")))
-        .select("market", "item_code", F.try_element_at("units", "market").alias("units"))
-    )
+    items = market_units.groupBy("item_code").agg(F.map_from_entries(F.collect_list(sold_in)).alias("units"))
+    run_rates = _in_each_market(items, "item_code", markets).withColumn("units", F.try_element_at("units", "market"))
     # Once stored, the pairs have a known size, and Spark broadcasts them if it is small enough.
     bins = stock.join(staged(market_warehouses(stock, rules, markets)), "warehouse")
     on_hand = bins.groupBy("market", "item_code").agg(total("actual_qty").alias("stock"))
@@ -61,7 +55,7 @@ def demand_by_rules(sales: DataFrame, stock: DataFrame, rules: DataFrame, settin
     )
 
 
-def market_warehouses(stock: DataFrame, rules: DataFrame, markets: dict[str, bool]) -> DataFrame:
+def market_warehouses(stock: DataFrame, rules: DataFrame, markets: DataFrame) -> DataFrame:
     """The pairs of ``market`` and ``warehouse`` that the rules let through.
 
     Each warehouse name is listed with all its prefixes, which turns a prefix rule into an equality.
@@ -76,16 +70,14 @@ def market_warehouses(stock: DataFrame, rules: DataFrame, markets: dict[str, boo
         .where(kind.isin("allow_prefix", "deny_prefix") | (kind.isin("allow_name", "deny_name") & whole_name))
         .select("market", "warehouse", kind.startswith("allow").alias("allows"))
     )
-    take_all = F.lit([market for market, has_allow_rule in markets.items() if not has_allow_rule])
-    defaults = warehouses.select(F.explode(take_all.cast("array<string>")), "warehouse", F.lit(True))
+    unrestricted = _in_each_market(warehouses, "warehouse", markets.where("NOT has_allow_rule"))
+    defaults = unrestricted.select("market", "warehouse", F.lit(True))
     verdicts = matches.union(defaults).groupBy("market", "warehouse").agg(F.bool_and("allows").alias("allowed"))
     return verdicts.where(F.col("allowed")).drop("allowed")
 
 
-def _markets(rules: DataFrame) -> dict[str, bool]:
-    """Each market's name, and whether it has an allow rule."""
-    has_allow_rule = F.bool_or(F.col("rule_kind").isin("allow_name", "allow_prefix"))
-    markets = dict(rules.groupBy("market").agg(has_allow_rule).take(MAX_MARKETS + 1))
-    if len(markets) > MAX_MARKETS:
-        raise ValueError(f"the rules name more than {MAX_MARKETS} markets")
-    return markets
+def _in_each_market(rows: DataFrame, key: str, markets: DataFrame) -> DataFrame:
+    """Each row once per market. The rows are dealt into blocks and each block is sent the markets."""
+    blocks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = markets.select("market", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+    return rows.withColumn("block", F.pmod(F.hash(key), F.lit(blocks))).join(sent, "block").drop("block")
