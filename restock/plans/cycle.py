@@ -84,7 +84,7 @@ class Cycle:
         reports = self._reports
         reports.positions = self._stored("stock_positions", reports.positions)
         reports.base = self._stored("planning_base", reports.base)
-        self._together({name: partial(reports.write, name) for name in reports.reports})
+        self._together({name: partial(reports.export, name) for name in reports.reports})
 
     def _publish(self, collection: str, action: Callable[[], object]) -> None:
         if collection in self._collections:
@@ -147,7 +147,7 @@ def orders_from_raw(spark: SparkSession, data_dir: str, settings: Settings = DEF
     run_together(spark, [partial(load, workspace) for load in (reload_items, reload_stock, reload_sales)])
     reports = ReportSet(workspace)
     reports.lines = checkpointed(reports.lines)
-    run_together(spark, [partial(reports.write, name) for name in ("sku_orders", "brand_orders")])
+    run_together(spark, [partial(reports.export, name) for name in ("sku_orders", "brand_orders")])
     return orders.brand_summary(reports.lines, settings)
 
 

@@ -22,6 +22,7 @@ class Report:
     control: str
     order_by: Sequence[Column | str] = ()
     dated: bool = True
+    summed: bool = False
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -66,6 +67,7 @@ class ReportSet:
                 "total_value",
                 [F.desc("total_value"), "brand_code"],
                 dated=False,
+                summed=True,
             ),
         }
 
@@ -83,10 +85,15 @@ class ReportSet:
         return orders.order_lines(self.base, self.workspace.settings)
 
     def write(self, name: str) -> DataFrame:
-        """Write a report and return it as read back, so that using the result repeats no work."""
+        """Write a report and return its rows."""
         report = self.reports[name]
         return self.workspace.reports.write(name, report.rows, report.order_by, self._day(report))
 
+    def export(self, name: str) -> None:
+        """Write a report when ``positions`` and ``base`` are stored. Only new sums need pinning then."""
+        report, folder = self.reports[name], self.workspace.reports
+        (folder.write if report.summed else folder.export)(name, report.rows, report.order_by, self._day(report))
+
     def read(self, name: str) -> DataFrame:
         report = self.reports[name]
         return self.workspace.reports.read(name, report.rows.schema, self._day(report))

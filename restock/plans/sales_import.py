@@ -50,7 +50,7 @@ def clean_sales(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     workspace = Workspace(spark, data_dir, settings)
     checked = staged(sales_exports.check_records(workspace.exports()))
     clean = sales_exports.accepted(checked).drop("entered_at")
-    writes = [lambda: workspace.reports.write("clean_sales", clean), lambda: _quarantine(workspace, checked)]
+    writes = [lambda: workspace.reports.export("clean_sales", clean), lambda: _quarantine(workspace, checked)]
     run_together(spark, writes)
     return clean
 

@@ -1,5 +1,6 @@
 """CSV reports for buyers, under a fixed name or with one snapshot per day."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -23,8 +24,8 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 # Null is written as nothing and empty text as "". The reader tells them apart only if its own mark
-# for null is something else, so it gets one made of Unicode noncharacters.
-_NULL_MARK = "\uffffnull\uffff"
+# for null is something else, so it gets a random one, which no report can hold.
+_NULL_MARK = uuid.uuid4().hex
 
 
 class CsvReports:
@@ -37,15 +38,23 @@ class CsvReports:
     def write(
         self, name: str, rows: DataFrame, order_by: Sequence[Column | str] = (), day: date | None = None
     ) -> DataFrame:
-        """Overwrite a report, or only its snapshot of ``day``, and return what the files now hold.
+        """Compute a report once, ``export`` it, and return its rows, so that using them repeats no work."""
+        rows = checkpointed(rows)
+        self.export(name, rows, order_by, day)
+        return rows
 
-        A snapshot is written straight to its own folder. Dynamic partition overwrite would keep the
-        old rows when the new report is empty.
+    def export(
+        self, name: str, rows: DataFrame, order_by: Sequence[Column | str] = (), day: date | None = None
+    ) -> None:
+        """Overwrite a report, or only its snapshot of ``day``, with rows that are stored already.
+
+        A sort reads its input twice, and a floating-point sum that is computed again could land in
+        another partition. A snapshot is written straight to its own folder, because dynamic partition
+        overwrite would keep the old rows when the new report is empty.
         """
-        ordered = _sorted(rows, order_by) if order_by else rows
+        ordered = rows.orderBy(*order_by) if order_by else rows
         writer = ordered.write.options(**_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
         writer.csv(self._folder(name, day), mode="overwrite")
-        return self.read(name, rows.schema, day)
 
     def read(self, name: str, schema: StructType, day: date | None = None) -> DataFrame:
         """A report, or its snapshot of ``day``, exactly as it was written."""
@@ -58,13 +67,3 @@ class CsvReports:
 
     def _folder(self, name: str, day: date | None) -> str:
         return f"{self.path}/{name}" + (f"/snapshot_date={day.isoformat()}" if day else "")
-
-
-def _sorted(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """The rows in order, without a shuffle if they are few enough to have ended up in one partition.
-
-    They are pinned first: a sort reads its input twice, and a floating-point key that is computed
-    again could land in another partition.
-    """
-    pinned = checkpointed(rows)
-    return pinned.orderBy(*order_by) if pinned.rdd.getNumPartitions() > 1 else pinned.sortWithinPartitions(*order_by)
