@@ -8,7 +8,7 @@ table. A job that fails half-way therefore leaves the old table readable. Nothin
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,7 +27,7 @@ LOAD_MODES = ("replace", "append", "fail")
 # The flag on a row of changes that removes its key.
 DELETED = "deleted"
 
-# How many sets of changes a keyed table keeps beside its rows before it folds them in.
+# When a keyed table has this many sets of changes of one generation, they become one set of the next.
 MAX_CHANGE_SETS = 10
 
 
@@ -56,7 +56,7 @@ class StoredTable:
 
     Args:
         seed: What the table holds until it is first replaced. It is read in place, never copied.
-        partition_by: Date columns to derive from each row and to lay the files out by.
+        partition_by: Columns to derive from each row and to lay the files out by.
         required: Whether reading the table before it exists is an error rather than empty.
     """
 
@@ -85,11 +85,18 @@ class StoredTable:
     def exists(self) -> bool:
         return self._seed is not None or bool(self._journal.latest())
 
-    def read(self) -> DataFrame:
-        """The rows as of now. Later writes do not change what the returned DataFrame holds."""
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The rows as of now. Later writes do not change what the returned DataFrame holds.
+
+        ``where`` is a condition on the ``partition_by`` columns. Other folders are not read.
+        """
         if self._required and not self.exists():
             raise FileNotFoundError(f"{self.path} has no input table and has not been loaded yet")
-        return self._rows(self._version())
+        return self._rows(self._version(), where)
+
+    def read_added(self) -> DataFrame:
+        """The rows that jobs have written to the table, without its seed."""
+        return self._rows(replace(self._version(), holds_seed=False), "true")
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         self._commit_replace(self._write(rows), notes)
@@ -106,7 +113,7 @@ class StoredTable:
         rows = self.read()
         self.replace(rows if self._partition_by else rows.hint("rebalance"))
 
-    def load(self, rows: DataFrame, mode: str = "replace", refuse_empty: bool = False) -> LoadReport:
+    def load(self, rows: DataFrame, mode: str = "replace", refuse_empty: bool = False, **notes: Any) -> LoadReport:
         """Replace or append, and report the row counts. Mode ``fail`` only creates a missing table.
 
         ``refuse_empty`` guards against an outage upstream that looks like an empty extract.
@@ -120,7 +127,7 @@ class StoredTable:
         written = self._scan([part]).count()
         if refuse_empty and not written:
             return self._logged(mode, LoadReport(before, 0, before, refused=True))
-        notes = {"last_load": {"mode": mode, "rows_before": before, "rows_loaded": written}}
+        notes |= {"last_load": {"mode": mode, "rows_before": before, "rows_loaded": written}}
         if mode == "append":
             self._commit_append(part, notes)
             return self._logged(mode, LoadReport(before, written, self._count(), refused=False))
@@ -143,12 +150,15 @@ class StoredTable:
     def _folder(self, part: str) -> str:
         return f"{self.path}/part={part}"
 
-    def _rows(self, version: _Version) -> DataFrame:
+    def _rows(self, version: _Version, where: Column | str) -> DataFrame:
         seed = self._seed if version.holds_seed else None
         if not version.parts:
             return self._no_rows() if seed is None else seed
         rows = self._scan(version.parts).drop("part")
-        return rows if seed is None else seed.withColumns(self._partition_by).unionByName(rows)
+        return (rows if seed is None else self._laid_out(seed).unionByName(rows)).where(where)
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: value for name, value in self._partition_by.items() if name not in rows.columns})
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS `{column.name}`" for column in self.schema)
@@ -159,15 +169,17 @@ class StoredTable:
 
     def _scan(self, parts: Sequence[str], **more_columns: str) -> DataFrame:
         schema = StructType(list(self.schema))
-        for name, kind in (more_columns | {"part": "string"} | dict.fromkeys(self._partition_by, "date")).items():
+        for name, kind in (more_columns | {"part": "string"}).items():
             schema.add(name, kind)
+        for name, value in self._partition_by.items():
+            schema.add(name, self._no_rows().select(value).schema[0].dataType)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, parts))
 
-    def _write(self, rows: DataFrame) -> str:
-        part = f"rows-{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*self._typed_columns())
+    def _write(self, rows: DataFrame, part: str | None = None, *more_columns: str) -> str:
+        part = part or f"rows-{uuid.uuid4().hex}"
+        rows = rows.selectExpr(*self._typed_columns(), *more_columns)
         if self._partition_by:
-            rows = rows.withColumns(self._partition_by).hint("rebalance", *self._partition_by)
+            rows = self._laid_out(rows).hint("rebalance", *self._partition_by)
         rows.write.parquet(self._folder(part), partitionBy=list(self._partition_by) or None)
         return part
 
@@ -190,7 +202,8 @@ class KeyedTable(StoredTable):
     """A table with one row per key, which also takes updates and deletes. A null key matches null.
 
     A merge writes only the changed rows, and readers lay them over the rest, so its cost does not
-    depend on the size of the table.
+    depend on the size of the table. Sets of changes are combined only with each other; ``compact``
+    folds them into the rest. ``partition_by`` may derive columns from the keys alone.
     """
 
     def __init__(
@@ -200,9 +213,10 @@ class KeyedTable(StoredTable):
         schema: StructType,
         keys: Sequence[str],
         seed: DataFrame | None = None,
+        partition_by: Mapping[str, Column] | None = None,
         required: bool = False,
     ) -> None:
-        super().__init__(spark, path, schema, seed, required=required)
+        super().__init__(spark, path, schema, seed, partition_by, required)
         self.keys = list(keys)
 
     def merge(self, changes: DataFrame, deleted: Column | None = None, **notes: Any) -> None:
@@ -215,7 +229,7 @@ class KeyedTable(StoredTable):
             self.replace(changes.where(~F.col(DELETED)), **notes)
             return
         change_sets = self._with_new_change_set()
-        changes.selectExpr(*self._typed_columns(), DELETED).write.parquet(self._folder(change_sets[-1]))
+        self._write(changes, change_sets[-1], DELETED)
         self._commit(notes, changes=change_sets)
 
     def open_changes(self) -> str:
@@ -226,23 +240,36 @@ class KeyedTable(StoredTable):
         self._commit({}, changes=change_sets)
         return folder.uri
 
-    def _rows(self, version: _Version) -> DataFrame:
-        rows = super()._rows(version)
+    def change_files(self) -> int:
+        """How many files of changes every reader has to lay over the rest."""
+        changes = self._version().changes
+        return len(self._scan(changes).inputFiles()) if changes else 0
+
+    def _rows(self, version: _Version, where: Column | str) -> DataFrame:
+        rows = super()._rows(version, where).drop(*self._partition_by)
         if not version.changes:
             return rows
-        changes = self._scan(version.changes, **{DELETED: "boolean"})
+        changes = self._scan(version.changes, **{DELETED: "boolean"}).where(where)
+        changed_rows = self._newest(changes).where(f"NOT {DELETED}").drop(DELETED)
+        return without_keys(rows, changes, self.keys).unionByName(changed_rows)
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
         values = ", ".join(f"`{name}`" for name in [*self.schema.names, DELETED] if name not in self.keys)
         newest = changes.groupBy(*self.keys).agg(F.expr(f"max_by(struct({values}), part) AS newest"))
-        changed_rows = newest.select(*self.keys, "newest.*").where(f"NOT {DELETED}").drop(DELETED)
-        return without_keys(rows, changes, self.keys).unionByName(changed_rows)
+        return newest.select(*self.keys, "newest.*")
 
     def _with_new_change_set(self) -> list[str]:
-        """The change sets in use, folded in first if they are many, and a new name that sorts after them."""
-        in_use = self._version().changes
-        if len(in_use) >= MAX_CHANGE_SETS:
-            self.compact()
-            in_use = []
-        return [*in_use, f"changes-{len(in_use):04d}-{uuid.uuid4().hex}"]
+        """The change sets in use, the latest combined first if they are many, and a new name that sorts after them."""
+
+        def name(place: int, generation: int) -> str:
+            return f"changes-{place:04d}-g{generation}-{uuid.uuid4().hex}"
+
+        in_use, generation = list(self._version().changes), 0
+        while len(alike := [part for part in in_use if f"-g{generation}-" in part]) >= MAX_CHANGE_SETS:
+            in_use, generation = in_use[: -len(alike)], generation + 1
+            combined = self._newest(self._scan(alike, **{DELETED: "boolean"}))
+            in_use.append(self._write(combined, name(len(in_use), generation), DELETED))
+        return [*in_use, name(len(in_use), 0)]
 
     def _commit_append(self, part: str, notes: Mapping[str, Any]) -> None:
         raise TypeError("appending could repeat a key: merge into a keyed table instead")

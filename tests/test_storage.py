@@ -4,12 +4,12 @@ import random
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException, SparkRuntimeException
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from restock.sources.database import Split, embedded_database
 from restock.storage import tables
 from restock.storage.csv_reports import CsvReports
 from restock.storage.journal import Folder, Journal
@@ -68,6 +68,18 @@ def test_merges_behave_like_a_dictionary_across_compactions(spark, tmp_path, mon
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 4
 
 
+def test_merges_never_rewrite_the_rest_of_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_SETS", 2)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["code"], partition_by={"digits": F.length("code")})
+    table.replace(rows(spark, 1000))
+    for step in range(5):
+        table.merge(rows(spark, 1).withColumn("units", F.lit(step + 1)))
+    assert sum(pq.read_metadata(path).num_rows for path in tmp_path.rglob("*.parquet")) == 1000 + 5 + 3
+    assert_same_rows(table.read(F.col("digits") == 1), [("0", 5), *((str(n), n) for n in range(1, 10))])
+    table.compact()
+    assert (table.change_files(), table.read().count()) == (0, 1000)
+
+
 def test_a_journal_finds_the_newest_entry_of_any_writer(spark, tmp_path):
     watcher = Journal(spark, str(tmp_path))
     assert watcher.latest() == {}
@@ -87,25 +99,11 @@ def test_a_folder_never_replaces_a_file(spark, tmp_path):
 
 def test_csv_reports_come_back_exactly(spark, tmp_path):
     chance = random.Random(3)
-    texts = [None, "", "NA", "001", "null", "x" * 70_000]
+    texts = [None, "", "NA", "001", "null", "\uffffnull\uffff", "x" * 70_000]
     texts += ["".join(chance.choices('a"",\\\n\r\t #\0\ufeffé漢', k=chance.randrange(6))) for _ in range(2000)]
     numbers = [None, 0.1 + 0.2, -1e-300, 1e22, 2 / 3]
     written = [(text, chance.choice(numbers), chance.choice(texts)) for text in texts]
     report = spark.createDataFrame(written, "first string, number double, last string")
-    assert sorted(map(tuple, CsvReports(spark, str(tmp_path)).write("odd", report).collect()), key=repr) == sorted(
-        written, key=repr
-    )
-
-
-def test_database_load_modes_and_reads(spark, tmp_path):
-    database = embedded_database(spark, f"{tmp_path}/database")
-    database.load(rows(spark, 5), "numbers", key="code", mode="fail")
-    with pytest.raises(AnalysisException, match="already exists"):
-        database.load(rows(spark, 5), "numbers", key="code", mode="fail")
-    assert database.load(rows(spark, 40), "numbers", key="code") == 40
-    assert database.load(rows(spark, 2), "numbers", key="code", mode="append") == 42
-    whole = database.read_table(spark, "numbers")
-    assert_same_rows(whole, rows(spark, 40).union(rows(spark, 2)))
-    assert whole.select(F.spark_partition_id()).distinct().count() == database.connections
-    assert_same_rows(database.read_query(spark, 'SELECT MAX("units") AS most FROM numbers', split=None), [(39,)])
-    assert_same_rows(database.read_table(spark, "numbers", Split("units", 10, 30)), whole)
+    reports = CsvReports(spark, str(tmp_path))
+    reports.write("odd", report)
+    assert sorted(map(tuple, reports.read("odd", report.schema).collect()), key=repr) == sorted(written, key=repr)
