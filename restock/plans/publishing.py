@@ -22,22 +22,34 @@ COLLECTIONS = (LINES, BRANDS)
 REFRESH_MARKER = "last_updated"
 
 
-def publish_lines(workspace: Workspace, lines: DataFrame, with_brands: bool = False) -> None:
-    """Make the order lines the content of their collection, and keep a copy to compare later runs with."""
+def line_documents(lines: DataFrame) -> DataFrame:
+    return _keyed_line_documents(snapshot.keyed(lines, "item_code"))
+
+
+def brand_documents(lines: DataFrame, settings: Settings) -> DataFrame:
+    return as_documents(snapshot.keyed(orders.brand_orders(lines, settings), "brand_code"))
+
+
+def publish_lines(
+    workspace: Workspace, lines: DataFrame, with_brands: bool = False, keeps_changing: bool = False
+) -> None:
+    """Make the order lines the content of their collection, and keep a copy to compare later runs with.
+
+    If the caller ``keeps_changing`` the collection, later runs will not rely on it to equal that copy.
+    """
     kept = _published_lines(workspace, lines)
     kept.replace(lines, published=False)
     lines = kept.read()
-    syncs = [lambda: sync_collection(workspace.documents, LINES, _line_documents(snapshot.keyed(lines, "item_code")))]
+    syncs = [lambda: sync_collection(workspace.documents, LINES, line_documents(lines))]
     if with_brands:
         syncs.append(lambda: publish_brands(workspace, lines))
     run_together(workspace.spark, syncs)
-    kept.note(published=True)
+    kept.note(published=not keeps_changing)
 
 
 def publish_brands(workspace: Workspace, lines: DataFrame) -> None:
     """Make the brand totals of the order lines the content of their collection."""
-    brands = orders.brand_orders(lines, workspace.settings)
-    sync_collection(workspace.documents, BRANDS, as_documents(snapshot.keyed(brands, "brand_code")))
+    sync_collection(workspace.documents, BRANDS, brand_documents(lines, workspace.settings))
 
 
 def stamp_refresh(workspace: Workspace) -> None:
@@ -117,7 +129,7 @@ def publish_changes(
     kept.replace(lines, published=False)
     changes = checkpointed(snapshot.line_differences(old_lines, kept.read(), settings))
     removed = F.col("change_kind") == REMOVED
-    writes = _line_documents(changes.where(~removed).select("doc_id", "new.*"))
+    writes = _keyed_line_documents(changes.where(~removed).select("doc_id", "new.*"))
     deletes = changes.where(removed).select("doc_id")
     apply_operations(workspace.documents, LINES, writes.unionByName(deletes, allowMissingColumns=True))
     kept.note(published=True)
@@ -160,7 +172,7 @@ def _published_lines(workspace: Workspace, lines: DataFrame) -> StoredTable:
     return workspace.table("published_lines", lines.schema)
 
 
-def _line_documents(keyed_lines: DataFrame) -> DataFrame:
+def _keyed_line_documents(keyed_lines: DataFrame) -> DataFrame:
     return as_documents(keyed_lines.withColumn("item_code", F.col("doc_id")))
 
 

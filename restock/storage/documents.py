@@ -16,11 +16,12 @@ from typing import Protocol
 
 import pyarrow as pa
 import pyarrow.parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from restock.operators.changes import differences
+from restock.session import checkpointed
 from restock.storage.files import arrow_location
 from restock.storage.tables import DELETED, KeyedTable
 
@@ -29,6 +30,12 @@ log = logging.getLogger(__name__)
 # The most operations that document databases take in one atomic commit.
 COMMIT_SIZE = 500
 
+# Sums differ in their last digits from run to run. Numbers that agree this closely count as unchanged.
+TOLERANCE = 1e-9
+
+# A collection in a folder is rewritten when it has come to consist of more files of single commits than this.
+MAX_COMMIT_FILES = 200
+
 DOCUMENTS = StructType().add("doc_id", "string").add("document", "string")
 
 Operation = tuple[str, str | None]
@@ -44,6 +51,9 @@ class DocumentStore(Protocol):
     def committer(self, spark: SparkSession, collection: str) -> Commit:
         """A function that applies a few operations atomically. It is pickled and called on the executors."""
 
+    def tidy(self, spark: SparkSession, collection: str) -> None:
+        """Do whatever upkeep is due after a whole collection has been brought up to date."""
+
 
 @dataclass(frozen=True)
 class FolderStore:
@@ -57,6 +67,11 @@ class FolderStore:
     def committer(self, spark: SparkSession, collection: str) -> Commit:
         return partial(_commit_to_folder, self._table(spark, collection).open_changes())
 
+    def tidy(self, spark: SparkSession, collection: str) -> None:
+        table = self._table(spark, collection)
+        if table.change_files() > MAX_COMMIT_FILES:
+            table.compact()
+
     def _table(self, spark: SparkSession, collection: str) -> KeyedTable:
         return KeyedTable(spark, f"{self.path}/{collection}", DOCUMENTS, ["doc_id"])
 
@@ -75,6 +90,9 @@ def document_fields(documents: DataFrame, schema: StructType | str) -> DataFrame
 
 def apply_operations(store: DocumentStore, collection: str, operations: DataFrame) -> int:
     """Commit at most one operation per ``doc_id`` from the executors, and return how many there were."""
+    operations = checkpointed(operations.select("doc_id", "document"))
+    if operations.isEmpty():
+        return 0
     commit = store.committer(operations.sparkSession, collection)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +103,7 @@ def apply_operations(store: DocumentStore, collection: str, operations: DataFram
             sent += len(chunk)
         yield pa.record_batch({"sent": [sent]})
 
-    per_task = operations.select("doc_id", "document").mapInArrow(send, "sent long").collect()
+    per_task = operations.mapInArrow(send, "sent long").collect()
     applied = sum(task.sent for task in per_task)
     log.info("applied %d operations to collection %s", applied, collection)
     return applied
@@ -104,8 +122,25 @@ def sync_collection(store: DocumentStore, collection: str, documents: DataFrame)
     Only new and changed documents are written and only stale ones deleted, so readers never see an
     emptied collection, and a sync that was cut short is finished by the next one.
     """
-    changes = differences(store.read(documents.sparkSession, collection), documents, ["doc_id"])
-    return apply_operations(store, collection, changes.select("doc_id", "new.document"))
+    spark = documents.sparkSession
+    if applied := apply_operations(store, collection, operations_between(store.read(spark, collection), documents)):
+        store.tidy(spark, collection)
+    return applied
+
+
+def operations_between(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The operations that turn the documents ``old`` into ``new``, but for noise in their numbers."""
+
+    def alike(_: Column, before: Column, after: Column) -> Column:
+        # As JSON, a text keeps its quotes and is not mistaken for a number.
+        before, after = F.to_json(before), F.to_json(after)
+        gap, size = F.abs(before.try_cast("double") - after.try_cast("double")), F.abs(before.try_cast("double"))
+        return ((before == after) | (gap <= TOLERANCE * F.greatest(size, F.lit(1)))).eqNullSafe(True)
+
+    fields = (F.from_json(f"{side}.document", "map<string, variant>") for side in ("old", "new"))
+    same_fields = ~F.array_contains(F.map_values(F.map_zip_with(*fields, alike)), False)
+    changed = (F.col("old.document") != F.col("new.document")) & ~same_fields.eqNullSafe(True)
+    return differences(old, new, ["doc_id"], changed).select("doc_id", "new.document")
 
 
 def _commit_to_folder(folder: str, operations: Sequence[Operation]) -> None:

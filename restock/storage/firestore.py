@@ -43,6 +43,9 @@ class FirestoreStore:
     def committer(self, spark: SparkSession, collection: str) -> Commit:
         return partial(self._commit, collection)
 
+    def tidy(self, spark: SparkSession, collection: str) -> None:
+        """The service does its own upkeep."""
+
     def _read_ranges(
         self, collection: str, bounds: Sequence[str | None], batches: Iterator[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:

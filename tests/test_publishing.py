@@ -12,10 +12,11 @@ from pyspark.errors import PythonException
 
 from restock.plans import publishing, publishing_sql
 from restock.plans.publishing import BRANDS, LINES, META
-from restock.storage.documents import as_documents, sync_collection
+from restock.schemas import INPUT_TABLES
+from restock.storage.documents import FolderStore, as_documents, operations_between, sync_collection
 from restock.storage.firestore import FirestoreStore
 from restock.workspace import Workspace
-from tests.helpers import assert_matches_sql, assert_same_rows
+from tests.helpers import add_file, assert_matches_sql, assert_same_rows, read_input
 from tests.watched_store import WatchedStore
 
 
@@ -34,6 +35,40 @@ def test_a_sync_commits_only_differences_and_at_most_500_at_a_time(spark, tmp_pa
     assert_same_rows(store.read(spark, "numbers"), expected)
 
 
+def test_only_noise_in_numbers_counts_as_no_change(spark):
+    pairs = {
+        "noise": ('{"a":0.3,"b":null,"c":0.0}', '{"b":null,"a":0.30000000000000004,"c":1e-17}'),
+        "number": ('{"a":100.0}', '{"a":100.001}'),
+        "text": ('{"a":"007"}', '{"a":"7"}'),
+        "null": ('{"a":null}', '{"a":0.0}'),
+        "field": ('{"a":1}', '{"a":1,"b":null}'),
+        "unreadable": ("{", '{"a":1}'),
+    }
+    old, new = (spark.createDataFrame(zip(pairs, side), ["doc_id", "document"]) for side in zip(*pairs.values()))
+    assert {row.doc_id for row in operations_between(old, new).collect()} == pairs.keys() - {"noise"}
+
+
+def test_the_same_rows_in_other_files_publish_nothing(spark, sample_dir, tmp_path, settings):
+    for name in INPUT_TABLES:
+        rows = read_input(sample_dir, name)
+        for start in range(4):
+            add_file(tmp_path, name, rows.take(list(range(len(rows) - 1 - start, -1, -4))))
+
+    def files_after_publishing(data_dir):
+        publishing.publish_orders(spark, data_dir, settings)
+        return {path for name in (LINES, BRANDS) for path in Path(settings.output_dir, "documents", name).rglob("*")}
+
+    assert files_after_publishing(sample_dir) == files_after_publishing(str(tmp_path))
+
+
+def test_a_sync_that_leaves_many_small_files_merges_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("restock.storage.documents.MAX_COMMIT_FILES", 3)
+    store = FolderStore(str(tmp_path))
+    sync_collection(store, "numbers", documents(spark, 0, 2000))
+    assert len(store.read(spark, "numbers").inputFiles()) == 1
+    assert_same_rows(store.read(spark, "numbers"), documents(spark, 0, 2000))
+
+
 def test_a_retried_task_leaves_no_duplicates(spark, tmp_path):
     store = WatchedStore(tmp_path, fail_once_after_commit=True)
     sync_collection(store, "numbers", documents(spark, 0, 700))

@@ -31,6 +31,9 @@ class WatchedStore:
 
         return watched
 
+    def tidy(self, spark, collection):
+        self._store().tidy(spark, collection)
+
     def commits(self):
         """The collection and the operations of every commit, oldest first."""
         return [json.loads(path.read_text()) for path in sorted(self.folder.glob("*.commit"))]
