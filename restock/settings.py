@@ -70,9 +70,14 @@ class Settings:
             build on each other. Without one, each job gets a new folder in ``spark.checkpoint.dir``.
         export_files: A folder or pattern of sales CSV files to use instead of ``sales_exports``.
         erp: How to pull from a live ERP. Without it, the responses in ``erp_pages`` are used.
+        erp_connections: The most requests that a job has open to a live ERP at one time.
         document_store: Where to publish. Without it, documents go to a folder in ``output_dir``.
         database: A relational database for the jobs that use one.
+        tables_in_database: Whether the stored ``items``, ``stock`` and ``sales`` are the tables of these
+            names in ``database``. Reports then read them there, and reloads replace them there.
         files_per_batch: The most input files that a stream takes in one micro-batch.
+        stream_buckets: Into how many folders a stream divides its own tables. A batch reads only those
+            that it touches, so use more for a larger catalogue. A restart keeps the first value.
         poll_interval: How often a stream looks for files, such as ``"1 minute"``. Without it, a
             stream takes the files that are there and stops.
     """
@@ -94,9 +99,12 @@ class Settings:
     output_dir: str | None = None
     export_files: str | None = None
     erp: Transport | None = None
+    erp_connections: int = 4
     document_store: DocumentStore | None = None
     database: Database | None = None
+    tables_in_database: bool = False
     files_per_batch: int = 1000
+    stream_buckets: int = 16
     poll_interval: str | None = None
 
     def __post_init__(self) -> None:
@@ -108,6 +116,10 @@ class Settings:
             raise ValueError("recent_months must be at least 1 and at most long_months")
         if self.review_horizon not in self.demand_horizons or self.review_horizon == self.forecast_horizon:
             raise ValueError("review_horizon must be one of demand_horizons and differ from forecast_horizon")
+        if min(self.erp_connections, self.stream_buckets) < 1:
+            raise ValueError("erp_connections and stream_buckets must be at least 1")
+        if self.tables_in_database and not self.database:
+            raise ValueError("tables_in_database needs a database")
         for name in [*self.market_codes, *self.channels]:
             if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
                 raise ValueError(f"{name!r} becomes part of column names: use a-z, 0-9 and '_'")

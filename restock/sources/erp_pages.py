@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from restock import schemas
-from restock.session import checkpointed
+from restock.session import checkpointed, with_computed
 
 PAGE_SIZE = 500
 
@@ -49,13 +49,15 @@ class Pulls:
     That stop is offset 0 or the one after some response, so each response also opens a slot at those
     two, and the stop is the lowest slot left unfilled. Finding it takes only aggregates.
 
+    Args:
+        responses: One row per response, with its ``record_count``.
+
     Attributes:
         stops: Per pull, its responses, where it stops, and whether that is at an empty page.
         counted: The good response with the highest id at each offset before the stop.
     """
 
     def __init__(self, responses: DataFrame) -> None:
-        self._responses = responses
         slots = checkpointed(_slots(responses))
         on_the_walk = f"slot >= 0 AND slot % {PAGE_SIZE} = 0"
         unfilled = f"FILTER (WHERE {on_the_walk} AND coalesce(record_count, 0) = 0)"
@@ -76,14 +78,15 @@ class Pulls:
         audited = self.stops.join(sizes, _PULL, "left").fillna({"record_count": 0})
         return audited.select(*_PULL, "responses", "bad_responses", "stop_offset", "record_count", "complete")
 
-    def trusted_responses(self) -> DataFrame:
-        """The responses that make up the complete pulls."""
-        return self._responses.join(self.counted.where("complete").select("response_id"), "response_id", "left_semi")
+    def trusted(self, records: DataFrame) -> DataFrame:
+        """The records of those responses that make up the complete pulls."""
+        return records.join(self.counted.where("complete").select("response_id"), "response_id", "left_semi")
 
 
-def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
-    """One row per record of each good response, with its ``record_no`` in the page.
+def parse_pages(responses: DataFrame, schema: StructType) -> DataFrame:
+    """Replace each ``body`` by its records, with their ``record_no`` in the page and the page's ``record_count``.
 
+    A response without records keeps one row with a null number, and a bad one also has a null count.
     A field that is missing or has another JSON type than ``schema`` declares is null.
     """
     texts = {field.name for field in schema if field.dataType == StringType()}
@@ -96,20 +99,29 @@ def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
     record_type = ", ".join(f"{name}: {'variant' if name in texts else 'double'}" for name in schema.names)
     # One element that does not fit this type fails its whole page, which is then read element by element.
     data = F.coalesce(_data_array(f"struct<{record_type}>"), F.transform(_data_array("string"), read_alone))
-    records = responses.select("response_id", "limit_start", F.posexplode_outer(data).alias("position", "record"))
+    carried = responses.drop("body").columns
+    pages = with_computed(responses, "data", data).withColumn("record_count", F.array_size("data"))
     return (
-        records.where("position IS NOT NULL")
-        .selectExpr("response_id", "limit_start", "position + 1L AS record_no", "record.*")
+        pages.select(*carried, "record_count", F.posexplode_outer("data").alias("position", "record"))
+        .selectExpr(*carried, "record_count", "position + 1L AS record_no", "record.*")
         .withColumns({name: _text(F.col(name)) for name in texts})
     )
 
 
-def latest_records(responses: DataFrame, resource: Resource) -> DataFrame:
-    """The newest whole record per key, with its ``response_id``. Within a page the last is newest."""
+def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
+    """One row per record of each good response, with its ``record_no`` in the page."""
+    records = parse_pages(responses, schema).where("record_no IS NOT NULL")
+    return records.select("response_id", "limit_start", "record_no", *schema.names)
+
+
+def latest_records(records: DataFrame, resource: Resource) -> DataFrame:
+    """The newest whole record per key, with its ``response_id``. Within a page the last is newest.
+
+    ``records`` come from ``parse_pages``, and may be a stream.
+    """
     values = [name for name in resource.schema.names if name not in resource.keys]
     return (
-        page_records(responses, resource.schema)
-        .where(F.col(resource.keys[0]).isNotNull())
+        records.where(F.col(resource.keys[0]).isNotNull())
         .groupBy(*resource.keys)
         .agg(F.max_by(F.struct(*values, "response_id"), F.struct("response_id", "record_no")).alias("newest"))
         .select(*resource.keys, "newest.*")
@@ -122,8 +134,7 @@ def _slots(responses: DataFrame) -> DataFrame:
     own = "slot = limit_start"
     good = f"{own} AND record_count IS NOT NULL"
     return (
-        with_record_count(responses)
-        .selectExpr("*", opened)
+        responses.selectExpr("*", opened)
         .groupBy(*_PULL, "slot")
         .agg(
             F.expr(f"count_if({own}) AS responses"),
@@ -138,13 +149,15 @@ def _data_array(element_type: str) -> Column:
     """The ``data`` array of a well-formed body whose elements all fit the type, or null.
 
     The JSON reader ignores whatever follows the first value. The body is therefore parsed inside an
-    envelope, and counts only if the envelope's end mark comes right after it.
+    envelope, and counts only if the envelope's end mark comes right after it. The mark is a hash of
+    the body, so the body cannot hold it.
     """
-    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_mark":true}]}'))
-    schema = f"parts array<struct<data: array<{element_type}>, end_mark: boolean>>, damaged string"
+    mark = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit('{"parts":['), "body", F.lit(',{"end_mark":"'), mark, F.lit('"}]}'))
+    schema = f"parts array<struct<data: array<{element_type}>, end_mark: string>>, damaged string"
 
     def data_of(parsed: Column) -> Column:
-        whole = parsed["damaged"].isNull() & F.get(parsed["parts"], 1)["end_mark"]
+        whole = parsed["damaged"].isNull() & (F.get(parsed["parts"], 1)["end_mark"] == mark)
         return F.when(whole, parsed["parts"][0]["data"])
 
     # Passing the result through a lambda gives it a name, so that it is not parsed a second time.

@@ -5,26 +5,65 @@ repeated freely; appends commit the batch number with their rows and skip a batc
 """
 
 from collections.abc import Callable
-from typing import Any
+from dataclasses import replace
+from datetime import datetime
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from restock.storage.tables import StoredTable
+from restock.functions.text import document_key
+from restock.settings import Settings
+from restock.storage.journal import Journal
+from restock.storage.tables import KeyedTable, StoredTable
 from restock.workspace import Workspace
 
 
-def run_stream(
-    workspace: Workspace, name: str, stream: DataFrame, on_batch: Callable[[DataFrame, int], None], mode: str = "append"
-) -> None:
-    """Feed a stream to ``on_batch`` from where it last stopped, until its input ends or it is stopped."""
-    interval = workspace.settings.poll_interval
-    writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    query = writer.start(checkpointLocation=f"{workspace.root}/progress/{name}")
+class Feed(NamedTuple):
+    """A stream, the name under which its progress is kept, and what to do with each batch."""
+
+    name: str
+    stream: DataFrame
+    on_batch: Callable[[DataFrame, int], None]
+    mode: str = "append"
+
+
+def run_streams(workspace: Workspace, *feeds: Feed) -> None:
+    """Run the feeds side by side from where they last stopped, until their input ends or one fails or is stopped."""
+    interval, queries = workspace.settings.poll_interval, []
     try:
-        query.awaitTermination()
+        for feed in feeds:
+            writer = feed.stream.writeStream.outputMode(feed.mode).foreachBatch(feed.on_batch)
+            writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+            queries.append(writer.start(checkpointLocation=f"{workspace.root}/progress/{feed.name}"))
+        enough = any if interval else all
+        while not enough([query.awaitTermination(1) for query in queries]):
+            pass
     finally:
-        query.stop()
+        for query in queries:
+            query.stop()
+
+
+def as_first_started(workspace: Workspace, name: str) -> Workspace:
+    """The workspace with the planning time and buckets of a stream's first start, on which its state depends."""
+    settings, journal = workspace.settings, Journal(workspace.spark, f"{workspace.root}/progress/{name}_settings")
+    if not journal.latest():
+        journal.commit(as_of=settings.as_of.isoformat(), buckets=settings.stream_buckets)
+    first = journal.latest()
+    settings = replace(settings, as_of=datetime.fromisoformat(first["as_of"]), stream_buckets=first["buckets"])
+    return Workspace(workspace.spark, workspace.data_dir, settings)
+
+
+def by_document(code: str, settings: Settings) -> dict[str, Column]:
+    """A table layout that keeps together all rows whose column ``code`` gives the same document id."""
+    return {"bucket": F.pmod(F.hash(document_key(code)), F.lit(settings.stream_buckets))}
+
+
+def rows_sharing_documents(table: KeyedTable, changed: DataFrame, code: str, settings: Settings) -> DataFrame:
+    """The rows of a table laid out ``by_document`` that have the document id of a row of ``changed``."""
+    buckets = [row[0] for row in changed.select(by_document(code, settings)["bucket"]).distinct().collect()]
+    touched = changed.select(document_key(code).alias("touched")).distinct()
+    return table.read(F.col("bucket").isin(buckets)).join(touched, document_key(code) == F.col("touched"), "left_semi")
 
 
 def has_batch(table: StoredTable, batch_id: int) -> bool:

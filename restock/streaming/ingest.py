@@ -1,43 +1,82 @@
 """Streams that keep the stored sales and stock current as raw input arrives."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.numbers import total
 from restock.operators.changes import newer_rows
 from restock.schemas import ERP_RESPONSE
-from restock.session import cached
+from restock.session import cached, checkpointed
 from restock.settings import DEFAULTS, Settings
 from restock.sources import erp_pages, sales_exports
 from restock.sources.erp_pages import BINS
-from restock.streaming.batches import append_once, run_stream
+from restock.storage.tables import KeyedTable
+from restock.streaming.batches import Feed, append_once, run_streams
 from restock.workspace import Workspace
 
 # Every batch reads the list of files taken so far, so its many small parts are merged now and then.
 _BATCHES_PER_COMPACTION = 30
 
+# Told of each batch's rows and number once they are stored, and again if that batch is replayed.
+Listener = Callable[[DataFrame, int], None]
 
-def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Append each distinct export to the sales table as it arrives, and return the table's totals per item.
 
-    The table starts empty, or with what an earlier ``import_sales`` put there.
-    """
-    workspace = Workspace(spark, data_dir, settings)
-    sales, taken = workspace.sales_table(seed=None), workspace.imported_files
+def sales_feed(workspace: Workspace, listener: Listener | None = None) -> Feed:
+    """Append the good records of each distinct export to the stored sales, and quarantine the others."""
+    sales, taken = workspace.sales, workspace.imported_files
 
     def take(exports: DataFrame, batch_id: int) -> None:
         unseen = sales_exports.first_copies(exports).join(taken.read(), "digest", "left_anti")
         with cached(unseen), cached(sales_exports.check_records(exports.join(unseen, "export_id", "semi"))) as checked:
-            rejects = sales_exports.rejected(checked)
-            append_once(sales, sales_exports.accepted(checked), batch_id)
+            lines, rejects = sales_exports.accepted(checked), sales_exports.rejected(checked)
+            append_once(sales, lines, batch_id)
             append_once(workspace.quarantine("sales_rejects", rejects.schema), rejects, batch_id)
+            if listener:
+                listener(lines, batch_id)
             # The files are noted last, so that a replay still finds the same ones unseen.
             append_once(taken, unseen, batch_id)
         if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
             taken.compact()
 
-    run_stream(workspace, "sales_import", workspace.arriving_exports(), take)
-    return sales.read().groupBy("item_code").agg(
+    return Feed("sales_import", workspace.arriving_exports(), take)
+
+
+def stock_feeds(workspace: Workspace, listener: Listener | None = None) -> list[Feed]:
+    """Merge each bin's newest record into the stored stock, and quarantine bad responses.
+
+    The newest record per bin is streaming state, so a batch hands on only the bins that it touched. The
+    table is read only for a record that may be older than what a batch job has pulled into it.
+    """
+    stock, quarantine = workspace.stock, workspace.quarantine("bad_responses", ERP_RESPONSE)
+    responses = workspace.arrivals("erp_pages").where(F.col("resource") == BINS.name)
+
+    def upsert(newest: DataFrame, batch_id: int) -> None:
+        newest, pulled_up_to = checkpointed(newest), _pulled_up_to(stock)
+        if pulled_up_to is not None and not newest.where(F.col("response_id") < pulled_up_to).isEmpty():
+            newest = checkpointed(newer_rows(newest, stock.read(), stock.keys, "response_id"))
+        stock.merge(newest)
+        if listener:
+            listener(newest, batch_id)
+
+    bad = erp_pages.with_record_count(responses).where(F.col("record_count").isNull())
+    bins = erp_pages.latest_records(erp_pages.parse_pages(responses, BINS.schema), BINS)
+    return [
+        Feed("newest_bins", bins, upsert, "update"),
+        Feed("bad_responses", bad, lambda rows, batch_id: append_once(quarantine, rows, batch_id)),
+    ]
+
+
+def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each distinct export to the stored sales as it arrives, and return the imported totals per item.
+
+    The history in ``invoice_lines`` stays for all reports, but is not part of these totals.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+    run_streams(workspace, sales_feed(workspace))
+    items = workspace.sales.read_added().groupBy("item_code")
+    return items.agg(
         F.count("*").alias("line_count"),
         total("stock_qty").alias("units"),
         F.min("posting_date").alias("first_posted"),
@@ -48,12 +87,12 @@ def stream_sales_import(spark: SparkSession, data_dir: str, settings: Settings =
 def stream_stock_upsert(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge ERP stock pages into the stock table in whatever order they arrive, and return the table."""
     workspace = Workspace(spark, data_dir, settings)
-    stock, quarantine = workspace.stock, workspace.quarantine("bad_responses", ERP_RESPONSE)
+    run_streams(workspace, *stock_feeds(workspace))
+    return workspace.stock.read()
 
-    def upsert(responses: DataFrame, batch_id: int) -> None:
-        bad = erp_pages.with_record_count(responses).where(F.col("record_count").isNull())
-        append_once(quarantine, bad, batch_id)
-        stock.merge(newer_rows(erp_pages.latest_records(responses, BINS), stock.read(), stock.keys, "response_id"))
 
-    run_stream(workspace, "stock_upsert", workspace.arrivals("erp_pages").where(F.col("resource") == BINS.name), upsert)
-    return stock.read()
+def _pulled_up_to(stock: KeyedTable) -> int | None:
+    """The highest response id that a batch job can have stored. It is looked up once after each such job."""
+    if stock.notes.get("pulled"):
+        stock.note(pulled=False, pulled_up_to=stock.read().agg(F.max("response_id")).first()[0])
+    return stock.notes.get("pulled_up_to")

@@ -2,17 +2,20 @@
 
 Each is a stateful aggregate without a watermark, since a line counts however late it is booked.
 The state holds one row per item or per day, and a batch hands on only the rows that it changed.
-Stock, items and the planning time must stay the same for as long as a stream's progress is kept.
+Stock and items must stay the same for as long as a stream's progress is kept. A restart keeps the
+planning time of the first start; for a new one, use a new output folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.functions.text import document_key
 from restock.operators import demand, forecast, orders, sales_mix
-from restock.plans.publishing import BRANDS, publish_brands, published, stamp_refresh
-from restock.session import cached
+from restock.plans.publishing import BRANDS, brand_documents, published, stamp_refresh
+from restock.session import cached, checkpointed
 from restock.settings import DEFAULTS, Settings
-from restock.streaming.batches import run_stream
+from restock.storage.documents import apply_operations, operations_between, sync_collection
+from restock.streaming.batches import Feed, as_first_started, by_document, rows_sharing_documents, run_streams
 from restock.workspace import Workspace
 
 
@@ -21,13 +24,13 @@ def stream_daily_channel_sales(spark: SparkSession, data_dir: str, settings: Set
     workspace = Workspace(spark, data_dir, settings)
     days = sales_mix.daily_channel_sales(workspace.arrivals("invoice_lines"), settings)
     table = workspace.keyed_table("daily_channel_sales", days.schema, "posting_day", "market", "channel")
-    run_stream(workspace, "daily_channel_sales", days, lambda changed, _: table.merge(changed), mode="update")
+    run_streams(workspace, Feed("daily_channel_sales", days, lambda changed, _: table.merge(changed), "update"))
     return table.read()
 
 
 def stream_danger_zone(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Raise and clear shortage alerts per market and item as sales and returns arrive; return the open ones."""
-    workspace = Workspace(spark, data_dir, settings)
+    workspace = as_first_started(Workspace(spark, data_dir, settings), "danger_zone")
     run_rates = _run_rates(workspace)
     with cached(workspace.positions()) as positions:
 
@@ -38,24 +41,35 @@ def stream_danger_zone(spark: SparkSession, data_dir: str, settings: Settings =
             alerts.merge(cover(changed), deleted=F.col("demand") <= 0)
 
         alerts = workspace.keyed_table("shortage_alerts", cover(run_rates).schema, "market", "item_code")
-        run_stream(workspace, "danger_zone", run_rates, update, mode="update")
+        run_streams(workspace, Feed("danger_zone", run_rates, update, "update"))
     return alerts.read()
 
 
 def stream_brand_publish(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the dashboard's brand documents current as sales arrive, and return them as read back."""
-    workspace = Workspace(spark, data_dir, settings)
+    """Keep the dashboard's brand documents current as sales arrive, and return them as read back.
+
+    The live order lines are laid out by brand, and a batch sums only the brands that it touches.
+    """
+    workspace = as_first_started(Workspace(spark, data_dir, settings), "brand_totals")
+    store, settings = workspace.documents, workspace.settings
     # Both stay partitioned by item, so after the first batch only the changed items are shuffled.
     with cached(workspace.positions()) as positions, cached(workspace.items.read().repartition("item_code")) as items:
 
-        def update(changed: DataFrame, _: int) -> None:
-            priced = orders.priced_demand(demand.planning_base(changed, positions, items, settings), settings)
-            lines = workspace.keyed_table("live_order_lines", priced.schema, "item_code")
+        def update(changed: DataFrame, batch_id: int) -> None:
+            base = demand.planning_base(changed, positions, items, settings)
+            priced, layout = checkpointed(orders.priced_demand(base, settings)), by_document("brand_code", settings)
+            lines = workspace.keyed_table("brand_lines", priced.schema, "brand_code", "item_code", partition_by=layout)
             lines.merge(priced, deleted=~orders.needs_order(settings))
-            publish_brands(workspace, lines.read())
+            current = brand_documents(rows_sharing_documents(lines, priced, "brand_code", settings), settings)
+            if batch_id == 0:
+                sync_collection(store, BRANDS, current)
+            else:
+                touched = priced.select(document_key("brand_code").alias("doc_id")).distinct()
+                earlier = store.read(spark, BRANDS).join(touched, "doc_id", "left_semi")
+                apply_operations(store, BRANDS, operations_between(earlier, current))
             stamp_refresh(workspace)
 
-        run_stream(workspace, "brand_publish", _run_rates(workspace), update, mode="update")
+        run_streams(workspace, Feed("brand_totals", _run_rates(workspace), update, "update"))
     return published(workspace, BRANDS).select("doc_id", "brand_code", "brand", "total_value")
 
 

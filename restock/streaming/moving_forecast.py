@@ -17,7 +17,7 @@ from restock.operators.forecast import with_run_rate
 from restock.operators.sales import SERIES, demand_lines, posted_since
 from restock.settings import DEFAULTS, Settings
 from restock.storage.tables import StoredTable
-from restock.streaming.batches import has_batch, run_stream
+from restock.streaming.batches import Feed, has_batch, run_streams
 from restock.workspace import Workspace
 
 
@@ -88,7 +88,7 @@ def stream_market_forecast(spark: SparkSession, data_dir: str, settings: Setting
     forecast = MovingForecast(workspace)
     # Spark cannot prune columns through a batch function, so the scan is narrowed here.
     used = ["item_code", "posting_date", "customer_group", "company", "stock_qty", "entered_at"]
-    run_stream(workspace, "market_forecast", workspace.arrivals("invoice_lines").select(*used), forecast.take)
+    run_streams(workspace, Feed("market_forecast", workspace.arrivals("invoice_lines").select(*used), forecast.take))
     return forecast.read()
 
 

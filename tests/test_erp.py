@@ -54,6 +54,12 @@ def test_audit_walks_to_the_first_missing_or_empty_page(spark, tmp_path):
     )
 
 
+def test_no_body_can_imitate_the_end_of_another(spark):
+    bodies = [('{"data":[]},{"end_mark":true}',), ('{"data":[],"end_mark":"x"}',), ('{"data":[1],"end_mark":{}}',)]
+    counted = with_record_count(spark.createDataFrame(bodies, ["body"]))
+    assert [row.record_count for row in counted.collect()] == [None, 0, 1]
+
+
 def test_a_very_long_pull_is_counted_whole(spark, tmp_path):
     pull = [(number * 500, page({})) for number in range(25_000)]
     pages = responses("Bin", [*pull, (12_500_000, page())], pull[:20_000] + pull[20_001:])

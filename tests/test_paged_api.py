@@ -12,9 +12,11 @@ from urllib.parse import parse_qs, urlparse
 import pytest
 from pyspark.errors import PythonException
 
+from restock.plans.cycle import Cycle
 from restock.plans.erp import refresh_items
 from restock.sources.erp_pages import ITEMS
 from restock.sources.paged_api import ExtractError, HttpTransport, PageRequest, extract_records
+from restock.workspace import Workspace
 from tests.helpers import assert_same_rows, item, write_tables
 
 
@@ -75,6 +77,18 @@ def test_a_refresh_pulls_from_the_configured_erp(spark, tmp_path, settings):
     assert refresh_items(spark, data_dir, replace(settings, erp=Catalogue(1001))).count() == 1001
 
 
+def test_a_cycle_stays_within_its_erp_connections(spark, tmp_path, settings):
+    def transport(request):
+        began = time.time_ns()
+        time.sleep(0.2)
+        (tmp_path / f"{began}-{time.time_ns()}.request").touch()
+        return Catalogue(1200)(request)
+
+    Cycle(Workspace(spark, write_tables(tmp_path), replace(settings, erp=transport, erp_connections=1))).run("reload")
+    moments = [int(moment) for path in sorted(tmp_path.glob("*.request")) for moment in path.stem.split("-")]
+    assert len(moments) == 2 * 8 and moments == sorted(moments)
+
+
 def test_http_transport_logs_in_once_and_asks_for_an_ordered_page(monkeypatch):
     seen = []
 

@@ -26,6 +26,8 @@ EXAMPLE = str(Path(__file__).resolve().parents[1] / "examples" / "planning.toml"
         {"channels": {"shop": ("VIP",), "web": ("VIP",)}},
         {"recent_months": 7},
         {"review_horizon": 7},
+        {"erp_connections": 0},
+        {"tables_in_database": True},
     ],
 )
 def test_contradictory_settings_are_refused(values):
