@@ -7,7 +7,7 @@ from string import Template
 from typing import Any
 
 from restock.settings import Market, Settings
-from restock.sources.database import Database
+from restock.sources.database import Database, Split
 from restock.sources.paged_api import HttpTransport
 from restock.storage.firestore import FirestoreStore
 
@@ -24,7 +24,8 @@ def read_config(path: str) -> dict[str, Any]:
     if "erp" in values:
         values["erp"] = HttpTransport(**_with_secrets(values["erp"]))
     if "database" in values:
-        values["database"] = Database(**_with_secrets(values["database"]))
+        splits = {table: Split(**split) for table, split in values["database"].pop("splits", {}).items()}
+        values["database"] = Database(**_with_secrets(values["database"]), splits=splits)
     if "firestore" in values:
         values["document_store"] = FirestoreStore(**values.pop("firestore"))
     unknown = sorted(values.keys() - Settings.__dataclass_fields__.keys())

@@ -1,16 +1,22 @@
 """Loading and querying a relational database over JDBC, on several connections at once."""
 
 import logging
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from typing import Any
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-log = logging.getLogger(__name__)
+from restock.session import staged
+from restock.sources.tables import nan_to_null
+from restock.storage.tables import LOAD_MODES, LoadReport
 
-_SAVE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -31,32 +37,57 @@ BUCKETS = Split("key_bucket", 0, 4096)
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC URL, Spark's JDBC options for it (user, password, ...) and how many connections it bears."""
+    """A JDBC URL, Spark's JDBC options for it (user, password, ...) and how many connections it bears.
+
+    ``splits`` says, by table name, how to share out the reading of tables that ``load`` did not write.
+    """
 
     url: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    splits: Mapping[str, Split] = field(default_factory=dict)
 
-    def load(self, rows: DataFrame, table: str, key: str, mode: str = "replace") -> int:
-        """Write a table in ``replace``, ``append`` or ``fail`` mode, and return its new row count.
+    def load(
+        self, rows: DataFrame, table: str, key: str, mode: str = "replace", refuse_empty: bool = False
+    ) -> LoadReport:
+        """Replace or append to a table, and report the row counts. Mode ``fail`` only creates a missing table.
 
-        ``key`` names a text column without nulls. It is created as VARCHAR so that the database can
-        group and join by it, and rows with the same key share a bucket.
+        ``key`` names a text column. It is created as VARCHAR so that the database can group and join by
+        it, and rows with the same key share a bucket.
 
-        Each task commits on its own, so one that is lost just after its commit is inserted twice.
-        The counts reveal that, and the load then fails instead of leaving doubled rows unnoticed.
+        The rows go to a new staging table, and one transaction then puts them in place, so a failed load
+        leaves the table as it was. A task that is lost just after its commit is inserted twice; the
+        staging table's count reveals that.
         """
-        spark = rows.sparkSession
-        bucketed = rows.withColumn(BUCKETS.column, F.pmod(F.hash(key), F.lit(BUCKETS.upper)))
-        options = {**self._options(table), "createTableColumnTypes": f"{key} VARCHAR(4000)"}
-        bucketed.where("false").write.save(format="jdbc", mode=_SAVE_MODES[mode], **options)
-        expected = self._count(spark, table) + rows.count()
-        bucketed.repartition(self.connections).write.save(format="jdbc", mode="append", **options)
-        stored = self._count(spark, table)
-        if stored != expected:
-            raise RuntimeError(f"{table} has {stored} rows instead of {expected}: load it again")
-        log.info("database table %s, mode %s: now %d rows", table, mode, stored)
-        return stored
+        if mode not in LOAD_MODES:
+            raise ValueError(f"mode must be one of {LOAD_MODES}, not {mode!r}")
+        spark, rows = rows.sparkSession, staged(rows)
+        exists = self.has_table(spark, table)
+        before, offered = self._count(spark, table) if exists else 0, rows.count()
+        if (mode == "fail" and exists) or (refuse_empty and not offered):
+            log.warning("database table %s, mode %s: refused %d rows, kept %d", table, mode, offered, before)
+            return LoadReport(before, offered, before, refused=True)
+
+        with self._staging_table(rows, table, key) as staging:
+            if (stored := self._count(spark, staging)) != offered:
+                raise RuntimeError(f"{stored} rows arrived for {table} instead of {offered}: load it again")
+            if not exists:
+                self._execute(spark, self._rename(staging, table))
+            elif mode == "append":
+                columns = ", ".join(f'"{name}"' for name in [*rows.columns, BUCKETS.column])
+                self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+            else:
+                old = f"{staging}_old"
+                self._execute(spark, self._rename(table, old), self._rename(staging, table), f"DROP TABLE {old}")
+        report = LoadReport(before, offered, self._count(spark, table), refused=False)
+        log.info("database table %s, mode %s: %s", table, mode, report)
+        return report
+
+    def has_table(self, spark: SparkSession, table: str) -> bool:
+        """Whether the connection's schema has the table, in whichever case the database keeps names."""
+        with self._connection(spark) as connection:
+            place, catalogue = (connection.getCatalog(), connection.getSchema()), connection.getMetaData()
+            return any(catalogue.getTables(*place, name, None).next() for name in (table, table.upper(), table.lower()))
 
     def read_table(self, spark: SparkSession, table: str, split: Split | None = BUCKETS) -> DataFrame:
         """A whole table. For one that ``load`` did not write, give its own ``split``, or None if it is small."""
@@ -69,12 +100,78 @@ class Database:
         """The result of a query that the database answers. It must select the column of ``split``."""
         return self.read_table(spark, f"({sql}) answer", split)
 
+    def split_of(self, spark: SparkSession, table: str) -> Split | None:
+        """The configured split of a table, or else its buckets if it has them."""
+        columns = spark.read.format("jdbc").options(**self._options(table)).load().columns
+        return self.splits.get(table, BUCKETS if BUCKETS.column in columns else None)
+
+    @contextmanager
+    def _staging_table(self, rows: DataFrame, table: str, key: str) -> Iterator[str]:
+        spark, staging = rows.sparkSession, f"{table}_{uuid.uuid4().hex[:12]}"
+        bucketed = rows.withColumn(BUCKETS.column, F.pmod(F.hash(key), F.lit(BUCKETS.upper)))
+        options = {**self._options(staging), "createTableColumnTypes": f"{key} VARCHAR(4000)"}
+        try:
+            # Spark sends a null in its default text type, which some databases refuse for VARCHAR, so it is left out.
+            bucketed.where(F.col(key).isNotNull()).repartition(self.connections).write.save(format="jdbc", **options)
+            bucketed.where(F.col(key).isNull()).drop(key).write.save(format="jdbc", mode="append", **options)
+            yield staging
+        finally:
+            if self.has_table(spark, staging):
+                self._execute(spark, f"DROP TABLE {staging}")
+
+    def _rename(self, table: str, name: str) -> str:
+        if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
+            return f"RENAME TABLE {table} TO {name}"
+        return f"ALTER TABLE {table} RENAME TO {name}"
+
+    def _execute(self, spark: SparkSession, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def _connection(self, spark: SparkSession) -> closing:
+        """A connection made as Spark makes its own, so that the same JDBC classes and options apply."""
+        sql, options = spark._jvm.org.apache.spark.sql, spark._jvm.PythonUtils.toScalaMap(dict(self.options))
+        parsed = sql.execution.datasources.jdbc.JDBCOptions(self.url, "unused", options)
+        return closing(sql.jdbc.JdbcDialects.get(self.url).createConnectionFactory(parsed).apply(-1))
+
     def _count(self, spark: SparkSession, table: str) -> int:
         return self.read_query(spark, f"SELECT COUNT(*) AS row_count FROM {table}", split=None).first()[0]
 
     def _options(self, table: str) -> dict[str, str | int]:
         tuning = {"numPartitions": self.connections, "batchsize": 10_000, "fetchsize": 10_000}
-        return {**tuning, **self.options, "url": self.url, "dbtable": table}
+        return {**tuning, "preferTimestampNTZ": "true", **self.options, "url": self.url, "dbtable": table}
+
+
+@dataclass(frozen=True)
+class DatabaseTable:
+    """A database table that stands in for a stored one: jobs can read it and reload it whole."""
+
+    spark: SparkSession
+    database: Database
+    name: str
+    schema: StructType
+    key: str
+
+    def read(self) -> DataFrame:
+        """The rows as the database holds them when an action runs. Only ``entered_at`` may be missing."""
+        rows = self.database.read_table(self.spark, self.name, self.database.split_of(self.spark, self.name))
+        if "entered_at" not in map(str.lower, rows.columns):
+            rows = rows.withColumn("entered_at", F.lit(None))
+        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
+        # Behind a function, text is compared by Spark and never under the database's own rules.
+        texts = {name: F.concat(name, F.lit("")) for name, kind in typed.dtypes if kind == "string"}
+        return nan_to_null(typed.withColumns(texts))
+
+    def load(self, rows: DataFrame, mode: str = "replace", refuse_empty: bool = False, **notes: Any) -> LoadReport:
+        """As ``StoredTable.load``. A database keeps no notes."""
+        return self.database.load(rows.select(self.schema.names), self.name, self.key, mode, refuse_empty)
 
 
 def embedded_database(spark: SparkSession, folder: str) -> Database:

@@ -13,6 +13,7 @@ from restock.functions.dates import posting_month
 from restock.operators import demand, forecast, history, inventory, orders
 from restock.session import new_folder
 from restock.settings import DEFAULTS, Settings
+from restock.sources.database import DatabaseTable
 from restock.sources.erp_pages import BINS, ITEMS
 from restock.sources.sales_exports import read_export_files, stream_export_files
 from restock.sources.tables import has_table, read_table, stream_table
@@ -25,7 +26,8 @@ class Workspace:
     """The input tables in ``data_dir``, which are only read, and the outputs in ``settings.output_dir``.
 
     Reports use the stored ``items``, ``stock`` and ``sales``. Each holds its input table, if there
-    is one, until a job reloads it.
+    is one, until a job reloads it. With ``tables_in_database`` they are the database's tables instead,
+    which can be read and reloaded, but not merged into or streamed into.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -63,20 +65,20 @@ class Workspace:
     def table(self, name: str, schema: StructType, **options: Any) -> StoredTable:
         return StoredTable(self.spark, self.table_path(name), schema, **options)
 
-    def keyed_table(self, name: str, schema: StructType, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path(name), schema, keys)
+    def keyed_table(self, name: str, schema: StructType, *keys: str, **options: Any) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_path(name), schema, keys, **options)
 
     def quarantine(self, name: str, schema: StructType) -> StoredTable:
         """A table of input that was refused, for someone to look into."""
         return StoredTable(self.spark, f"{self.root}/quarantine/{name}", schema)
 
-    def sales_table(self, **options: Any) -> StoredTable:
-        """The sales, laid out by month so that a report reads only the months of its window."""
-        return self.table("sales", schemas.INVOICE_LINE, partition_by={"posting_month": posting_month()}, **options)
-
     @cached_property
-    def sales(self) -> StoredTable:
-        return self.sales_table(seed=self._seed("invoice_lines"), required=True)
+    def sales(self) -> StoredTable | DatabaseTable:
+        """The sales. What jobs write is laid out by month, so that a report reads only the months of its window."""
+        if self.settings.tables_in_database:
+            return DatabaseTable(self.spark, self.settings.database, "sales", schemas.INVOICE_LINE, "invoice")
+        seed, by_month = self._seed("invoice_lines"), {"posting_month": posting_month()}
+        return self.table("sales", schemas.INVOICE_LINE, seed=seed, partition_by=by_month, required=True)
 
     @cached_property
     def imported_files(self) -> StoredTable:
@@ -84,12 +86,16 @@ class Workspace:
         return self.table("imported_files", schemas.IMPORTED_FILE)
 
     @cached_property
-    def items(self) -> KeyedTable:
+    def items(self) -> KeyedTable | DatabaseTable:
+        if self.settings.tables_in_database:
+            return DatabaseTable(self.spark, self.settings.database, "items", schemas.ITEM, "item_code")
         seed = self._seed("item_master")
         return KeyedTable(self.spark, self.table_path("items"), schemas.ITEM, ITEMS.keys, seed, required=True)
 
     @cached_property
-    def stock(self) -> KeyedTable:
+    def stock(self) -> KeyedTable | DatabaseTable:
+        if self.settings.tables_in_database:
+            return DatabaseTable(self.spark, self.settings.database, "stock", schemas.BIN, "item_code")
         seed = self._seed("stock_bins", "CAST(NULL AS bigint) AS response_id")
         return KeyedTable(self.spark, self.table_path("stock"), schemas.STORED_BIN, BINS.keys, seed, required=True)
 
