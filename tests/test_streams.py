@@ -7,16 +7,22 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
+from pyspark import SparkContext
 from pyspark.errors import StreamingQueryException
 
-from restock.plans.erp import erp_pull_audit
+from restock.plans.erp import erp_pull_audit, refresh_stock
 from restock.plans.publishing import META, published
+from restock.plans.publishing_sql import keyed_sql
+from restock.plans.reports import sku_orders
+from restock.plans.reports_sql import sku_orders_sql
 from restock.plans.sales_import import import_sales
 from restock.schemas import ERP_RESPONSE, INPUT_TABLES
+from restock.sources.sales_exports import REQUIRED_HEADERS
 from restock.storage.journal import Journal
-from restock.streaming import ingest, live_reports, moving_forecast, streams_sql
+from restock.streaming import ingest, live_orders, live_reports, moving_forecast, streams_sql
 from restock.workspace import Workspace
 from tests import plain_exports
 from tests.helpers import (
@@ -30,6 +36,7 @@ from tests.helpers import (
     stock_bin,
     write_tables,
 )
+from tests.test_erp import page, responses
 
 
 @pytest.fixture(autouse=True)
@@ -48,7 +55,8 @@ def crash_after_first_commit():
 
     def commit_and_crash(journal, **changes):
         commit(journal, **changes)
-        raise ConnectionError("lost in mid-batch")
+        if SparkContext.getOrCreate().getLocalProperty("sql.streaming.queryId"):
+            raise ConnectionError("lost in mid-batch")
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="mid-batch"):
         patch.setattr(Journal, "commit", commit_and_crash)
@@ -137,6 +145,104 @@ def test_a_return_clears_the_alert_and_removes_the_brand(spark, tmp_path, settin
     assert published(Workspace(spark, data_dir, settings), META).count() == 1
 
 
+def export(export_id, **units):
+    """An export with one recent home-market sale of each item."""
+    usual = {"posting_date": "01-05-2026", "customer_group": "VIP", "company": "UAE Co"}
+    records = [REQUIRED_HEADERS, *({**usual, "item_code": code, "stock_qty": qty} for code, qty in units.items())]
+    text = "\n".join(",".join(str(record.get(name, "")) for name in REQUIRED_HEADERS) for record in records)
+    return {"export_id": export_id, "exported_at": datetime(2026, 5, 2), "csv_bytes": text.encode()}
+
+
+def test_streamed_exports_add_to_the_history(spark, tmp_path, settings):
+    data_dir = write_tables(tmp_path, invoice_lines=[sale("A", "2026-05-01", 9)])
+
+    def after(arrival):
+        add_file(data_dir, "sales_exports", [arrival])
+        imported = column_by_key(ingest.stream_sales_import(spark, data_dir, settings), "units")
+        return imported, column_by_key(sku_orders(spark, data_dir, settings), "uae_2_month_demand")
+
+    assert after(export(1) | {"csv_bytes": b""}) == ({}, {"A": 6})
+    assert after(export(2, A=3, B=6)) == ({"A": 3, "B": 6}, {"A": 8, "B": 4})
+
+
+def test_a_restart_keeps_the_first_planning_time(spark, tmp_path, settings):
+    data_dir = write_tables(
+        tmp_path,
+        invoice_lines=[sale("AAAA", "2026-03-05", 30)],
+        stock_bins=[stock_bin("AAAA", "Store", 0, 1)],
+        item_master=[item("AAAA")],
+    )
+    for as_of, expected in [(settings.as_of, 20), (datetime(2026, 6, 30), 22)]:
+        alerts = live_reports.stream_danger_zone(spark, data_dir, settings.at(as_of))
+        brands = live_reports.stream_brand_publish(spark, data_dir, settings.at(as_of))
+        assert alerts.first().demand == brands.first().total_value == expected
+        add_file(data_dir, "invoice_lines", [sale("AAAA", "2026-03-06", 3)])
+    assert published(Workspace(spark, data_dir, settings), META).first().refreshed_at == "2026-05-31T08:30:00"
+
+
+@contextmanager
+def unreadable(files):
+    """Spoil Parquet files for a while, so that any job that reads them fails."""
+    contents = {path: path.read_bytes() for path in files}
+    assert contents
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    yield
+    for path, content in contents.items():
+        path.write_bytes(content)
+
+
+def test_a_stock_batch_reads_the_table_only_for_a_response_older_than_the_last_pull(spark, tmp_path, settings):
+    bodies = [page(stock_bin("A", "W", 1)), page(stock_bin("A", "W", 2)), page(), page(stock_bin("B", "W", 3))]
+    late, *pulled, new = responses("Bin", [(0, bodies[0])], [(0, bodies[1]), (500, bodies[2])], [(0, bodies[3])])
+    refresh_stock(spark, write_tables(tmp_path / "pulled", erp_pages=pulled), settings)
+    data_dir = write_tables(tmp_path / "streamed", erp_pages=[late])
+    assert column_by_key(ingest.stream_stock_upsert(spark, data_dir, settings), "actual_qty") == {"A": 2}
+    add_file(data_dir, "erp_pages", [new])
+    with unreadable(Path(settings.output_dir, "tables/stock").rglob("*.parquet")):
+        stock = ingest.stream_stock_upsert(spark, data_dir, settings)
+    assert column_by_key(stock, "actual_qty") == {"A": 2, "B": 3}
+
+
+def test_a_brand_batch_does_not_read_the_lines_of_other_brands(spark, tmp_path, settings):
+    data_dir = write_tables(tmp_path, invoice_lines=[sale("AAAA-1", "2026-05-01", 9)])
+    live_reports.stream_brand_publish(spark, data_dir, settings)
+    add_file(data_dir, "invoice_lines", [sale("BBBB-1", "2026-05-01", 9)])
+    with unreadable(Path(settings.output_dir, "tables/brand_lines").rglob("*.parquet")):
+        brands = live_reports.stream_brand_publish(spark, data_dir, settings)
+    assert {row.doc_id for row in brands.collect()} == {"AAAA", "BBBB"}
+
+
+@pytest.mark.parametrize("table", ["sales_exports", "erp_pages"])
+def test_live_orders_end_as_the_orders_of_all_input(spark, odd_dir, tmp_path, settings, table):
+    documents = run_in_pieces(spark, live_orders.stream_live_orders, odd_dir, table, tmp_path / "pieces", settings)
+    whole = write_tables(tmp_path / "whole", **{name: read_input(odd_dir, name) for name in INPUT_TABLES})
+    add_file(whole, "invoice_lines", list(plain_exports.imported_sales(odd_dir)))
+    lines = keyed_sql(sku_orders_sql(stock="stock"), "item_code")
+    sql = f"WITH stock AS MATERIALIZED ({streams_sql.STREAM_STOCK_UPSERT}) SELECT * EXCLUDE (item_code) FROM ({lines})"
+    assert_matches_sql(documents, whole, sql)
+
+
+def test_a_live_line_is_added_repriced_and_handed_to_a_colliding_code(spark, tmp_path, settings):
+    data_dir = write_tables(
+        tmp_path,
+        invoice_lines=[sale("A-1", "2026-03-05", 3)],
+        item_master=[item("A-1"), item("A/1")],
+        stock_bins=[stock_bin("A-1", "Store", 0, 5), stock_bin("A/1", "Store", 1, 10)],
+    )
+    bodies = [page(stock_bin("A/1", None, 0, 4)), page(stock_bin("A/1", "Store", 6))]
+    cheaper, full = responses("Bin", list(enumerate(bodies)))
+
+    def values_after(table, arrival, as_of=datetime(2026, 7, 1)):
+        add_file(data_dir, table, [arrival])
+        documents = live_orders.stream_live_orders(spark, data_dir, settings.at(as_of))
+        return column_by_key(documents, "total_value", "doc_id")
+
+    assert values_after("sales_exports", export(1, **{"A/1": 9}), settings.as_of) == {"A-1": 50}
+    assert values_after("erp_pages", cheaper) == {"A-1": 35}
+    assert values_after("erp_pages", full) == {"A-1": 10}
+
+
 def test_a_polling_stream_takes_new_files_until_it_is_stopped(spark, tmp_path, settings):
     data_dir = write_tables(tmp_path / "data", invoice_lines=[sale("A", "2026-05-01", 2)])
     add_file(tmp_path, "invoice_lines", [sale("B", "2026-05-01", 3, entered_at=datetime(2026, 5, 9))])
