@@ -18,6 +18,7 @@ from restock.plans import (
     erp,
     forecasting,
     history,
+    maintenance,
     publishing,
     purchasing,
     reports,
@@ -26,11 +27,11 @@ from restock.plans import (
 )
 from restock.session import build_session
 from restock.settings import Settings
-from restock.streaming import ingest, live_reports, moving_forecast
+from restock.streaming import ingest, live_orders, live_reports, moving_forecast
 
 _JOB_MODULES = [
-    *(cycle, erp, sales_import, database, reports, publishing, purchasing, history),
-    *(forecasting, sales_analysis, audits, ingest, live_reports, moving_forecast),
+    *(cycle, erp, sales_import, database, reports, publishing, purchasing, history, maintenance),
+    *(forecasting, sales_analysis, audits, ingest, live_reports, live_orders, moving_forecast),
 ]
 
 

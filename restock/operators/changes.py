@@ -33,6 +33,11 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(others.select(*_other_keys(keys)), _same_key(keys), "left_anti")
 
 
+def with_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``."""
+    return rows.join(others.select(*_other_keys(keys)), _same_key(keys), "left_semi")
+
+
 def newer_rows(incoming: DataFrame, stored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
     """The incoming rows, except those whose key is stored with the same or a higher ``version``."""
     versions = stored.select(*_other_keys(keys), F.col(version).alias("stored_version"))

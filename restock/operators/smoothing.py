@@ -1,13 +1,12 @@
 """Exponential smoothing of each ``demand_series``: seasonal (Holt-Winters) and intermittent (Croston)."""
 
-from collections.abc import Callable
 from itertools import product
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from restock.functions.series import per_series
 from restock.operators.history import month_from_last
 from restock.settings import Settings
 
@@ -30,7 +29,7 @@ def holt_winters(
 
     ahead = F.col("index") + 1
     forecasts = series.where(F.array_size("units") >= SEASON).select(
-        "market", "item_code", F.posexplode(_per_series(forecast, horizon)).alias("index", "forecast_units")
+        "market", "item_code", F.posexplode(per_series(forecast, horizon)).alias("index", "forecast_units")
     )
     month = month_from_last(ahead, settings).alias("forecast_month")
     return forecasts.select("market", "item_code", ahead.alias("months_ahead"), month, "forecast_units")
@@ -48,7 +47,7 @@ def tuned_holt_winters(series: DataFrame, horizon: int = 3, choices: tuple[float
             best = np.where(sse < best[outputs.index("sse")], trial, best)
         return best
 
-    fitted = series.where(F.array_size("units") >= 2 * SEASON).withColumn("fit", _per_series(tune, len(outputs)))
+    fitted = series.where(F.array_size("units") >= 2 * SEASON).withColumn("fit", per_series(tune, len(outputs)))
     return fitted.select(
         "market",
         "item_code",
@@ -97,22 +96,3 @@ def _smooth(history: np.ndarray, weights: tuple[float, ...], horizon: int) -> tu
         sse += error * error
     ahead = np.arange(1, horizon + 1)
     return sse, level + np.outer(ahead, trend) + seasons[(len(history) + ahead - 1) % SEASON]
-
-
-def _per_series(compute: Callable[[np.ndarray], np.ndarray], width: int) -> Column:
-    """Apply ``compute`` to ``units``, many series of one length at a time, for ``width`` values each.
-
-    Spark would interpret such a recurrence element by element; NumPy steps a whole batch at once.
-    """
-
-    @F.arrow_udf("array<double>")
-    def on_batch(units: pa.Array) -> pa.Array:
-        lengths, values = units.value_lengths().to_numpy(), units.flatten().to_numpy()
-        starts = np.cumsum(lengths) - lengths
-        results = np.empty((len(units), width))
-        for length in np.unique(lengths):
-            alike = lengths == length
-            results[alike] = compute(values[np.add.outer(np.arange(length), starts[alike])]).T
-        return pa.ListArray.from_arrays(np.arange(len(units) + 1, dtype=np.int32) * width, results.ravel())
-
-    return on_batch("units")

@@ -59,16 +59,22 @@ def sourced_orders(net_lines: DataFrame, purchases: DataFrame) -> DataFrame:
 
 
 def deliveries_to_expedite(cover: DataFrame, on_order: DataFrame, settings: Settings) -> DataFrame:
-    """The rows of ``market_cover`` whose stock runs out, at the run rate, before the next of ``open_orders`` is due."""
+    """The rows of ``market_cover`` whose stock runs out, at the run rate, before ``open_orders`` bring more.
+
+    Overdue goods may come any day or never, so they avert nothing. Where no delivery has a date still to
+    come, an item is listed if its stock will not last the order horizon, and the length of the gap is null.
+    """
     today, run_rate = day(settings.as_of), F.col("monthly_forecast")
     days_covered = F.floor(F.try_divide(F.greatest("stock", F.lit(0.0)) * DAYS_PER_MONTH, run_rate))
     gap = F.datediff("next_due_on", today) - days_covered
-    late = cover.where(run_rate > 0).join(on_order, SERIES).where(gap > 0)
+    runs_out_first = F.coalesce(gap > 0, days_covered < settings.order_horizon * DAYS_PER_MONTH)
+    late = cover.where(run_rate > 0).join(on_order, SERIES).where(runs_out_first)
     return late.select(
         *SERIES,
         "stock",
         F.date_add(today, days_covered.cast("int")).alias("runs_out_on"),
         "next_due_on",
+        "overdue_qty",
         gap.alias("days_without_stock"),
         (gap * run_rate / DAYS_PER_MONTH).alias("lost_units"),
     )

@@ -50,9 +50,9 @@ def _latest_records_sql(responses: str, resource: str, keys: str, texts: str, nu
         QUALIFY row_number() OVER (PARTITION BY {keys} ORDER BY response_id DESC, place DESC) = 1"""
 
 
-def latest_bins_sql(responses: str) -> str:
+def latest_bins_sql(responses: str, keys: str = "item_code, warehouse") -> str:
     numbers = "actual_qty reserved_qty valuation_rate stock_value"
-    return _latest_records_sql(responses, "Bin", "item_code, warehouse", "item_code warehouse", numbers)
+    return _latest_records_sql(responses, "Bin", keys, "item_code warehouse", numbers)
 
 
 def _reloaded_sql(pulled: str, table: str) -> str:

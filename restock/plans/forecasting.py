@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import history, learning, smoothing
+from restock.operators import history, learning, policy_replay, purchasing, smoothing
 from restock.settings import DEFAULTS, Settings
 from restock.workspace import Workspace
 
@@ -17,6 +17,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str, settings: Settings = D
     return history.backtest(Workspace(spark, data_dir, settings).demand_series(), settings)
 
 
+def order_policy_replay(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Replay the ordering rule over all past sales, to show per brand what each horizon would have done."""
+    workspace = Workspace(spark, data_dir, settings)
+    lead_times = purchasing.brand_lead_times(workspace.input("purchase_lines"))
+    return policy_replay.replay_orders(workspace.demand_series(), lead_times, settings)
+
+
 def holt_winters_forecast(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Forecast nine months of seasonal demand per market and item."""
     return smoothing.holt_winters(Workspace(spark, data_dir, settings).demand_series(), settings)

@@ -57,3 +57,26 @@ INTERMITTENT_FORECAST = f"""
         FROM (SELECT *, count(*) OVER (PARTITION BY market, item_code) AS month_count FROM ({MONTHLY_DEMAND}))
         WHERE units > 0 WINDOW series AS (PARTITION BY market, item_code ORDER BY posting_month))
     GROUP BY market, item_code, month_count HAVING count(*) >= 2 AND 2 * count(*) <= month_count"""
+
+ORDER_POLICY_REPLAY = f"""
+    WITH RECURSIVE months AS MATERIALIZED (
+        SELECT *, row_number() OVER (PARTITION BY market, item_code ORDER BY posting_month) AS t FROM ({MONTHLY_DEMAND})
+    ), leads AS (
+        SELECT left(item_code, 4) AS brand_code, floor(avg(received_on - ordered_on) / 30)::INT AS lead_months
+        FROM purchase_lines WHERE received_on >= ordered_on GROUP BY ALL
+    ), replay(market, item_code, horizon_months, t, demand, served, stock, ordered, on_the_way) AS (
+        SELECT market, item_code, unnest([2, 3, 4, 5, 6, 9]), 0::BIGINT, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE, 0::DOUBLE,
+            repeat([0::DOUBLE], coalesce(lead_months, 2) + 1)
+        FROM months LEFT JOIN leads ON brand_code = left(item_code, 4) WHERE t = 1
+        UNION ALL
+        SELECT * EXCLUDE (need) FROM (
+            SELECT m.market, m.item_code, horizon_months, m.t, greatest(units, 0) AS wanted,
+                least(wanted, stock + on_the_way[1]) AS sold, stock + on_the_way[1] - sold AS remaining,
+                ceil(moving_avg_3m * horizon_months) - remaining - coalesce(list_sum(on_the_way[2:]), 0) AS need,
+                if(need >= 1, need, 0) AS bought, list_append(on_the_way[2:], bought)
+            FROM replay r JOIN months m ON m.market = r.market AND m.item_code = r.item_code AND m.t = r.t + 1)
+    )
+    SELECT market, left(item_code, 4) AS brand_code, horizon_months, sum(demand) AS demand_units,
+        sum(served) AS served_units, sum(ordered) AS ordered_units, count(*) FILTER (served < demand) AS short_months,
+        sum(stock) AS stock_unit_months
+    FROM replay GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Jobs that keep a record over time: past runs, dated reports and monthly totals."""
+"""Jobs that keep a record over time: past runs, dated reports, monthly totals and past stock."""
 
 import logging
 from collections.abc import Sequence
@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.dates import day_start, month_end_runs, timestamp
-from restock.operators import forecast, history
+from restock.operators import bin_versions, forecast, history
+from restock.operators.bin_versions import BIN_KEYS
+from restock.operators.changes import with_keys
 from restock.operators.sales import item_lines, known_at
-from restock.session import cached, checkpointed
+from restock.session import cached, checkpointed, staged
 from restock.settings import DEFAULTS, Settings
+from restock.sources.erp_pages import BINS, parse_pages
 from restock.storage.tables import KeyedTable
 from restock.workspace import Workspace
 
@@ -85,10 +88,35 @@ def dated_report_history(
     units = checkpointed(forecast.units_per_run(item_lines(workspace.sales.read()), ["item_code"], run_times, settings))
     for run_at in run_times:
         points = forecast.reorder_points(units.where(F.col("run_at") == timestamp(run_at)), settings)
-        workspace.reports.write("reorder_point", points, ["item_code"], run_at.date())
+        workspace.reports.export("reorder_point", points, ["item_code"], run_at.date())
     snapshots = workspace.reports.history("reorder_point", points.schema)
     return snapshots.select("snapshot_date", "item_code", "units_sold", "reorder_point")
 
 
+def stock_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the ERP's new stock responses to the stored history of every bin, and return that history.
+
+    It starts from ``stock_bins``. Observations that changed nothing are stored too, because a late response
+    can turn them into changes. Only unseen responses are parsed, and only their bins are rewritten.
+    """
+    workspace = Workspace(spark, data_dir, settings)
+
+    def observe(responses: DataFrame) -> DataFrame:
+        return bin_versions.observations(parse_pages(responses, BINS.schema))
+
+    responses = workspace.input("erp_pages").where(F.col("resource") == BINS.name)
+    seen = workspace.table("stock_observations", observe(responses).schema)
+    new = observe(responses.join(seen.read().select("response_id").distinct(), "response_id", "left_anti"))
+    if not seen.exists():
+        new = new.unionByName(workspace.input("stock_bins"), allowMissingColumns=True)
+    new = staged(new)
+    versions = bin_versions.versions(with_keys(seen.read(), new, BIN_KEYS).unionByName(new))
+    table = workspace.keyed_table("stock_history", versions.schema, *BIN_KEYS, "version_no")
+    # More observations never mean fewer versions. They are noted last, so that a broken run is simply repeated.
+    table.merge(versions)
+    seen.append(new)
+    return table.read()
+
+
 def _monthly_table(workspace: Workspace, totals: DataFrame) -> KeyedTable:
     return workspace.keyed_table("monthly_sales", totals.schema, *history.MONTHLY_KEYS)

@@ -1,6 +1,7 @@
 """What the history jobs return, in plain DuckDB SQL for the tests to compare with."""
 
-from restock.plans.reports_sql import CHANNEL, MARKET, SALES, reorder_point_sql
+from restock.plans.erp_sql import GOOD_RESPONSES, latest_bins_sql
+from restock.plans.reports_sql import CHANNEL, MARKET, SALES, STOCK, reorder_point_sql
 
 
 def _snapshot_sql(run_at: str) -> str:
@@ -21,3 +22,18 @@ FORECAST_BACKFILL = f"""
     FROM runs JOIN {SALES} ON entered_at <= run_at AND posting_date >= run_at - to_months(3)
     WHERE item_code IS NOT NULL AND market IS NOT NULL AND {CHANNEL} IS NOT NULL
     GROUP BY run_at, market, item_code"""
+
+STOCK_HISTORY = f"""
+    WITH observed AS (
+        SELECT bins.*, fetched_at
+        FROM ({latest_bins_sql(GOOD_RESPONSES, "item_code, warehouse, response_id")}) bins
+        JOIN erp_pages USING (response_id)
+        UNION ALL BY NAME SELECT * FROM {STOCK}
+    ), changes AS (
+        SELECT *, [actual_qty, reserved_qty, valuation_rate, stock_value] AS figures FROM observed
+        QUALIFY figures IS DISTINCT FROM lag(figures) OVER (
+            PARTITION BY item_code, warehouse ORDER BY response_id NULLS FIRST)
+    )
+    SELECT item_code, warehouse, row_number() OVER bin AS version_no, actual_qty, reserved_qty, valuation_rate,
+        stock_value, response_id, fetched_at AS valid_from, lead(fetched_at) OVER bin AS valid_to
+    FROM changes WINDOW bin AS (PARTITION BY item_code, warehouse ORDER BY response_id NULLS FIRST)"""

@@ -1,8 +1,10 @@
 """Jobs that refine what to buy, move and stop buying."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import demand, market_rules, orders, purchasing, replenishment, suppliers
+from restock.operators import demand, market_rules, orders, purchasing, receipts, replenishment, suppliers
 from restock.settings import DEFAULTS, Settings
 from restock.workspace import Workspace
 
@@ -31,7 +33,8 @@ def supplier_performance(spark: SparkSession, data_dir: str, settings: Settings
 
 def deliveries_to_expedite(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the items that will run out before their next delivery, with the sales that this would lose."""
-    cover = _market_cover(Workspace(spark, data_dir, settings))
+    # An alarm must see all stock, including that of items without a bin in the home market.
+    cover = _market_cover(Workspace(spark, data_dir, replace(settings, require_home_bin=False)))
     return suppliers.deliveries_to_expedite(cover, open_purchase_orders(spark, data_dir, settings), settings)
 
 
@@ -76,6 +79,19 @@ def stock_turnover(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return replenishment.stock_turnover(_stock_base(Workspace(spark, data_dir, settings)), settings)
 
 
+def stock_ageing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Age each market's stock by the deliveries that it came from, to show how much money sits in old goods."""
+    workspace = Workspace(spark, data_dir, settings)
+    purchases = workspace.input("purchase_lines")
+    return receipts.stock_by_age(workspace.positions(), workspace.items.read(), purchases, settings)
+
+
+def brand_margin(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Cost every sale at the purchase price of its day, and show each brand's gross margin per market and month."""
+    workspace = Workspace(spark, data_dir, settings)
+    return receipts.gross_margins(workspace.sales.read(), workspace.input("purchase_lines"), settings)
+
+
 def qat_only_stock(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, market: str = "qat") -> DataFrame:
     """Correct the orders of items stocked in ``qat`` but not at home, whose stock the reports leave out."""
     return replenishment.overlooked_stock(_stock_base(Workspace(spark, data_dir, settings)), market, settings)

@@ -172,12 +172,14 @@ SUPPLIER_ORDERS = f"""
     LEFT JOIN of_brand USING (brand_code)
     WHERE still_to_order"""
 
-DELIVERIES_TO_EXPEDITE = f"""
-    WITH combined_forecast AS ({COMBINED_FORECAST})
-    SELECT market, item_code, stock, DATE '2026-05-31' + floor(greatest(stock, 0) * 30 / f)::INT AS runs_out_on,
-        next_due_on, next_due_on - runs_out_on AS days_without_stock, days_without_stock * f / 30 AS lost_units
-    FROM ({_SELLING}) JOIN ({OPEN_PURCHASE_ORDERS}) USING (market, item_code)
-    WHERE runs_out_on < next_due_on"""
+DELIVERIES_TO_EXPEDITE = f"WITH {_REPORTS}, on_order AS ({OPEN_PURCHASE_ORDERS}) " + for_each_market("""
+    SELECT market, item_code, coalesce(held, 0) AS stock,
+        DATE '2026-05-31' + floor(greatest(stock, 0) * 30 / f)::INT AS runs_out_on, next_due_on, overdue_qty,
+        next_due_on - runs_out_on AS days_without_stock, days_without_stock * f / 30 AS lost_units
+    FROM (SELECT '<m>' AS market, item_code, <m>_monthly_forecast AS f FROM forecast_<m> WHERE f > 0)
+    JOIN on_order USING (market, item_code)
+    LEFT JOIN (SELECT item_code, sum(actual_qty) AS held FROM <m>_bins GROUP BY ALL) USING (item_code)
+    WHERE runs_out_on < coalesce(next_due_on, DATE '2026-05-31' + 60)""")
 
 STOCK_TURNOVER = f"WITH {_REPORTS} " + for_each_market(f"""
     SELECT '<m>' AS market, left(item_code, 4) AS brand_code, sum(if(held > 0, held, 0) * cost) AS stock_value,
@@ -199,3 +201,34 @@ MONTHLY_PURCHASE_PLAN = f"""
         FROM months WHERE month_no < 9
     )
     SELECT * EXCLUDE (f) FROM months WHERE month_no > 0"""
+
+_HELD = for_each_market("""
+    SELECT '<m>' AS market, item_code, sum(actual_qty) AS stock FROM <m>_bins GROUP BY item_code HAVING stock > 0""")
+
+STOCK_AGEING = f"""
+    WITH {_REPORTS}, held AS ({_HELD}), receipts AS (
+        SELECT {MARKET} AS market, item_code, DATE '2026-05-31' - received_on AS age, received_qty
+        FROM {PURCHASES} WHERE received_qty > 0 AND age >= 0
+        UNION ALL SELECT market, item_code, NULL, stock FROM held
+    ), supplied AS (
+        SELECT *, least(received_qty, stock + received_qty - sum(received_qty) OVER (
+            PARTITION BY market, item_code ORDER BY age NULLS LAST ROWS UNBOUNDED PRECEDING)) AS units
+        FROM receipts JOIN held USING (market, item_code)
+    )
+    SELECT market, item_code, CASE WHEN age <= 90 THEN '0-90' WHEN age <= 180 THEN '91-180'
+            WHEN age <= 365 THEN '181-365' WHEN age > 365 THEN '366+' ELSE 'unknown' END AS age_band,
+        sum(units) AS qty, sum(units * valuation_rate) AS stock_value
+    FROM supplied LEFT JOIN item_details USING (item_code) WHERE units > 0 GROUP BY ALL"""
+
+BRAND_MARGIN = f"""
+    WITH lines AS (
+        SELECT *, {MARKET} AS market, posting_date::DATE AS sold_on FROM {SALES}
+        WHERE market IS NOT NULL AND item_code IS NOT NULL AND sold_on IS NOT NULL AND stock_qty + amount IS NOT NULL
+    ), prices AS (
+        SELECT DISTINCT ON (item_code, received_on) item_code AS bought, received_on, rate AS unit_cost
+        FROM {PURCHASES} WHERE received_on IS NOT NULL AND received_qty > 0 AND rate > 0 ORDER BY po_line_id DESC
+    )
+    SELECT market, left(item_code, 4) AS brand_code, date_trunc('month', sold_on)::DATE AS posting_month,
+        count(*) AS line_count, count(*) - count(unit_cost) AS uncosted_lines, sum(amount) AS revenue,
+        coalesce(sum(stock_qty * unit_cost), 0) AS cost, coalesce(sum(amount - stock_qty * unit_cost), 0) AS margin
+    FROM lines ASOF LEFT JOIN prices ON item_code = bought AND sold_on >= received_on GROUP BY ALL"""

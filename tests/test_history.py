@@ -1,11 +1,12 @@
-"""Stored history: backfilled runs and monthly totals."""
+"""Stored history: backfilled runs, monthly totals and past stock."""
 
 from datetime import date, datetime
 
 from restock.plans import history, history_sql
 from restock.schemas import INVOICE_LINE
 from restock.workspace import Workspace
-from tests.helpers import assert_matches_sql, assert_same_rows, sale
+from tests.helpers import add_file, assert_matches_sql, assert_same_rows, sale, stock_bin, write_tables
+from tests.test_erp import page, responses
 
 
 def test_a_backfill_adds_only_the_missing_runs(spark, odd_dir, settings):
@@ -42,3 +43,29 @@ def test_updates_in_steps_equal_one_update(spark, odd_dir, settings):
         history.update_monthly_sales(spark, odd_dir, settings.at(as_of))
     in_steps = history.update_monthly_sales(spark, odd_dir, settings)
     assert_same_rows(in_steps, history.update_monthly_sales(spark, odd_dir))
+
+
+def test_a_late_response_finds_its_place_in_the_stock_history(spark, tmp_path, settings):
+    bodies = [page(stock_bin("A", None, 9), stock_bin("A", None, 0)), page(stock_bin("A", None, None))]
+    late, unchanged = (
+        response | {"fetched_at": datetime(2026, 5, 1 + response["response_id"])}
+        for response in responses("Bin", list(enumerate(bodies)))
+    )
+    bins = [stock_bin("A", None, float("nan")), stock_bin("B", "W", 2)]
+    data_dir = write_tables(tmp_path, stock_bins=bins, erp_pages=[unchanged])
+
+    def versions():
+        stored = history.stock_history(spark, data_dir, settings)
+        return stored.select("item_code", "version_no", "actual_qty", "response_id", "valid_to")
+
+    assert_same_rows(versions(), [("A", 1, None, None, None), ("B", 1, 2.0, None, None)])
+    add_file(data_dir, "erp_pages", [late, late, unchanged])
+    assert_same_rows(
+        versions(),
+        [
+            ("A", 1, None, None, datetime(2026, 5, 1)),
+            ("A", 2, 0.0, 0, datetime(2026, 5, 2)),
+            ("A", 3, None, 1, None),
+            ("B", 1, 2.0, None, None),
+        ],
+    )

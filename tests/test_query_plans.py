@@ -5,7 +5,7 @@ import re
 import pytest
 
 from restock.functions.dates import posting_month
-from restock.plans import audits, forecasting, purchasing, reports, sales_analysis, sales_import
+from restock.plans import audits, forecasting, maintenance, purchasing, reports, sales_analysis, sales_import
 from restock.streaming import live_reports
 from restock.workspace import Workspace
 from tests.helpers import assert_same_rows
@@ -44,6 +44,16 @@ def test_reports_skip_the_old_months_of_imported_sales(spark, odd_dir, plan_of):
     assert re.search(SKIPS_OLD_MONTHS, plan_of(workspace.forecasts()))
 
 
+def test_reports_skip_old_months_once_the_sales_are_laid_out(spark, odd_dir, settings, plan_of):
+    before = Workspace(spark, odd_dir, settings).sales.read()
+    for _ in range(2):
+        maintenance.sales_month_layout(spark, odd_dir, settings)
+    workspace = Workspace(spark, odd_dir, settings)
+    assert re.search(SKIPS_OLD_MONTHS, plan_of(workspace.forecasts()))
+    assert_same_rows(workspace.sales.read().select(before.columns), before)
+    assert_same_rows(reports.sku_orders(spark, odd_dir, settings), reports.sku_orders(spark, odd_dir))
+
+
 def test_input_in_month_folders_is_pruned_and_gives_the_same_results(spark, odd_dir, tmp_path, plan_of):
     sales = Workspace(spark, odd_dir).input("invoice_lines").withColumn("posting_month", posting_month())
     sales.write.parquet(f"{tmp_path}/invoice_lines.parquet", partitionBy="posting_month")
