@@ -16,7 +16,8 @@ def merge_components(links: DataFrame, components: DataFrame | None = None) -> D
     """
     while True:
         if components is not None:
-            links = with_component(with_component(links, components, "doc_id", "doc_id"), components, "partner", "partner")
+            for end in ("doc_id", "partner"):
+                links = with_component(links, components, end, end)
         ends = [F.greatest("doc_id", "partner").alias("doc_id"), F.least("doc_id", "partner").alias("partner")]
         links = staged(links.where(F.col("doc_id") != F.col("partner")).select(*ends))
         attached = links.groupBy("doc_id").agg(F.min("partner").alias("component_id"))
@@ -28,7 +29,9 @@ def merge_components(links: DataFrame, components: DataFrame | None = None) -> D
         components = roots
 
 
-def with_component(rows: DataFrame, components: DataFrame, node: str = "doc_id", name: str = "component_id") -> DataFrame:
+def with_component(
+    rows: DataFrame, components: DataFrame, node: str = "doc_id", name: str = "component_id"
+) -> DataFrame:
     """Set the column ``name`` to the component of the id in the column ``node``."""
     known = components.select(F.col("doc_id").alias("_member"), F.col("component_id").alias("_root"))
     joined = rows.join(known, F.col(node) == F.col("_member"), "left")

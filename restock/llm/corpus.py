@@ -36,6 +36,11 @@ def row_key() -> Column:
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def row_identity() -> list[Column]:
+    """``row_key``, and a ``row`` number that tells even repeated rows apart. Store them before any use."""
+    return [row_key().alias("row_key"), F.monotonically_increasing_id().alias("row")]
+
+
 def fold(folds: int) -> Column:
     """The document's part, from 0, in a split that any other system can repeat."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds

@@ -19,14 +19,20 @@ class Rule(NamedTuple):
 CATEGORIES = ["public_domain", "permissive", "copyleft", "unknown", "no_derivatives", "non_commercial", "proprietary"]
 
 # A sentence is looked up only if it holds one of these, in any case.
-CUES = ["licen", "reserved", "domain", "permission", "redistribut", "warrant", "advertis", "commons", "gpl", "cc0", "cc by", "cc-by"]
+CUES = [
+    *("licen", "reserved", "domain", "permission", "redistribut", "warrant", "advertis"),
+    *("commons", "gpl", "cc0", "cc by", "cc-by"),
+]
 
 _AFFIRMED = r"(?<!not )(?<!not be )(?<!n t )(?<!never )(?<!no longer )\b"
 _GRANT = (
     rf"(?:{_AFFIRMED}(?:licensed|released|distributed|published|available|provided|modify it)(?: \w+){{0,3}} under"
     r"|governed by|subject to the terms of|license identifier|^license)\b.{0,160}?\b"
 )
-_VERSION = r"(?:(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)? ?(\d(?:\.\d)?))?\b"
+_VERSION = (
+    r"(?:(?: license)?(?: as published by the free software foundation)?(?: either)?(?: version| ?v)?"
+    r" ?(\d(?:\.\d)?))?\b"
+)
 _COMMONS = r"(?<!not )(?<!not licensed under )\b(?:cc by|creative commons attribution|creativecommons org licenses by)"
 _NC, _SA, _ND = " (?:nc|non ?commercial)", " (?:sa|share ?alike)", r" (?:nd|no ?deriv\w*)"
 _NO_MORE_TERMS = rf"(?!(?:{_NC}|{_SA}|{_ND})\b){_VERSION}"
@@ -36,7 +42,7 @@ SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy of this software",
     "mit_notice": "this permission notice(?: including the next paragraph)? shall be included in all copies",
     "mit_as_is": "the software is provided as is without warranty of any kind",
-    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "isc_grant": "permission to use copy modify and(?: or)? distribute this software for any purpose",
     "isc_as_is": "the software is provided as is and .{1,60} disclaims? all warranties",
     "bsd_grant": "redistribution and use in source and binary forms with or without modification are permitted",
     "bsd_source": "redistributions of source code must retain the above copyright notice",
@@ -74,7 +80,7 @@ OTHER_GRANT = ("other_grant", rf"{_GRANT}license\b")
 
 # Each rule uses up the sentences that it matches, so longer forms come before those that they contain.
 RULES = [
-    Rule("BSD-4-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement bsd_as_is?"),
+    Rule("BSD-4-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_advertising bsd_endorsement"),
     Rule("BSD-3-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_endorsement bsd_as_is?"),
     Rule("BSD-2-Clause", "permissive", "reserved? bsd_grant bsd_source bsd_binary bsd_as_is?"),
     Rule("MIT", "permissive", "reserved? mit_grant mit_notice mit_as_is?"),

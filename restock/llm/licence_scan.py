@@ -77,14 +77,15 @@ def _identifiers(sentence: Column, sentences: Mapping[str, str]) -> Column:
     def identifier(name: str, pattern: str) -> Column:
         # The added group is the first, and empty, where the pattern has none of its own.
         version = F.regexp_extract(sentence, f"(?:{pattern})()", 1)
-        return F.when(sentence.rlike(pattern), F.concat_ws("-", F.lit(name), F.when(version != "", F.rpad(version, 3, ".0"))))
+        suffix = F.when(version != "", F.rpad(version, 3, ".0"))
+        return F.when(sentence.rlike(pattern), F.concat_ws("-", F.lit(name), suffix))
 
     known = F.concat_ws(" ", *(identifier(*pair) for pair in sentences.items()))
     return F.coalesce(F.regexp_substr(known, F.lit(".+")), identifier(*OTHER_GRANT), F.lit(_UNKNOWN))
 
 
 def _apply_rule(sequence: Column, rule: Rule) -> Column:
-    """Replace the rule's sentences by its licence. From the first required one on, an unknown sentence may intervene."""
+    """Replace the rule's sentences by its licence. After the first required one, an unknown one may intervene."""
     pattern, begun = r"(?<!\S)", False
     for item in rule.sentences.split():
         name, optional = item.removesuffix("?"), item.endswith("?")

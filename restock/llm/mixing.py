@@ -16,6 +16,7 @@ from restock.llm.corpus import (
     NON_SPACE,
     SPACE,
     read_corpus_table,
+    row_identity,
     row_key,
     text_or_empty,
     unused_name,
@@ -47,7 +48,7 @@ class MixSettings:
 class Mix:
     """A planned mix. ``stream`` is the source in a struct, so that a null source joins like any other."""
 
-    # row_key, stream, size, row: one row per input row.
+    # row_key, row, stream, size: one row per input row.
     documents: DataFrame
     # stream, source_size, weight, cap, target.
     sources: DataFrame
@@ -77,14 +78,8 @@ def mix_sources(
     documents, ties go to the first source by name, and other columns are ignored. No rows give an empty
     mix. The same input and seed give the same mix.
     """
-    documents = staged(
-        docs.select(
-            row_key().alias("row_key"),
-            F.struct("source").alias("stream"),
-            word_count(text_or_empty()).alias("size"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-    )
+    size = word_count(text_or_empty()).alias("size")
+    documents = staged(docs.select(*row_identity(), F.struct("source").alias("stream"), size))
     sizes = documents.groupBy(F.col("stream.source").alias("source")).agg(F.sum("size").alias("source_size"))
     sources = staged(source_targets(weigh(sizes), settings))
     blocks, block_words = apportion_blocks(sources, settings)

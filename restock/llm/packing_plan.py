@@ -1,4 +1,4 @@
-"""Which lengths share a sequence, and how often. The input is a histogram, so the work does not grow with the corpus."""
+"""Which lengths share a sequence, and how often. It works on a histogram, whatever the size of the corpus."""
 
 from collections import Counter
 from collections.abc import Iterator, Mapping

@@ -53,7 +53,9 @@ class QualityLimits:
     max_removed_percent: int = 50
 
 
-def judge_documents(docs: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def judge_documents(
+    docs: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """Measure every text, find its boilerplate lines, and decide whether it stays.
 
     Lines are compared in lower case, with single spaces and every digit as 0. Documents with the same
@@ -90,7 +92,9 @@ def judge_documents(docs: DataFrame, host: Column | str = "source", limits: Qual
     )
 
 
-def clean_documents(docs: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()) -> DataFrame:
+def clean_documents(
+    docs: DataFrame, host: Column | str = "source", limits: QualityLimits = QualityLimits()
+) -> DataFrame:
     """The rows that ``judge_documents`` keeps, with all their columns and without their boilerplate lines."""
     key, removed = unused_name(docs, "row_key"), unused_name(docs, "removed_lines")
     kept = judge_documents(docs, host, limits).where("kept")

@@ -26,9 +26,9 @@ def split_by_filter(
 
 
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, by stored ``verdicts`` with one ``doc_id, row_key, kept`` for each row.
+    """The rows of ``docs`` that stay, by stored ``verdicts`` of ``doc_id, row_key, kept``.
 
-    Of repeated rows whose verdicts differ, one stays.
+    A row without a verdict stays. Of repeated rows whose verdicts differ, one stays.
     """
     key = unused_name(docs, "row_key")
     dropped = verdicts.where(~F.col("kept"))

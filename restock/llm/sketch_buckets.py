@@ -22,6 +22,7 @@ from restock.session import staged
 KEYS_PER_SHARD = 1 << 20
 # A key that occurs this often among them is frequent: known to repeat, and not sent to one place.
 _FREQUENT = 8
+_PACKED = "shard long, keys binary, owners binary, frequent binary"
 
 
 def bucket_members(sketches: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) -> DataFrame:
@@ -34,7 +35,7 @@ def bucket_members(sketches: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) ->
     total = sketches.agg(F.sum("n_keys")).first()[0] or 0
     tasks = int(sketches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     deal = partial(_deal, shards=max(tasks, total // keys_per_shard), keys_at_once=keys_per_shard)
-    dealt = sketches.select("doc_id", "keys").mapInArrow(deal, "shard long, keys binary, owners binary, frequent binary")
+    dealt = sketches.select("doc_id", "keys").mapInArrow(deal, _PACKED)
     repeated = dealt.groupBy("shard").applyInArrow(_repeated, "bucket long, doc_id long")
     shared = staged(repeated.groupBy("bucket", "doc_id").agg(F.count("*").alias("shared_keys")))
 

@@ -23,7 +23,10 @@ KINDS = ["domain", "host", "prefix", "url"]
 ACTIONS = ["remove", "allow", "block"]
 
 # The groups are the host, the path and the query.
-_URL = r"(?s)^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?+(?:[^/?#]*@)?+(\[[^\]]*\]|[^/?#:\s]*+)(?::\d*+)?(/[^?#]*+)?(\?[^#]*+)?(?:#.*)?\s*$"
+_URL = (
+    r"(?s)^\s*(?:(?:[A-Za-z][\w+.-]*:)?//)?+(?:[^/?#]*@)?+"
+    r"(\[[^\]]*\]|[^/?#:\s]*+)(?::\d*+)?(/[^?#]*+)?(\?[^#]*+)?(?:#.*)?\s*$"
+)
 _ENTRY = ["list_name", "kind", "pattern", "action", "valid_from", "valid_to"]
 
 
@@ -61,7 +64,9 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     )
 
 
-def filter_captures(captures: DataFrame, changes: DataFrame, id_column: str = "page_id", period_days: int = 7) -> DataFrame:
+def filter_captures(
+    captures: DataFrame, changes: DataFrame, id_column: str = "page_id", period_days: int = 7
+) -> DataFrame:
     """Judge each row of ``id_column, url, fetched_at`` by the entries that were in force at its fetch time.
 
     Returns these columns and ``host, blocked, n_matches``, then the deciding entry as in ``validity_intervals``.

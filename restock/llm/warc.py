@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from restock.llm.corpus import read_corpus_table, row_key
+from restock.llm.corpus import read_corpus_table, row_identity
 from restock.llm.groups import with_group_values
 from restock.llm.selection import kept_rows
 from restock.llm.warc_salvage import Entry, salvage
@@ -29,7 +29,8 @@ FROM (SELECT *, sha256(coalesce(html, '')) AS digest, min(page_id) OVER (PARTITI
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ENTRY = (
-    "file string, offset long, length long, problem string, headers map<string, string>, http_head string, payload binary"
+    "file string, offset long, length long, problem string, "
+    "headers map<string, string>, http_head string, payload binary"
 )
 _BATCH_BYTES = 4 << 20
 
@@ -45,9 +46,10 @@ def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int
     # The URL is part of a row's identity, because the same id may have been captured at two addresses.
     captures = pages.select(F.struct("page_id", "url").alias("doc_id"), F.coalesce("html", F.lit("")).alias("text"))
     described = [F.octet_length("text").alias("size"), F.sha2("text", 256).alias("digest")]
-    rows = staged(captures.select("doc_id", row_key().alias("row_key"), F.monotonically_increasing_id().alias("row"), *described))
+    rows = staged(captures.select("doc_id", *row_identity(), *described))
     preference = F.struct(F.col("doc_id.page_id").isNull(), "doc_id", "row")
-    grouped = with_group_values(rows.where(F.col("size") >= min_revisit_bytes), ["digest"], "row", first=(F.min, preference))
+    large = rows.where(F.col("size") >= min_revisit_bytes)
+    grouped = with_group_values(large, ["digest"], "row", first=(F.min, preference))
     verdicts = staged(grouped.withColumn("kept", F.col("row") == F.col("first.row")))
 
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")

@@ -28,7 +28,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def doc(doc_id: int | None, text: str | None, source: str | None = "web", lang: str | None = "en") -> dict:
-    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": None if text is None else len(text)}
+    length = None if text is None else len(text)
+    return {"doc_id": doc_id, "text": text, "lang": lang, "source": source, "n_chars": length}
 
 
 def frame(spark: SparkSession, docs: Iterable[dict]) -> DataFrame:

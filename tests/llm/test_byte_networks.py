@@ -87,7 +87,9 @@ def test_held_out_quality_is_right_and_its_labels_unused(spark, sample_dir, tmp_
     labels = read_corpus_table(spark, sample_dir, "labels")
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{sample_dir}/documents.parquet")
-    rows, again = (sorted(quality_classifier.quality_scores(spark, str(path)).collect()) for path in (sample_dir, tmp_path))
+    rows, again = (
+        sorted(quality_classifier.quality_scores(spark, str(path)).collect()) for path in (sample_dir, tmp_path)
+    )
     assert rows == again and all(row.predicted == (row.score >= 0.3) for row in rows)
     truth = {row.doc_id: row.quality for row in labels.collect()}
     assert np.mean([row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth]) > 0.95
@@ -98,7 +100,8 @@ def test_quality_of_odd_rows(spark):
     docs = frame(spark, [*(doc(n, junk if n % 2 else prose(n)) for n in range(10)), doc(10, None), doc(0, prose(0))])
     labels = [*((n, 1 - n % 2) for n in range(10)), (0, 1), (10, 0), (3, None), (None, 1), (99, 1), (5, 7)]
     model = quality_classifier.fit_quality_model(docs, spark.createDataFrame(labels, LABELS), steps=60)
-    odd = frame(spark, [doc(None, text, None, None) for text in (None, "", prose(20), prose(20), prose(21) + junk * 9000)])
+    texts = [None, "", prose(20), prose(20), prose(21) + junk * 9000]
+    odd = frame(spark, [doc(None, text, None, None) for text in texts])
     assert [row.predicted for row in quality_classifier.score_quality(odd, model).collect()] == [0, 0, 1, 1, 0]
     untaught = quality_classifier.fit_quality_model(docs, spark.createDataFrame([], LABELS))
     assert {row.score for row in quality_classifier.score_quality(odd, untaught).collect()} == {0.5}

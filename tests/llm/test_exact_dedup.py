@@ -24,7 +24,8 @@ ODD = [
 
 
 def test_groups_match_sql(spark, sample_dir):
-    assert_starts_like_sql(exact_dedup.duplicate_groups(spark, sample_dir), sample_dir, exact_dedup.DUPLICATE_GROUPS_SQL)
+    groups = exact_dedup.duplicate_groups(spark, sample_dir)
+    assert_starts_like_sql(groups, sample_dir, exact_dedup.DUPLICATE_GROUPS_SQL)
 
 
 def test_each_document_is_settled_at_the_first_step_that_sets_it_apart(spark):

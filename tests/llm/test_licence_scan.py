@@ -13,8 +13,8 @@ BSD = [
     "2. Redistributions in binary form must reproduce the above copyright notice and this list of conditions.",
     "3. All advertising materials mentioning features or use of this software must display the following "
     "acknowledgement: This product includes software developed by Nobody.",
-    "4. Neither the name of Nobody nor the names of its contributors may be used to endorse or promote products derived "
-    "from this software without specific prior written permission.",
+    "4. Neither the name of Nobody nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission.",
 ]
 MIT = [
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software, subject to the "
@@ -51,7 +51,7 @@ CASES = {
     "Licensed under the Moon Base License.": ["Unknown"],
     "This is not licensed under the MIT License. It is not in the public domain.": [],
     "They studied at MIT and hold a driving licence.": [],
-    f"All rights reserved. {prose(1, 100_000)}. Code is released under the MIT License.": ["All-Rights-Reserved", "MIT"],
+    f"All rights reserved. {prose(1, 100_000)}. Released under the MIT License.": ["All-Rights-Reserved", "MIT"],
     "": [],
     None: [],
 }
@@ -84,5 +84,6 @@ def test_the_plan_has_no_python_and_no_shuffle(spark, sample_dir, capsys):
 
 
 def test_repeated_nameless_and_no_rows(spark):
-    assert [row.licence for row in scan_licences(frame(spark, [doc(None, "CC0", None)] * 2)).collect()] == ["CC0-1.0"] * 2
+    rows = scan_licences(frame(spark, [doc(None, "CC0", None)] * 2)).collect()
+    assert [row.licence for row in rows] == ["CC0-1.0"] * 2
     assert scan_licences(frame(spark, [])).isEmpty()

@@ -59,8 +59,8 @@ def test_shard_quotas_are_those_of_seat_by_seat_apportionment(spark):
 
 def test_mixed_documents_are_repeated_dropped_or_cut_the_same_way_in_any_row_order(spark):
     docs = [doc(n, "\t" + prose(n, 40), "big") for n in range(30)]
-    docs += [doc(40, prose(40, 5000), "é"), doc(41, "just  three\nwords", None), doc(42, None, "silent"), doc(43, "", "é")]
-    docs += [doc(44, "said twice", "Z"), doc(44, "said twice", "Z"), doc(None, "nameless", "Z")]
+    docs += [doc(40, prose(40, 5000), "é"), doc(41, "just  three\nwords", None), doc(42, None, "silent")]
+    docs += [doc(43, "", "é"), doc(44, "said twice", "Z"), doc(44, "said twice", "Z"), doc(None, "nameless", "Z")]
     mixed, again = (
         assert_documents(mixing.mixed_documents(rows, mixing.mix_sources(rows)))
         for rows in (frame(spark, docs), frame(spark, docs[::-1]).repartition(3))

@@ -58,7 +58,8 @@ def test_sequences_give_the_documents_back(spark):
         for piece in row.pieces:
             pieces[piece.doc_id][piece.start] = ids[piece.offset : piece.offset + piece.length]
         assert ids[row.tokens :] == [70_000] * (0 if row.tokens.bit_count() == 1 else 48 - row.tokens)
-    assert [sum((pieces[n][start] for start in sorted(pieces[n])), []) for n in range(40)] == plain_ids(vocabulary, docs)
+    rejoined = [sum((pieces[n][start] for start in sorted(pieces[n])), []) for n in range(40)]
+    assert rejoined == plain_ids(vocabulary, docs)
 
 
 @pytest.mark.parametrize("seed", range(5))

@@ -16,7 +16,8 @@ def test_measures_of_odd_texts_match_sql(spark, tmp_path):
     texts = [None, "", " \n\n \n ", "a a a a", "a b c x a b c", "x\nx\r\nx\n\n", "#*$%&|<>! é 😀", prose(1, 50_000)]
     half_repeated = [f"{prose(2, 15)} {prose(3, length)} {prose(2, 15)}" for length in (29, 30)]
     data_dir = write_documents(tmp_path, [doc(*pair) for pair in enumerate([*texts, *half_repeated, prose(4, 49)])])
-    assert_starts_like_sql(quality_rules.quality_verdicts(spark, data_dir), data_dir, quality_rules.QUALITY_MEASURES_SQL)
+    verdicts = quality_rules.quality_verdicts(spark, data_dir)
+    assert_starts_like_sql(verdicts, data_dir, quality_rules.QUALITY_MEASURES_SQL)
 
 
 def test_boilerplate_is_removed_per_host_and_depleted_documents_go(spark):
@@ -38,5 +39,6 @@ def test_a_line_must_exceed_both_limits(spark):
     docs = [*host("few", 0, 2, 0), *host("rare", 100, 3, 3), *host("common", 200, 3, 2)]
     limits = QualityLimits(max_line_documents=2, max_line_share=0.5)
     verdicts = quality_rules.judge_documents(frame(spark, docs), limits=limits).collect()
-    assert {row.doc_id: row.removed_lines for row in verdicts if row.removed_words} == dict.fromkeys(range(200, 203), [1, 2])
+    removed = {row.doc_id: row.removed_lines for row in verdicts if row.removed_words}
+    assert removed == dict.fromkeys(range(200, 203), [1, 2])
     assert all(row.kept for row in verdicts)

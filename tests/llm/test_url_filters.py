@@ -5,7 +5,9 @@ from datetime import datetime, timedelta
 
 from restock.llm.url_filters import ACTIONS, KINDS, filter_captures, validity_intervals
 
-CHANGES = "list_name string, kind string, pattern string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
+CHANGES = (
+    "list_name string, kind string, pattern string, action string, effective_at timestamp_ntz, expires_at timestamp_ntz"
+)
 CAPTURES = "page_id long, url string, fetched_at timestamp_ntz, host string, kind string"
 
 
@@ -78,13 +80,15 @@ def test_verdicts_match_a_replay_of_the_lists(spark):
     for _ in range(250):
         kind, start = chance.choice(KINDS), chance.randrange(200) / 2
         pattern = chance.choice(hosts) + chance.choice(paths) * (kind in ("prefix", "url"))
-        changes.append((chance.choice("LM"), kind, pattern, chance.choice(ACTIONS), day(start), day(start + chance.randrange(30))))
+        times = day(start), day(start + chance.randrange(30))
+        changes.append((chance.choice("LM"), kind, pattern, chance.choice(ACTIONS), *times))
     captures = [(n, chance.choice(hosts) + chance.choice(paths), day(chance.randrange(260) / 2)) for n in range(400)]
 
     def replayed(url: str, time: datetime) -> tuple[bool, int]:
         host, state = url.split("/")[0], {}
         for name, kind, pattern, action, start, end in sorted(changes, key=lambda c: (c[4], ACTIONS.index(c[3]), c[5])):
-            covers = [f".{host}".endswith(f".{pattern}"), host == pattern, f"{url}/".startswith(f"{pattern}/"), url == pattern]
+            in_domain, under_prefix = f".{host}".endswith(f".{pattern}"), f"{url}/".startswith(f"{pattern}/")
+            covers = [in_domain, host == pattern, under_prefix, url == pattern]
             if start <= time and covers[KINDS.index(kind)]:
                 state[name, kind, pattern] = action if time < end else "remove"
         active = [(KINDS.index(key[1]), len(key[2]), action) for key, action in state.items() if action != "remove"]

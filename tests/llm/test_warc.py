@@ -54,7 +54,8 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
     responses = {int(page_id): row.payload for page_id, row in ids if row.headers["warc-type"] == "response"}
     assert responses == {page_id: (html or "").encode() for page_id, _, html in ODD[1:]}
     [original] = [row.headers["warc-record-id"] for row in rows if row.payload == "é".encode() * 50]
-    assert sorted(page_id for page_id, row in ids if row.headers.get("warc-refers-to") == original) == ["-3", "5", "null"]
+    revisits = [page_id for page_id, row in ids if row.headers.get("warc-refers-to") == original]
+    assert sorted(revisits) == ["-3", "5", "null"]
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in tmp_path.glob("*/*"))
     with pytest.raises(FileExistsError):
         warc.write_archives(records, folder)
@@ -74,7 +75,8 @@ def test_damage_to_one_record_costs_no_other(pack):
         start = chance.randrange(len(parts[hit]))
         noise = chance.choice([b"", chance.randbytes(3), b"\x1f\x8b\x08", b"WARC/1.0\r\n", bytes(20_000)])
         damaged = parts[hit][:start] + noise + parts[hit][start + chance.choice([0, 1, 40, 9999]) :]
-        found = [entry.block for entry in read(b"".join([*parts[:hit], damaged, *parts[hit + 1 :]])) if not entry.problem]
+        entries = read(b"".join([*parts[:hit], damaged, *parts[hit + 1 :]]))
+        found = [entry.block for entry in entries if not entry.problem]
         assert found in (blocks, blocks[:hit] + blocks[hit + 1 :])
 
 
