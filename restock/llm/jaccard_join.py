@@ -25,7 +25,9 @@ from restock.llm.selection import kept_rows, split_by_filter
 from restock.llm.sketch_buckets import bucket_members
 from restock.session import staged
 
-_SKETCH = "n_shingles long, own_band boolean, band int, spare int, n_keys int, keys binary, parity binary"
+_KEY_SKETCH = "n_shingles long, own_band boolean, band int, spare int, n_keys int, keys binary"
+_BIT_SKETCH = "n_shingles long, band int, parity binary"
+_CANDIDATE = "doc_id long, partner long, more boolean"
 
 
 def similar_components(
@@ -49,14 +51,14 @@ def similar_components(
     def texts_of(some: DataFrame) -> DataFrame:
         return kept_rows(some, originals).select(F.col("doc_id").cast("long"), "text")
 
-    sketches = staged(map_texts(texts_of(docs), partial(_sketch, similarity=similarity), _SKETCH))
-    members = staged(bucket_members(sketches))
+    sketches = staged(map_texts(texts_of(docs), partial(_key_sketches, similarity=similarity), _KEY_SKETCH))
+    members = staged(_by_leader(staged(bucket_members(sketches))))
     texts = staged(texts_of(split_by_filter(docs, members, "doc_id")[0]))
 
     components = merge_components(_verified(_pairs_with_leaders(members), texts, similarity))
     partners = first_partners
     while not (members := staged(_in_split_buckets(members, components))).isEmpty():
-        candidates = staged(_candidates(members, sketches, similarity, block_size, partners))
+        candidates = staged(_candidates(members, texts, similarity, block_size, partners))
         pairs = candidates.select("doc_id", "partner").distinct()
         components = merge_components(_verified(pairs, texts, similarity), components)
         if candidates.where("more").isEmpty():
@@ -96,18 +98,32 @@ def _with_originals(docs: DataFrame) -> DataFrame:
     return rows.drop("digest").join(documents, "doc_id", "left").select("doc_id", "row_key", "original", stands)
 
 
-def _sketch(texts: list[bytes], similarity: Similarity) -> Iterator[tuple]:
-    for index, text in enumerate(texts):
-        hashes = similarity.hashes(text)
-        sketches = list(similarity.sketches(hashes))
-        for band, spare, keys, parity in sketches:
-            yield index, len(hashes), band == sketches[-1][0], band, spare, len(keys) // 8, keys, parity
+def _key_sketches(texts: list[bytes], similarity: Similarity) -> Iterator[tuple]:
+    for index, hashes in enumerate(map(similarity.hashes, texts)):
+        sketches = list(similarity.key_sketches(hashes))
+        for band, spare, keys in sketches:
+            yield index, len(hashes), band == sketches[-1][0], band, spare, len(keys), keys.tobytes()
+
+
+def _bit_sketches(texts: list[bytes], similarity: Similarity) -> Iterator[tuple]:
+    for index, hashes in enumerate(map(similarity.hashes, texts)):
+        for band, parity in similarity.bit_sketches(hashes):
+            yield index, len(hashes), band, parity
+
+
+def _by_leader(members: DataFrame) -> DataFrame:
+    """Name each bucket after its band and its most central member, its leader.
+
+    Near copies meet in dozens of buckets with the same leader, and these become one.
+    """
+    leader = F.struct("centrality", F.col("doc_id").alias("leader"), "band")
+    led = with_group_values(members, ["bucket"], "doc_id", led_by=(F.max, leader))
+    return led.select(F.col("led_by").alias("bucket"), "doc_id").distinct()
 
 
 def _pairs_with_leaders(members: DataFrame) -> DataFrame:
-    """One pair per document: with the most central document of all its buckets."""
-    led = with_group_values(members, ["bucket"], "doc_id", leader=(F.max, F.struct("centrality", "doc_id")))
-    pairs = led.groupBy("doc_id").agg(F.max("leader")["doc_id"].alias("partner"))
+    """One pair per document: with the most central leader of its buckets."""
+    pairs = members.groupBy("doc_id").agg(F.max("bucket")["leader"].alias("partner"))
     return pairs.where(F.col("doc_id") != F.col("partner"))
 
 
@@ -119,35 +135,37 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
             similar = [similarity.holds(one.as_py(), two.as_py()) for one, two in zip(batch["text"], batch["other"])]
             yield batch.select(["doc_id", "partner"]).filter(pa.array(similar, pa.bool_()))
 
-    encoded = texts.select("doc_id", F.col("text").cast("binary"))
-    both = pairs.join(encoded.toDF("partner", "other"), "partner").join(encoded, "doc_id")
-    return both.mapInArrow(verify, "doc_id long, partner long")
+    def texts_for(end: str) -> DataFrame:
+        wanted, _ = split_by_filter(texts, pairs.select(F.col(end).alias("doc_id")), "doc_id")
+        return wanted.select(F.col("doc_id").alias(end), F.col("text").cast("binary"))
+
+    both = pairs.join(texts_for("partner").withColumnRenamed("text", "other"), "partner")
+    return both.join(texts_for("doc_id"), "doc_id").mapInArrow(verify, "doc_id long, partner long")
 
 
 def _in_split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span several components. An ``outsider`` is not in that of the leader."""
-    placed = with_group_values(
-        with_component(members.select("bucket", "band", "doc_id", "centrality"), components),
+    """The members of buckets that have ``outsiders``, which are not in the component of the leader."""
+    placed = with_component(members.select("bucket", "doc_id"), components)
+    placed = with_component(placed, components, "bucket.leader", "leading")
+    counted = with_group_values(
+        placed.withColumn("outsider", F.col("component_id") != F.col("leading")),
         ["bucket"],
         "doc_id",
-        lowest=(F.min, "component_id"),
-        highest=(F.max, "component_id"),
-        leader=(F.max, F.struct("centrality", "component_id")),
+        members=(F.sum, F.lit(1)),
+        outsiders=(F.sum, F.col("outsider").cast("long")),
     )
-    outsider = F.col("component_id") != F.col("leader.component_id")
-    return placed.where("lowest != highest").withColumn("outsider", outsider).drop("lowest", "highest", "leader")
+    return counted.where(F.col("outsiders") > 0)
 
 
 def _candidates(
-    members: DataFrame, sketches: DataFrame, similarity: Similarity, block_size: int, partners: int
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int, partners: int
 ) -> DataFrame:
     """Pairs across components that the Hamming bound allows; ``more`` says that further ones were put off.
 
     In a bucket, each block of outsiders meets each block of members in a task of its own.
     """
-    counted = with_group_values(
-        members, ["bucket"], "doc_id", members=(F.sum, F.lit(1)), outsiders=(F.sum, F.col("outsider").cast("long"))
-    )
+    wanted, _ = split_by_filter(texts, members, "doc_id")
+    sketches = map_texts(wanted, partial(_bit_sketches, similarity=similarity), _BIT_SKETCH)
     rows, columns = F.ceil(F.col("outsiders") / block_size), F.ceil(F.col("members") / block_size)
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (rows, columns))
 
@@ -157,12 +175,12 @@ def _candidates(
     asked = F.transform(F.sequence(F.lit(0), rows - 1), lambda row: cell(row, own_column, False))
     asking = F.transform(F.sequence(F.lit(0), columns - 1), lambda column: cell(own_row, column, True))
     cells = F.inline(F.when(F.col("outsider"), F.concat(asked, asking)).otherwise(asked))
-    compare = partial(_compare_block, similarity=similarity, partners=partners)
     return (
-        counted.join(sketches.select("doc_id", "band", "n_shingles", "parity"), ["doc_id", "band"])
+        members.withColumn("band", F.col("bucket.band"))
+        .join(sketches, ["doc_id", "band"])
         .select("bucket", "doc_id", "component_id", "outsider", "n_shingles", "parity", cells)
         .groupBy("bucket", "row", "column")
-        .applyInArrow(lambda block: compare(block), "doc_id long, partner long, more boolean")
+        .applyInArrow(lambda block: _compare_block(block, similarity, partners), _CANDIDATE)
     )
 
 

@@ -18,7 +18,7 @@ BAND_MASK = 63
 _FIRST_BAND_END = 16
 _SHINGLES_PER_SEGMENT = 3
 _EXTRA_SEGMENTS = 16
-_BITS_PER_SHINGLE = 4
+_BITS_PER_SHINGLE = 8
 # The constants of the SplitMix64 generator.
 _GAMMA, _MIX_1, _MIX_2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -57,21 +57,34 @@ class Similarity:
         ordered = np.sort(_mixed(shingles))
         return np.concatenate([ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]])
 
-    def sketches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, bytes, bytes]]:
-        """``band, spare, keys, parity`` for each size band in which a non-empty set can meet a similar one.
+    def key_sketches(self, hashes: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """``band, spare, keys`` for each of a set's size bands.
 
-        Two sets meet in the band of the smaller. At most ``len(keys) - spare - 1`` keys can be missing
-        from a similar set, so the two still share one after each has dropped its ``spare`` last keys in
-        any common order.
+        At most ``len(keys) - spare - 1`` keys can be missing from a similar set, so the two still share
+        one after each has dropped its ``spare`` last keys in any common order.
         """
         size = len(hashes)
-        smallest, largest = -(-size * self.percent // 100), size * 100 // self.percent
+        for band, end in self._bands(size):
+            needed = self.max_difference(size, size * 100 // self.percent if size <= end else end) + 1
+            keys = self._keys(hashes, band, end, needed)
+            yield band, len(keys) - needed, keys
+
+    def bit_sketches(self, hashes: np.ndarray) -> Iterator[tuple[int, bytes]]:
+        """``band, parity`` for each of a set's size bands."""
+        for band, end in self._bands(len(hashes)):
+            bits = 64 * (2 + end * _BITS_PER_SHINGLE // 64)
+            flips = np.bincount(_places(hashes & 0xFFFFFFFF, bits), minlength=bits)
+            yield band, np.packbits(flips.astype(np.uint8) & 1).tobytes()
+
+    def _bands(self, size: int) -> Iterator[tuple[int, int]]:
+        """Number and largest size of each band in which a set can meet a similar one, its own last.
+
+        Two sets meet in the band of the smaller.
+        """
         band, start, end = 0, 1, _FIRST_BAND_END
         while start <= size:
-            if smallest <= end:
-                needed = self.max_difference(size, largest if size <= end else end) + 1
-                keys = self._keys(hashes, band, end, needed)
-                yield band, len(keys) - needed, keys.tobytes(), _parity_bits(hashes, end).tobytes()
+            if 100 * end >= self.percent * size:
+                yield band, end
             band, start, end = band + 1, end + 1, end * 3 // 2
 
     def _keys(self, hashes: np.ndarray, band: int, band_end: int, needed: int) -> np.ndarray:
@@ -92,11 +105,6 @@ class Similarity:
         return set(zip(*(words[offset:] for offset in range(min(self.shingle_words, len(words))))))
 
 
-def _parity_bits(hashes: np.ndarray, band_end: int) -> np.ndarray:
-    bits = 64 * (2 + band_end * _BITS_PER_SHINGLE // 64)
-    return np.packbits(np.bincount(_places(hashes & 0xFFFFFFFF, bits), minlength=bits).astype(np.uint8) & 1)
-
-
 def _places(halves: np.ndarray, count: int) -> np.ndarray:
     """32-bit hashes, scaled to ``range(count)``."""
     return (halves * np.uint64(count) >> 32).view(np.int64)

@@ -75,11 +75,11 @@ def test_sets_right_at_the_threshold_share_a_key_and_pass_the_hamming_bound(shar
     hashes = np.random.default_rng(seed).integers(0, 2**64, shared + difference, np.uint64)
     cut = difference * split // 100
     sets = hashes[: shared + cut], hashes[cut:]
-    one, other = ({band: rest for band, *rest in similarity.sketches(values)} for values in sets)
+    one, other = ({band: rest for band, *rest in similarity.key_sketches(values)} for values in sets)
     band = min(max(one), max(other))
-    keys = [set(np.frombuffer(sketch[band][1], np.uint64).tolist()) for sketch in (one, other)]
-    assert len(keys[0] & keys[1]) > max(one[band][0], other[band][0])
-    distance = (int.from_bytes(one[band][2]) ^ int.from_bytes(other[band][2])).bit_count()
+    assert len(np.intersect1d(one[band][1], other[band][1])) > max(one[band][0], other[band][0])
+    bits, other_bits = (int.from_bytes(dict(similarity.bit_sketches(values))[band]) for values in sets)
+    distance = (bits ^ other_bits).bit_count()
     assert distance <= difference <= similarity.max_difference(*map(len, sets))
 
 
