@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from restock.llm.corpus import WHITESPACE, read_corpus_table, row_identity, text_or_empty
+from restock.llm.corpus import WHITESPACE, read_corpus_table, row_identity, row_key, text_or_empty
 from restock.llm.groups import with_group_values
 from restock.llm.selection import kept_rows, split_by_filter
 from restock.session import staged
