@@ -15,8 +15,6 @@ WHITESPACE = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
-_SLICE_BYTES = 2 << 20
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``, with all its columns."""
@@ -63,10 +61,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns(changed)
 
 
-def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[tuple]], fields: str) -> DataFrame:
+def map_texts(
+    rows: DataFrame, compute: Callable[[list[bytes]], Iterable[tuple]], fields: str, slice_bytes: int = 2 << 20
+) -> DataFrame:
     """Replace the column ``text`` by the ``fields`` that ``compute`` derives from it.
 
-    ``compute`` gets about two megabytes of whole texts at a time, in UTF-8 and with null as empty. It
+    ``compute`` gets about ``slice_bytes`` of whole texts at a time, in UTF-8 and with null as empty. It
     yields any number of tuples for each: the text's place in the list, and then the fields.
     """
     added = StructType.fromDDL(fields)
@@ -76,7 +76,7 @@ def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[tuple]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in _slices(batch):
+            for part in _slices(batch, slice_bytes):
                 if found := list(compute(part["text"].to_pylist())):
                     places, *values = zip(*found)
                     kept = [column.take(pa.array(places)) for column in part.drop_columns("text").columns]
@@ -86,8 +86,14 @@ def map_texts(rows: DataFrame, compute: Callable[[list[bytes]], Iterable[tuple]]
     return encoded.mapInArrow(run, StructType([*carried.schema, *added]))
 
 
-def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def binary_runs(values: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of ``values`` from each of the ``borders`` to the next, without copying them."""
+    offsets = pa.py_buffer((borders * values.itemsize).astype(np.int64))
+    return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, offsets, pa.py_buffer(values)])
+
+
+def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
-    cuts = [0, *(np.flatnonzero(np.diff(ends // _SLICE_BYTES)) + 1), len(batch)]
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(batch)]
     for start, stop in zip(cuts, cuts[1:]):
         yield batch.slice(start, stop - start)

@@ -1,20 +1,29 @@
 """Texts as token ids, cut into pieces that fit a model's window."""
 
 import os
-from collections.abc import Iterator
+import re
+from array import array
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from restock.llm.corpus import map_texts
+from restock.llm.corpus import binary_runs, map_texts
 
 # Ids travel as binary, four little-endian bytes each.
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+# Letters that no Unicode normalisation combines with each other or with ASCII.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+_STEM_AND_REST = rf"^(?P<stem>{_PLAIN_LETTER}+)(?P<rest>(?:[[:punct:][:digit:]].*)?)$"
+_REMEMBERED = 1_000_000
+_WORDS_PER_CALL = 1000
 
 
 @dataclass(frozen=True)
@@ -24,7 +33,8 @@ class Vocabulary:
     path: str
     # The id that follows every document.
     end_id: int
-    # Whether the tokenizer drops white space and never looks across it. Known words are then not encoded again.
+    # Whether the tokenizer lower-cases, drops white space and encodes each run of letters on its own.
+    # A task then encodes each word only once.
     word_by_word: bool = False
 
 
@@ -49,36 +59,71 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
             for start in range(0, tokens, window):
                 yield index, start, min(window, tokens - start), tokens, ids[start * size : (start + window) * size]
 
-    return map_texts(docs.select("doc_id", "text"), cut, "start long, length long, doc_tokens long, ids binary")
+    fields = "start long, length long, doc_tokens long, ids binary"
+    return map_texts(docs.select("doc_id", "text"), cut, fields, slice_bytes=6 << 20)
+
+
+class _Memo:
+    """A bounded memory of what a function on Arrow arrays has returned for each value."""
+
+    def __init__(self) -> None:
+        self._values, self._results = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def map(self, compute: Callable[[pa.Array], pa.Array], values: pa.Array) -> pa.Array:
+        # Values are kept in the order of their first use, so the earliest include all the common ones.
+        known = min(len(self._values), _REMEMBERED)
+        coded = pa.concat_arrays([self._values[:known], values]).dictionary_encode()
+        self._values = coded.dictionary
+        self._results = pa.concat_arrays([self._results[:known], compute(self._values[known:])])
+        return self._results.take(coded.indices[known:])
 
 
 class _Encoder:
-    """A task's tokenizer, loaded on first use, with a bounded memory of the words that it has met."""
+    """A task's tokenizer, loaded on first use."""
 
     def __init__(self, definition: str, word_by_word: bool) -> None:
         self._definition, self._word_by_word = definition, word_by_word
         self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
+        self._words, self._stems, self._rests = _Memo(), _Memo(), _Memo()
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         if self._tokenizer is None:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        return map(self._by_word if self._word_by_word else self._whole, texts)
+        return self._by_word(texts) if self._word_by_word else [self._whole(text) for text in texts]
 
     def _whole(self, text: bytes) -> bytes:
         encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
 
-    def _by_word(self, text: bytes) -> bytes:
-        words, known = text.split(), self._known
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
-        if new := list(set(words).difference(known)):
-            decoded = [word.decode(errors="replace") for word in new]
+    def _by_word(self, texts: list[bytes]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.large_binary()).view(pa.large_string()))
+        ids = pa.ListArray.from_arrays(words.offsets, self._words.map(self._word_ids, words.flatten()))
+        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary())).to_pylist()
+
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """A word's leading letters and its rest are encoded apart, so that "Word," reuses "word"."""
+        stems, rests = pc.extract_regex(words, _STEM_AND_REST).flatten()
+        stem_ids = self._stems.map(self._stem_ids, pc.utf8_lower(stems.fill_null("")))
+        rest_ids = self._rests.map(self._rest_ids, pc.coalesce(rests, words))
+        return pc.binary_join_element_wise(stem_ids, rest_ids, pa.scalar(b"", pa.large_binary()))
+
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
+        """Plain letters go straight to the model, spelt as the tokenizer would. That is three times as fast."""
+        prepare, tokenize = self._tokenizer.pre_tokenizer.pre_tokenize_str, self._tokenizer.model.tokenize
+        spelling = {code: prepare(chr(code))[0][0] for code in range(256) if re.match(_PLAIN_LETTER, chr(code))}
+        ids, borders = array("I"), [0]
+        for stem in stems.to_numpy(zero_copy_only=False):
+            ids.extend([token.id for token in tokenize(stem if stem.isascii() else stem.translate(spelling))])
+            borders.append(len(ids))
+        return binary_runs(np.array(ids, ID_TYPE), np.array(borders))
+
+    def _rest_ids(self, rests: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.large_binary())]
+        for some in batched(rests.view(pa.large_binary()).to_pylist(), _WORDS_PER_CALL):
+            decoded = [rest.decode(errors="replace") for rest in some]
             encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            borders = (np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize).tolist()
-            known.update(zip(new, (ids[start:stop] for start, stop in zip(borders, borders[1:]))))
-        return b"".join(map(known.__getitem__, words))
+            borders = np.searchsorted(encoding.word_ids, range(len(some) + 1))
+            parts.append(binary_runs(np.array(encoding.ids, ID_TYPE), borders))
+        return pa.concat_arrays(parts)

@@ -1,6 +1,7 @@
 """Token pieces, the least-squares plan, and the packed sequences."""
 
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -48,6 +49,14 @@ def test_odd_texts_get_the_ids_of_the_tokenizer(spark):
     assert_packed(packing.packing_manifest(frame(spark, docs), word_vocabulary(), 100).collect(), docs, 100)
 
 
+def test_word_by_word_encoding_equals_whole_texts_on_random_characters(spark):
+    chance = random.Random(0)
+    alphabet = [*map(chr, range(256)), *"aAeEjJsSt' ,." * 9, *"\u0301\u030cΣİ漢\u2003", "'re", "<|endoftext|>"]
+    docs = [doc(n, "".join(chance.choices(alphabet, k=chance.randrange(60)))) for n in range(5000)]
+    rows = token_pieces(frame(spark, docs), word_vocabulary(), 2048).orderBy("doc_id").collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == plain_ids(word_vocabulary(), docs)
+
+
 def test_sequences_give_the_documents_back(spark):
     vocabulary = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=50256)
     docs = [doc(n, prose(n, n) + "\n\n") for n in range(40)]
