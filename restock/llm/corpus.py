@@ -15,6 +15,8 @@ WHITESPACE = " \t\n\v\f\r"
 SPACE = r"[\x20\x09-\x0D]"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """The Parquet table ``<data_dir>/<name>.parquet``, with all its columns."""
@@ -68,7 +70,12 @@ def map_texts(
 
     ``compute`` gets about ``slice_bytes`` of whole texts at a time, in UTF-8 and with null as empty. It
     yields any number of tuples for each: the text's place in the list, and then the fields.
+
+    Spark's default batch of 10,000 texts is held several times over on its way to Python. Unless the
+    session has its own limit on the bytes of an Arrow batch, this sets one.
     """
+    if rows.sparkSession.conf.get(_BATCH_LIMIT, None) is None:
+        rows.sparkSession.conf.set(_BATCH_LIMIT, "8m")
     added = StructType.fromDDL(fields)
     carried = rows.drop("text")
     types = to_arrow_schema(added).types

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.llm.components import merge_components, with_component
-from restock.llm.corpus import NON_SPACE, map_texts, read_corpus_table, row_key
+from restock.llm.corpus import NON_SPACE, map_texts, read_corpus_table, row_identity
 from restock.llm.groups import with_group_values
 from restock.llm.parity_sketch import Similarity
 from restock.llm.selection import kept_rows, split_by_filter
@@ -31,7 +31,7 @@ _CANDIDATE = "doc_id long, partner long, more boolean"
 
 
 def similar_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 512, first_partners: int = 8
+    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024, first_partners: int = 64
 ) -> DataFrame:
     """Group the documents that chains of similar pairs connect. No pair is missed, and every link is verified.
 
@@ -46,7 +46,7 @@ def similar_components(
     """
     docs = docs.select("doc_id", "text")
     rows = staged(_with_originals(docs))
-    originals = rows.withColumn("kept", F.coalesce(F.col("stands") & (F.col("original") == F.col("doc_id")), F.lit(False)))
+    originals = rows.withColumn("kept", F.expr("(stands AND original = doc_id) IS TRUE"))
 
     def texts_of(some: DataFrame) -> DataFrame:
         return kept_rows(some, originals).select(F.col("doc_id").cast("long"), "text")
@@ -61,9 +61,11 @@ def similar_components(
         candidates = staged(_candidates(members, texts, similarity, block_size, partners))
         pairs = candidates.select("doc_id", "partner").distinct()
         components = merge_components(_verified(pairs, texts, similarity), components)
-        if candidates.where("more").isEmpty():
+        put_off = candidates.where("more")
+        if put_off.isEmpty():
             break
-        partners *= 8
+        unfinished = members.join(put_off, "doc_id", "left_semi").select("bucket").distinct()
+        members, partners = members.join(staged(unfinished), "bucket", "left_semi"), partners * 8
 
     groups = with_component(sketches.where("own_band").select("doc_id", "n_shingles"), components)
     component_id = F.coalesce("component_id", "original")
@@ -90,7 +92,7 @@ def _with_originals(docs: DataFrame) -> DataFrame:
     """Each row's ``original``, the smallest id with the same text, and whether the row ``stands`` for its own id."""
     content = F.when(F.col("text").rlike(NON_SPACE), F.unhex(F.sha2("text", 256)))
     digest = F.coalesce(content, F.col("doc_id").cast("string").cast("binary")).alias("digest")
-    rows = staged(docs.select("doc_id", row_key().alias("row_key"), F.monotonically_increasing_id().alias("row"), digest))
+    rows = staged(docs.select("doc_id", *row_identity(), digest))
     documents = rows.groupBy("doc_id").agg(F.min(F.struct("digest", "row")).alias("first"))
     documents = documents.select("doc_id", "first.digest", F.col("first.row").alias("first_row"))
     documents = with_group_values(documents, ["digest"], "doc_id", original=(F.min, F.col("doc_id").cast("long")))

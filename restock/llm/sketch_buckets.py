@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from restock.llm.corpus import binary_runs
 from restock.llm.groups import with_group_values
 from restock.llm.parity_sketch import BAND_MASK
 from restock.session import staged
 
 # A task sorts about this many keys at a time.
-KEYS_PER_SHARD = 1 << 20
+KEYS_PER_SHARD = 1 << 19
 # A key that occurs this often among them is frequent: known to repeat, and not sent to one place.
 _FREQUENT = 8
 _PACKED = "shard long, keys binary, owners binary, frequent binary"
@@ -68,10 +69,10 @@ def _by_shard(keys: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBat
     scatter[first] = 0
     shard = ((keys >> BAND_MASK.bit_length()) + scatter) % shards
     order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
-    parts = np.split(order, np.flatnonzero(np.diff(shard[order])) + 1)
+    borders = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
     columns = {"keys": keys, "owners": owners, "frequent": frequent}
-    packed = {name: [values[part].tobytes() for part in parts] for name, values in columns.items()}
-    return pa.record_batch({"shard": [shard[part[0]] for part in parts], **packed})
+    packed = {name: binary_runs(values[order], borders).cast(pa.binary()) for name, values in columns.items()}
+    return pa.record_batch({"shard": shard[order[borders[:-1]]], **packed})
 
 
 def _repeated(shard: pa.Table) -> pa.Table:
