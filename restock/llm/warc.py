@@ -24,7 +24,11 @@ ARCHIVED_PAGES_SQL = """
 SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, digest AS payload_digest,
        if(payload_bytes >= 100 AND page_id > first_id, 'revisit', 'response') AS record_type,
        if(record_type = 'revisit', first_id, NULL) AS refers_to
-FROM (SELECT *, sha256(coalesce(html, '')) AS digest, min(page_id) OVER (PARTITION BY digest) AS first_id FROM pages)
+FROM (
+    SELECT page_id, html, sha256(coalesce(html, '')) AS digest,
+           min(page_id) OVER (PARTITION BY coalesce(html, '')) AS first_id
+    FROM pages
+)
 """
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -7,6 +7,7 @@ import io
 import random
 from datetime import UTC, datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from restock.llm import warc
@@ -61,9 +62,11 @@ def test_odd_pages_come_back_byte_for_byte(spark, tmp_path):
         warc.write_archives(records, folder)
 
 
-def test_no_pages_give_no_records(spark, tmp_path):
-    spark.createDataFrame([], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
-    assert warc.archived_pages(spark, str(tmp_path)).isEmpty()
+@pytest.mark.parametrize("pages", [ODD, []], ids=["odd", "none"])
+def test_the_round_trip_of_odd_or_no_pages_matches_sql(spark, tmp_path, pages):
+    rows = spark.createDataFrame([(*page, "extra", "extra") for page in pages], PAGES)
+    pq.write_table(rows.toArrow(), tmp_path / "pages.parquet")
+    assert_starts_like_sql(warc.archived_pages(spark, str(tmp_path)), str(tmp_path), warc.ARCHIVED_PAGES_SQL)
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
