@@ -21,8 +21,8 @@ from restock.llm.components import merge_components, with_component
 from restock.llm.corpus import NON_SPACE, map_texts, read_corpus_table, row_identity
 from restock.llm.groups import with_group_values
 from restock.llm.parity_sketch import Similarity
-from restock.llm.selection import kept_rows, split_by_filter
-from restock.llm.sketch_buckets import bucket_members
+from restock.llm.selection import kept_rows, rows_among, split_by_filter
+from restock.llm.sketch_buckets import KEYS_PER_SHARD, bucket_members
 from restock.session import staged
 
 _KEY_SKETCH = "n_shingles long, own_band boolean, band int, spare int, n_keys int, keys binary"
@@ -31,12 +31,17 @@ _CANDIDATE = "doc_id long, partner long, more boolean"
 
 
 def similar_components(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024, first_partners: int = 64
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    keys_per_shard: int = KEYS_PER_SHARD,
+    block_size: int = 1024,
+    first_partners: int = 64,
 ) -> DataFrame:
     """Group the documents that chains of similar pairs connect. No pair is missed, and every link is verified.
 
-    ``block_size`` is how many sketches a task compares with as many others at once, and ``first_partners``
-    how many of a document's candidates in a block are verified first. Neither changes the result.
+    A task sorts ``keys_per_shard`` sketch keys at a time, in about 100 bytes each; raise it for terabytes,
+    so that the keys still travel in well-filled arrays. It compares ``block_size`` sketches with as many
+    others, and verifies ``first_partners`` of a document's candidates first. None of these changes the result.
 
     Returns one row per input row: ``doc_id, n_shingles, component_id`` (the smallest id in the group),
     ``kept`` (true for one row with that id) and ``row_key``. A null or wordless text is linked with
@@ -52,8 +57,8 @@ def similar_components(
         return kept_rows(some, originals).select(F.col("doc_id").cast("long"), "text")
 
     sketches = staged(map_texts(texts_of(docs), partial(_key_sketches, similarity=similarity), _KEY_SKETCH))
-    members = staged(_by_leader(staged(bucket_members(sketches))))
-    texts = staged(texts_of(split_by_filter(docs, members, "doc_id")[0]))
+    members = staged(_by_leader(staged(bucket_members(sketches, keys_per_shard))))
+    texts = staged(texts_of(rows_among(docs, members, "doc_id")))
 
     components = merge_components(_verified(_pairs_with_leaders(members), texts, similarity))
     partners = first_partners
@@ -166,7 +171,7 @@ def _candidates(
 
     In a bucket, each block of outsiders meets each block of members in a task of its own.
     """
-    wanted, _ = split_by_filter(texts, members, "doc_id")
+    wanted = rows_among(texts, members, "doc_id")
     sketches = map_texts(wanted, partial(_bit_sketches, similarity=similarity), _BIT_SKETCH)
     rows, columns = F.ceil(F.col("outsiders") / block_size), F.ceil(F.col("members") / block_size)
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), blocks) for blocks in (rows, columns))

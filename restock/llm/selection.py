@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from restock.llm.corpus import row_key, unused_name
 
-# The Bloom filter has at most this many rows of 64 bits, whatever the data. That suits ten million keys.
+# The Bloom filter has at most this many rows of 64 bits, whatever the data.
 FILTER_WORDS = 1 << 20
+# With this many keys in a word, about one row in twenty passes by chance.
+_KEYS_PER_WORD = 10
 
 
 def split_by_filter(
@@ -25,6 +27,13 @@ def split_by_filter(
     return probed.where(hit).drop(word, bits), probed.where(~hit).drop(word, bits)
 
 
+def rows_among(rows: DataFrame, keys: DataFrame, key: str, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows whose ``key`` occurs in the stored ``keys``, and few others. Too many keys for the filter are joined."""
+    if keys.count() > _KEYS_PER_WORD * words:
+        return rows.join(keys.select(key), key, "left_semi")
+    return split_by_filter(rows, keys, key, words)[0]
+
+
 def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, by stored ``verdicts`` of ``doc_id, row_key, kept``.
 

@@ -53,12 +53,17 @@ def bucket_members(sketches: DataFrame, keys_per_shard: int = KEYS_PER_SHARD) ->
 
 
 def _deal(batches: Iterator[pa.RecordBatch], shards: int, keys_at_once: int) -> Iterator[pa.RecordBatch]:
-    """Pack the keys and their owners by shard."""
+    """Pack the keys and their owners by shard, ``keys_at_once`` at a time."""
+    keys = owners = np.empty(0, np.int64)
     for batch in batches:
         counts = pc.binary_length(batch["keys"]).to_numpy() // 8
-        keys, owners = _unpacked(batch["keys"], np.int64), np.repeat(batch["doc_id"].to_numpy(), counts)
-        for start in range(0, len(keys), keys_at_once):
-            yield _by_shard(keys[start : start + keys_at_once], owners[start : start + keys_at_once], shards)
+        keys = np.concatenate([keys, _unpacked(batch["keys"], np.int64)])
+        owners = np.concatenate([owners, np.repeat(batch["doc_id"].to_numpy(), counts)])
+        while len(keys) >= keys_at_once:
+            yield _by_shard(keys[:keys_at_once], owners[:keys_at_once], shards)
+            keys, owners = keys[keys_at_once:], owners[keys_at_once:]
+    if len(keys):
+        yield _by_shard(keys, owners, shards)
 
 
 def _by_shard(keys: np.ndarray, owners: np.ndarray, shards: int) -> pa.RecordBatch:

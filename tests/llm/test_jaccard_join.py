@@ -55,7 +55,8 @@ def test_the_sample_matches_all_pairs(spark, sample_dir):
 @pytest.mark.parametrize(("width", "percent"), [(5, 80), (2, 55)])
 def test_borderline_pairs_match_with_the_smallest_blocks(spark, width, percent):
     docs, similarity = borderline_documents(), Similarity(width, percent)
-    found = jaccard_join.similar_components(frame(spark, docs), similarity, block_size=7, first_partners=1)
+    sizes = {"keys_per_shard": 2000, "block_size": 7, "first_partners": 1}
+    found = jaccard_join.similar_components(frame(spark, docs).coalesce(2), similarity, **sizes)
     assert sorted(tuple(row)[:3] for row in found.collect()) == plain_components(docs, width, percent)
 
 
