@@ -145,7 +145,8 @@ def apportion_blocks(sources: DataFrame, settings: MixSettings) -> tuple[DataFra
         (F.col("rank") - 1).alias("seat"),
         F.expr(f"(rank - 1) div {settings.blocks_per_shard}").alias("shard"),
     )
-    return blocks, words
+    # Unless they are stored, Spark takes the blocks to be as few as the sources, and broadcasts them.
+    return staged(blocks), words
 
 
 def select_spans(documents: DataFrame, blocks: DataFrame, block_words: int, settings: MixSettings) -> DataFrame:
