@@ -74,8 +74,7 @@ class Database:
             if not exists:
                 self._execute(spark, self._rename(staging, table))
             elif mode == "append":
-                columns = ", ".join(f'"{name}"' for name in [*rows.columns, BUCKETS.column])
-                self._execute(spark, f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}")
+                self._execute(spark, self._insert(spark, staging, table, rows.columns))
             else:
                 old = f"{staging}_old"
                 self._execute(spark, self._rename(table, old), self._rename(staging, table), f"DROP TABLE {old}")
@@ -102,8 +101,10 @@ class Database:
 
     def split_of(self, spark: SparkSession, table: str) -> Split | None:
         """The configured split of a table, or else its buckets if it has them."""
-        columns = spark.read.format("jdbc").options(**self._options(table)).load().columns
-        return self.splits.get(table, BUCKETS if BUCKETS.column in columns else None)
+        return self.splits.get(table, BUCKETS if BUCKETS.column in self._columns(spark, table) else None)
+
+    def _columns(self, spark: SparkSession, table: str) -> list[str]:
+        return spark.read.format("jdbc").options(**self._options(table)).load().columns
 
     @contextmanager
     def _staging_table(self, rows: DataFrame, table: str, key: str) -> Iterator[str]:
@@ -119,6 +120,14 @@ class Database:
             if self.has_table(spark, staging):
                 self._execute(spark, f"DROP TABLE {staging}")
 
+    def _insert(self, spark: SparkSession, staging: str, table: str, columns: list[str]) -> str:
+        """The statement that copies these columns, however the table spells them, and the bucket if it has one."""
+        quote = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
+        spelt = {name.lower(): name for name in self._columns(spark, table)}
+        sources = [*columns, BUCKETS.column] if BUCKETS.column in spelt else columns
+        targets = ", ".join(quote(spelt.get(name.lower(), name)) for name in sources)
+        return f"INSERT INTO {table} ({targets}) SELECT {', '.join(map(quote, sources))} FROM {staging}"
+
     def _rename(self, table: str, name: str) -> str:
         if self.url.startswith(("jdbc:derby:", "jdbc:db2:")):
             return f"RENAME TABLE {table} TO {name}"

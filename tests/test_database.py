@@ -69,3 +69,4 @@ def test_orders_follow_a_sales_table_that_someone_else_keeps(spark, tmp_path, se
 
     assert_same_rows(after_another_sale(), [("A", "A", None, None, 10.0, 3.0, 0.0, 30.0, 0, 2, 0, 1)])
     assert_same_rows(after_another_sale(), [("A", "A", None, None, 10.0, 7.0, 0.0, 70.0, 2, 2, 1, 1)])
+    assert database.load(lines, "sales", key="invoice", mode="append") == LoadReport(2, 1, 3, refused=False)
