@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from restock import DEFAULTS, Market
-from restock.plans import publishing, reports
+from restock.plans import publishing, purchasing, reports
 from tests.helpers import column_by_key, csv_rows, item, sale, stock_bin, write_tables
 
 
@@ -133,3 +133,15 @@ def test_a_rerun_replaces_its_day_even_with_no_rows(spark, shop, settings, tmp_p
     folder = f"{settings.output_dir}/reports/danger_zone"
     assert len(csv_rows(f"{folder}/snapshot_date=2026-05-30")) == 6
     assert csv_rows(f"{folder}/snapshot_date=2026-05-31") == []
+
+
+def test_a_rules_table_may_name_any_number_of_markets(spark, tmp_path):
+    rules = [{"market": f"m{n}", "rule_kind": "company", "rule_value": f"Co {n}"} for n in range(10_001)]
+    data_dir = write_tables(
+        tmp_path,
+        market_rules=rules,
+        invoice_lines=[sale("A", "2026-05-01", 9, company="Co 7")],
+        stock_bins=[stock_bin("A", "Store", 2)],
+    )
+    demands = column_by_key(purchasing.demand_by_market_rules(spark, data_dir), "demand_2_month", "market")
+    assert demands == {rule["market"]: -2 for rule in rules} | {"m7": 4}
