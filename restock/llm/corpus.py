@@ -33,7 +33,8 @@ def word_count(text: Column) -> Column:
 
 def row_key() -> Column:
     """What ties a verdict to its row. Unlike ``doc_id`` alone, it also works where ids are null or reused."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The hash is nullable, as it is once stored. A join would otherwise cast the key and shuffle its rows again.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 def row_identity() -> list[Column]:

@@ -1,5 +1,6 @@
 """Source targets, the apportionment of blocks, and the documents that fill them."""
 
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from restock.llm import mixing
+from restock.llm.corpus import read_corpus_table
 from restock.llm.mixing import MixSettings
 from tests.llm.corpora import assert_documents, doc, frame, prose, read_rows, words_of
 
@@ -37,6 +39,16 @@ def test_sources_come_near_their_targets(spark, sample_dir):
     assert taken == pytest.approx(targets, rel=0.01)
 
 
+def test_the_texts_are_shuffled_once(spark, sample_dir, capsys):
+    docs = read_corpus_table(spark, sample_dir)
+    mixed = mixing.mixed_documents(docs, mixing.mix_sources(docs))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    mixed.explain("formatted")
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput(.*)", capsys.readouterr().out)
+    assert sum("text#" in columns or "valueSet#" in columns for columns in shuffled) == 1, shuffled
+
+
 def test_shard_quotas_are_those_of_seat_by_seat_apportionment(spark):
     weights, documents = {"a": 5, "b": 3, "c": 1, "d": 7}, {"a": 20, "b": 20, "c": 20, "d": 1}
     docs = [doc(100 * weights[name] + n, prose(n, 25), name) for name in weights for n in range(documents[name])]
