@@ -89,6 +89,8 @@ def map_texts(
                     places, *values = zip(*found)
                     kept = [column.take(pa.array(places)) for column in part.drop_columns("text").columns]
                     yield pa.record_batch([*kept, *map(pa.array, values, types)], names=names)
+            # Python workers are reused, and Arrow would keep the peak of one job through all later ones.
+            pa.default_memory_pool().release_unused()
 
     encoded = rows.withColumn("text", text_or_empty().cast("binary"))
     return encoded.mapInArrow(run, StructType([*carried.schema, *added]))

@@ -60,7 +60,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
                 yield index, start, min(window, tokens - start), tokens, ids[start * size : (start + window) * size]
 
     fields = "start long, length long, doc_tokens long, ids binary"
-    return map_texts(docs.select("doc_id", "text"), cut, fields, slice_bytes=10 << 20)
+    return map_texts(docs.select("doc_id", "text"), cut, fields, slice_bytes=5 << 20)
 
 
 class _Memo:
