@@ -54,7 +54,7 @@ class Mix:
     sources: DataFrame
     # stream, block, first_word, last_word, seat, shard: one row per block of the mix.
     blocks: DataFrame
-    # row_key, row, size, epoch, start, words, seat, shard: the words that each block takes from a document.
+    # row_key, row, stream, size, epoch, start, words, seat, shard: the words that each block takes from a document.
     spans: DataFrame
 
     def shard_quotas(self) -> DataFrame:
@@ -166,6 +166,7 @@ def select_spans(documents: DataFrame, blocks: DataFrame, block_words: int, sett
     return offered.join(blocks, ["stream", "block"]).select(
         "row_key",
         "row",
+        "stream",
         "size",
         "epoch",
         (begin - F.col("first")).alias("start"),
@@ -181,11 +182,13 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     Where it takes only the first words of a document, that copy's text ends after them.
     """
     key, cuts, cut = (unused_name(docs, name) for name in ("row_key", "cuts", "cut"))
-    copies = mix.spans.groupBy("row_key", "row", "size", "epoch").agg(F.sum("words").alias("words"))
+    copies = mix.spans.groupBy("row_key", "row", "stream", "size", "epoch").agg(F.sum("words").alias("words"))
     length = F.struct("words", (F.col("words") < F.col("size")).alias("short"))
-    # Repeated rows are told apart by a number that ``docs`` lacks, so one of them stands for all.
-    wanted = copies.groupBy(F.col("row_key").alias(key), "row").agg(F.collect_list(length).alias(cuts)).drop("row")
-    taken = docs.withColumn(key, row_key()).dropDuplicates([key]).join(wanted, key).withColumn(cut, F.explode(cuts))
+    # Repeated rows are told apart by a number that ``docs`` lacks, so one of them stands for all in its source.
+    planned_key = F.col("row_key").withField("source", F.col("stream.source"))
+    wanted = copies.groupBy(planned_key.alias(key), "row").agg(F.collect_list(length).alias(cuts)).drop("row")
+    different = docs.withColumn(key, row_key().withField("source", F.col("source"))).dropDuplicates([key])
+    taken = different.join(wanted, key).withColumn(cut, F.explode(cuts))
     spaced_words = F.split("text", f"(?<={NON_SPACE})(?={SPACE})")
     shortened = F.array_join(F.slice(spaced_words, 1, F.col(cut)["words"].cast("int")), "")
     return with_text(taken, F.when(F.col(cut)["short"], shortened).otherwise(F.col("text"))).drop(key, cuts, cut)

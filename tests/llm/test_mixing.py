@@ -85,3 +85,11 @@ def test_mixed_documents_are_repeated_dropped_or_cut_the_same_way_in_any_row_ord
     texts = {one["doc_id"]: one["text"] for one in docs}
     assert all(texts[one["doc_id"]].startswith(one["text"]) and one["n_chars"] == len(one["text"]) for one in mixed)
     assert max(Counter(one["source"] for one in mixed if one not in docs).values()) == 1
+
+
+def test_a_document_in_two_sources_is_taken_from_each_under_that_source(spark):
+    sources = ["a", "b", None]
+    docs = frame(spark, [doc(doc_id, prose(1, 10), source) for doc_id in (1, None) for source in sources])
+    mixed = assert_documents(mixing.mixed_documents(docs, mixing.mix_sources(docs)))
+    taken = [sum(len(words_of(one["text"])) for one in mixed if one["source"] == source) for source in sources]
+    assert taken == [10, 20, 30]
