@@ -7,10 +7,14 @@
    copies with one comparison per member.
 4. In buckets that still span several components, Hamming distances rule out most pairs, block by block.
    The others are verified, nearest first, until none is left.
+
+That is ``similar_components``. ``similar_pairs`` lists the links themselves, so it skips no comparison.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +32,38 @@ from restock.session import staged
 _KEY_SKETCH = "n_shingles long, own_band boolean, band int, spare int, n_keys int, keys binary"
 _BIT_SKETCH = "n_shingles long, band int, parity binary"
 _CANDIDATE = "doc_id long, partner long, more boolean"
+_LINK = "doc_id long, partner long, jaccard double"
+
+
+@dataclass(frozen=True)
+class Links:
+    """All links of a corpus. Identical texts are not expanded into pairs: the smallest id stands for them."""
+
+    # doc_id, partner, jaccard: each pair of similar originals once, the larger id first.
+    pairs: DataFrame
+    # doc_id, original, copies: each id, the one that stands for it, and how many ids that stands for.
+    membership: DataFrame
+
+    def counts(self) -> DataFrame:
+        """``doc_id, original, n_links``: how many other documents each is linked with, identical ones included."""
+        originals = self.membership.where(F.col("doc_id") == F.col("original"))
+        both_ways = self.pairs.select("doc_id", "partner").union(self.pairs.select("partner", "doc_id"))
+        reached = (
+            both_ways.join(originals.select(F.col("original").alias("partner"), "copies"), "partner")
+            .groupBy(F.col("doc_id").alias("original"))
+            .agg(F.sum("copies").alias("similar"))
+        )
+        n_links = (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("n_links")
+        return self.membership.join(staged(reached), "original", "left").select("doc_id", "original", n_links)
+
+
+class _Bucketed(NamedTuple):
+    """The stored results of the first two steps. ``texts`` has those of the ``members`` and few others."""
+
+    rows: DataFrame
+    sketches: DataFrame
+    members: DataFrame
+    texts: DataFrame
 
 
 def similar_components(
@@ -49,17 +85,7 @@ def similar_components(
     A row without an id cannot be linked: it is kept, with a null size and component. Other columns are
     ignored, and no rows give no rows.
     """
-    docs = docs.select("doc_id", "text")
-    rows = staged(_with_originals(docs))
-    originals = rows.withColumn("kept", F.expr("(stands AND original = doc_id) IS TRUE"))
-
-    def texts_of(some: DataFrame) -> DataFrame:
-        return kept_rows(some, originals).select(F.col("doc_id").cast("long"), "text")
-
-    sketches = staged(map_texts(texts_of(docs), partial(_key_sketches, similarity=similarity), _KEY_SKETCH))
-    members = staged(_by_leader(staged(bucket_members(sketches, keys_per_shard))))
-    texts = staged(texts_of(rows_among(docs, members, "doc_id")))
-
+    rows, sketches, members, texts = _bucketed(docs, similarity, keys_per_shard)
     components = merge_components(_verified(_pairs_with_leaders(members), texts, similarity))
     partners = first_partners
     while not (members := staged(_in_split_buckets(members, components))).isEmpty():
@@ -83,6 +109,26 @@ def similar_components(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), keys_per_shard: int = KEYS_PER_SHARD, block_size: int = 512
+) -> Links:
+    """Every link between different texts with its Jaccard index, for audits and for choosing a threshold.
+
+    The work is spread in blocks, but the answer itself grows with the square of a group of near copies.
+    To deduplicate, use ``similar_components``, which also says what becomes of odd rows. Rows without an
+    id are left out here.
+    """
+    rows, _, members, texts = _bucketed(docs, similarity, keys_per_shard)
+    # With every document in a component of its own, no comparison is saved.
+    apart = with_group_values(members, ["bucket"], "doc_id", members=(F.sum, F.lit(1))).withColumns(
+        {"component_id": F.col("doc_id"), "outsider": F.lit(True), "outsiders": F.col("members")}
+    )
+    candidates = _candidates(staged(apart), texts, similarity, block_size, partners=None)
+    pairs = _verified(staged(candidates.select("doc_id", "partner").distinct()), texts, similarity)
+    membership = with_group_values(rows.where("stands"), ["original"], "doc_id", copies=(F.sum, F.lit(1)))
+    return Links(staged(pairs), staged(membership.select("doc_id", "original", "copies")))
+
+
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``similar_components`` keeps, one of each group, with all their columns."""
     return kept_rows(docs, staged(similar_components(docs, similarity)))
@@ -93,6 +139,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_components(read_corpus_table(spark, data_dir)).drop("row_key")
 
 
+def _bucketed(docs: DataFrame, similarity: Similarity, keys_per_shard: int) -> _Bucketed:
+    docs = docs.select("doc_id", "text")
+    rows = staged(_with_originals(docs))
+    originals = rows.withColumn("kept", F.expr("(stands AND original = doc_id) IS TRUE"))
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        return kept_rows(some, originals).select(F.col("doc_id").cast("long"), "text")
+
+    sketches = staged(map_texts(texts_of(docs), partial(_key_sketches, similarity=similarity), _KEY_SKETCH))
+    members = staged(_by_leader(staged(bucket_members(sketches, keys_per_shard))))
+    return _Bucketed(rows, sketches, members, staged(texts_of(rows_among(docs, members, "doc_id"))))
+
+
 def _with_originals(docs: DataFrame) -> DataFrame:
     """Each row's ``original``, the smallest id with the same text, and whether the row ``stands`` for its own id."""
     content = F.when(F.col("text").rlike(NON_SPACE), F.unhex(F.sha2("text", 256)))
@@ -135,19 +194,20 @@ def _pairs_with_leaders(members: DataFrame) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose texts are similar indeed."""
+    """The pairs whose texts are similar indeed, with their ``jaccard`` index."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = [similarity.holds(one.as_py(), two.as_py()) for one, two in zip(batch["text"], batch["other"])]
-            yield batch.select(["doc_id", "partner"]).filter(pa.array(similar, pa.bool_()))
+            found = [similarity.verified(one.as_py(), two.as_py()) for one, two in zip(batch["text"], batch["other"])]
+            links = batch.select(["doc_id", "partner"]).append_column("jaccard", pa.array(found, pa.float64()))
+            yield links.drop_null()
 
     def texts_for(end: str) -> DataFrame:
         wanted, _ = split_by_filter(texts, pairs.select(F.col(end).alias("doc_id")), "doc_id")
         return wanted.select(F.col("doc_id").alias(end), F.col("text").cast("binary"))
 
     both = pairs.join(texts_for("partner").withColumnRenamed("text", "other"), "partner")
-    return both.join(texts_for("doc_id"), "doc_id").mapInArrow(verify, "doc_id long, partner long")
+    return both.join(texts_for("doc_id"), "doc_id").mapInArrow(verify, _LINK)
 
 
 def _in_split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
@@ -165,11 +225,12 @@ def _in_split_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _candidates(
-    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int, partners: int
+    members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int, partners: int | None
 ) -> DataFrame:
     """Pairs across components that the Hamming bound allows; ``more`` says that further ones were put off.
 
-    In a bucket, each block of outsiders meets each block of members in a task of its own.
+    In a bucket, each block of outsiders meets each block of members in a task of its own. There an outsider
+    takes its nearest ``partners``, or all of them if that is None.
     """
     wanted = rows_among(texts, members, "doc_id")
     sketches = map_texts(wanted, partial(_bit_sketches, similarity=similarity), _BIT_SKETCH)
@@ -191,7 +252,7 @@ def _candidates(
     )
 
 
-def _compare_block(block: pa.Table, similarity: Similarity, partners: int) -> pa.Table:
+def _compare_block(block: pa.Table, similarity: Similarity, partners: int | None) -> pa.Table:
     names = ("doc_id", "component_id", "outsider", "n_shingles", "asks")
     ids, component, outsider, sizes, asks = (block[name].to_numpy() for name in names)
     parity = np.frombuffer(b"".join(block["parity"].to_pylist()), np.uint64).reshape(len(block), -1)
@@ -202,6 +263,7 @@ def _compare_block(block: pa.Table, similarity: Similarity, partners: int) -> pa
         distance = np.maximum(distance, np.abs(sizes[others] - sizes[one]))
         possible = distance <= similarity.max_difference(sizes[one], sizes[others])
         nearest = ids[others[possible]][np.argsort(distance[possible])].tolist()
-        found += [(ids[one], partner, len(nearest) > partners) for partner in nearest[:partners]]
+        chosen = nearest[:partners]
+        found += [(ids[one], partner, len(chosen) < len(nearest)) for partner in chosen]
     pair = pa.struct({"doc_id": pa.int64(), "partner": pa.int64(), "more": pa.bool_()})
     return pa.Table.from_struct_array(pa.array(found, pair))

@@ -37,11 +37,12 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs a word, and the percentage must lie between 1 and 100")
 
-    def holds(self, text: bytes, other: bytes) -> bool:
-        """The exact answer, from the words themselves."""
+    def verified(self, text: bytes, other: bytes) -> float | None:
+        """The exact Jaccard index, from the words themselves, or None if the texts are not similar."""
         one, two = self._shingles(text), self._shingles(other)
         shared = len(one & two)
-        return shared > 0 and 100 * shared >= self.percent * (len(one) + len(two) - shared)
+        either = len(one) + len(two) - shared
+        return shared / either if shared > 0 and 100 * shared >= self.percent * either else None
 
     def max_difference(self, size: int | np.ndarray, other_size: int | np.ndarray) -> int | np.ndarray:
         """The largest symmetric difference of similar sets with these sizes."""

@@ -15,12 +15,17 @@ from restock.llm.parity_sketch import Similarity
 from tests.llm.corpora import assert_documents, doc, frame, prose, read_rows, words_of
 
 
-def plain_components(docs: list[dict], width: int = 5, percent: int = 80) -> list[tuple[int, int, int]]:
+def plain_shingles(docs: list[dict], width: int = 5) -> dict[int, set[str]]:
     sets = {}
     for one in docs:
         words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), one["text"] or ""))
         starts = range(max(1, len(words) - width + 1) if words else 0)
         sets[one["doc_id"]] = {" ".join(words[start : start + width]) for start in starts}
+    return sets
+
+
+def plain_components(docs: list[dict], width: int = 5, percent: int = 80) -> list[tuple[int, int, int]]:
+    sets = plain_shingles(docs, width)
     groups = {doc_id: {doc_id} for doc_id in sets}
     for one, other in combinations(sorted(sets, key=lambda doc_id: len(sets[doc_id])), 2):
         if sets[one] and 100 * len(sets[one]) >= percent * len(sets[other]):
@@ -60,6 +65,30 @@ def test_borderline_pairs_match_with_the_smallest_blocks(spark, width, percent):
     assert sorted(tuple(row)[:3] for row in found.collect()) == plain_components(docs, width, percent)
 
 
+def test_pairs_and_link_counts_match_all_pairs(spark):
+    docs = borderline_documents()
+    docs += [*(doc(1000 + n, one["text"]) for n, one in enumerate(docs[:30])), docs[0], doc(900, None), doc(901, "")]
+    sets = plain_shingles(docs)
+    expected = {
+        (other, one): shared / either
+        for one, other in combinations(sorted(sets), 2)
+        for shared, either in [(len(sets[one] & sets[other]), len(sets[one] | sets[other]))]
+        if shared and 100 * shared >= 80 * either
+    }
+    links = jaccard_join.similar_pairs(frame(spark, [*docs, doc(None, docs[0]["text"])]).coalesce(2), block_size=7)
+    counts = links.counts().collect()
+    originals = {row.original for row in counts}
+    between_originals = [(*pair, jaccard) for pair, jaccard in expected.items() if originals >= set(pair)]
+    assert sorted(map(tuple, links.pairs.collect())) == sorted(between_originals)
+    n_links = [(doc_id, sum(doc_id in pair for pair in expected)) for doc_id in sorted(sets)]
+    assert sorted((row.doc_id, row.n_links) for row in counts) == n_links
+
+
+def test_no_rows_have_no_links(spark):
+    links = jaccard_join.similar_pairs(frame(spark, []))
+    assert links.pairs.isEmpty() and links.counts().isEmpty()
+
+
 def test_odd_rows_keep_one_document_of_each_group(spark):
     long = prose(1, 40_000)
     staying = [doc(1, None), doc(2, ""), doc(3, ""), doc(4, "Two words"), doc(5, "É"), doc(6, "é"), doc(7, long)]
