@@ -36,7 +36,7 @@ _ENTRY = (
     "file string, offset long, length long, problem string, "
     "headers map<string, string>, http_head string, payload binary"
 )
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _TASK_BYTES = 4 << 20, 128 << 20
 
 
 def page_records(pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 100) -> DataFrame:
@@ -96,23 +96,28 @@ def write_archives(records: DataFrame, folder: str, level: int = 3) -> int:
     return records.select("record").mapInArrow(write, "records long").agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, folder: str, max_block_bytes: int = 1 << 28) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, max_block_bytes: int = 1 << 28, range_bytes: int = 2 << 30
+) -> DataFrame:
     """Every valid record of the folder's ``.warc`` and ``.warc.gz`` files, and every gap between them.
 
     Returns ``file, offset, length, problem, headers, http_head, payload``. A gap is a row with a ``problem``;
     a block above ``max_block_bytes`` becomes one too. ``payload`` is the whole block unless that is an HTTP
-    message. Each file is streamed by one task. Empty files and folders give no rows.
+    message. Empty files and folders give no rows.
+
+    Tasks share a file in ranges of ``range_bytes``, which should be several times ``max_block_bytes``. A file
+    that is gzipped as a whole, and not record by record, cannot be shared: give it a range of its full size.
     """
     schema = StructType.fromDDL(_ENTRY)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, held = [], 0
-        for uri in chain.from_iterable(batch["path"].to_pylist() for batch in batches):
-            files, path = arrow_location(uri)
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            files, path = arrow_location(part["path"])
             with io.BufferedReader(files.open_input_file(path), 1 << 20) as file:
-                for entry in salvage(file, max_block_bytes):
-                    rows.append(_as_row(uri, entry))
+                for entry in salvage(file, max_block_bytes, part["start"], part["start"] + range_bytes):
+                    rows.append(_as_row(part["path"], entry))
                     held += len(entry.block or b"") + entry.length
                     if held >= _BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -120,7 +125,10 @@ def read_archives(spark: SparkSession, folder: str, max_block_bytes: int = 1 <<
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     listing = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return listing.select("path").mapInArrow(read, schema)
+    starts = F.sequence(F.lit(0), F.greatest(F.col("length") - 1, F.lit(0)), F.lit(range_bytes))
+    ranges = listing.select("path", F.explode(starts).alias("start"))
+    tasks = max(spark.sparkContext.defaultParallelism, (listing.agg(F.sum("length")).first()[0] or 0) // _TASK_BYTES)
+    return ranges.repartitionByRange(tasks, "path", "start").mapInArrow(read, schema)
 
 
 def quarantine_gaps(entries: DataFrame, log_folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import io
+import math
 import re
 import zlib
 from collections.abc import Iterator
@@ -28,26 +29,34 @@ class _Damage(Exception):
     """What stands here fails a check."""
 
 
-def salvage(file: BinaryIO, max_block_bytes: int) -> Iterator[Entry]:
+def salvage(file: BinaryIO, max_block_bytes: int, start: int = 0, end: float = math.inf) -> Iterator[Entry]:
     """The records that pass all checks and the gaps between them, without holding the file in memory.
 
     The checks are the gzip checksum, the version line, the header syntax, the mandatory headers, the
     length, the closing blank lines and the block digest. After a failure, every later gzip signature and
     version line is tried until one starts a valid record. Header names are returned in lower case.
+
+    Only the records that begin from ``start`` and before ``end`` are returned, each with the gap behind it,
+    so adjoining ranges add up to the whole file. Reading begins more than the longest record ahead of
+    ``start``, lest an archive inside a payload be taken for records of this one.
     """
-    size, position, gap = file.seek(0, io.SEEK_END), 0, None
-    while position < size:
+    position = max(0, start - (max_block_bytes + _MAX_HEADER_BYTES) * 9 // 8)
+    size, gap, in_range = file.seek(0, io.SEEK_END), None, start == 0
+    while position < size and (in_range or position < end):
         try:
             for record in _records_at(file, position, max_block_bytes):
-                if gap:
+                if gap and in_range:
                     yield gap._replace(length=position - gap.offset)
-                gap = None
-                yield record
+                if position >= end:
+                    return
+                gap, in_range = None, position >= start
+                if in_range:
+                    yield record
             position += record.length
         except (_Damage, zlib.error) as problem:
             gap = gap or Entry(position, 0, str(problem))
             position = _next_start(file, position + 1)
-    if gap:
+    if gap and in_range:
         yield gap._replace(length=size - gap.offset)
 
 

@@ -6,11 +6,14 @@ import hashlib
 import io
 import random
 from datetime import UTC, datetime
+from functools import partial
+from itertools import chain
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from restock.llm import warc
+from restock.llm import warc, warc_salvage
 from restock.llm.warc_salvage import salvage
 from tests.llm.corpora import assert_starts_like_sql, prose
 
@@ -27,8 +30,8 @@ ODD = [
 ]
 
 
-def record(number: int) -> bytes:
-    block = prose(number, 30).encode()
+def record(number: int, block: bytes = b"") -> bytes:
+    block = block or prose(number, 30).encode()
     digest = base64.b32encode(hashlib.sha1(block).digest())
     head = b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:x:%d>\r\nNote: one\r\n two\r\n" % number
     return head + b"WARC-Block-Digest: sha1:%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (digest, len(block), block)
@@ -102,6 +105,26 @@ def test_a_gap_names_the_failed_check(damaged, problem):
     assert (first.headers["note"], last.headers["warc-record-id"]) == ("one two", "<urn:x:2>")
 
 
+@pytest.mark.parametrize("pack", [bytes, gzip.compress, partial(gzip.compress, compresslevel=0)])
+def test_ranges_add_up_to_the_whole_file_despite_damage_and_nested_archives(monkeypatch, pack):
+    monkeypatch.setattr(warc_salvage, "_MAX_HEADER_BYTES", 300)
+    nested = pack(record(1, record(2) + gzip.compress(record(3)) + b"end"))
+    chance, parts = random.Random(0), [pack(record(0)), nested, nested[:-30], pack(record(4))[9:], bytes(3000)]
+    for _ in range(60):
+        data, step = b"".join(chance.choices(parts, k=20)), chance.choice([97, len(parts[0]), 1500, 4000])
+        ranges = [salvage(io.BytesIO(data), 1000, start, start + step) for start in range(0, len(data), step)]
+        assert list(chain(*ranges)) == list(salvage(io.BytesIO(data), 1000))
+
+
+def test_one_large_file_is_shared_by_many_tasks(spark, tmp_path):
+    data = b"".join(gzip.compress(record(number))[: None if number % 7 else 60] for number in range(100))
+    (tmp_path / "large.warc.gz").write_bytes(data)
+    entries = warc.read_archives(spark, str(tmp_path), range_bytes=2000)
+    rows = entries.select("offset", "length", "problem", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:3] for row in rows) == [entry[:3] for entry in read(data)]
+    assert len({row.task for row in rows}) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 def test_gaps_are_logged_and_records_returned(spark, tmp_path):
     (tmp_path / "cut.warc").write_bytes(record(0) + record(1)[:50])
     (tmp_path / "one-member.warc.gz").write_bytes(gzip.compress(record(2) + record(3)))
