@@ -83,14 +83,14 @@ def map_texts(
     names = [*carried.columns, *added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_spare_memory()
         for batch in batches:
             for part in _slices(batch, slice_bytes):
                 if found := list(compute(part["text"].to_pylist())):
                     places, *values = zip(*found)
                     kept = [column.take(pa.array(places)) for column in part.drop_columns("text").columns]
                     yield pa.record_batch([*kept, *map(pa.array, values, types)], names=names)
-            # Python workers are reused, and Arrow would keep the peak of one job through all later ones.
-            pa.default_memory_pool().release_unused()
+            _release_spare_memory()
 
     encoded = rows.withColumn("text", text_or_empty().cast("binary"))
     return encoded.mapInArrow(run, StructType([*carried.schema, *added]))
@@ -102,6 +102,12 @@ def binary_runs(values: np.ndarray, borders: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(borders) - 1, [None, offsets, pa.py_buffer(values)])
 
 
+def _release_spare_memory() -> None:
+    """Python workers are reused, and Arrow's and the system's allocator would each keep the peak of earlier jobs."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
     ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(), dtype=np.int64)
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1), len(batch)]

@@ -22,7 +22,8 @@ ID_TYPE = np.dtype("<u4")
 # Letters that no Unicode normalisation combines with each other or with ASCII.
 _PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _STEM_AND_REST = rf"^(?P<stem>{_PLAIN_LETTER}+)(?P<rest>(?:[[:punct:][:digit:]].*)?)$"
-_REMEMBERED = 1_000_000
+# Each slice of texts hashes the remembered words again, so these two set a task's memory and should grow together.
+_REMEMBERED, _SLICE_BYTES = 100_000, 512 << 10
 _WORDS_PER_CALL = 1000
 
 
@@ -60,7 +61,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
                 yield index, start, min(window, tokens - start), tokens, ids[start * size : (start + window) * size]
 
     fields = "start long, length long, doc_tokens long, ids binary"
-    return map_texts(docs.select("doc_id", "text"), cut, fields, slice_bytes=5 << 20)
+    return map_texts(docs.select("doc_id", "text"), cut, fields, _SLICE_BYTES)
 
 
 class _Memo:

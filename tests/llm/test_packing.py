@@ -57,6 +57,12 @@ def test_word_by_word_encoding_equals_whole_texts_on_random_characters(spark):
     assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == plain_ids(word_vocabulary(), docs)
 
 
+def test_more_words_than_a_task_remembers_keep_their_ids(spark):
+    docs = [doc(n, prose(n % 50, 4000)) for n in range(80)]
+    rows = token_pieces(frame(spark, docs).coalesce(1), word_vocabulary(), 100_000).collect()
+    assert [np.frombuffer(row.ids, "<u4").tolist() for row in rows] == plain_ids(word_vocabulary(), docs)
+
+
 def test_sequences_give_the_documents_back(spark):
     vocabulary = Vocabulary(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json", end_id=50256)
     docs = [doc(n, prose(n, n) + "\n\n") for n in range(40)]
