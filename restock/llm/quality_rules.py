@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -37,6 +38,9 @@ _SYMBOLS = b"#*$%&|<>"
 _DIGITS_TO_ZERO = bytes.maketrans(b"123456789", b"000000000")
 _MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _LINES = "lines array<struct<place: int, hash: long, words: int>>"
+_SKETCH_BYTES = 256
+# The documents that hold a line are compared in shards of about this many, so a very common line fills no task.
+_SHARD_DOCUMENTS = 100
 
 
 @dataclass(frozen=True)
@@ -51,6 +55,8 @@ class QualityLimits:
     max_line_share: float = 0.01
     # A document that loses more of its words than this is rejected.
     max_removed_percent: int = 50
+    # A line in more of a host's documents than this is removed whatever their share. Raise it to let the share count.
+    always_remove_above: int = 5
 
 
 def judge_documents(
@@ -59,7 +65,8 @@ def judge_documents(
     """Measure every text, find its boilerplate lines, and decide whether it stays.
 
     Lines are compared in lower case, with single spaces and every digit as 0. Documents with the same
-    lines count as one, so that being copied does not turn a text into boilerplate.
+    lines count as one, and so do near copies (two thirds of their word pairs in common, judged by a sketch),
+    so that being copied does not turn a text into boilerplate.
 
     Returns one row per input row: ``doc_id``, the measures ``n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words``, then ``base_failed`` (too short or too repetitive), ``kept``, ``removed_words``,
@@ -67,7 +74,7 @@ def judge_documents(
     Documents without a host form one host. Repeated rows get the same verdict, other columns are
     ignored, and no rows give no rows. Only hashes are shuffled.
     """
-    fields = ", ".join([*(f"{name} long" for name in _MEASURES), _LINES])
+    fields = ", ".join([*(f"{name} long" for name in _MEASURES), _LINES, "sketch binary"])
     measured = staged(map_texts(docs.select(_hosted_key(host).alias("row_key"), "text"), _measure, fields))
     measured = measured.withColumns({"host": F.col("row_key.host"), "content": F.xxhash64("lines.hash")})
     lines = measured.select("row_key", "host", "content", F.inline("lines"))
@@ -114,13 +121,51 @@ def _hosted_key(host: Column | str) -> Column:
 
 
 def _frequent_lines(measured: DataFrame, limits: QualityLimits) -> DataFrame:
-    """The ``host, hash`` of the lines above both limits."""
-    different = measured.groupBy("host", "content").agg(F.first(F.array_distinct("lines.hash")).alias("hashes"))
-    counts = different.select("host", F.explode("hashes").alias("hash")).groupBy("host", "hash").count()
-    common = staged(counts.where(F.col("count") > limits.max_line_documents))
-    hosts = staged(measured.groupBy("host").agg(F.count_distinct("content").alias("documents")))
-    frequent = F.col("count") > limits.max_line_share * F.col("documents")
-    return common.join(hosts, "host").where(frequent).select("host", "hash")
+    """The ``host, hash`` of the lines that are above their host's limit even when near copies count as one."""
+    contents = measured.groupBy("host", "content")
+    different = staged(contents.agg(F.first(F.array_distinct("lines.hash")).alias("hashes")))
+    lines = different.select("host", "content", F.explode("hashes").alias("hash"))
+    by_share = F.greatest(F.lit(limits.max_line_documents), limits.max_line_share * F.count("*"))
+    hosts = different.groupBy("host").agg(F.least(by_share, F.lit(limits.always_remove_above)).alias("allowed"))
+    counts = lines.groupBy("host", "hash").count()
+    common = staged(counts.where(F.col("count") > min(limits.max_line_documents, limits.always_remove_above)))
+    # A sketch is fetched once per document, and copied only for its common lines.
+    held = lines.join(common, ["host", "hash"]).groupBy("host", "content")
+    holders = (
+        held.agg(F.collect_list(F.struct("hash", "count")).alias("common"))
+        .join(contents.agg(F.first("sketch").alias("sketch")), ["host", "content"])
+        .select("host", "content", "sketch", F.inline("common"))
+    )
+    unrelated = staged(_count_unrelated(holders, limits.always_remove_above + 1))
+    return unrelated.join(staged(hosts), "host").where(F.col("unrelated") > F.col("allowed")).select("host", "hash")
+
+
+def _count_unrelated(holders: DataFrame, enough: int) -> DataFrame:
+    """For each line, how many of its holders are no near copies of each other. Counting ends at ``enough``."""
+    shard = F.pmod("content", F.ceil(F.col("count") / _SHARD_DOCUMENTS))
+    shards = holders.groupBy("host", "hash", shard).agg(_unrelated(F.collect_list("sketch"), enough).alias("found"))
+    merged = _unrelated(F.flatten(F.collect_list("found")), enough)
+    return shards.groupBy("host", "hash").agg(F.greatest(F.size(merged), F.max(F.size("found"))).alias("unrelated"))
+
+
+def _unrelated(sketches: Column, enough: int) -> Column:
+    """Pick, in sorted order, each sketch that is no near copy of one already picked, until there are ``enough``."""
+
+    def pick(picked: Column, sketch: Column) -> Column:
+        needless = (F.size(picked) >= enough) | F.exists(picked, lambda other: _near_copies(sketch, other))
+        return F.when(needless, picked).otherwise(F.array_append(picked, sketch))
+
+    return F.aggregate(F.sort_array(sketches), F.array().cast("array<binary>"), pick)
+
+
+def _near_copies(one: Column, other: Column) -> Column:
+    """Whether two sketches agree in two thirds of the places that either fills."""
+
+    def add_vote(votes: Column, place: Column) -> Column:
+        first, second = F.substring(one, place, 1), F.substring(other, place, 1)
+        return votes + F.when(first != second, -2).when(first != F.lit(b"\0"), 1).otherwise(0)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_SKETCH_BYTES)), F.lit(0), add_vote) >= 0
 
 
 def _measure(texts: list[bytes]) -> Iterator[tuple]:
@@ -133,12 +178,26 @@ def _measure(texts: list[bytes]) -> Iterator[tuple]:
                 lines.append((place, _line_hash(line_words), len(line_words)))
         word_chars = len(b"".join(words).decode(errors="replace"))
         symbols = len(text) - len(text.translate(None, _SYMBOLS))
-        yield index, len(words), word_chars, symbols, len(lines) - len(different), _repeated_words(words), lines
+        repeated_lines = len(lines) - len(different)
+        yield index, len(words), word_chars, symbols, repeated_lines, _repeated_words(words), lines, _sketch(text)
+
+
+def _normalised(text: bytes) -> bytes:
+    return text.decode(errors="replace").lower().encode().translate(_DIGITS_TO_ZERO)
 
 
 def _line_hash(words: list[bytes]) -> int:
-    lower_case = b" ".join(words).decode(errors="replace").lower().encode()
-    return xxh3_64_intdigest(lower_case.translate(_DIGITS_TO_ZERO)) - (1 << 63)
+    return xxh3_64_intdigest(_normalised(b" ".join(words))) - (1 << 63)
+
+
+def _sketch(text: bytes) -> bytes:
+    """A MinHash of all word pairs: they are dealt to places, and each keeps a byte of its least hash, or else 0."""
+    words = np.fromiter(map(xxh3_64_intdigest, _normalised(text).split()), np.uint64)
+    hashes, places = np.divmod(words[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:], np.uint64(_SKETCH_BYTES))
+    empty = np.iinfo(np.uint64).max
+    least = np.full(_SKETCH_BYTES, empty, np.uint64)
+    np.minimum.at(least, places.astype(np.intp), hashes)
+    return np.where(least == empty, 0, least % 255 + 1).astype(np.uint8).tobytes()
 
 
 def _repeated_words(words: list[bytes]) -> int:

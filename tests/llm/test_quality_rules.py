@@ -1,5 +1,7 @@
 """Quality measures, boilerplate lines and depleted documents."""
 
+import pytest
+
 from restock.llm import quality_rules
 from restock.llm.quality_rules import QualityLimits
 from tests.llm.corpora import assert_documents, assert_starts_like_sql, doc, frame, prose, write_documents
@@ -42,3 +44,31 @@ def test_a_line_must_exceed_both_limits(spark):
     removed = {row.doc_id: row.removed_lines for row in verdicts if row.removed_words}
     assert removed == dict.fromkeys(range(200, 203), [1, 2])
     assert all(row.kept for row in verdicts)
+
+
+def test_the_same_boilerplate_goes_in_a_small_and_in_a_hot_host(spark):
+    endings = [*["\nAll rights reserved."] * 31, *["\nAccept all cookies"] * 6, *["\nSee you soon"] * 5]
+    texts = [f"{prose(0, 10)}\n{MENU}", *(f"{prose(n)}\n{MENU}" for n in range(1, 6))]
+    texts += [prose(n) + ending for n, ending in enumerate(endings, 6)]
+    small = [doc(n, text, "small") for n, text in enumerate(texts)]
+    hot = [doc(n, text, "hot") for n, text in enumerate([*texts, *map(prose, range(100, 3600))], 100)]
+    verdicts = quality_rules.judge_documents(frame(spark, [*small, *hot])).collect()
+    removed = {row.doc_id: row.removed_lines for row in verdicts if row.removed_words}
+    assert removed == dict.fromkeys([*range(43), *range(100, 143)], [1])
+    assert {row.doc_id for row in verdicts if not row.kept} == {0, 100}
+
+
+@pytest.mark.parametrize("copies", [8, 2500])
+def test_near_copies_lose_their_boilerplate_but_not_their_own_lines(spark, copies):
+    def near_copy(n: int) -> str:
+        lines = [prose(line, 30).split() for line in range(4)]
+        for line in (n % 4, n // 4 % 4):
+            lines[line][n % 30] = prose(1000 + n, 1)
+        return "\n".join(map(" ".join, lines))
+
+    original = "\n".join(prose(line, 30) for line in range(4))
+    quoting = f"{prose(10)}\n{prose(0, 30)}"
+    texts = [original, *map(near_copy, range(copies)), quoting, *map(prose, range(11, 15))]
+    docs = frame(spark, [doc(n, f"{text}\nAccept all cookies") for n, text in enumerate(texts)])
+    kept = assert_documents(quality_rules.clean_documents(docs))
+    assert {one["doc_id"]: one["text"] for one in kept} == dict(enumerate(texts))
