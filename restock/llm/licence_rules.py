@@ -18,10 +18,13 @@ class Rule(NamedTuple):
 # From the least to the most restrictive.
 CATEGORIES = ["public_domain", "permissive", "copyleft", "unknown", "no_derivatives", "non_commercial", "proprietary"]
 
-# A sentence is looked up only if it holds one of these, in any case.
+# A sentence is looked up only if it holds one of these, in any case, so every match of every pattern must hold one.
+# They are sought before normalisation, when anything may stand between words, so none may span two words.
 CUES = [
     *("licen", "reserved", "domain", "permission", "redistribut", "warrant", "advertis"),
-    *("commons", "gpl", "cc0", "cc by", "cc-by"),
+    *("endorse", "commons", "cc"),
+    # With "licen", these cover every form of a grant, whichever licence it names.
+    *("under", "governed", "subject"),
 ]
 
 _AFFIRMED = r"(?<!not )(?<!not be )(?<!n t )(?<!never )(?<!no longer )\b"

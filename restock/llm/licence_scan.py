@@ -20,7 +20,7 @@ def scan_licences(
     docs: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[Rule] = RULES,
-    cues: Sequence[str] = CUES,
+    cues: Sequence[str] | None = None,
 ) -> DataFrame:
     """Find the licences stated anywhere in each text.
 
@@ -28,14 +28,19 @@ def scan_licences(
     The ``rules`` are then tried in order against that sequence. A licence is named as in SPDX, with its
     version if the text gives one. A grant that completes no rule is ``Unknown``.
 
+    ``cues`` only save time: a sentence without any is passed over, so every possible match must hold one.
+    The built-in sentences bring such cues. With other ``sentences`` and no ``cues``, nothing is passed over.
+
     Returns ``doc_id, licence, category`` (of the most restrictive licence; of equals, the last by name),
     ``licences`` and ``sentence_ids`` (both in the order of the text). A text that is null, empty or without
     a licence has a null ``licence``, the category ``none`` and no ``licences``. Each row is scanned on its
     own, repeated or without an id as it may be, and other columns are ignored.
     """
+    if cues is None and sentences == SENTENCES:
+        cues = CUES
 
     def has_cue(text: Column) -> Column:
-        return reduce(or_, (text.contains(cue) for cue in cues))
+        return reduce(or_, (text.contains(cue) for cue in cues)) if cues else F.lit(True)
 
     parts = F.filter(F.split("text", _SENTENCE_END), lambda part: part.rlike(r"\p{L}{2}"))
     normalised = F.transform(parts, lambda part: F.when(has_cue(part), _normalised(part)))

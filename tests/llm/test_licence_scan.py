@@ -2,6 +2,7 @@
 
 import textwrap
 
+from restock.llm.licence_rules import OTHER_GRANT, SENTENCES, Rule
 from restock.llm.licence_scan import document_licences, scan_licences
 from tests.llm.corpora import doc, frame, prose, read_rows
 
@@ -87,3 +88,47 @@ def test_repeated_nameless_and_no_rows(spark):
     rows = scan_licences(frame(spark, [doc(None, "CC0", None)] * 2)).collect()
     assert [row.licence for row in rows] == ["CC0-1.0"] * 2
     assert scan_licences(frame(spark, [])).isEmpty()
+
+
+def test_short_and_oddly_spaced_notices_are_recognised(spark):
+    notices = {
+        "Released under MIT.": "MIT",
+        "Distributed under Apache 2.0.": "Apache-2.0",
+        "Available under MPL 2.0.": "MPL-2.0",
+        "Released under BSD 3-Clause.": "BSD-3-Clause",
+        "Text is available under the GFDL.": "GFDL",
+        "Available under CC\nBY-NC 4.0": "CC-BY-NC-4.0",
+        "Available under CC\u00a0BY-NC 4.0": "CC-BY-NC-4.0",
+    }
+    rows = scan_licences(frame(spark, [doc(*pair) for pair in enumerate(notices)])).collect()
+    assert [row.licence for row in sorted(rows)] == list(notices.values())
+
+
+def test_the_cues_hide_no_known_sentence(spark):
+    named = {name: name for name in ("mit", "isc", "apache", "mpl", "epl", "agpl", "lgpl", "gpl", "gfdl")}
+    named |= {"bsd_2": "simplified bsd", "bsd_3": "new bsd", OTHER_GRANT[0]: "the moon licence"}
+    grants = ["released under", "modify it under", "governed by", "subject to the terms of", "licence"]
+    commons = ["cc by", "creative commons attribution", "creativecommons org licenses by"]
+    examples = [
+        *((name, pattern) for name, pattern in SENTENCES.items() if pattern.replace(" ", "").isalpha()),
+        *((name, f"{grant} {licence}") for name, licence in named.items() for grant in grants),
+        *((name, name.replace("cc_by", start)) for name in SENTENCES if "cc_by" in name for start in commons),
+        *(("cc0", words) for words in ("cc0", "creative commons zero")),
+        ("mit_notice", "this permission notice shall be included in all copies"),
+        ("isc_grant", "permission to use copy modify and distribute this software for any purpose"),
+        ("isc_as_is", "the software is provided as is and nobody disclaims all warranties"),
+        ("bsd_as_is", "this software is provided by nobody as is and any express or implied warranties"),
+        ("public_domain", "placed in the public domain"),
+    ]
+    assert {name for name, _ in examples} == {*SENTENCES, OTHER_GRANT[0]}
+    spaced = [(name, text.upper().replace(" ", gap)) for name, text in examples for gap in (*" \n\u00a0-_", "\n * ")]
+    docs = frame(spark, [doc(n, text) for n, (_, text) in enumerate(spaced)])
+    gated, ungated = (sorted(scan.collect()) for scan in (scan_licences(docs), scan_licences(docs, cues=[""])))
+    assert gated == ungated
+    assert all(name in row.sentence_ids for (name, _), row in zip(spaced, gated, strict=True))
+
+
+def test_a_callers_own_sentences_need_no_cues(spark):
+    docs = frame(spark, [doc(1, "Buy me a beer.")])
+    found = scan_licences(docs, {"beer": "buy me a beer"}, [Rule("Beerware", "permissive", "beer")])
+    assert found.first().licence == "Beerware"
