@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.byte_network import ByteFilters, Dense, add_by_owner, train, windows_of
 from restock.llm.corpus import fold, map_texts, read_corpus_table
-from restock.llm.training_sample import draw_sample
+from restock.llm.training_sample import StoredSample, store_sample
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 128
@@ -45,30 +45,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    docs: DataFrame, max_rows: int = 8000, windows_per_row: int = 4, filters: int = 16, steps: int = 1200, seed: int = 0
+    docs: DataFrame, max_rows: int = 8000, *, filters: int = 16, steps: int = 1200, seed: int = 0
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, on a sample of at most ``max_rows`` times ``windows_per_row`` windows.
+    """Learn from ``text`` and ``lang``, on crops from anywhere in a sample of at most ``max_rows`` documents.
 
     ``filters`` is the number for each width; use more for many languages. Rows without a language or
     without a letter teach nothing. If there are no others, the model knows no language.
     """
     labels = docs.where(F.col("text").rlike(_LETTER)).select("doc_id", F.col("lang").alias("label"))
-    sample = draw_sample(docs, labels, max_rows, windows_per_row, WINDOW_BYTES, seed)
+    sample = store_sample(docs, labels, max_rows, seed)
     random = np.random.default_rng(seed)
     model = LanguageModel(sample.labels, filters, random)
-    sizes = np.array([len(text) for text in sample.texts])
-
-    def gradients() -> list[np.ndarray]:
-        length = random.choice(_CROP_BYTES)
-        rows = random.integers(len(sizes), size=_BATCH_BYTES // length)
-        starts = random.integers(np.maximum(1, sizes[rows] - length + 1))
-        # Five zeros after a crop look to the widest filter like all the padding of a window.
-        padded = min(length + 5, WINDOW_BYTES)
-        crops = b"".join(sample.texts[row][at : at + length].ljust(padded, b"\0") for row, at in zip(rows, starts))
-        return model.gradients(np.frombuffer(crops, np.uint8).reshape(len(rows), -1), sample.targets[rows])
-
-    if sample.texts:
-        train(model.weights, gradients, steps, rate=0.02)
+    if len(sample.sizes):
+        batches = _drawn_crops(sample, steps, random)
+        train(model.weights, lambda: model.gradients(*next(batches)), steps, rate=0.02)
     return model
 
 
@@ -101,6 +91,20 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def _drawn_crops(sample: StoredSample, steps: int, random: np.random.Generator) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each step, the codes and targets of random crops. They are all read at once."""
+    lengths = random.choice(_CROP_BYTES, steps)
+    counts = _BATCH_BYTES // lengths
+    rows, row_lengths = random.integers(len(sample.sizes), size=counts.sum()), np.repeat(lengths, counts)
+    starts = random.integers(np.maximum(1, sample.sizes[rows] - row_lengths + 1))
+    pieces = iter(sample.read(rows, starts, row_lengths))
+    for length, batch in zip(lengths, np.split(rows, np.cumsum(counts))):
+        # Five zeros after a crop look to the widest filter like all the padding of a window.
+        padded = min(length + 5, WINDOW_BYTES)
+        crops = b"".join(next(pieces).ljust(padded, b"\0") for _ in batch)
+        yield np.frombuffer(crops, np.uint8).reshape(len(batch), -1), sample.targets[batch]
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)

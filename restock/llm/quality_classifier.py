@@ -1,6 +1,7 @@
 """A quality score for whole documents, from a convolutional network over overlapping chunks of bytes."""
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from restock.llm.byte_network import ByteFilters, Dense, add_by_owner, train, windows_of
 from restock.llm.corpus import fold, map_texts, read_corpus_table
-from restock.llm.training_sample import draw_sample
+from restock.llm.training_sample import StoredSample, store_sample
 
 # Chunks overlap by more than the widest filter, so every run of bytes is seen whole.
 CHUNK_BYTES, CHUNK_STRIDE = 128, 120
@@ -57,24 +58,28 @@ def fit_quality_model(
     steps: int = 400,
     seed: int = 0,
 ) -> QualityModel:
-    """Learn ``labels.quality`` from the texts, on a sample of at most ``max_rows`` times ``chunks_per_row`` chunks.
+    """Learn ``labels.quality`` from the texts, on a sample of at most ``max_rows`` documents.
+
+    Whenever a step uses a text, it draws ``chunks_per_row`` chunks anew from all of it.
 
     Only the labels 0 and 1 of existing documents count, and a document with both counts for both. The
     sample gives each label the same room, and weights restore their true shares. Without any label the
     model scores everything 0.5.
     """
     known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").alias("label"))
-    sample = draw_sample(docs, known, max_rows, chunks_per_row, CHUNK_STRIDE, seed)
+    sample = store_sample(docs, known, max_rows, seed)
     random = np.random.default_rng(seed)
     model = QualityModel(filters, random)
-    if sample.texts:
+    if len(sample.sizes):
         targets = np.array(sample.labels)[sample.targets]
         importance = sample.counts[sample.targets] / np.bincount(sample.targets)[sample.targets]
+        draws = random.integers(len(targets), size=(steps, 32))
+        batches, texts = iter(draws), _drawn_chunks(sample, draws.ravel(), chunks_per_row, random)
 
         def gradients() -> list[np.ndarray]:
-            rows = random.integers(len(targets), size=32)
+            rows = next(batches)
             weights = importance[rows] / importance.mean() / len(rows)
-            return model.gradients([sample.texts[row] for row in rows], targets[rows], weights)
+            return model.gradients(list(islice(texts, len(rows))), targets[rows], weights)
 
         train(model.weights, gradients, steps, rate=0.01)
     return model
@@ -101,5 +106,15 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def _drawn_chunks(sample: StoredSample, rows: np.ndarray, count: int, random: np.random.Generator) -> Iterator[bytes]:
+    """For each of the ``rows``, ``count`` random chunks of its text in their order, or all if it has no more."""
+    totals = np.maximum(1, -(-sample.sizes[rows] // CHUNK_STRIDE))
+    counts = np.minimum(count, totals)
+    chunks = [np.sort(random.choice(total, taken, replace=False)) for total, taken in zip(totals, counts)]
+    pieces = iter(sample.read(np.repeat(rows, counts), np.concatenate(chunks) * CHUNK_STRIDE, CHUNK_STRIDE))
+    for taken in counts.tolist():
+        yield b"".join(islice(pieces, taken))
+
+
 def _logistic(logits: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(logits / 2)) / 2

@@ -3,10 +3,12 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.llm.corpus import text_or_empty
+from restock.session import staged
 
 
 @dataclass(frozen=True)
@@ -19,6 +21,36 @@ class TrainingSample:
     counts: np.ndarray
 
 
+@dataclass(frozen=True)
+class StoredSample:
+    """Like ``TrainingSample``, but the texts stay whole in Spark. Text ``i`` has ``keys[i]`` and ``sizes[i]`` bytes."""
+
+    texts: DataFrame
+    keys: np.ndarray
+    sizes: np.ndarray
+    targets: np.ndarray
+    labels: list
+    counts: np.ndarray
+
+    def read(self, rows: np.ndarray, starts: np.ndarray, lengths: np.ndarray | int) -> list[bytes]:
+        """For each of the ``rows``, a piece of its text from a byte offset. It is shorter where the text ends."""
+        wanted = {"key": self.keys[rows], "start": starts + 1, "length": np.full(len(rows), lengths)}
+        wanted = self.texts.sparkSession.createDataFrame(pa.table({**wanted, "place": np.arange(len(rows))}))
+        piece = F.substring("text", F.col("start").cast("int"), F.col("length").cast("int"))
+        pieces = self.texts.join(F.broadcast(wanted), "key").select("place", piece.alias("piece"))
+        return [bytes(piece) for _, piece in sorted(pieces.collect())]
+
+
+def store_sample(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> StoredSample:
+    """The documents that ``draw_sample`` chooses, uncut, so that training can read from anywhere in them."""
+    texts, counts = _chosen_texts(docs, labels, max_rows, seed)
+    stored = staged(texts.withColumn("key", F.monotonically_increasing_id()))
+    rows = sorted(stored.select("label", "doc_id", "key", F.length("text")).collect())
+    places = {label: place for place, label in enumerate(counts)}
+    index = np.array([(key, size, places[label]) for label, _, key, size in rows], np.int64).reshape(-1, 3)
+    return StoredSample(stored, *index.T, list(counts), np.array(list(counts.values())))
+
+
 def draw_sample(
     docs: DataFrame, labels: DataFrame, max_rows: int, excerpts: int, excerpt_bytes: int, seed: int
 ) -> TrainingSample:
@@ -27,18 +59,22 @@ def draw_sample(
     A long text is represented by ``excerpts`` excerpts, evenly spread from its start to its end. Pairs
     with a null are left out, and repeated ones count once. The order of the rows does not matter.
     """
+    texts, counts = _chosen_texts(docs, labels, max_rows, seed)
+    rows = sorted(texts.select("label", "doc_id", _excerpts(excerpts, excerpt_bytes)).collect())
+    places = {label: place for place, label in enumerate(counts)}
+    targets = np.array([places[label] for label, _, _ in rows], np.int64)
+    return TrainingSample([bytes(text) for _, _, text in rows], targets, list(counts), np.array(list(counts.values())))
+
+
+def _chosen_texts(docs: DataFrame, labels: DataFrame, max_rows: int, seed: int) -> tuple[DataFrame, dict]:
+    """The sample's ``label, doc_id, text``, and the number of all documents with each label."""
     pairs = labels.select("doc_id", "label").dropna().distinct()
     counts = dict(sorted(pairs.groupBy("label").count().take(max_rows + 1)))
     if len(counts) > max_rows:
         raise ValueError(f"a sample of {max_rows} rows cannot hold every label")
-    rows = []
-    if counts:
-        chosen = F.broadcast(_lowest_lots(pairs, counts, max_rows // len(counts), seed))
-        texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).join(chosen, "doc_id")
-        rows = sorted(texts.groupBy("label", "doc_id").agg(F.min(_excerpts(excerpts, excerpt_bytes))).collect())
-    places = {label: place for place, label in enumerate(counts)}
-    targets = np.array([places[label] for label, _, _ in rows], np.int64)
-    return TrainingSample([bytes(text) for _, _, text in rows], targets, list(counts), np.array(list(counts.values())))
+    chosen = _lowest_lots(pairs, counts, max_rows // len(counts), seed) if counts else pairs.limit(0)
+    texts = docs.select("doc_id", text_or_empty().cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("label", "doc_id").agg(F.min("text").alias("text")), counts
 
 
 def _lowest_lots(pairs: DataFrame, counts: dict, room: int, seed: int) -> DataFrame:

@@ -106,3 +106,20 @@ def test_quality_of_odd_rows(spark):
     untaught = quality_classifier.fit_quality_model(docs, spark.createDataFrame([], LABELS))
     assert {row.score for row in quality_classifier.score_quality(odd, untaught).collect()} == {0.5}
     assert quality_classifier.score_quality(frame(spark, []), model).isEmpty()
+
+
+def test_quality_is_learnt_from_a_stretch_anywhere_in_a_text(spark):
+    clean = "the cat and the dog " * 300
+    # The junk is made up for the test.
+    spoilt = clean[:200] + "$$$ | ### " * 90 + clean[1100:]
+    docs, labels = frame(spark, [doc(0, spoilt), doc(1, clean)]), spark.createDataFrame([(0, 0), (1, 1)], LABELS)
+    bad, good = quality_classifier.fit_quality_model(docs, labels).probabilities([spoilt.encode(), clean.encode()])
+    assert bad < 0.3 and good > 0.6
+
+
+def test_languages_are_learnt_from_a_stretch_anywhere_in_a_text(spark):
+    figures = "1234 5678 "
+    words = {"el": "ο σκύλος και η γάτα " * 30, "en": "the cat and the dog " * 54, "ru": "кошка и собака тут " * 32}
+    docs = [doc(n, figures * 20 + text + figures * 400, lang=lang) for n, (lang, text) in enumerate(words.items())]
+    model = language_id.fit_language_model(frame(spark, docs))
+    assert model.probabilities([text.encode() for text in words.values()]).diagonal().min() > 0.9
