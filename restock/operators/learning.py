@@ -7,11 +7,12 @@ predicted from its own past, so no held-out sale can reach a prediction.
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from restock.functions.dates import month_start, timestamp
-from restock.functions.numbers import added
+from restock.functions.numbers import added, or_zero
+from restock.operators.history import demand_series
 from restock.operators.sales import SERIES, item_lines
 from restock.session import checkpointed, staged
 from restock.settings import Settings
@@ -32,28 +33,20 @@ def monthly_examples(months: DataFrame) -> DataFrame:
     ``origin`` counts the months until that quarter, so 0 is the row to predict. ``actual_units`` is what
     the next ``horizon`` months sold: three, or fewer where the held-out ones would begin. ``run_rate_units``
     is what the quarter before sold, and ``features`` say how much and how often the series had sold.
+
+    There are many times more examples than months with sales. Each is read off its own series' array and
+    passed on, so a task never holds them together, as it would if they were grouped or sorted.
     """
-    past = [
-        f"coalesce({figure} FILTER (WHERE units > 0 AND before BETWEEN {first} AND {last}), 0) AS {name}_{span}"
-        for span, (first, last) in _SPANS.items()
-        for name, figure in [("sold", "sum(units)"), ("best", "max(units)"), ("selling", "count(*)")]
-    ]
-    months = checkpointed(months)
+    series = staged(demand_series(months))
     # The sales records begin with the oldest month of any series.
-    recorded_months = months.agg(F.max("age")).scalar() - 2 - F.col("origin")
+    recorded_months = series.agg(F.max(F.array_size("units"))).scalar() - 3 - F.col("origin")
+    following = (F.when(F.col("horizon") > ahead, _units(-ahead)).otherwise(0.0) for ahead in range(3))
     return (
-        months.withColumn("oldest", F.max("age").over(Window.partitionBy(*SERIES)))
-        .where("oldest >= 3")
-        .selectExpr("*", "explode(sequence(0, oldest - 3)) AS origin")
-        # Months before the origin: the three that follow it are 0, -1 and -2.
-        .selectExpr("*", "age - origin - 2 AS before", "if(origin IN (1, 2), origin, 3) AS horizon")
-        .groupBy(*SERIES, "origin", "horizon")
-        .agg(
-            F.expr("max(before) AS known_months"),
-            F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN 1 - horizon AND 0), 0) AS actual_units"),
-            F.expr("coalesce(sum(units) FILTER (WHERE before BETWEEN 1 AND 3), 0) AS run_rate_units"),
-            *map(F.expr, past),
-        )
+        series.where("array_size(units) > 3")
+        .selectExpr("*", "explode(sequence(0, array_size(units) - 4)) AS origin")
+        .selectExpr("*", "array_size(units) - 3 - origin AS known_months", "if(origin IN (1, 2), origin, 3) AS horizon")
+        .withColumns({"actual_units": added(following), "run_rate_units": added(map(_units, (3, 2, 1)))})
+        .withColumns(_span_figures())
         .withColumn("recorded_months", recorded_months)
         .withColumn("features", F.array(*map(F.expr, _features())))
         .select(*SERIES, "origin", "horizon", "actual_units", "run_rate_units", "features")
@@ -107,6 +100,22 @@ def season_clusters(profiles: DataFrame, clusters: int = SEASON_CLUSTERS) -> Dat
     return assigned.select("item_code", "line_count", "peak_month", "cluster_id")
 
 
+def _units(before: int) -> Column:
+    """Net units so many months before the origin, or 0 before the series began. The next quarter is 0, -1 and -2."""
+    return or_zero(F.get("units", F.col("known_months") - before))
+
+
+def _span_figures() -> dict[str, Column]:
+    """Per span, the units of its selling months, those of the best one, and how many such months it has."""
+    figures = {}
+    for span, (first, last) in _SPANS.items():
+        sold = [F.greatest(_units(before), F.lit(0.0)) for before in range(first, last + 1)]
+        figures[f"sold_{span}"] = added(sold)
+        figures[f"best_{span}"] = F.greatest(*sold)
+        figures[f"selling_{span}"] = added((units > 0).cast("double") for units in sold)
+    return figures
+
+
 def _features() -> list[str]:
     """Quarterly levels on a log scale and shares of selling months, over the months that a series has had."""
     features = ["ln(known_months / recorded_months)"]

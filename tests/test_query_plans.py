@@ -5,7 +5,9 @@ import re
 import pytest
 
 from restock.functions.dates import posting_month
+from restock.operators import learning
 from restock.plans import audits, forecasting, maintenance, purchasing, reports, sales_analysis, sales_import
+from restock.session import staged
 from restock.streaming import live_reports
 from restock.workspace import Workspace
 from tests.helpers import assert_same_rows
@@ -80,3 +82,23 @@ def test_input_in_month_folders_is_pruned_and_gives_the_same_results(spark, odd_
 )
 def test_no_cross_join_forced_broadcast_single_task_or_python(spark, sample_dir, plan_of, job):
     assert not re.search("Cartesian|Broadcast|SinglePartition|Python|Arrow", plan_of(job(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("job", [forecasting.learned_demand_forecast])
+def test_training_examples_pass_through_a_task_without_being_held(spark, odd_dir, plan_of, monkeypatch, job):
+    plans = []
+
+    def watched(rows):
+        if "features" in rows.columns:
+            plans.append(plan_of(rows))
+        return staged(rows)
+
+    monkeypatch.setattr(learning, "staged", watched)
+    job(spark, odd_dir)
+    [plan] = plans
+    once_per_example, explode, _ = plan.partition("Generate explode")
+    assert explode and not re.search("Aggregate|Sort|Window", _without_subqueries(once_per_example))
+
+
+def _without_subqueries(plan):
+    return re.sub(r"(?m)^ *:.*$", "", plan)
