merge_stock_changes: drop refused pages without shuffling the records

Symptom: merge_stock_changes wrote and read 83 MB of shuffle for 18 MB of input.
Evidence: 17.6 MB of it moved every pulled record by response id, only for Spark to find afterwards that the list of trusted ids was small enough to broadcast.
Fix: A pull now stores the ids of its refused responses first and anti-joins them, so Spark knows their size when it plans; no broadcast is forced, and a long list still gets a shuffled join. Parsed records go into files of at most 100 pages, because the sort that follows now runs in the scan's tasks. All item and stock reloads share this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 272 s, shuffle 0.87 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 170 -> 168 MB; at 6 GB of input CPU 909 -> 818 s, shuffle 5.32 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.68 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 650 -> 268 MB; with hot keys, at 1 GB of input CPU 269 -> 301 s, shuffle 0.50 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -62,10 +62,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def staged(rows: DataFrame) -> DataFrame:
+def staged(rows: DataFrame, **write_options: int | str) -> DataFrame:
     """Compute ``rows`` now and keep them as Parquet, which tells Spark their true size and lets it prune."""
     folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
+    rows.write.options(**write_options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

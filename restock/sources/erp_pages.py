@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from restock import schemas
-from restock.session import checkpointed, with_computed
+from restock.session import checkpointed, staged, with_computed
 
 PAGE_SIZE = 500
 
@@ -79,8 +79,15 @@ class Pulls:
         return audited.select(*_PULL, "responses", "bad_responses", "stop_offset", "record_count", "complete")
 
     def trusted(self, records: DataFrame) -> DataFrame:
-        """The records of those responses that make up the complete pulls."""
-        return records.join(self.counted.where("complete").select("response_id"), "response_id", "left_semi")
+        """The ``parse_pages`` records of those responses that make up the complete pulls.
+
+        The ids of the other responses, usually few, are stored first. Spark then knows their size when it
+        plans the join, and shuffles the records only if the ids are too many to broadcast.
+        """
+        records = records.dropna(subset=["response_id", "record_no"])
+        pages = records.where("record_no = 1").select("response_id")
+        refused = pages.join(self.counted.where("complete").select("response_id"), "response_id", "left_anti")
+        return records.join(staged(refused), "response_id", "left_anti")
 
 
 def parse_pages(responses: DataFrame, schema: StructType) -> DataFrame:

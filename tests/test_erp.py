@@ -11,7 +11,7 @@ import pytest
 
 from restock.plans import erp, erp_sql, reports
 from restock.schemas import BIN
-from restock.sources.erp_pages import BINS, page_records, with_record_count
+from restock.sources.erp_pages import BINS, ITEMS, page_records, with_record_count
 from restock.workspace import Workspace
 from tests.helpers import assert_matches_sql, assert_same_rows, csv_rows, item, stock_bin, write_tables
 from tests.odd_data import BAD_BODIES
@@ -67,6 +67,14 @@ def test_a_very_long_pull_is_counted_whole(spark, tmp_path):
     assert_same_rows(audit.select("record_count", "complete"), [(25_000, True), (20_000, False)])
 
 
+def test_a_large_pull_is_parsed_into_several_files(spark, tmp_path):
+    pull = [(start, page(*(item(f"I-{start + n}") for n in range(500)))) for start in range(0, 60_000, 500)]
+    data_dir = write_tables(tmp_path, erp_pages=responses("Item", [*pull, (60_000, page())]))
+    items = erp.pull(Workspace(spark, data_dir), ITEMS, lambda items: items)
+    assert items.count() == 60_000
+    assert max(spark.read.parquet(path).count() for path in items.inputFiles()) == 50_000
+
+
 def test_the_newest_whole_record_wins_and_wrong_types_are_null(spark, tmp_path):
     first = page(stock_bin("A", None, 1, 5), stock_bin("B", "W", 1, 5), stock_bin("B", "W", -2), stock_bin(7, "W", 1))
     second = page({"item_code": "A", "warehouse": 3, "actual_qty": "4", "reserved_qty": True, "stock_value": 1e3}, 9)
@@ -82,6 +90,21 @@ def test_the_newest_whole_record_wins_and_wrong_types_are_null(spark, tmp_path):
     )
 
 
+def test_only_the_counted_pages_of_complete_pulls_are_loaded(spark, tmp_path):
+    def holding(code):
+        return page(stock_bin(code, "W", 1))
+
+    pages = responses(
+        "Bin",
+        [(0, holding("RETRIED")), (0, holding("KEPT")), (250, holding("OFF")), (500, page()), (1000, holding("LATE"))],
+        [(0, page(None, stock_bin("CUT", "W", 1)))],
+    )
+    without_id = {**pages[1], "response_id": None, "body": holding("NO-ID")}
+    sharing_an_id = {**pages[1], "pull_id": 7, "body": holding("SAME-ID")}
+    data_dir = write_tables(tmp_path, erp_pages=[*pages, *pages, without_id, sharing_an_id])
+    assert_same_rows(erp.refresh_stock(spark, data_dir).select("item_code"), [("KEPT",), ("SAME-ID",)])
+
+
 def plain_records(body):
     """The records of a body by Python's own JSON parser, or None if it is not a page."""
     try:

@@ -6,8 +6,9 @@ import pytest
 
 from restock.functions.dates import posting_month
 from restock.operators import learning
-from restock.plans import audits, forecasting, maintenance, purchasing, reports, sales_analysis, sales_import
+from restock.plans import audits, erp, forecasting, maintenance, purchasing, reports, sales_analysis, sales_import
 from restock.session import staged
+from restock.sources.erp_pages import BINS
 from restock.streaming import live_reports
 from restock.workspace import Workspace
 from tests.helpers import assert_same_rows
@@ -40,6 +41,13 @@ def test_order_lines_scan_and_shuffle_each_table_once(spark, sample_dir, plan_of
     assert columns == ["item_code", "posting_date", "customer_group", "company", "stock_qty"]
 
 
+def test_pulled_records_meet_the_refused_responses_unshuffled_while_those_are_few(spark, odd_dir, plan_of):
+    workspace = Workspace(spark, odd_dir)
+    assert "Broadcast" not in erp.pull(workspace, BINS, plan_of)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    assert erp.pull(workspace, BINS, plan_of).count("Exchange hashpartitioning") == 1
+
+
 def test_reports_skip_the_old_months_of_imported_sales(spark, odd_dir, plan_of):
     workspace = Workspace(spark, odd_dir)
     sales_import.reload_sales(workspace)
