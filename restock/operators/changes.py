merge_stock_changes: pick and compare pulled bins in one shuffle

Symptom: merge_stock_changes still wrote and read 65 MB of shuffle for 18 MB of input.
Evidence: The pulled bins were shuffled by key to find their newest record (24 MB), checkpointed, and shuffled by key again (20 MB), since a null-safe join cannot use the first partitioning.
Fix: A flag stands in for a null warehouse, so the comparison joins by plain equality on the first shuffle, with no checkpoint in between. Batch pulls rank flat rows and stored values travel as plain columns, which keeps the combined task's memory from rising. Repeats are still dropped before the shuffle, streams keep their state, and an empty pull is still refused.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 325 -> 272 s, shuffle 0.87 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 170 -> 168 MB; at 6 GB of input CPU 909 -> 818 s, shuffle 5.32 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.68 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 650 -> 268 MB; with hot keys, at 1 GB of input CPU 269 -> 301 s, shuffle 0.50 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.28 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 122 -> 122 MB.

@@ -1,4 +1,4 @@
-"""What differs between two versions of a keyed table. Throughout, null equals null."""
+"""What differs between two versions of a keyed table. Unless stated otherwise, null equals null."""
 
 from collections.abc import Sequence
 
@@ -10,16 +10,23 @@ from restock.functions.rules import any_of
 
 ADDED, REMOVED, CHANGED = "added", "removed", "changed"
 
+NO_WAREHOUSE = "no_warehouse"
 
-def differences(old: DataFrame, new: DataFrame, keys: Sequence[str], changed: Column | None = None) -> DataFrame:
+
+def differences(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], changed: Column | None = None, match_nulls: bool = True
+) -> DataFrame:
     """One row per key that was added, removed or changed, with its ``old`` and ``new`` values as structs.
 
     ``changed`` is a condition on the two structs; by default, that any value differs.
+
+    To match null keys, Spark shuffles ``new`` even if it is already partitioned by the keys. Turn
+    ``match_nulls`` off if ``new`` has no null key, which gives the same rows without that shuffle.
     """
     if changed is None:
         changed = differ([name for name in new.columns if name not in keys])
     kind = F.when(F.col("old").isNull(), ADDED).when(F.col("new").isNull(), REMOVED).when(changed, CHANGED)
-    pairs = _paired(old, new, keys, "full")
+    pairs = _paired(old, new, keys, "full", match_nulls)
     return pairs.select(*keys, kind.alias("change_kind"), "old", "new").where(F.col("change_kind").isNotNull())
 
 
@@ -52,6 +59,16 @@ def upsert_actions(stored: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return pairs.select(*keys, "new.*", action.alias("merge_action"))
 
 
+def with_warehouse_flag(bins: DataFrame) -> DataFrame:
+    """The bins with a null warehouse as empty text, told from a truly empty name by the flag ``NO_WAREHOUSE``."""
+    return bins.withColumn(NO_WAREHOUSE, F.isnull("warehouse")).fillna({"warehouse": ""})
+
+
+def without_warehouse_flag(bins: DataFrame) -> DataFrame:
+    """The reverse of ``with_warehouse_flag``."""
+    return bins.withColumn("warehouse", F.when(~F.col(NO_WAREHOUSE), F.col("warehouse"))).drop(NO_WAREHOUSE)
+
+
 def stock_movements(bin_differences: DataFrame) -> DataFrame:
     """The ``differences`` of two stock tables as a list of quantities and costs, before and after."""
     return bin_differences.select(
@@ -66,12 +83,15 @@ def stock_movements(bin_differences: DataFrame) -> DataFrame:
     )
 
 
-def _paired(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def _paired(old: DataFrame, new: DataFrame, keys: Sequence[str], how: str, match_nulls: bool = True) -> DataFrame:
     def values(rows: DataFrame) -> Column:
         return F.struct(*(name for name in rows.columns if name not in keys))
 
-    before = old.select(*_other_keys(keys), values(old).alias("old"))
-    pairs = new.select(*keys, values(new).alias("new")).join(before, _same_key(keys), how)
+    same_key = _same_key(keys) if match_nulls else [F.col(key) == F.col(f"other_{key}") for key in keys]
+    # Plain columns are smaller to shuffle and sort, so the old values become a struct only after the join.
+    before = old.select(*_other_keys(keys), F.lit(True).alias("has_old"), *old.drop(*keys).columns)
+    pairs = new.select(*keys, values(new).alias("new")).join(before, same_key, how)
+    pairs = pairs.withColumn("old", F.when(F.col("has_old"), values(old)))
     return pairs.select(*(F.coalesce(key, f"other_{key}").alias(key) for key in keys), "old", "new")
 
 

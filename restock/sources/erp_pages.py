@@ -6,7 +6,7 @@ missing, so a pull is trusted only if it has a good page at every offset up to a
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -124,15 +124,17 @@ def page_records(responses: DataFrame, schema: StructType) -> DataFrame:
 def latest_records(records: DataFrame, resource: Resource) -> DataFrame:
     """The newest whole record per key, with its ``response_id``. Within a page the last is newest.
 
-    ``records`` come from ``parse_pages``, and may be a stream.
+    ``records`` come from ``parse_pages``, and may be a stream, which has to be aggregated. Ranking moves
+    smaller rows, and likewise leaves one record per key in each task before the shuffle.
     """
     values = [name for name in resource.schema.names if name not in resource.keys]
-    return (
-        records.where(F.col(resource.keys[0]).isNotNull())
-        .groupBy(*resource.keys)
-        .agg(F.max_by(F.struct(*values, "response_id"), F.struct("response_id", "record_no")).alias("newest"))
-        .select(*resource.keys, "newest.*")
-    )
+    records = records.where(F.col(resource.keys[0]).isNotNull())
+    if records.isStreaming:
+        newest = F.max_by(F.struct(*values, "response_id"), F.struct("response_id", "record_no"))
+        return records.groupBy(*resource.keys).agg(newest.alias("newest")).select(*resource.keys, "newest.*")
+    newest_first = Window.partitionBy(*resource.keys).orderBy(F.desc("response_id"), F.desc("record_no"))
+    ranked = records.withColumn("rank", F.row_number().over(newest_first))
+    return ranked.where("rank = 1").select(*resource.keys, *values, "response_id")
 
 
 def _slots(responses: DataFrame) -> DataFrame:

@@ -177,3 +177,46 @@ def test_merged_changes_make_the_table_equal_to_the_pull(spark, odd_dir, setting
     assert erp.merge_stock_changes(spark, odd_dir, settings).isEmpty()
     stock = Workspace(spark, odd_dir, settings).stock.read()
     assert_matches_sql(stock.select(*BIN.names), odd_dir, erp_sql.REFRESH_STOCK)
+
+
+def test_changes_tell_null_from_empty_keys_and_keep_repeated_bins(spark, tmp_path, settings, many_partitions):
+    stored = [stock_bin("A", None, 1), stock_bin("A", "", 2), stock_bin("B", None, 3), stock_bin(None, None, None)]
+    stored += [stock_bin("TWICE", "W", 4)] * 2 + [stock_bin("BLANK", "W", None), stock_bin("ZERO", "W", None)]
+    older = page(stock_bin("A", None, 9), stock_bin("A", "", 9), stock_bin("B", "", 3), stock_bin(None, None, 1))
+    newer = [stock_bin("A", None, 1), stock_bin("A", "", 5), stock_bin("", None, None), stock_bin("TWICE", "W", 6)]
+    newer += [stock_bin("BLANK", "W", None), stock_bin("ZERO", "W", 0)]
+    pages = responses("Bin", [(0, older), (500, page())], [(0, page(*newer)), (500, page())])
+    data_dir = write_tables(tmp_path, erp_pages=pages * 2, stock_bins=stored)
+    assert_same_rows(
+        erp.merge_stock_changes(spark, data_dir, settings).drop("old_rate", "new_rate"),
+        [
+            ("A", "", "changed", 2.0, 5.0, 3.0),
+            ("B", None, "removed", 3.0, None, -3.0),
+            ("B", "", "added", None, 3.0, 3.0),
+            (None, None, "removed", None, None, 0.0),
+            ("", None, "added", None, None, 0.0),
+            *[("TWICE", "W", "changed", 4.0, 6.0, 2.0)] * 2,
+            ("ZERO", "W", "changed", None, 0.0, 0.0),
+        ],
+    )
+    assert_same_rows(
+        Workspace(spark, data_dir, settings).stock.read().select(*BINS.keys, "actual_qty", "response_id"),
+        [
+            ("A", None, 1.0, None),
+            ("A", "", 5.0, 2),
+            ("B", "", 3.0, 0),
+            ("", None, None, 2),
+            ("TWICE", "W", 6.0, 2),
+            ("BLANK", "W", None, None),
+            ("ZERO", "W", 0.0, 2),
+        ],
+    )
+
+
+@pytest.mark.parametrize("pulled, left", [(None, [None, "A"]), ("A", ["A"]), ("NEW", ["NEW"])])
+def test_a_merge_refuses_only_a_pull_without_any_bin(spark, tmp_path, settings, caplog, pulled, left):
+    pages = responses("Bin", [(0, page(stock_bin(pulled, None, 1))), (500, page())])
+    data_dir = write_tables(tmp_path, erp_pages=pages, stock_bins=[stock_bin(None, "W", 1), stock_bin("A", None, 1)])
+    listed = erp.merge_stock_changes(spark, data_dir, settings)
+    assert listed.isEmpty() == ("refused an empty extract" in caplog.text) == (pulled is None)
+    assert_same_rows(Workspace(spark, data_dir, settings).stock.read().select("item_code"), [(code,) for code in left])

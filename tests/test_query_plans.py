@@ -7,7 +7,7 @@ import pytest
 from restock.functions.dates import posting_month
 from restock.operators import learning
 from restock.plans import audits, erp, forecasting, maintenance, purchasing, reports, sales_analysis, sales_import
-from restock.session import staged
+from restock.session import checkpointed, staged
 from restock.sources.erp_pages import BINS
 from restock.streaming import live_reports
 from restock.workspace import Workspace
@@ -48,6 +48,21 @@ def test_pulled_records_meet_the_refused_responses_unshuffled_while_those_are_fe
     assert erp.pull(workspace, BINS, plan_of).count("Exchange hashpartitioning") == 1
 
 
+def test_stock_changes_shuffle_pulled_and_stored_bins_once_each(spark, odd_dir, plan_of, monkeypatch):
+    plans = []
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(erp, "checkpointed", watched)
+    erp.merge_stock_changes(spark, odd_dir)
+    plan = "".join(plans)
+    assert plan.count("Exchange") - plan.count("Exchange hashpartitioning(response_id") == 2
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
+    assert "Broadcast" not in plan
+
+
 def test_reports_skip_the_old_months_of_imported_sales(spark, odd_dir, plan_of):
     workspace = Workspace(spark, odd_dir)
     sales_import.reload_sales(workspace)
