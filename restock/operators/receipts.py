brand_margin: shuffle ordinary sales lines once instead of twice

Symptom: brand_margin wrote and read 95 MB of shuffle for 56 MB of input.
Evidence: All sales were shuffled to be summed by day (40 MB) and again by item to meet their prices (47 MB). The first step only took 2.42 million lines down to 1.79 million rows, and is needed mainly for the few best sellers.
Fix: A fixed-size sketch finds the best sellers, and only they are summed before the shuffle by item, so none of them overfills a task. Other lines are summed by day in the sort that finds their price, with the same arithmetic. Where items sell several times a day, or beyond two billion lines, everything is summed first as before. No table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 267 -> 261 s, shuffle 0.97 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.56 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 269 -> 235 MB; at 6 GB of input CPU 991 -> 844 s, shuffle 6.07 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 1.11 -> 3.36 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 247 -> 276 s, shuffle 0.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.54 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -1,6 +1,6 @@
 """What the deliveries tell about stock and sales: how old the goods are, and what they cost."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.functions.dates import day
@@ -13,6 +13,15 @@ from restock.settings import Settings
 # The last day of each age band. One more band holds everything older.
 AGE_LIMITS = (90, 180, 365)
 
+_DAY_SUMS = ("lines", "units", "amount")
+
+# A best seller has at least this share of all sales lines, so their list is short at any size.
+_BEST_SELLER_SHARE = 0.001
+
+# Lines are sorted unsummed only up to this many per item, and up to this many on average per item, market and day.
+_MAX_LINES_PER_ITEM = 2_000_000
+_MAX_LINES_PER_DAY = 1.25
+
 
 def stock_by_age(positions: DataFrame, items: DataFrame, purchases: DataFrame, settings: Settings) -> DataFrame:
     """Each market's stock per item, by the age of the deliveries that it must have come from.
@@ -51,27 +60,25 @@ def stock_by_age(positions: DataFrame, items: DataFrame, purchases: DataFrame, s
 def gross_margins(sales: DataFrame, purchases: DataFrame, settings: Settings) -> DataFrame:
     """Revenue, cost and margin per market, brand and month, with each sale costed at its item's last receipt.
 
-    Lines sold before any receipt are uncosted, and count in the revenue only. Sales and receipts are
-    reduced to days before they meet, so the calendar bounds what a best seller puts into one task.
+    Lines sold before any receipt are uncosted, and count in the revenue only. Receipts and the sales of best
+    sellers are reduced to days before they meet, so the calendar bounds what those put into one task. Other
+    lines are spared that shuffle if it would hardly make them fewer, which this call scans the sales to learn.
     """
-    days = (
+    lines = (
         market_lines(sales, settings)
         .dropna(subset=["posting_date", "stock_qty", "amount"])
-        .groupBy(*SERIES, F.col("posting_date").cast("date").alias("day"))
-        .agg(F.count("*").alias("lines"), F.sum("stock_qty").alias("units"), F.sum("amount").alias("amount"))
+        .selectExpr(*SERIES, "CAST(posting_date AS date) AS day", "1 AS lines", "stock_qty AS units", "amount")
     )
+    crowded = _worth_summing(lines)
+    summed = lines.where(crowded).groupBy(*SERIES, "day").agg(*(F.sum(name).alias(name) for name in _DAY_SUMS))
     prices = (
         purchases.where(F.col("received_on").isNotNull() & (F.col("received_qty") > 0) & (F.col("rate") > 0))
         .groupBy("item_code", F.col("received_on").alias("day"))
         .agg(F.max_by("rate", "po_line_id").alias("rate"))
     )
-    # A price has no market, so it sorts before the sales of its day.
-    so_far = Window.partitionBy("item_code").orderBy("day", "market").rowsBetween(Window.unboundedPreceding, 0)
     cost, costed = total(F.col("units") * F.col("unit_cost")), F.col("unit_cost").isNotNull()
     return (
-        days.unionByName(prices, allowMissingColumns=True)
-        .withColumn("unit_cost", F.last("rate", ignorenulls=True).over(so_far))
-        .where(F.col("market").isNotNull())
+        _costed_days(lines.where(~crowded).unionByName(summed), prices, settings)
         .groupBy("market", brand_code().alias("brand_code"), F.trunc("day", "month").alias("posting_month"))
         .agg(
             F.sum("lines").alias("line_count"),
@@ -81,3 +88,51 @@ def gross_margins(sales: DataFrame, purchases: DataFrame, settings: Settings) ->
             (total(F.when(costed, F.col("amount"))) - cost).alias("margin"),
         )
     )
+
+
+def _costed_days(sales: DataFrame, prices: DataFrame, settings: Settings) -> DataFrame:
+    """The sales summed per market, item and day, with the item's last price up to that day as ``unit_cost``.
+
+    One shuffle and one sort serve both. Their rows are kept narrow: a market is its number, and a price is
+    an amount without a market, which sorts before the sales of its day.
+    """
+    markets = F.lit(list(settings.market_codes))
+    timeline = (
+        prices.withColumnRenamed("rate", "amount")
+        .unionByName(sales, allowMissingColumns=True)
+        .select("item_code", "day", F.array_position(markets, F.col("market")).alias("market_no"), *_DAY_SUMS)
+        .repartition("item_code")
+        .sortWithinPartitions("item_code", "day", "market_no")
+    )
+    in_order = Window.partitionBy("item_code").orderBy("day", "market_no")
+    same_day, so_far = in_order.rangeBetween(0, 0), in_order.rowsBetween(Window.unboundedPreceding, 0)
+    price = F.when(F.isnull("market_no"), F.col("amount"))
+    days = timeline.select(
+        "item_code",
+        "day",
+        "market_no",
+        *(F.sum(name).over(same_day).alias(name) for name in _DAY_SUMS),
+        F.last(price, ignorenulls=True).over(so_far).alias("unit_cost"),
+        (F.row_number().over(in_order) == F.rank().over(in_order)).alias("opens_day"),
+    )
+    sold = days.where(F.col("opens_day") & F.col("market_no").isNotNull())
+    return sold.withColumn("market", F.element_at(markets, F.col("market_no").cast("int")))
+
+
+def _worth_summing(lines: DataFrame) -> Column:
+    """Whether to sum an item's lines by day early: always for a best seller, and for all if the rest are too many.
+
+    The estimates only choose an item's way to its prices, so their errors cannot change a figure. As in
+    ``sketches.best_sellers``, a sketch that tracks 8 / share items misses none with that share.
+    """
+    tracked, reportable = round(8 / _BEST_SELLER_SHARE), round(2 / _BEST_SELLER_SHARE)
+    line_count, day_count, frequent = lines.agg(
+        F.count("*"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*SERIES, "day"))),
+        F.expr(f"approx_top_k(item_code, {reportable}, {tracked})"),
+    ).first()
+    least = line_count * _BEST_SELLER_SHARE
+    best_sellers = {code: count for code, count in frequent if count >= least}
+    if least > _MAX_LINES_PER_ITEM or line_count - sum(best_sellers.values()) > _MAX_LINES_PER_DAY * day_count:
+        return F.lit(True)
+    return F.col("item_code").isin(list(best_sellers))
